@@ -1,0 +1,27 @@
+"""Choosing, feed by feed, between an iteration inside one task and an iteration by joins."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from transitloom.sources.scratch import materialize
+
+# About 100 MB of task memory.
+ROWS_PER_TASK = 1_000_000
+
+Solver = Callable[[DataFrame], DataFrame]
+
+
+def solve_by_size(rows: DataFrame, in_task: Solver, by_joins: Solver, rows_per_task: int) -> DataFrame:
+    """Give the feeds with at most `rows_per_task` rows to `in_task`, and all larger ones to `by_joins`.
+
+    Most feeds are small, and iterating on each in memory spares the cluster a shuffle per step. A feed
+    too large for that is never gathered in one place. The two solvers compute the same result.
+    """
+    rows = materialize(rows)
+    large = materialize(rows.groupBy("dataset_id").count().where(f"count > {rows_per_task}"))
+    if large.isEmpty():
+        return in_task(rows)
+    return in_task(rows.join(large, "dataset_id", "left_anti")).unionByName(
+        by_joins(rows.join(large, "dataset_id", "left_semi"))
+    )

@@ -1,0 +1,20 @@
+"""Relational patterns that many operators share."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame
+
+
+def first_per_group(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
+    """Keep the first whole row of each group. `group` and `order` are SQL expressions.
+
+    Spark picks a first row per partition before it shuffles, so a hot group costs one row per task.
+    """
+    place = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order}) AS _place"
+    return rows.selectExpr("*", place).where("_place = 1").drop("_place")
+
+
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """Union by column name, with nulls where a table lacks a column."""
+    return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)

@@ -1,0 +1,18 @@
+"""Submitting independent Spark writes side by side, so that small ones don't leave the cluster idle."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import SparkSession
+from pyspark.util import inheritable_thread_target
+
+
+def run_together(spark: SparkSession, actions: Iterable[Callable[[], object]], at_once: int = 8) -> None:
+    """Run every action, even if some fail, and then raise the failures."""
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    failures = [failure for action in running if (failure := action.exception())]
+    if len(failures) == 1:
+        raise failures[0]
+    if failures:
+        raise BaseExceptionGroup("Several writes failed.", failures)

@@ -1,0 +1,35 @@
+"""Working storage that outlives any executor: the shared folder named by `spark.checkpoint.dir`."""
+
+import tempfile
+import threading
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+_SETTING = "spark.checkpoint.dir"
+_choosing_folder = threading.Lock()
+
+
+def _checkpoint_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    with _choosing_folder:
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(spark.conf.get(_SETTING, None) or _single_machine_folder(context.master))
+        return context.getCheckpointDir()
+
+
+def _single_machine_folder(master: str) -> str:
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError(f"Set {_SETTING} to a folder that every machine of the cluster can reach.")
+    return tempfile.mkdtemp(prefix="transitloom-")
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of a new, unused folder in shared working storage."""
+    return f"{_checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows now and keep them in shared storage, for several readers or the next iteration."""
+    _checkpoint_folder(rows.sparkSession)
+    return rows.checkpoint()
