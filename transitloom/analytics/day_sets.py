@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from transitloom.functions.columns import exprs
 from transitloom.model import SERVICE, Feeds
@@ -31,9 +31,9 @@ class DaySets:
             .agg(*exprs(*words))
         )
 
-    def union(self, rows: DataFrame, group: Sequence[str]) -> DataFrame:
-        """One row per group, with the dates that any of its rows has."""
-        return rows.groupBy(*group).agg(*exprs(*(f"bit_or({name}) AS {name}" for name in self.columns)))
+    def union(self, rows: DataFrame, group: Sequence[str], *aggregates: Column) -> DataFrame:
+        """One row per group, with the dates that any of its rows has, and any further aggregates."""
+        return rows.groupBy(*group).agg(*exprs(*(f"bit_or({name}) AS {name}" for name in self.columns)), *aggregates)
 
     def explode(self, rows: DataFrame) -> DataFrame:
         """Each row once per date of its set, as `service_date`."""

@@ -25,7 +25,8 @@ def stop_hierarchy_roots(stops: DataFrame) -> DataFrame:
     finished = []
     while _some_settled_and_some_not(climbing):
         finished.append(climbing.where("outcome IS NOT NULL"))
-        climbing = materialize(_jump(climbing))
+        unsettled = climbing.where("outcome IS NULL")
+        climbing = materialize(_jump(unsettled, stack([*finished, unsettled])))
     return stack([*finished, climbing]).selectExpr(
         *STOP,
         "coalesce(outcome, 'cycle') AS outcome",
@@ -38,16 +39,11 @@ def _some_settled_and_some_not(climbing: DataFrame) -> bool:
     return climbing.selectExpr("count(outcome) BETWEEN 1 AND count(*) - 1").first()[0]
 
 
-def _jump(climbing: DataFrame) -> DataFrame:
-    """An unsettled stop's ancestor is unsettled too, or was settled in the last step, or doesn't exist."""
-    ancestors = climbing.selectExpr("dataset_id", "stop_id AS ancestor", "struct(ancestor, moves, outcome) AS above")
-    return (
-        climbing.where("outcome IS NULL")
-        .join(ancestors, ["dataset_id", "ancestor"], "left")
-        .selectExpr(
-            *STOP,
-            "above.ancestor",
-            "moves + above.moves AS moves",
-            "IF(above IS NULL, 'dangling', above.outcome) AS outcome",
-        )
+def _jump(unsettled: DataFrame, all_stops: DataFrame) -> DataFrame:
+    ancestors = all_stops.selectExpr("dataset_id", "stop_id AS ancestor", "struct(ancestor, moves, outcome) AS above")
+    return unsettled.join(ancestors, ["dataset_id", "ancestor"], "left").selectExpr(
+        *STOP,
+        "above.ancestor",
+        "moves + above.moves AS moves",
+        "IF(above IS NULL, 'dangling', above.outcome) AS outcome",
     )

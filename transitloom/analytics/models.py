@@ -65,8 +65,8 @@ def predict_run_times(legs: DataFrame) -> DataFrame:
         .groupBy(*conditions, F.expr("rint(100 * ln(run_s / effort)) / 100 AS log_pace"))
         .count()
         .rollup(*conditions)
-        .agg(*exprs("exp(percentile(log_pace, 0.5, count)) AS pace", "sum(count) AS n_legs", "grouping_id() AS ignored"))
-        .where(f"n_legs >= {_LEAST_LEGS_PER_ESTIMATE} OR band IS NULL")
+        .agg(*exprs("exp(percentile(log_pace, 0.5, count)) AS pace", "sum(count) AS legs", "grouping_id() AS ignored"))
+        .where(f"legs >= {_LEAST_LEGS_PER_ESTIMATE} OR band IS NULL")
     )
     choices = []
     for n_ignored in range(len(conditions)):

@@ -92,7 +92,7 @@ def _refine(candidates: DataFrame, point_boxes: DataFrame, target_boxes: DataFra
         candidates.toDF("parent", "other_parent")
         .join(point_boxes, "parent")
         .join(as_other(target_boxes), "other_parent")
-        .selectExpr("cell", "other_cell", f"sqrt({near}) AS near", f"sqrt(min({far}) OVER (PARTITION BY cell)) AS reach")
-        .where(f"near <= reach + {_PRUNING_SLACK_M}")
+        .selectExpr("cell", "other_cell", f"sqrt({near}) AS near", f"sqrt(min({far}) OVER (PARTITION BY cell)) AS far")
+        .where(f"near <= far + {_PRUNING_SLACK_M}")
         .selectExpr("cell", "other_cell")
     )

@@ -113,9 +113,8 @@ def grid_coverage(national: DataFrame, cells_per_degree: int = 100) -> DataFrame
     """Peak supply per grid cell, and per block of a cell and its eight neighbours."""
     cells = (
         national.where("abs(latitude) <= 90 AND abs(longitude) <= 180 AND (latitude != 0 OR longitude != 0)")
-        .selectExpr(
-            "*", f"int(floor(latitude * {cells_per_degree})) AS lat", f"int(floor(longitude * {cells_per_degree})) AS lon"
-        )
+        .withColumn("lat", F.expr(f"int(floor(latitude * {cells_per_degree}))"))
+        .withColumn("lon", F.expr(f"int(floor(longitude * {cells_per_degree}))"))
         .groupBy("lat", "lon")
         .agg(*exprs("count(DISTINCT stop_id) AS stations", "sum(freq_ppm_max) AS calls", "max(freq_ppm_max) AS best"))
     )

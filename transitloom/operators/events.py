@@ -13,6 +13,7 @@ from transitloom.functions.parsing import clock_hour
 from transitloom.model import Day, Feeds
 from transitloom.operators.calendar import active_trips
 from transitloom.operators.identifiers import global_id
+from transitloom.operators.relational import hint_if_small
 from transitloom.operators.validation import with_header
 
 STATION_OF_STOP = "coalesce(nullif(parent_station, ''), stop_id)"
@@ -57,13 +58,14 @@ def platforms(feeds: Feeds) -> DataFrame:
     stations = stops.groupBy(*feeds.key, F.expr("stop_id AS station_id")).agg(
         F.expr("count(*) AS n_station_rows"), smallest(*STATION_ATTRIBUTES).alias("station")
     )
-    return members.join(stations, [*feeds.key, "station_id"], "left").selectExpr(
+    described = members.join(stations, [*feeds.key, "station_id"], "left").selectExpr(
         *feeds.key,
         "stop_id",
         "station_id",
         *(f"station.{name}" for name in STATION_ATTRIBUTES),
         "n_stop_rows * coalesce(n_station_rows, 1) AS stop_copies",
     )
+    return hint_if_small(described, "broadcast", feeds["stops"])
 
 
 def route_agencies(feeds: Feeds) -> DataFrame:

@@ -12,7 +12,7 @@ from transitloom.model import Day, Feeds
 from transitloom.operators.events import ROUTE_DETAILS, STATION_ATTRIBUTES, route_variants
 from transitloom.operators.frequency import PEAK_HOURS, on_demand_flags, station_route_pairs
 from transitloom.operators.identifiers import global_id
-from transitloom.operators.relational import first_per_group
+from transitloom.operators.relational import first_per_group, hint_if_small
 from transitloom.operators.status import SUCCESS, status_given_peak
 from transitloom.sources.scratch import materialize
 
@@ -47,7 +47,7 @@ def principal_lines(
 
     Tram T1 thus removes its replacement bus T1 throughout its feed, and in no other feed.
     """
-    return _principal(materialize(station_route_pairs(feeds, day, peak_hours)), feeds, mode_ranks)
+    return _principal(_described_pairs(feeds, day, peak_hours), feeds.key, mode_ranks)
 
 
 def station_routes(
@@ -57,37 +57,46 @@ def station_routes(
 
     Routes that share a name at a station are stood for by the most frequent one.
     """
-    pairs = materialize(station_route_pairs(feeds, day, peak_hours))
-    successful = status_given_peak(feeds, day, pairs.where("n_peak > 0")).where(f"result = '{SUCCESS}'")
-    lines = first_per_group(
-        _principal(pairs, feeds, mode_ranks),
-        [*feeds.key, "station_id", "route_short_name"],
-        "freq_ppm_max DESC, route_id",
-    )
-    return _publishable(lines.join(successful, [*feeds.key]), day)
+    pairs = _described_pairs(feeds, day, peak_hours)
+    successful = status_given_peak(feeds, day, pairs.where("freq_ppm_max > 0")).where(f"result = '{SUCCESS}'")
+    lines = _principal(pairs, feeds.key, mode_ranks, among=successful)
+    line_at_station = [*feeds.key, "station_id", "route_short_name"]
+    return _publishable(first_per_group(lines, line_at_station, "freq_ppm_max DESC, route_id"), day)
 
 
-def _principal(pairs: DataFrame, feeds: Feeds, mode_ranks: Mapping[str, int]) -> DataFrame:
-    """Modes are ranked among routes, which are few, and only then joined to their stations."""
+def _described_pairs(feeds: Feeds, day: Day, peak_hours: Sequence[int]) -> DataFrame:
+    """The day's station-route pairs with their route's smallest row. All later steps read only this."""
     route = [*feeds.key, "route_id"]
-    line = [*feeds.key, "route_short_name"]
+    routes = first_per_group(route_variants(feeds), route, "route_type NULLS LAST")
+    return materialize(
+        station_route_pairs(feeds, day, peak_hours)
+        .join(hint_if_small(routes, "broadcast", feeds["routes"]), route)
+        .selectExpr("* EXCEPT (n_peak, route_copies)", "n_peak * route_copies AS freq_ppm_max")
+    )
+
+
+def _principal(
+    pairs: DataFrame, key: Sequence[str], mode_ranks: Mapping[str, int], among: DataFrame | None = None
+) -> DataFrame:
+    """Modes are ranked, and feeds chosen, among routes, which are few, before they meet their stations."""
+    line = [*key, "route_short_name"]
     routes = (
-        first_per_group(route_variants(feeds), route, "route_type NULLS LAST")
-        .where("route_short_name IS NOT NULL")
-        .join(on_demand_flags(pairs, feeds.key), route)
-        .withColumn("route_type", service_label(route_mode("route_type"), F.col("ligne_ad")))
-        .withColumn("mode_rank", mode_priority("route_type", mode_ranks))
-        .transform(materialize)
+        on_demand_flags(pairs, [*line, "route_type"])
+        .withColumn("label", service_label(route_mode("route_type"), F.col("ligne_ad")))
+        .withColumn("mode_rank", mode_priority("label", mode_ranks))
     )
-    best_ranks = routes.groupBy(*line).agg(F.expr("min(mode_rank) AS mode_rank"))
-    return pairs.join(routes.join(best_ranks, [*line, "mode_rank"]), route).selectExpr(
-        *feeds.key,
+    # Routes without a name match no line here, and so drop out.
+    principal = routes.join(routes.groupBy(*line).agg(F.expr("min(mode_rank) AS mode_rank")), [*line, "mode_rank"])
+    if among is not None:
+        principal = principal.join(among, [*key], "left_semi")
+    return pairs.join(principal.drop("route_short_name", "route_type"), [*key, "route_id"]).selectExpr(
+        *key,
         "station_id",
         "route_id",
         *STATION_ATTRIBUTES,
-        "route_type",
+        "label AS route_type",
         *ROUTE_DETAILS,
-        "n_peak * route_copies AS freq_ppm_max",
+        "freq_ppm_max",
         "ligne_ad",
         "ligne_ad_partiel",
     )

@@ -15,10 +15,12 @@ from transitloom.functions.parsing import clock_seconds, finite_number
 from transitloom.model import ROUTE, STATION, STOP, TRIP, Feeds
 from transitloom.operators.calendar import active_trips
 from transitloom.operators.events import STATION_OF_STOP
-from transitloom.operators.relational import first_per_group
+from transitloom.operators.relational import first_per_group, hint_if_small
 
 # SQL window over a trip's calls. Rows are unique in `seq` by then, so repeats can't swell a partition.
 ALONG_TRIP = "PARTITION BY dataset_id, trip_id ORDER BY seq"
+# Of several rows for one position in a trip, the smallest in these columns wins.
+RIVAL_CALL_ORDER = ("arrival_s", "departure_s", "stop_id")
 
 _UNUSABLE_REASON = r"""CASE
     WHEN trip_id IS NULL THEN 'no trip'
@@ -40,28 +42,26 @@ def unusable_stop_times(stop_times: DataFrame) -> DataFrame:
     return stop_times.selectExpr("*", f"{_UNUSABLE_REASON} AS reason").where("reason IS NOT NULL")
 
 
-def usable_stop_times(stop_times: DataFrame) -> DataFrame:
+def usable_stop_times(stop_times: DataFrame, *carried: str) -> DataFrame:
     """All other rows, typed. A call with only one of its two times uses it for both. Suits a stream too."""
     return (
         stop_times.where(f"{_UNUSABLE_REASON} IS NULL")
         .withColumns({"arrives": clock_seconds("arrival_time"), "departs": clock_seconds("departure_time")})
         .selectExpr(
             *TRIP,
-            "int(stop_sequence) AS seq",
+            "try_cast(stop_sequence AS int) AS seq",
             "stop_id",
             "coalesce(arrives, departs) AS arrival_s",
             "coalesce(departs, arrives) AS departure_s",
+            *carried,
         )
     )
 
 
-def _one_per_position(calls: DataFrame) -> DataFrame:
-    return first_per_group(calls, [*TRIP, "seq"], "arrival_s NULLS LAST, departure_s NULLS LAST, stop_id")
-
-
-def clean_stop_times(stop_times: DataFrame) -> DataFrame:
+def clean_stop_times(stop_times: DataFrame, *carried: str) -> DataFrame:
     """One typed row per trip and `seq`, with times in seconds since the service day began."""
-    return _one_per_position(usable_stop_times(stop_times))
+    rivals = ", ".join(f"{name} NULLS LAST" for name in (*RIVAL_CALL_ORDER, *carried))
+    return first_per_group(usable_stop_times(stop_times, *carried), [*TRIP, "seq"], rivals)
 
 
 def clean_stops(stops: DataFrame) -> DataFrame:
@@ -102,18 +102,18 @@ def running_trips(feeds: Feeds, day: date) -> DataFrame:
 def day_timetable(feeds: Feeds, day: date) -> DataFrame:
     """Every call of the day's trips at a known stop, exactly once, with its trip's and station's details.
 
-    The stop times meet their trips first. That drops the other days' rows, and where the join shuffles,
-    choosing among rivals reuses its partitioning.
+    The stop times are shuffled once, to meet their trips. That drops the other days' rows before any time
+    is parsed, and choosing among rivals reuses the join's partitioning.
     """
     stops = clean_stops(feeds["stops"])
     stations = stops.selectExpr(
         "dataset_id", "stop_id AS station_id", "stop_name AS station_name", "latitude", "longitude"
     )
     placed_stops = stops.selectExpr(*STOP, "station_id").join(stations, [*STATION], "left")
-    calls = usable_stop_times(feeds["stop_times"]).join(running_trips(feeds, day), [*TRIP])
+    trips = hint_if_small(running_trips(feeds, day), "shuffle_hash", feeds["trips"])
     return (
-        _one_per_position(calls)
-        .join(placed_stops, [*STOP])
+        clean_stop_times(feeds["stop_times"].join(trips, [*TRIP]), "route_id", "direction_id", "mode")
+        .join(hint_if_small(placed_stops, "broadcast", feeds["stops"]), [*STOP])
         .selectExpr(
             *TRIP,
             "seq",

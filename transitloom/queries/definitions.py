@@ -1,7 +1,8 @@
 """What each query returns, stated as plain DuckDB SQL over the stored tables.
 
 The files in `sql/` favour directness over speed, and share no code with the Spark jobs, so the tests can
-hold one against the other. A file may select from other files' results, named in a "-- uses:" line.
+hold one against the other. A file may select from other files' results, named in a "-- uses:" line;
+`sql/shared/` holds the steps that aren't queries themselves. All are for the default run date.
 """
 
 import re
@@ -22,7 +23,8 @@ def sql_definition(name: str) -> str:
 
 
 def _with_prerequisites(name: str) -> dict[str, str]:
-    text = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
+    folder = _FOLDER if name in defined_queries() else _FOLDER / "shared"
+    text = (folder / f"{name}.sql").read_text(encoding="utf-8")
     steps: dict[str, str] = {}
     for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
         for used in line.split(", "):

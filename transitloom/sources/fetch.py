@@ -64,13 +64,10 @@ def fetch_archives(
     `source` is the network, or a mirror of earlier downloads (`dataset_id`, `url`, `content`) to use
     instead. `n_tasks` is the number of downloads that may run at once.
     """
-    attempts = first_per_group(
-        resources.where("resources_id IS NOT NULL").selectExpr(
-            "resources_id", "slug", *LISTING, "posexplode(array(resources_url, resources_original_url)) AS (choice, url)"
-        ),
-        ["resources_id", "url"],
-        "catalog_pos, resource_pos, choice",
+    urls = resources.where("resources_id IS NOT NULL").selectExpr(
+        "resources_id", "slug", *LISTING, "posexplode(array(resources_url, resources_original_url)) AS (choice, url)"
     )
+    attempts = first_per_group(urls, ["resources_id", "url"], "catalog_pos, resource_pos, choice")
     network = source if isinstance(source, Network) else None
     if network is None:
         answers = first_per_group(source.where("url IS NOT NULL"), ["url"], "dataset_id")

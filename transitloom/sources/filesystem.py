@@ -1,5 +1,7 @@
 """Questions about paths, put to the same Hadoop file system that Spark reads and writes with."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 _SUCCESS = "_SUCCESS"
@@ -44,10 +46,16 @@ def read_note(spark: SparkSession, path: str) -> str:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file."""
+    write_bytes(spark, path, [text.encode()])
+
+
+def write_bytes(spark: SparkSession, path: str, chunks: Iterable[bytes]) -> None:
+    """Write one file, chunk by chunk."""
     filesystem, location = _resolve(spark, path)
     stream = filesystem.create(location, True)
     try:
-        stream.write(text.encode())
+        for chunk in chunks:
+            stream.write(chunk)
     finally:
         stream.close()
 

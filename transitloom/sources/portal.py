@@ -1,9 +1,17 @@
 """The portal's catalog as it is served: JSON arrays with one object per dataset."""
 
+import logging
 from datetime import date
+from urllib.parse import urlsplit
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from transitloom.sources import filesystem
+from transitloom.sources.fetch import Network, NoAnswer
+from transitloom.sources.scratch import scratch_folder
+
+log = logging.getLogger(__name__)
 
 
 def read_catalog_pages(spark: SparkSession, path: str, run_date: date) -> DataFrame:
@@ -12,12 +20,25 @@ def read_catalog_pages(spark: SparkSession, path: str, run_date: date) -> DataFr
     Each file holds one JSON array; one that doesn't gives no entries. `catalog_pos` rises in listing
     order, which decides between aggregates and between URLs.
     """
-    pages = spark.read.text(path, wholetext=True).selectExpr("_metadata.file_path AS page", "value")
-    page_numbers = spark.createDataFrame(enumerate(sorted(pages.inputFiles())), "page_no bigint, file string")
-    same_file = F.expr("substring_index(page, '/', -1) = substring_index(file, '/', -1)")
+    pages = spark.read.text(path, wholetext=True)
+    names = sorted(file.rpartition("/")[2] for file in pages.inputFiles())
     return (
-        pages.selectExpr("page", "posexplode(from_json(value, 'array<string>')) AS (position, doc)")
+        pages.where("json_array_length(value) IS NOT NULL")
+        .selectExpr("_metadata.file_name AS page", "posexplode(from_json(value, 'array<string>')) AS (position, doc)")
         .where("doc IS NOT NULL")
-        .join(page_numbers, same_file)
+        .join(spark.createDataFrame(list(enumerate(names)), "page_no bigint, page string"), "page")
         .selectExpr("shiftleft(page_no, 32) + position AS catalog_pos", f"DATE '{run_date}' AS run_date", "doc")
     )
+
+
+def open_catalog(spark: SparkSession, address: str, run_date: date, network: Network = Network()) -> DataFrame | None:
+    """Catalog entries from a URL or a path; None if it doesn't answer, as a run can do without them."""
+    try:
+        if urlsplit(address).scheme not in network.schemes:
+            return read_catalog_pages(spark, address, run_date)
+        saved = f"{scratch_folder(spark, 'catalog')}/datasets.json"
+        filesystem.write_bytes(spark, saved, network.download(address))
+        return read_catalog_pages(spark, saved, run_date)
+    except (NoAnswer, AnalysisException) as error:
+        log.error("The catalog at %s could not be opened: %s", address, error)
+        return None

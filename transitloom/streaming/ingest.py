@@ -13,4 +13,8 @@ def start_feed_ingest(downloads: DataFrame, folder: str, interval: str | None =
     The store's receipts recognise a repeated download and a replayed batch alike, so the stream itself
     keeps no state.
     """
-    return start_stream(downloads, lambda batch, _: FeedStore(batch.sparkSession, folder).merge(batch), folder, interval)
+
+    def land(batch: DataFrame, _batch_no: int) -> None:
+        FeedStore(batch.sparkSession, folder).merge(batch)
+
+    return start_stream(downloads, land, folder, interval)
