@@ -120,13 +120,18 @@ def station_profile_clusters(profile: DataFrame, n_clusters: int = 6) -> DataFra
     hours = range(24)
     shares = ", ".join(f"sum(IF(hour = {hour}, share, 0))" for hour in hours)
     stations = materialize(profile.groupBy(*STATION).agg(F.expr(f"array({shares}) AS shares")))
-    n_stations = stations.count()
-    if n_stations == 0:
+    # Many stations have the same shares, so the fit sees each distinct vector once, with its weight.
+    shapes = materialize(stations.groupBy("shares").count())
+    n_shapes = shapes.count()
+    if n_shapes < 2:
         return stations.selectExpr(*STATION, "0 AS cluster_no", "0D AS distance")
 
-    vectors = stations.withColumn("features", array_to_vector("shares"))
-    k_means = KMeans(k=n_clusters, predictionCol="cluster_no", maxIter=50, tol=1e-3, seed=SEED)
-    members = k_means.fit(in_repeatable_order(vectors, STATION, n_stations)).transform(vectors)
+    features = array_to_vector("shares")
+    k_means = KMeans(
+        k=min(n_clusters, n_shapes), weightCol="count", predictionCol="cluster_no", maxIter=50, tol=1e-3, seed=SEED
+    )
+    model = k_means.fit(in_repeatable_order(shapes, ["shares"], n_shapes).withColumn("features", features))
+    members = model.transform(stations.withColumn("features", features))
     centres = members.groupBy("cluster_no").agg(
         F.expr(f"array({', '.join(f'avg(shares[{hour}])' for hour in hours)}) AS centre")
     )

@@ -25,6 +25,7 @@ RECORDS_PER_BLOCK = 20_000
 # A quote that stays open over this many lines is taken for a stray character.
 MAX_LINES_PER_RECORD = 100_000
 
+_CHUNK_BYTES = 1 << 20
 _CLOSED_CELL = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
 _CLOSED_LINE = re.compile(rf"{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+")
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, ValueError, OverflowError, RuntimeError)
@@ -70,15 +71,18 @@ def extract(source: BinaryIO, wanted: Collection[str] | None) -> dict[str, Membe
 def _verified(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Member:
     if entry.header_offset < 0 or entry.header_offset >= archive.start_dir:
         raise zipfile.BadZipFile(f"{entry.filename} lies outside the archive")
+    digest, n_bytes = hashlib.sha256(), 0
     try:
         with archive.open(entry) as unpacked:
-            digest = hashlib.file_digest(unpacked, "sha256").hexdigest()
+            while chunk := unpacked.read(_CHUNK_BYTES):
+                digest.update(chunk)
+                n_bytes += len(chunk)
     except OSError as error:
         # Only bzip2 reports bad data this way. Otherwise storage failed, and Spark should retry the task.
         if entry.compress_type != zipfile.ZIP_BZIP2:
             raise
         raise zipfile.BadZipFile(str(error)) from error
-    return Member(archive, entry, entry.file_size, digest)
+    return Member(archive, entry, n_bytes, digest.hexdigest())
 
 
 def normalize_header(cell: str) -> str:
