@@ -1,4 +1,4 @@
-"""Catalog pages, the CSV round trip and the versioned history."""
+"""Catalog pages, writing and reading CSV, and the versioned history."""
 
 import json
 from datetime import timedelta

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from transitloom.model import STOP
 from transitloom.operators.relational import stack
-from transitloom.sources.scratch import materialize
+from transitloom.sources.scratch import store
 
 
 def stop_hierarchy_roots(stops: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def stop_hierarchy_roots(stops: DataFrame) -> DataFrame:
     the number of steps is the logarithm of the longest chain. While any chain still has an end to find,
     each step settles some stop; once a step settles none, all that remain lead into cycles.
     """
-    climbing = materialize(
+    climbing = store(
         stops.selectExpr(
             *STOP,
             "station_id AS ancestor",
@@ -26,7 +26,7 @@ def stop_hierarchy_roots(stops: DataFrame) -> DataFrame:
     while _some_settled_and_some_not(climbing):
         finished.append(climbing.where("outcome IS NOT NULL"))
         unsettled = climbing.where("outcome IS NULL")
-        climbing = materialize(_jump(unsettled, stack([*finished, unsettled])))
+        climbing = store(_jump(unsettled, stack([*finished, unsettled])))
     return stack([*finished, climbing]).selectExpr(
         *STOP,
         "coalesce(outcome, 'cycle') AS outcome",
@@ -41,7 +41,9 @@ def _some_settled_and_some_not(climbing: DataFrame) -> bool:
 
 def _jump(unsettled: DataFrame, all_stops: DataFrame) -> DataFrame:
     ancestors = all_stops.selectExpr("dataset_id", "stop_id AS ancestor", "struct(ancestor, moves, outcome) AS above")
-    return unsettled.join(ancestors, ["dataset_id", "ancestor"], "left").selectExpr(
+    # Once few stops are left, picking out their ancestors is a mere scan of the others.
+    needed = ancestors.join(unsettled, ["dataset_id", "ancestor"], "left_semi")
+    return unsettled.join(needed, ["dataset_id", "ancestor"], "left").selectExpr(
         *STOP,
         "above.ancestor",
         "moves + above.moves AS moves",

@@ -105,8 +105,10 @@ def similar_routes(timetable: DataFrame, min_jaccard: float = 0.6, min_names: in
     others = routes.selectExpr("set_id AS other_set_id", "dataset_id AS other_dataset_id", "route_id AS other_route_id")
     return (
         alike.join(routes, "set_id")
-        .join(others, "other_set_id")
+        # Feeds are chosen before routes, so that copies within one feed never meet each other.
+        .join(others.drop("other_route_id").distinct(), "other_set_id")
         .where("dataset_id < other_dataset_id")
+        .join(others, ["other_set_id", "other_dataset_id"])
         .selectExpr(*ROUTE, "other_dataset_id", "other_route_id", "n_shared", "jaccard")
     )
 

@@ -9,7 +9,7 @@ from transitloom.functions.text import trim_space
 GTFS_DATE = "yyyyMMdd"
 ISO_DATE = "yyyy-MM-dd"
 
-_DECIMAL = r"(?U)^\s*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?)\s*+\z"
+_DECIMAL = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 _CLOCK = r"^ *[0-9]{1,3}:[0-5][0-9]:[0-5][0-9] *\z"
 
 

@@ -74,17 +74,40 @@ def route_agencies(feeds: Feeds) -> DataFrame:
     Where the routes file has no `agency_id` column, the feed's first agency runs every route. Where
     the agency file has none, or no rows, the agency has the empty id.
     """
-    has_agency_id = F.expr("array_contains(header, 'agency_id')")
-    agencies = with_header(feeds, "agency", feeds["agency"]).withColumn(
-        "agency_id", F.when(has_agency_id, global_id("agency_id")).otherwise("")
+    routes, agencies = _routes_and_agencies(feeds)
+    return routes.join(agencies, [*feeds.key, "agency_id"], "left").selectExpr(
+        *feeds.key, "route_id", "route_type", *ROUTE_DETAILS
     )
-    first_agencies = agencies.groupBy(*feeds.key).agg(F.expr("min(struct(row_no, agency_id)) AS first_agency"))
-    default_agency = F.expr("IF(first_agency IS NULL, '', first_agency.agency_id)")
+
+
+def route_variants(feeds: Feeds) -> DataFrame:
+    """One row per route and raw `route_type`: its smallest details, and `route_copies`.
+
+    `route_copies` is the number of rows that `route_agencies` has for the pair.
+    """
+    routes, agencies = _routes_and_agencies(feeds)
+    per_id = agencies.groupBy(*feeds.key, "agency_id").agg(
+        F.expr("count(*) AS n_agencies"), smallest("agency_name", "agency_lang").alias("agency")
+    )
+    variant = [*feeds.key, "route_id", "route_type"]
+    return (
+        routes.join(per_id.selectExpr("*", "agency.*"), [*feeds.key, "agency_id"], "left")
+        .groupBy(*variant)
+        .agg(F.expr("sum(coalesce(n_agencies, 1)) AS route_copies"), smallest(*ROUTE_DETAILS).alias("details"))
+        .selectExpr(*variant, *(f"details.{name}" for name in ROUTE_DETAILS), "route_copies")
+    )
+
+
+def _routes_and_agencies(feeds: Feeds) -> tuple[DataFrame, DataFrame]:
+    """The distinct rows of both tables, with whatever their files leave out filled in."""
+    own_agency_id = F.when(F.expr("array_contains(header, 'agency_id')"), global_id("agency_id"))
+    agencies = with_header(feeds, "agency", feeds["agency"]).withColumn("agency_id", own_agency_id.otherwise(""))
+    first_agencies = agencies.groupBy(*feeds.key).agg(F.expr("min(struct(row_no, agency_id)) AS first"))
     long_name = "IF(array_contains(header, 'route_long_name'), route_long_name, route_short_name)"
     routes = (
         with_header(feeds, "routes", feeds["routes"].where("route_id IS NOT NULL"))
         .join(first_agencies, [*feeds.key], "left")
-        .withColumn("agency_id", F.when(has_agency_id, global_id("agency_id")).otherwise(default_agency))
+        .withColumn("agency_id", own_agency_id.otherwise(F.expr("IF(first IS NULL, '', first.agency_id)")))
         .selectExpr(
             *feeds.key,
             "route_id",
@@ -94,26 +117,7 @@ def route_agencies(feeds: Feeds) -> DataFrame:
             "agency_id",
         )
     )
-    operators = agencies.selectExpr(*feeds.key, "agency_id", "agency_name", "agency_lang").distinct()
-    return (
-        routes.distinct()
-        .join(operators, [*feeds.key, "agency_id"], "left")
-        .selectExpr(*feeds.key, "route_id", "route_type", *ROUTE_DETAILS)
-    )
-
-
-def route_variants(feeds: Feeds) -> DataFrame:
-    """One row per route and raw `route_type`: its smallest details, and `route_copies`.
-
-    `route_copies` is the number of rows that `route_agencies` has for the pair.
-    """
-    variant = [*feeds.key, "route_id", "route_type"]
-    return (
-        route_agencies(feeds)
-        .groupBy(*variant)
-        .agg(F.expr("count(*) AS route_copies"), smallest(*ROUTE_DETAILS).alias("details"))
-        .selectExpr(*variant, *(f"details.{name}" for name in ROUTE_DETAILS), "route_copies")
-    )
+    return routes.distinct(), agencies.selectExpr(*feeds.key, "agency_id", "agency_name", "agency_lang").distinct()
 
 
 def trip_routes(feeds: Feeds, day: Day) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def first_per_group(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
@@ -27,6 +27,11 @@ def hint_if_small(rows: DataFrame, strategy: str, source: DataFrame) -> DataFram
     return rows.hint(strategy) if size <= threshold else rows
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table. The limit tells the optimizer so, which then skips the work that depends on it."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
     """Union by column name, with nulls where a table lacks a column."""
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), tables)

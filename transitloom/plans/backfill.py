@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitloom.functions.columns import exprs
-from transitloom.operators.relational import stack
+from transitloom.operators.relational import no_rows, stack
 from transitloom.operators.status import SUCCESS
 from transitloom.plans.concurrency import run_together
 from transitloom.plans.daily_run import OUTPUTS, run_daily
@@ -39,7 +39,7 @@ def backfill_runs(downloads: DataFrame, catalog_entries: DataFrame, out_dir: str
     rebuild = partial(rebuild_run, downloads, catalog_entries, out_dir)
     run_together(spark, (partial(rebuild, run_date) for run_date in dates), dates_at_once)
 
-    written = [spark.createDataFrame([], _COUNTED_SCHEMA).limit(0)]
+    written = [no_rows(spark, _COUNTED_SCHEMA)]
     for run_date in dates:
         run = RunFolder(spark, out_dir, run_date)
         dated = f"DATE '{run_date}' AS run_date"

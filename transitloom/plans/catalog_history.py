@@ -30,7 +30,7 @@ class CatalogHistory:
 
     def read(self) -> DataFrame:
         """All versions. `valid_to` is null for those still listed."""
-        return self._versions.latest(["resources_id", "version"])
+        return first_per_group(self._versions.read(), ["resources_id", "version"], "batch DESC").drop("batch")
 
     def merge(self, resources: DataFrame, snapshot: date) -> None:
         """Close the versions that a snapshot changes or withdraws, and open those that it brings.

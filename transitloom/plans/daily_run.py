@@ -14,7 +14,7 @@ from transitloom.model import GTFS_TABLES
 from transitloom.operators.catalog import catalog_resources
 from transitloom.operators.lines import station_routes
 from transitloom.operators.national import national_station_routes
-from transitloom.operators.relational import stack
+from transitloom.operators.relational import no_rows, stack
 from transitloom.operators.status import feed_status
 from transitloom.operators.summary import network_summary
 from transitloom.plans.concurrency import run_together
@@ -22,7 +22,8 @@ from transitloom.plans.progress import Progress, fingerprint
 from transitloom.plans.run_folder import RunFolder
 from transitloom.plans.unify import read_unified, unify_tables
 from transitloom.sources.archive_folder import discover_feeds
-from transitloom.sources.archives import Archives, decode_archives, read_decoded
+from transitloom.sources.archives import Archives, archive_blocks
+from transitloom.sources.blocks import read_blocks, write_blocks
 from transitloom.sources.scratch import materialize
 from transitloom.sources.tables import CATALOG_ENTRIES_SCHEMA
 
@@ -43,7 +44,7 @@ def run_daily(
 ) -> RunFolder:
     """Process the archives at `<out_dir>/<run_date>/<dataset_id>/gtfs.zip`, and write the date's outputs.
 
-    The archives are decoded once; every output is then built from the decoded tables, with the same
+    The archives are inflated once; every output is then built from their stored records, with the same
     number of Spark jobs however many feeds there are. A bad archive gets a status and affects no other.
 
     Starting again after a stop does only what is unfinished, or what changed archives have outdated;
@@ -59,9 +60,9 @@ def run_daily(
     if only_feeds is not None:
         listing = listing.join(only_feeds, "dataset_id", "left_semi")
     inputs = fingerprint(listing)
-    decode = partial(decode_archives, Archives(listing, run.archives), run.decoded)
-    progress.ensure("decoded", inputs, [run.decoded], decode)
-    feeds = read_decoded(spark, run.decoded)
+    blocks = archive_blocks(Archives(listing, run.archives))
+    progress.ensure("inflated", inputs, [run.inflated], partial(write_blocks, blocks, run.inflated))
+    feeds = read_blocks(spark, run.inflated)
 
     def write_station_routes() -> None:
         run.station_routes.write_unless_empty(national_station_routes(station_routes(feeds, run_date)))
@@ -97,7 +98,7 @@ def readable_catalog(spark: SparkSession, entries: DataFrame | None) -> DataFram
             return materialize(catalog_resources(entries))
         except (PySparkException, Py4JJavaError):
             log.exception("The catalog could not be read; going on without it.")
-    return catalog_resources(spark.createDataFrame([], CATALOG_ENTRIES_SCHEMA).limit(0))
+    return catalog_resources(no_rows(spark, CATALOG_ENTRIES_SCHEMA))
 
 
 def rows_per_feed(run: RunFolder) -> DataFrame:

@@ -12,7 +12,7 @@ from transitloom.operators.validation import validate_feeds
 from transitloom.plans.concurrency import run_together
 from transitloom.sources.archives import Archives, load_feeds
 from transitloom.sources.batch_table import BatchTable
-from transitloom.sources.scratch import materialize
+from transitloom.sources.scratch import store
 
 
 class FeedStore:
@@ -37,7 +37,7 @@ class FeedStore:
             return
         batch = max(self._receipts.batches(), default=-1) + 1
         feeds = load_feeds(Archives.from_table(unseen), key=EDITION)
-        verdicts = materialize(validate_feeds(feeds))
+        verdicts = store(validate_feeds(feeds))
         rejected = verdicts.where("problem IS NOT NULL")
 
         def land(table: str) -> None:

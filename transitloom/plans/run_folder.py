@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from transitloom.functions.nested import flatten_json, flatten_nested
 from transitloom.functions.text import rtrim_space
 from transitloom.operators.lines import STATION_ROUTE_SCHEMA
+from transitloom.operators.relational import no_rows
 from transitloom.operators.report import REPORT_SCHEMA
 from transitloom.sources import filesystem
 from transitloom.sources.archive_folder import ArchiveFolder
@@ -65,7 +66,7 @@ class RunFile:
 
     def read_or_empty(self) -> DataFrame:
         """The rows, or none if the output wasn't written."""
-        return self.read() if self.is_complete() else self.spark.createDataFrame([], self.schema).limit(0)
+        return self.read() if self.is_complete() else no_rows(self.spark, self.schema)
 
 
 class RunFolder:
@@ -77,7 +78,7 @@ class RunFolder:
         self.run_date = run_date
         stamp = f"{run_date:%Y%m%d}"
         self.archives = ArchiveFolder(spark, f"{out_dir}/{run_date}")
-        self.decoded = f"{out_dir}/decoded/{run_date}"
+        self.inflated = f"{out_dir}/inflated/{run_date}"
         self.progress = f"{out_dir}/progress/{run_date}"
         self.status = RunFile(spark, f"{out_dir}/{stamp}_resultats_extraction.csv", STATUS_SCHEMA)
         self.summary = RunFile(spark, f"{out_dir}/{stamp}_networks_raw.csv", SUMMARY_SCHEMA)

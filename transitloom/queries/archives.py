@@ -27,6 +27,12 @@ def archive_tables(spark: SparkSession, data_dir: str, day: date = DEFAULT_RUN_D
     return archives.archive_manifest(archives_on(spark, data_dir, day)).where("error IS NULL").drop("run_date", "error")
 
 
+def unreadable_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every download, or file in one, that could not be read, with the reason to give its publisher."""
+    manifest = archives.archive_manifest(archives_on(spark, data_dir))
+    return manifest.where("error IS NOT NULL").select("dataset_id", "run_date", "file_name", "error")
+
+
 def archive_records(spark: SparkSession, data_dir: str, day: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Every record of those tables, as text cells under its own file's header."""
     return archives.archive_records(archives_on(spark, data_dir, day)).drop("run_date")

@@ -36,6 +36,11 @@ def active_services(spark: SparkSession, data_dir: str, day: date = DEFAULT_RUN_
     return calendar.active_services(read_feeds(spark, data_dir), day)
 
 
+def active_routes(spark: SparkSession, data_dir: str, day: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """The distinct raw rows of the routes that have a trip on the day."""
+    return calendar.active_routes(read_feeds(spark, data_dir), day).distinct()
+
+
 def route_agencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each route with its completed names and its agency."""
     return events.route_agencies(read_feeds(spark, data_dir))

@@ -14,7 +14,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitloom.sources.filesystem import full_uri
+from transitloom.sources.filesystem import arrow_uri
 from transitloom.sources.tasks import map_rows
 
 ARCHIVE_NAME = "gtfs.zip"
@@ -23,11 +23,20 @@ CHUNK_BYTES = 1 << 20
 ZIPPED_BYTES_PER_TASK = 16 << 20
 
 
+def size_and_digest(stream: BinaryIO) -> dict:
+    """Read a stream to its end, and return its `n_bytes` and `sha256`."""
+    digest, n_bytes = hashlib.sha256(), 0
+    while chunk := stream.read(CHUNK_BYTES):
+        digest.update(chunk)
+        n_bytes += len(chunk)
+    return {"n_bytes": n_bytes, "sha256": digest.hexdigest()}
+
+
 class ArchiveFolder:
     """The archives of one run date, on any file system that both Spark and Arrow can reach."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.uri = re.sub("^s3[an]:", "s3:", full_uri(spark, folder))
+        self.uri = arrow_uri(spark, folder)
 
     def _locate(self, dataset_id: str) -> tuple[fs.FileSystem, str]:
         """Ids come from data, so whatever could lead out of the folder is percent-encoded."""
@@ -52,8 +61,7 @@ class ArchiveFolder:
     def describe(self, dataset_id: str) -> dict:
         """The size and digest of the feed's archive as stored."""
         with self.open(dataset_id) as stored:
-            digest = hashlib.file_digest(stored, "sha256").hexdigest()
-            return {"n_bytes": stored.seek(0, io.SEEK_END), "sha256": digest}
+            return size_and_digest(stored)
 
     def store(self, dataset_id: str, chunks: Iterable[bytes]) -> None:
         """Write under a name of its own and then rename, so that no reader ever sees half an archive."""
@@ -101,7 +109,7 @@ def restore_archives(archives: DataFrame, folder: ArchiveFolder) -> None:
     def restore(rows: Iterator[dict]) -> Iterator[dict]:
         for row in rows:
             feed, content = row["dataset_id"], row["content"]
-            if not folder.holds(feed) or folder.describe(feed)["sha256"] != hashlib.sha256(content).hexdigest():
+            if not folder.holds(feed) or folder.describe(feed) != size_and_digest(io.BytesIO(content)):
                 folder.store(feed, [content])
             yield {"dataset_id": feed}
 

@@ -10,22 +10,15 @@ from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
 from typing import BinaryIO
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from transitloom.model import EDITION, FEED, GTFS_COLUMNS, GTFS_TABLES, MANIFEST, Feeds
-from transitloom.sources import filesystem, unzip
-from transitloom.sources.archive_folder import ArchiveFolder
-from transitloom.sources.scratch import scratch_folder
+from transitloom.model import EDITION, FEED, GTFS_TABLES, Feeds
+from transitloom.sources import unzip
+from transitloom.sources.archive_folder import ArchiveFolder, size_and_digest
+from transitloom.sources.blocks import BLOCK_SCHEMA, EDITION_SCHEMA, MANIFEST_SCHEMA, load_blocks, split_records
 from transitloom.sources.tasks import map_rows
 
-_EDITION_SCHEMA = "dataset_id string, run_date date"
 _MEMBER_SCHEMA = "file_name string, member_path string, n_bytes bigint, sha256 string, extracted boolean"
-_MANIFEST_SCHEMA = "table_name string, file_name string, column_names array<string>, n_rows bigint, error string"
-_BLOCK_SCHEMA = f"{_MANIFEST_SCHEMA}, first_row bigint, records array<string>"
-
-_KNOWN_COLUMNS = tuple(dict.fromkeys(name for names in GTFS_COLUMNS.values() for name in names))
-_RAW_CELLS = f"""IF(contains(record, '"'),
-    regexp_extract_all(concat(record, ','), r'{unzip.CELL_PATTERN}'), split(record, ','))"""
 
 
 @dataclass(frozen=True)
@@ -50,7 +43,7 @@ class Archives:
                 with folder.open(archive["dataset_id"]) if folder else io.BytesIO(archive["content"]) as source:
                     yield from (edition | row for row in read(source))
 
-        return map_rows(self.rows, read_each, f"{_EDITION_SCHEMA}, {schema}")
+        return map_rows(self.rows, read_each, f"{EDITION_SCHEMA}, {schema}")
 
 
 def gtfs_files(tables: Sequence[str] = GTFS_TABLES) -> list[str]:
@@ -70,14 +63,10 @@ def archive_members(archives: Archives, files: Collection[str] | None = None) ->
         except unzip.ExtractionFailed:
             yield {"extracted": False}
             return
-        for name, member in members.items():
-            yield {
-                "file_name": name,
-                "member_path": member.entry.filename,
-                "n_bytes": member.n_bytes,
-                "sha256": member.sha256,
-                "extracted": True,
-            }
+        for path, open_member in members.items():
+            with open_member() as unpacked:
+                measures = size_and_digest(unpacked)
+            yield {"file_name": unzip.file_name(path), "member_path": path, "extracted": True} | measures
 
     return archives.scan(read, _MEMBER_SCHEMA)
 
@@ -98,93 +87,20 @@ def archive_manifest(archives: Archives, tables: Sequence[str] = GTFS_TABLES) ->
     An archive from which nothing could be extracted has one row, with an error and no table name.
     """
     return archives.scan(
-        lambda source: (row for row in _read_tables(source, tables) if "records" not in row), _MANIFEST_SCHEMA
+        lambda source: (row for row in _read_tables(source, tables) if "records" not in row), MANIFEST_SCHEMA
     )
 
 
-def _blocks(archives: Archives, tables: Sequence[str]) -> DataFrame:
-    """Blocks of records in evenly sized partitions, among manifest rows, whose `records` is null."""
-    return archives.scan(lambda source: _read_tables(source, tables), _BLOCK_SCHEMA).hint("rebalance")
-
-
-def _cell(index: str) -> str:
-    """SQL for a cell's value: null if it is missing or empty and unquoted, and always without quotes."""
-    return f"""replace(nullif(get(raw_cells, {index}), ''), '"')"""
+def archive_blocks(archives: Archives, tables: Sequence[str] = GTFS_TABLES) -> DataFrame:
+    """The archives' records in blocks, among their manifest rows; see `transitloom.sources.blocks`."""
+    return archives.scan(lambda source: _read_tables(source, tables), BLOCK_SCHEMA)
 
 
 def archive_records(archives: Archives, tables: Sequence[str] = GTFS_TABLES) -> DataFrame:
     """Every record as `cells`, one per column of its file's header, with its position `row_no`."""
-    return (
-        _blocks(archives, tables)
-        .selectExpr("*", "sequence(0, size(column_names) - 1) AS indexes")
-        .selectExpr(*EDITION, "table_name", "first_row", "indexes", "posexplode(records) AS (offset, record)")
-        .selectExpr("*", f"explode(array({_RAW_CELLS})) AS raw_cells")
-        .selectExpr(
-            *EDITION, "table_name", "first_row + offset AS row_no", f"transform(indexes, i -> {_cell('i')}) AS cells"
-        )
-    )
-
-
-def decode_archives(archives: Archives, folder: str, tables: Sequence[str] = GTFS_TABLES) -> None:
-    """Decode the archives once, into Parquet partitions for the manifest and for each table.
-
-    Where each column stands in a file is worked out per block, so any number of different headers is
-    read in the same pass.
-    """
-    own_columns = " ".join(
-        f"WHEN '{table}' THEN split('{','.join(names)}', ',')" for table, names in GTFS_COLUMNS.items()
-    )
-    index_of_name = "name -> int(array_position(column_names, name)) - 1"
-    blocks = (
-        _blocks(archives, tables)
-        .selectExpr("*", f"array_except(column_names, CASE table_name {own_columns} END) AS extra_names")
-        .selectExpr(
-            *EDITION,
-            f"IF(records IS NULL, '{MANIFEST}', table_name) AS part",
-            "IF(records IS NULL, struct(table_name, file_name, column_names, n_rows, error), NULL) AS manifest",
-            f"transform(split('{','.join(_KNOWN_COLUMNS)}', ','), {index_of_name}) AS known_indexes",
-            f"transform(extra_names, {index_of_name}) AS extra_indexes",
-            "extra_names",
-            "first_row",
-            "records",
-        )
-    )
-    decoded = (
-        blocks.selectExpr("*", "posexplode_outer(records) AS (offset, record)")
-        .selectExpr("*", f"{_RAW_CELLS} AS raw_cells")
-        .selectExpr(
-            *EDITION,
-            "part",
-            "manifest.*",
-            "first_row + offset AS row_no",
-            *(f"{_cell(f'known_indexes[{i}]')} AS {name}" for i, name in enumerate(_KNOWN_COLUMNS)),
-            f"map_from_arrays(extra_names, transform(extra_indexes, i -> {_cell('i')})) AS extra",
-        )
-    )
-    filesystem.replacing(decoded).option("partitionOverwriteMode", "static").partitionBy("part").parquet(folder)
-
-
-def read_decoded(spark: SparkSession, folder: str, key: Sequence[str] = FEED) -> Feeds:
-    """The feeds that `decode_archives` wrote. Pass `EDITION` as key if they span several run dates."""
-
-    def open_table(table: str) -> DataFrame:
-        if table == MANIFEST:
-            columns = [_MANIFEST_SCHEMA]
-        else:
-            position = ["row_no bigint"] if table == "agency" else []
-            columns = [*position, *(f"{name} string" for name in GTFS_COLUMNS[table]), "extra map<string,string>"]
-        schema = ", ".join([_EDITION_SCHEMA, *columns])
-        path = f"{folder}/part={table}"
-        if not filesystem.exists(spark, path):
-            return spark.createDataFrame([], schema).limit(0)
-        return spark.read.schema(schema).parquet(path)
-
-    return Feeds(open_table, key)
+    return split_records(archive_blocks(archives, tables))
 
 
 def load_feeds(archives: Archives, tables: Sequence[str] = GTFS_TABLES, key: Sequence[str] = FEED) -> Feeds:
-    """Decode archives into working storage, and open them as `Feeds`."""
-    spark = archives.rows.sparkSession
-    folder = scratch_folder(spark, "decoded")
-    decode_archives(archives, folder, tables)
-    return read_decoded(spark, folder, key)
+    """Inflate archives into working storage, and open them. Pass `EDITION` as key for several run dates."""
+    return load_blocks(archive_blocks(archives, tables), key)

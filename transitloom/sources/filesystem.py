@@ -1,5 +1,6 @@
 """Questions about paths, put to the same Hadoop file system that Spark reads and writes with."""
 
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -12,10 +13,10 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def full_uri(spark: SparkSession, path: str) -> str:
-    """The path with its scheme and authority, so that it means the same on every machine."""
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme and authority, in the form in which Arrow opens it on any machine."""
     filesystem, location = _resolve(spark, path)
-    return filesystem.makeQualified(location).toUri().toASCIIString()
+    return re.sub("^s3[an]:", "s3:", filesystem.makeQualified(location).toUri().toASCIIString())
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -24,14 +25,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder; none if it doesn't exist."""
-    filesystem, location = _resolve(spark, folder)
-    if not filesystem.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
-
-
 def read_note(spark: SparkSession, path: str) -> str:
     """The content of a small text file; empty if it doesn't exist."""
     filesystem, location = _resolve(spark, path)
@@ -62,9 +55,18 @@ def write_bytes(spark: SparkSession, path: str, chunks: Iterable[bytes]) -> None
 
 def replacing(rows: DataFrame) -> DataFrameWriter:
     """A writer that replaces an earlier edition of its output, and marks the new one when complete."""
-    return rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+    return rows.write.mode("overwrite").options(**options)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to the path ran to its end."""
     return exists(spark, f"{path}/{_SUCCESS}")
+
+
+def complete_outputs(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the complete Spark outputs directly inside a folder; none if it doesn't exist."""
+    filesystem, location = _resolve(spark, folder)
+    entries = filesystem.listStatus(location) if filesystem.exists(location) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return [name for name in names if is_complete(spark, f"{folder}/{name}")]

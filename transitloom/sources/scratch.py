@@ -33,3 +33,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and keep them in shared storage, for several readers or the next iteration."""
     _checkpoint_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def store(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, but as Parquet. That costs more, and lets Spark plan joins from the true size."""
+    path = scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

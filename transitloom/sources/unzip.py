@@ -4,16 +4,16 @@ This runs inside tasks and streams, so memory doesn't grow with an archive's siz
 into cells is left to Spark; see `transitloom.sources.archives`.
 """
 
-import hashlib
 import io
 import lzma
 import re
 import unicodedata
 import zipfile
 import zlib
-from collections.abc import Collection, Iterable, Iterator
-from itertools import batched
-from typing import BinaryIO, NamedTuple
+from collections.abc import Callable, Collection, Iterator, Mapping
+from functools import partial
+from itertools import chain, islice
+from typing import BinaryIO, TextIO
 
 # One cell and the comma after it. A quote is special only at the start of a cell.
 CELL_PATTERN = r'((?:"(?:[^"]++|"")*+")?+[^,]*+),'
@@ -21,68 +21,64 @@ CELL_PATTERN = r'((?:"(?:[^"]++|"")*+")?+[^,]*+),'
 # A frequent misspelling, read only where the properly named file is absent or unreadable.
 FILE_ALIASES = {"calendar": ("calendars.txt",)}
 
-RECORDS_PER_BLOCK = 20_000
+BLOCK_SIZE = 1 << 20
 # A quote that stays open over this many lines is taken for a stray character.
 MAX_LINES_PER_RECORD = 100_000
 
-_CHUNK_BYTES = 1 << 20
 _CLOSED_CELL = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
 _CLOSED_LINE = re.compile(rf"{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+")
 _DAMAGE = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, ValueError, OverflowError, RuntimeError)
 
+# Files by their path, each with a function that opens it.
+Members = Mapping[str, Callable[[], BinaryIO]]
+
 
 class ExtractionFailed(Exception):
     """The archive is damaged, or holds none of the wanted files."""
 
 
-class Member(NamedTuple):
-    """A file in an archive that unpacks without error."""
-
-    archive: zipfile.ZipFile
-    entry: zipfile.ZipInfo
-    n_bytes: int
-    sha256: str
-
-
 def file_names(table: str) -> tuple[str, ...]:
     """The names under which a table is looked for, best first."""
     return (f"{table}.txt", *FILE_ALIASES.get(table, ()))
 
 
-def extract(source: BinaryIO, wanted: Collection[str] | None) -> dict[str, Member]:
+def file_name(path: str) -> str:
+    """What follows the last slash."""
+    return path.rpartition("/")[2]
+
+
+def extract(source: BinaryIO, wanted: Collection[str] | None) -> Members:
     """The first member with each wanted file name, at any depth; all members if `wanted` is None.
 
     Every chosen member is read to its end first, so that a damaged archive yields nothing at all.
     """
     try:
         archive = zipfile.ZipFile(source)
-        members = {}
+        chosen = {}
         for entry in archive.infolist():
-            name = entry.filename.rpartition("/")[2]
-            if name and name not in members and (wanted is None or name in wanted):
-                members[name] = _verified(archive, entry)
+            name = file_name(entry.filename)
+            if name and name not in chosen and (wanted is None or name in wanted):
+                _verify(archive, entry)
+                chosen[name] = entry
     except _DAMAGE as damage:
         raise ExtractionFailed(str(damage)) from damage
-    if not members:
+    if not chosen:
         raise ExtractionFailed("no wanted file")
-    return members
+    return {entry.filename: partial(archive.open, entry) for entry in chosen.values()}
 
 
-def _verified(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> Member:
-    if entry.header_offset < 0 or entry.header_offset >= archive.start_dir:
+def _verify(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> None:
+    if not 0 <= entry.header_offset < archive.start_dir:
         raise zipfile.BadZipFile(f"{entry.filename} lies outside the archive")
-    digest, n_bytes = hashlib.sha256(), 0
     try:
         with archive.open(entry) as unpacked:
-            while chunk := unpacked.read(_CHUNK_BYTES):
-                digest.update(chunk)
-                n_bytes += len(chunk)
+            while unpacked.read(BLOCK_SIZE):
+                pass
     except OSError as error:
         # Only bzip2 reports bad data this way. Otherwise storage failed, and Spark should retry the task.
         if entry.compress_type != zipfile.ZIP_BZIP2:
             raise
         raise zipfile.BadZipFile(str(error)) from error
-    return Member(archive, entry, n_bytes, digest.hexdigest())
 
 
 def normalize_header(cell: str) -> str:
@@ -91,39 +87,41 @@ def normalize_header(cell: str) -> str:
     return "_".join(re.findall("[a-z0-9]+", "".join(letters).lower())) or "col"
 
 
-def split_records(lines: Iterable[str]) -> Iterator[str]:
-    """Join the lines that a quoted cell spans, and drop record ends and blank lines."""
-    for record in _join_quoted_lines(lines):
-        if record := record[:-2] if record.endswith("\r\n") else record.removesuffix("\n"):
-            yield record
+def record_blocks(text: TextIO) -> Iterator[list[str]]:
+    """A file's records in blocks of about `BLOCK_SIZE` characters, without record ends or blank lines."""
+    while chunk := text.read(BLOCK_SIZE) + text.readline():
+        if '"' in chunk:
+            ended = _join_quoted_lines(io.StringIO(chunk), text)
+            records = (record[:-2] if record.endswith("\r\n") else record.removesuffix("\n") for record in ended)
+        else:
+            records = chunk.replace("\r\n", "\n").split("\n")
+        if block := list(filter(None, records)):
+            yield block
 
 
-def _join_quoted_lines(lines: Iterable[str]) -> Iterator[str]:
-    unclosed: list[str] = []
+def _join_quoted_lines(lines: Iterator[str], further_lines: Iterator[str]) -> Iterator[str]:
+    """Join the lines that a quoted cell spans, reading on in `further_lines` if the last one is open."""
     for line in lines:
-        if unclosed:
-            unclosed.append(line)
-            if _CLOSED_LINE.fullmatch('"' + line):
-                yield "".join(unclosed)
-                unclosed = []
-            elif len(unclosed) >= MAX_LINES_PER_RECORD:
-                yield from unclosed
-                unclosed = []
-        elif '"' in line and not _CLOSED_LINE.fullmatch(line):
-            unclosed = [line]
-        else:
+        if '"' not in line or _CLOSED_LINE.fullmatch(line):
             yield line
-    yield from unclosed
+            continue
+        spanned = [line]
+        for following in islice(chain(lines, further_lines), MAX_LINES_PER_RECORD):
+            spanned.append(following)
+            if _CLOSED_LINE.fullmatch('"' + following):
+                spanned = ["".join(spanned)]
+                break
+        yield from spanned
 
 
-def read_table(members: dict[str, Member], table: str) -> Iterator[dict]:
+def read_table(members: Members, table: str) -> Iterator[dict]:
     """Yield a table's records in numbered blocks, and a manifest entry for each file that was tried."""
-    for name in filter(members.__contains__, file_names(table)):
-        member = members[name]
+    openers = {file_name(path): opener for path, opener in members.items()}
+    for name in filter(openers.__contains__, file_names(table)):
         about = {"table_name": table, "file_name": name}
-        with io.TextIOWrapper(member.archive.open(member.entry), "utf-8-sig", "replace", newline="\n") as lines:
-            records = split_records(lines)
-            header = next(records, None)
+        with io.TextIOWrapper(openers[name](), "utf-8-sig", "replace", newline="\n") as text:
+            blocks = record_blocks(text)
+            header, *first_block = next(blocks, [None])
             if header is None:
                 yield about | {"error": "no header"}
                 continue
@@ -133,7 +131,7 @@ def read_table(members: dict[str, Member], table: str) -> Iterator[dict]:
                 continue
             about["column_names"] = columns
             n_rows = 0
-            for block in batched(records, RECORDS_PER_BLOCK):
+            for block in filter(None, chain([first_block], blocks)):
                 yield about | {"first_row": n_rows, "records": block}
                 n_rows += len(block)
             yield about | {"n_rows": n_rows}
