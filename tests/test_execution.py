@@ -10,6 +10,7 @@ from tests.support.compare import assert_same_rows, defined_result, dicts, tuple
 from tests.support.town import TOWN
 from transitloom.operators.lines import station_routes
 from transitloom.queries import catalog, lines, network, quality, timetable
+from transitloom.sources.filesystem import write_output
 from transitloom.sources.scratch import scratch_folder
 
 # What a large cluster sees: no table is small enough to broadcast, and hot partitions get split.
@@ -89,6 +90,14 @@ def test_thousands_of_conflicting_rows_are_counted_and_not_multiplied(make_feeds
     assert tuples(station_routes(make_feeds({"1": crowded}), MONDAY), "freq_ppm_max") == [(n**4,)]
 
 
+def test_an_output_never_replaces_files_of_other_origin(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write_output(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_working_storage_lies_in_the_sessions_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "test")
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from transitloom.analytics.components import connected_components
 from transitloom.analytics.day_sets import DaySets
 from transitloom.analytics.proximity import proximity_links
-from transitloom.analytics.stations import WALKING_DISTANCE_M, fuzzy_station_matches, node_name
+from transitloom.analytics.stations import WALKING_DISTANCE_M, node_name, similar_spots
 from transitloom.functions.columns import exprs, smallest
 from transitloom.functions.modes import UNKNOWN_MODE, route_mode
 from transitloom.functions.text import reduce_name, trim_space
@@ -27,6 +27,8 @@ from transitloom.operators.relational import first_per_group
 from transitloom.operators.timetable import ALONG_TRIP, clean_stop_times, clean_stops
 from transitloom.sources.scratch import materialize
 
+MISSPELLING_DISTANCE_M = 100
+
 # The extended route type for "miscellaneous service", given to routes whose own code is unknown.
 _FALLBACK_ROUTE_TYPE = "1700"
 
@@ -102,18 +104,22 @@ def _places(feeds: Feeds, precedence: DataFrame) -> DataFrame:
     assigned = stops.join(usable.selectExpr(*STATION, "true AS has_station"), [*STATION], "left").selectExpr(
         *STOP, "IF(has_station, station_id, stop_id) AS station_id"
     )
-    node = F.expr(node_name("station_id"))
     stations = materialize(
         _ranked(usable.join(assigned, [*STATION], "left_semi"), precedence).withColumns(
-            {"name": reduce_name("station_name"), "node": node}
+            {"name": reduce_name("station_name"), "node": F.expr(node_name("station_id"))}
         )
     )
-    misspelt = fuzzy_station_matches(stations).select(node, F.expr(node_name("other_station_id", "other_dataset_id")))
-    links = proximity_links(stations, WALKING_DISTANCE_M, same=["name"]).union(misspelt)
+    links = proximity_links(stations, WALKING_DISTANCE_M, same=["name"]).union(_misspellings(stations))
     merged = _best_of_component(connected_components(stations, links), "station_name, latitude, longitude", "place")
     return assigned.join(merged, [*STATION]).selectExpr(*STOP, "place")
 
 
+def _misspellings(stations: DataFrame) -> DataFrame:
+    """Links between nearly equal names, over a distance too short for two different stops."""
+    spots = materialize(stations.groupBy("name", "latitude", "longitude").agg(F.expr("min(node) AS node")))
+    return similar_spots(spots, MISSPELLING_DISTANCE_M).where("edits > 0").selectExpr("node", "other_node")
+
+
 def _source_routes(feeds: Feeds, precedence: DataFrame) -> DataFrame:
     sites = feeds["agency"].groupBy("dataset_id", global_id("agency_id").alias("agency_id"))
     routes = first_per_group(route_variants(feeds), ROUTE, "route_type NULLS LAST").join(

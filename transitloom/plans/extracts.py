@@ -27,7 +27,7 @@ def _write_all(tables: dict[str, DataFrame], out_dir: str, partition_by: tuple[s
     spark = next(iter(tables.values())).sparkSession
 
     def write(name: str) -> None:
-        filesystem.replacing(tables[name]).partitionBy(*partition_by).parquet(f"{out_dir}/{name}")
+        filesystem.write_output(tables[name], f"{out_dir}/{name}", partition_by=partition_by)
 
     run_together(spark, (partial(write, name) for name in tables))
     return {name: spark.read.schema(rows.schema).parquet(f"{out_dir}/{name}") for name, rows in tables.items()}

@@ -19,5 +19,5 @@ def write_national_feed(feeds: Feeds, resources: DataFrame, period: Period, out_
     tables, lineage = conflate_feeds(valid_feeds(feeds), resources, period)
     lineage_path = f"{out_dir}/trip_lineage.parquet"
     writes = [partial(write_csv, rows, f"{out_dir}/{table}.txt") for table, rows in tables.items()]
-    run_together(spark, [*writes, partial(filesystem.replacing(lineage).parquet, lineage_path)])
+    run_together(spark, [*writes, partial(filesystem.write_output, lineage, lineage_path)])
     return spark.read.schema(lineage.schema).parquet(lineage_path)

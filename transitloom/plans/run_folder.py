@@ -48,7 +48,7 @@ class RunFile:
         if self.path.endswith(".csv"):
             write_csv(rows, self.path)
         else:
-            filesystem.replacing(rows).parquet(self.path)
+            filesystem.write_output(rows, self.path)
 
     def write_unless_empty(self, rows: DataFrame) -> None:
         """Create no file for no rows; but one from an earlier attempt is emptied, not left stale."""

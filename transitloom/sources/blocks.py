@@ -38,7 +38,7 @@ def split_records(blocks: DataFrame) -> DataFrame:
 def write_blocks(blocks: DataFrame, folder: str) -> None:
     """Store blocks in evenly sized files, with a partition for the manifest and one for each table."""
     parts = blocks.selectExpr("*", f"IF(records IS NULL, '{MANIFEST}', table_name) AS part").hint("rebalance")
-    filesystem.replacing(parts).options(**_SMALL_ROW_GROUPS).partitionBy("part").parquet(folder)
+    filesystem.write_output(parts, folder, partition_by=["part"], **_SMALL_ROW_GROUPS)
 
 
 def read_blocks(spark: SparkSession, folder: str, key: Sequence[str] = FEED) -> Feeds:

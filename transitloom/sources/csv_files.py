@@ -18,7 +18,7 @@ _NULL_MARKER = chr(0xFFFE) + chr(0xFFFF)
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write flat rows as a folder of CSV files, each with the header."""
-    filesystem.replacing(rows).csv(path, **_DIALECT)
+    filesystem.write_output(rows, path, "csv", **_DIALECT)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Questions about paths, put to the same Hadoop file system that Spark reads and writes with."""
+"""Outputs and small files, on the same Hadoop file system that Spark reads and writes with."""
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SUCCESS = "_SUCCESS"
 
@@ -53,10 +53,18 @@ def write_bytes(spark: SparkSession, path: str, chunks: Iterable[bytes]) -> None
         stream.close()
 
 
-def replacing(rows: DataFrame) -> DataFrameWriter:
-    """A writer that replaces an earlier edition of its output, and marks the new one when complete."""
-    options = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
-    return rows.write.mode("overwrite").options(**options)
+def write_output(
+    rows: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = (), **options
+) -> None:
+    """Write rows in place of an earlier edition of the same output, and mark the new one when complete.
+
+    A path that holds anything but Spark's own files is refused, so a wrong path can't cost anyone data.
+    """
+    own_prefixes = (_SUCCESS, "_temporary", "part-", *(f"{name}=" for name in partition_by))
+    if foreign := [name for name in _names_in(rows.sparkSession, path) if not name.startswith(own_prefixes)]:
+        raise FileExistsError(f"{path} is not an earlier output: it holds {foreign[0]}.")
+    options |= {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
+    rows.write.save(path, file_format, "overwrite", [*partition_by], **options)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -66,7 +74,10 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def complete_outputs(spark: SparkSession, folder: str) -> list[str]:
     """The names of the complete Spark outputs directly inside a folder; none if it doesn't exist."""
+    return [name for name in _names_in(spark, folder) if is_complete(spark, f"{folder}/{name}")]
+
+
+def _names_in(spark: SparkSession, folder: str) -> list[str]:
     filesystem, location = _resolve(spark, folder)
     entries = filesystem.listStatus(location) if filesystem.exists(location) else []
-    names = (entry.getPath().getName() for entry in entries)
-    return [name for name in names if is_complete(spark, f"{folder}/{name}")]
+    return [entry.getPath().getName() for entry in entries]
