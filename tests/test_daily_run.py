@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 
 from tests.support import MONDAY
 from tests.support.compare import tuples
-from tests.support.tables import zip_feed
+from tests.support.tables import unpack_feeds, write_tables, zip_feed
 from tests.support.town import N_RECORDS, TOWN, catalog_entry, download, town_without
 from transitloom import Feeds, build_network_report, generate_resource_list, run_daily
 from transitloom.__main__ import parse_arguments, run_job
 from transitloom.plans import daily_run
 from transitloom.plans.daily_run import rows_per_feed
 from transitloom.plans.run_folder import STATUS_SCHEMA, SUMMARY_SCHEMA, RunFolder
-from transitloom.plans.unify import read_unified, unify_tables
+from transitloom.plans.unify import read_unified, stack_raw_tables, unified_profile, unify_tables
+from transitloom.sources.archives import Archives, load_feeds
 from transitloom.sources.tables import CATALOG_ENTRIES_SCHEMA, FEED_ARCHIVES_SCHEMA
 
 ARCHIVES = {
@@ -76,6 +77,22 @@ def test_raw_tables_are_per_feed_and_unified_ones_keep_unknown_columns(spark, fi
     ]
 
 
+def test_unified_tables_can_be_rebuilt_from_the_raw_ones(spark, finished, tmp_path):
+    stack_raw_tables(spark, str(finished / "raw_tables" / str(MONDAY)), str(tmp_path))
+    for table, rows in read_unified(RunFolder(spark, finished, MONDAY)).items():
+        assert tuples(spark.read.parquet(str(tmp_path / f"{table}.parquet")), *rows.columns) == tuples(rows)
+
+
+def test_a_table_without_rows_is_still_written_and_profiled(spark, tmp_path):
+    content = zip_feed(town_without("agency") | {"calendar_dates": "date,Note\n"})
+    run = RunFolder(spark, tmp_path, MONDAY)
+    downloads = spark.createDataFrame([download("1", content)], FEED_ARCHIVES_SCHEMA)
+    unify_tables(load_feeds(Archives.from_table(downloads)), run, per_feed=False)
+    profile = unified_profile(run).where("table_name IN ('agency', 'calendar_dates')")
+    names = ("dataset_id", "date", "date_extraction", "note")
+    assert tuples(profile) == [("calendar_dates", name, 0, 0, 0, None, None) for name in names]
+
+
 def test_report_has_one_row_per_listing(spark, finished):
     report = RunFolder(spark, finished, MONDAY).report.read()
     columns = ("resource_transport_id", "agency_name", "start_date", "extraction_status", "service_dates_valid")
@@ -93,6 +110,18 @@ def test_starting_a_finished_run_again_touches_no_file(spark, finished):
     assert file_times(finished) == before
 
 
+def test_a_portal_outage_does_not_undo_an_earlier_attempt(spark, finished):
+    report = tuples(RunFolder(spark, finished, MONDAY).report.read())
+    assert tuples(generate_resource_list(spark, finished, MONDAY, catalog_entries=None)) == report
+    assert tuples(rows_per_feed(RunFolder(spark, finished, MONDAY))) == RECONCILED
+
+
+def test_a_query_runs_from_the_command_line(spark, tmp_path):
+    tables, output = write_tables(tmp_path / "tables", unpack_feeds({"1": TOWN})), str(tmp_path / "services")
+    run_job(spark, parse_arguments(["query", "active_services", output, "--tables", tables, "--date", "2025-06-01"]))
+    assert tuples(spark.read.parquet(output)) == [("1", "OLD")]
+
+
 def test_a_restart_redoes_exactly_what_is_unfinished(spark, tmp_path, monkeypatch):
     def fail(*_):
         raise RuntimeError("stopped midway")

@@ -10,8 +10,8 @@ from tests.support.compare import assert_same_rows, defined_result, dicts, tuple
 from tests.support.town import TOWN
 from transitloom.operators.lines import station_routes
 from transitloom.queries import catalog, lines, network, quality, timetable
+from transitloom.scratch import scratch_folder
 from transitloom.sources.filesystem import write_output
-from transitloom.sources.scratch import scratch_folder
 
 # What a large cluster sees: no table is small enough to broadcast, and hot partitions get split.
 AS_AT_SCALE = {

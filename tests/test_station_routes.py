@@ -13,7 +13,7 @@ from transitloom.operators.calendar import active_routes, active_services
 from transitloom.operators.frequency import peak_frequency
 from transitloom.operators.lines import STATION_ROUTE_SCHEMA, station_routes
 from transitloom.operators.national import dedup_lineage, fold_rare_mode, national_station_routes, union_station_routes
-from transitloom.sources.scratch import materialize
+from transitloom.scratch import materialize
 
 VARIANTS = {
     "101": TOWN,
@@ -85,7 +85,7 @@ def test_feeds_can_wrap_a_users_own_dataframes(spark, lines):
     tables = {}
     for table, text in VARIANTS["no-agency"].items():
         names, records = parse_file(text)
-        schema = ", ".join(f"{name} string" for name in ["dataset_id", *names])
+        schema = ", ".join(f"` {name.title()}` string" for name in ["dataset_id", *names])
         tables[table] = spark.createDataFrame([["no-agency", *record] for record in reversed(records)], schema)
     own = station_routes(Feeds.from_tables(tables), MONDAY)
     assert_same_rows(dicts(own), dicts(lines.where("dataset_id = 'no-agency'")))

@@ -5,9 +5,11 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from transitloom import backfill_runs, build_network_report, build_session, generate_resource_list, run_daily
+from transitloom.queries import find_query
+from transitloom.sources.filesystem import write_output
 from transitloom.sources.portal import open_catalog
 from transitloom.sources.tables import read_catalog_entries, read_feed_archives
 
@@ -20,6 +22,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     daily = jobs.add_parser("daily", help="run the day's job on the archives in OUT_DIR/<date>/")
     report = jobs.add_parser("report", help="build the network report from a finished run")
     backfill = jobs.add_parser("backfill", help="rebuild every past run from stored downloads")
+    query = jobs.add_parser("query", help="run a ready-made query and write its result as Parquet")
 
     for job in (resource_list, daily, report, backfill):
         job.add_argument("out_dir", help="the folder that holds the runs")
@@ -28,25 +31,36 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     for job in (resource_list, daily):
         job.add_argument("--catalog", help="the URL of the portal's JSON catalog, or the path of a saved copy")
         job.add_argument("--fresh", action="store_true", help="ignore what earlier attempts left")
+    for job in (backfill, query):
+        job.add_argument("--tables", required=True, help="the folder of stored tables")
     resource_list.add_argument("--no-fetch", action="store_true", help="use the archives already in place")
-    backfill.add_argument("--tables", required=True, help="the folder with feed_archives and catalog_entries")
+    query.add_argument("name", help="the query, such as route_headways")
+    query.add_argument("output", help="the path to write")
+    query.add_argument("--date", type=date.fromisoformat, help="run date, for a query that takes one")
     return parser.parse_args(arguments)
 
 
 def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run the job that `parse_arguments` returned."""
-    if options.job == "backfill":
-        downloads, entries = read_feed_archives(spark, options.tables), read_catalog_entries(spark, options.tables)
-        backfill_runs(downloads, entries, options.out_dir).orderBy("run_date").show(1000)
-    elif options.job == "report":
-        build_network_report(spark, options.out_dir, options.date)
-    else:
-        entries = open_catalog(spark, options.catalog, options.date) if options.catalog else None
-        run = (spark, options.out_dir, options.date, entries)
-        if options.job == "daily":
-            run_daily(*run, fresh=options.fresh)
-        else:
-            generate_resource_list(*run, fetch=not options.no_fetch, fresh=options.fresh)
+
+    def catalog() -> DataFrame | None:
+        return open_catalog(spark, options.catalog, options.date) if options.catalog else None
+
+    match options.job:
+        case "resource-list":
+            fetch = not options.no_fetch
+            generate_resource_list(spark, options.out_dir, options.date, catalog(), fetch=fetch, fresh=options.fresh)
+        case "daily":
+            run = run_daily(spark, options.out_dir, options.date, catalog(), fresh=options.fresh)
+            run.status.read().groupBy("result").count().orderBy("result").show(100, truncate=False)
+        case "report":
+            build_network_report(spark, options.out_dir, options.date)
+        case "backfill":
+            downloads, entries = read_feed_archives(spark, options.tables), read_catalog_entries(spark, options.tables)
+            backfill_runs(downloads, entries, options.out_dir).orderBy("run_date").show(1000)
+        case "query":
+            days = [options.date] if options.date else []
+            write_output(find_query(options.name)(spark, options.tables, *days), options.output)
 
 
 def main() -> None:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitloom.sources.scratch import materialize
+from transitloom.scratch import materialize
 
 LINKS_PER_TASK = 1_000_000
 

@@ -23,9 +23,9 @@ from transitloom.model import ROUTE, SERVICE, STATION, STOP, TRIP, Feeds
 from transitloom.operators.calendar import Period
 from transitloom.operators.events import route_variants
 from transitloom.operators.identifiers import global_id
-from transitloom.operators.relational import first_per_group
 from transitloom.operators.timetable import ALONG_TRIP, clean_stop_times, clean_stops
-from transitloom.sources.scratch import materialize
+from transitloom.relational import first_per_group
+from transitloom.scratch import materialize
 
 MISSPELLING_DISTANCE_M = 100
 

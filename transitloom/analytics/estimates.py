@@ -1,5 +1,7 @@
 """Nationwide figures from mergeable summaries, whose size doesn't depend on the size of a group."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from transitloom.functions.columns import exprs
 from transitloom.functions.parsing import hour_of_day
 from transitloom.functions.text import slugify
 from transitloom.model import ROUTE, STATION
-from transitloom.sources.scratch import materialize
+from transitloom.relational import stack
+from transitloom.scratch import materialize
 
 
 def approx_distinct_supply(timetable: DataFrame, precision: int = 14) -> DataFrame:
@@ -61,20 +64,17 @@ def approx_station_reach(timetable: DataFrame, max_rides: int = 3, precision: in
     HyperLogLog sketches travel between routes and their stations, so the work grows with the number of
     station-route pairs, and not with the number of stations reached.
     """
-    serves = materialize(timetable.selectExpr(*STATION, "route_id").distinct())
-    routes = serves.groupBy(*ROUTE).agg(F.expr(f"hll_sketch_agg(xxhash64(station_id), {precision}) AS within_1"))
-    for rides in range(1, max_rides + 1):
-        so_far = range(1, rides + 1)
-        stations = (
-            serves.join(routes, [*ROUTE])
-            .groupBy(*STATION)
-            .agg(*exprs(*(f"hll_union_agg(within_{n}) AS within_{n}" for n in so_far)))
-        )
-        onward = (f"hll_union_agg(within_{n}) AS within_{n + 1}" for n in so_far)
-        routes = (
-            serves.join(stations, [*STATION])
-            .groupBy(*ROUTE)
-            .agg(*exprs(f"hll_sketch_agg(xxhash64(station_id), {precision}) AS within_1", *onward))
-        )
-    estimates = [f"hll_sketch_estimate(within_{n})" for n in so_far]
-    return stations.selectExpr(*STATION, *(f"greatest(1, {', '.join(estimates[:n])}) AS reach_{n}" for n in so_far))
+    serves = materialize(timetable.selectExpr(*STATION, "route_id").distinct()).dropna()
+
+    def pass_on(sketches: DataFrame, holder: Sequence[str], receiver: Sequence[str]) -> DataFrame:
+        return serves.join(sketches, [*holder]).groupBy(*receiver).agg(F.expr("hll_union_agg(sketch) AS sketch"))
+
+    ride_counts = range(1, max_rides + 1)
+    routes = serves.groupBy(*ROUTE).agg(F.expr(f"hll_sketch_agg(xxhash64(station_id), {precision}) AS sketch"))
+    estimates = []
+    for rides in ride_counts:
+        stations = pass_on(routes, ROUTE, STATION)
+        estimates.append(stations.selectExpr(*STATION, f"{rides} AS rides", "hll_sketch_estimate(sketch) AS reach"))
+        routes = pass_on(stations, STATION, ROUTE)
+    never_falling = (f"max(reach) FILTER (WHERE rides <= {rides}) AS reach_{rides}" for rides in ride_counts)
+    return stack(estimates).groupBy(*STATION).agg(*exprs(*never_falling))

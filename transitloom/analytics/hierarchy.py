@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 
 from transitloom.model import STOP
-from transitloom.operators.relational import stack
-from transitloom.sources.scratch import store
+from transitloom.relational import stack
+from transitloom.scratch import store
 
 
 def stop_hierarchy_roots(stops: DataFrame) -> DataFrame:

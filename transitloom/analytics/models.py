@@ -1,23 +1,27 @@
 """Models that fill in what feeds leave out. Each learns from a training split, and is repeatable."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitloom.analytics.proximity import pairs_within
 from transitloom.analytics.training import SEED, classify, held_out_split, in_repeatable_order
+from transitloom.concurrency import run_together
 from transitloom.functions.columns import exprs
 from transitloom.functions.modes import UNKNOWN_MODE
 from transitloom.functions.parsing import hour_of_day
 from transitloom.functions.text import reduce_name, slugify
 from transitloom.model import ROUTE, STATION, STOP, TRIP
 from transitloom.operators.timetable import ALONG_TRIP
-from transitloom.sources.scratch import materialize
+from transitloom.scratch import materialize
 
 # Slowing down and starting again take about as long as covering this distance.
 _STOPPING_COST_M = 100
 _LEAST_LEGS_PER_ESTIMATE = 30
+_K_MEANS_STARTS = 3
 
 
 def predict_route_mode(legs: DataFrame) -> DataFrame:
@@ -127,11 +131,8 @@ def station_profile_clusters(profile: DataFrame, n_clusters: int = 6) -> DataFra
         return stations.selectExpr(*STATION, "0 AS cluster_no", "0D AS distance")
 
     features = array_to_vector("shares")
-    k_means = KMeans(
-        k=min(n_clusters, n_shapes), weightCol="count", predictionCol="cluster_no", maxIter=50, tol=1e-3, seed=SEED
-    )
-    model = k_means.fit(in_repeatable_order(shapes, ["shares"], n_shapes).withColumn("features", features))
-    members = model.transform(stations.withColumn("features", features))
+    examples = materialize(in_repeatable_order(shapes, ["shares"], n_shapes).withColumn("features", features))
+    members = _best_k_means(examples, min(n_clusters, n_shapes)).transform(stations.withColumn("features", features))
     centres = members.groupBy("cluster_no").agg(
         F.expr(f"array({', '.join(f'avg(shares[{hour}])' for hour in hours)}) AS centre")
     )
@@ -139,3 +140,11 @@ def station_profile_clusters(profile: DataFrame, n_clusters: int = 6) -> DataFra
     return members.join(F.broadcast(centres), "cluster_no").selectExpr(
         *STATION, "cluster_no", f"sqrt({squares}) AS distance"
     )
+
+
+def _best_k_means(examples: DataFrame, n_clusters: int) -> KMeansModel:
+    """The tightest of several fits, since a single one can settle on a few outliers."""
+    settings = {"k": n_clusters, "weightCol": "count", "predictionCol": "cluster_no", "maxIter": 50, "tol": 1e-3}
+    fits = (partial(KMeans(seed=SEED + start, **settings).fit, examples) for start in range(_K_MEANS_STARTS))
+    # The last digits of a cost depend on the order of summing, and mustn't decide between equal fits.
+    return min(run_together(examples.sparkSession, fits), key=lambda model: float(f"{model.summary.trainingCost:.8g}"))

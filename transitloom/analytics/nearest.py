@@ -22,7 +22,7 @@ from transitloom.analytics.proximity import (
     metres_to_other,
 )
 from transitloom.functions.columns import exprs
-from transitloom.sources.scratch import materialize
+from transitloom.scratch import materialize
 
 # Distances that differ by less than this are equal.
 TIE_M = 1e-6

@@ -15,7 +15,7 @@ from transitloom.analytics.stations import WALKING_DISTANCE_M, node_name
 from transitloom.functions.columns import exprs
 from transitloom.model import STATION
 from transitloom.operators.timetable import ALONG_TRIP
-from transitloom.sources.scratch import materialize
+from transitloom.scratch import materialize
 
 
 def _successions(timetable: DataFrame, *station_columns: str) -> DataFrame:

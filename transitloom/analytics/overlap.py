@@ -9,7 +9,7 @@ from transitloom.functions.columns import exprs
 from transitloom.functions.text import reduce_name
 from transitloom.model import ROUTE, TRIP
 from transitloom.operators.national import LINE_AT_STATION, grid_cell
-from transitloom.sources.scratch import materialize
+from transitloom.scratch import materialize
 
 # Routes with more station names than this are matched on single names; their pairs would be too many.
 _MOST_NAMES_TO_PAIR = 40

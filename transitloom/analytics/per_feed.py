@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from transitloom.sources.scratch import materialize
+from transitloom.scratch import materialize
 
 # About 100 MB of task memory.
 ROWS_PER_TASK = 1_000_000

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from transitloom.functions.columns import exprs
 from transitloom.functions.geo import haversine_metres
 from transitloom.model import GTFS_COLUMNS, MANIFEST, STOP, TRIP, Feeds
-from transitloom.operators.relational import stack
 from transitloom.operators.timetable import ALONG_TRIP
+from transitloom.relational import stack
 
 # The columns that identify a row of each table.
 TABLE_KEYS = {

@@ -7,7 +7,7 @@ from transitloom.functions.columns import exprs
 from transitloom.functions.parsing import hour_of_day
 from transitloom.model import ROUTE, STATION, TRIP
 from transitloom.operators.timetable import ALONG_TRIP, trip_legs
-from transitloom.sources.scratch import materialize
+from transitloom.scratch import materialize
 
 _DIRECTION = (*ROUTE, "direction_id")
 

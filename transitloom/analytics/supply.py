@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from transitloom.analytics.day_sets import DaySets
 from transitloom.functions.columns import exprs
-from transitloom.model import MANIFEST, ROUTE, SERVICE, STOP, TRIP, Feeds
+from transitloom.model import LISTING, MANIFEST, ROUTE, SERVICE, STOP, TRIP, Feeds
 from transitloom.operators.calendar import Period
-from transitloom.operators.catalog import LISTING
-from transitloom.operators.relational import first_per_group, stack
 from transitloom.operators.timetable import usable_stop_times
+from transitloom.relational import first_per_group, stack
 
 
 def daily_supply(feeds: Feeds, period: Period) -> DataFrame:

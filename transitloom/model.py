@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import cache, reduce
@@ -35,11 +37,19 @@ STATION = ("dataset_id", "station_id")
 ROUTE = ("dataset_id", "route_id")
 TRIP = ("dataset_id", "trip_id")
 SERVICE = ("dataset_id", "service_id")
+# A resource's place in the catalog: its entry, and its position among that entry's resources.
+LISTING = ("catalog_pos", "resource_pos")
 
 # One date for all feeds, or an expression over `Feeds.key` that gives each feed its own.
 Day = date | Column
 
 
+def normalize_header(cell: str) -> str:
+    """A header cell as a plain column name: " Arrêt-Nom " becomes "arret_nom"."""
+    letters = (char for char in unicodedata.normalize("NFKD", cell) if unicodedata.category(char)[0] != "M")
+    return "_".join(re.findall("[a-z0-9]+", "".join(letters).lower())) or "col"
+
+
 class Feeds:
     """Many feeds stacked in one DataFrame per table: `feeds["stops"]`, `feeds["trips"]` and so on.
 
@@ -69,6 +79,7 @@ class Feeds:
     def from_tables(cls, tables: Mapping[str, DataFrame]) -> Feeds:
         """Wrap DataFrames that each have a `dataset_id`; their schemas stand for the files' headers."""
         spark = next(iter(tables.values())).sparkSession
+        tables = {table: rows.toDF(*map(normalize_header, rows.columns)) for table, rows in tables.items()}
         no_rows = spark.createDataFrame([], "dataset_id string")
         opened = {table: _conform(tables.get(table, no_rows), table) for table in GTFS_TABLES}
         opened[MANIFEST] = reduce(DataFrame.union, (_describe(rows, table) for table, rows in tables.items()))

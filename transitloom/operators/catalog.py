@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from transitloom.functions.columns import exprs, lookup
 from transitloom.functions.text import trim_space
+from transitloom.model import LISTING
 from transitloom.operators.status import SUCCESS
 
-LISTING = ("catalog_pos", "resource_pos")
-
 # Kinds of territory, from the smallest to the largest.
 GEO_RANKS = {"commune": 0, "epci": 1, "departement": 2, "region": 3, "pays": 4}
 UNKNOWN_GEO_RANK = 99

@@ -13,8 +13,8 @@ from transitloom.functions.parsing import clock_hour
 from transitloom.model import Day, Feeds
 from transitloom.operators.calendar import active_trips
 from transitloom.operators.identifiers import global_id
-from transitloom.operators.relational import hint_if_small
 from transitloom.operators.validation import with_header
+from transitloom.relational import hint_if_small
 
 STATION_OF_STOP = "coalesce(nullif(parent_station, ''), stop_id)"
 STATION_ATTRIBUTES = ("stop_name", "stop_lat", "stop_lon")

@@ -12,9 +12,9 @@ from transitloom.model import MANIFEST, Day, Feeds
 from transitloom.operators.events import ROUTE_DETAILS, STATION_ATTRIBUTES, route_variants
 from transitloom.operators.frequency import PEAK_HOURS, on_demand_flags, station_route_pairs
 from transitloom.operators.identifiers import global_id
-from transitloom.operators.relational import first_per_group, hint_if_small
 from transitloom.operators.status import SUCCESS, status_given_peak
-from transitloom.sources.scratch import materialize
+from transitloom.relational import first_per_group, hint_if_small
+from transitloom.scratch import materialize
 
 STATION_ROUTE_COLUMNS = {
     "stop_id": "string",

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from transitloom.functions.modes import OTHER_MODE, UNKNOWN_MODE
 from transitloom.functions.text import language_tag
-from transitloom.operators.relational import first_per_group, stack
-from transitloom.sources.scratch import materialize
+from transitloom.relational import first_per_group, stack
+from transitloom.scratch import materialize
 
 # Below this share of all rows, the unknown mode isn't worth a label of its own.
 RARE_MODE_SHARE = 0.001

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitloom.functions.parsing import ISO_DATE, real_date
-from transitloom.operators.catalog import LISTING, match_aggregates
-from transitloom.operators.relational import stack
+from transitloom.model import LISTING
+from transitloom.operators.catalog import match_aggregates
+from transitloom.relational import stack
 
 NOT_DOWNLOADED = "not downloaded"
 REPORT_DATE = "dd/MM/yyyy"

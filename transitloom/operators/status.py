@@ -14,8 +14,8 @@ from transitloom.functions.parsing import GTFS_DATE
 from transitloom.model import MANIFEST, WEEKDAYS, Day, Feeds
 from transitloom.operators.calendar import active_services, active_trips
 from transitloom.operators.frequency import PEAK_HOURS, is_peak_call
-from transitloom.operators.relational import stack
 from transitloom.operators.validation import has, manifest_facts, problem_rule
+from transitloom.relational import stack
 
 SUCCESS = "success"
 NO_STOPS = "no stops"

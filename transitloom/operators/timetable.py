@@ -15,7 +15,7 @@ from transitloom.functions.parsing import clock_seconds, finite_number
 from transitloom.model import ROUTE, STATION, STOP, TRIP, Feeds
 from transitloom.operators.calendar import active_trips
 from transitloom.operators.events import STATION_OF_STOP
-from transitloom.operators.relational import first_per_group, hint_if_small
+from transitloom.relational import first_per_group, hint_if_small
 
 # SQL window over a trip's calls. Rows are unique in `seq` by then, so repeats can't swell a partition.
 ALONG_TRIP = "PARTITION BY dataset_id, trip_id ORDER BY seq"

@@ -7,12 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitloom.concurrency import run_together
 from transitloom.functions.columns import exprs
-from transitloom.operators.relational import no_rows, stack
 from transitloom.operators.status import SUCCESS
-from transitloom.plans.concurrency import run_together
 from transitloom.plans.daily_run import OUTPUTS, run_daily
 from transitloom.plans.run_folder import RunFolder
+from transitloom.relational import no_rows, stack
 from transitloom.sources.archive_folder import restore_archives
 from transitloom.sources.tables import run_dates
 

@@ -5,8 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitloom.operators.catalog import LISTING
-from transitloom.operators.relational import first_per_group
+from transitloom.model import LISTING
+from transitloom.relational import first_per_group
 from transitloom.sources.batch_table import BatchTable
 
 # A change in any of these starts a new version.

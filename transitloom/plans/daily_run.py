@@ -9,23 +9,22 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from transitloom.concurrency import run_together
 from transitloom.functions.columns import exprs
 from transitloom.model import GTFS_TABLES
 from transitloom.operators.catalog import catalog_resources
 from transitloom.operators.lines import station_routes
 from transitloom.operators.national import national_station_routes
-from transitloom.operators.relational import no_rows, stack
 from transitloom.operators.status import feed_status
 from transitloom.operators.summary import network_summary
-from transitloom.plans.concurrency import run_together
 from transitloom.plans.progress import Progress, fingerprint
 from transitloom.plans.run_folder import RunFolder
 from transitloom.plans.unify import read_unified, unify_tables
+from transitloom.relational import no_rows, stack
+from transitloom.scratch import materialize
 from transitloom.sources.archive_folder import discover_feeds
 from transitloom.sources.archives import Archives, archive_blocks
 from transitloom.sources.blocks import read_blocks, write_blocks
-from transitloom.sources.scratch import materialize
-from transitloom.sources.tables import CATALOG_ENTRIES_SCHEMA
 
 OUTPUTS = ("station_routes", "tables", "status", "summary", "catalog")
 
@@ -49,7 +48,7 @@ def run_daily(
 
     Starting again after a stop does only what is unfinished, or what changed archives have outdated;
     `fresh` does everything anew. `outputs` chooses among `OUTPUTS`, and `only_feeds`, a table of
-    `dataset_id` values, among the archives.
+    `dataset_id` values, among the archives. Without a readable catalog, an earlier attempt's is kept.
     """
     if unknown := set(outputs) - set(OUTPUTS):
         raise ValueError(f"Unknown outputs {sorted(unknown)}; choose from {OUTPUTS}.")
@@ -74,8 +73,12 @@ def run_daily(
         run.save_summary(network_summary(feeds, run_date))
 
     def ensure_catalog() -> None:
-        resources = readable_catalog(spark, catalog_entries)
-        progress.ensure("catalog", fingerprint(resources), [run.catalog.path], partial(run.save_catalog, resources))
+        if (resources := readable_catalog(catalog_entries)) is not None:
+            save = partial(run.save_catalog, resources)
+            progress.ensure("catalog", fingerprint(resources), [run.catalog.path], save)
+        elif fresh:
+            forget = partial(run.catalog.write_unless_empty, no_rows(spark, run.catalog.schema))
+            progress.ensure("catalog", "none", [run.catalog.path], forget)
 
     table_paths = [*map(run.unified_table, GTFS_TABLES), *map(run.raw_table, GTFS_TABLES)]
     from_archives = {
@@ -91,14 +94,13 @@ def run_daily(
     return run
 
 
-def readable_catalog(spark: SparkSession, entries: DataFrame | None) -> DataFrame:
-    """The catalog's resources, or none if it is absent or can't be read: feeds are processed regardless."""
-    if entries is not None:
-        try:
-            return materialize(catalog_resources(entries))
-        except (PySparkException, Py4JJavaError):
-            log.exception("The catalog could not be read; going on without it.")
-    return catalog_resources(no_rows(spark, CATALOG_ENTRIES_SCHEMA))
+def readable_catalog(entries: DataFrame | None) -> DataFrame | None:
+    """The catalog's resources, or None if it is absent or can't be read: feeds are processed regardless."""
+    try:
+        return None if entries is None else materialize(catalog_resources(entries))
+    except (PySparkException, Py4JJavaError):
+        log.exception("The catalog could not be read; going on without it.")
+        return None
 
 
 def rows_per_feed(run: RunFolder) -> DataFrame:

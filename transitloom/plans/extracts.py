@@ -4,13 +4,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from transitloom.concurrency import run_together
 from transitloom.functions.columns import exprs
 from transitloom.model import ROUTE, STATION, TRIP
-from transitloom.operators.relational import stack
 from transitloom.operators.timetable import clean_stop_times, unusable_stop_times
-from transitloom.plans.concurrency import run_together
+from transitloom.relational import stack
+from transitloom.scratch import materialize
 from transitloom.sources import filesystem
-from transitloom.sources.scratch import materialize
 
 TILE = ("tile_lat", "tile_lon")
 

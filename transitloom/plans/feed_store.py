@@ -5,14 +5,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitloom.concurrency import run_together
 from transitloom.model import EDITION, GTFS_COLUMNS
 from transitloom.operators.identifiers import prefix_ids
-from transitloom.operators.relational import first_per_group, stack
 from transitloom.operators.validation import validate_feeds
-from transitloom.plans.concurrency import run_together
+from transitloom.relational import first_per_group, stack
+from transitloom.scratch import store
 from transitloom.sources.archives import Archives, load_feeds
 from transitloom.sources.batch_table import BatchTable
-from transitloom.sources.scratch import store
 
 
 class FeedStore:

@@ -5,9 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from transitloom.analytics.conflation import conflate_feeds
+from transitloom.concurrency import run_together
 from transitloom.model import Feeds
 from transitloom.operators.calendar import Period
-from transitloom.plans.concurrency import run_together
 from transitloom.plans.unify import valid_feeds
 from transitloom.sources import filesystem
 from transitloom.sources.csv_files import write_csv

@@ -40,12 +40,12 @@ def generate_resource_list(
 ) -> DataFrame:
     """Fetch the catalog's archives from `source`, run the day's job on them, and build the report.
 
-    Without `fetch`, whatever archives the folder holds are processed. With `fresh`, everything left by
-    earlier attempts is ignored and written anew.
+    Without `fetch`, or without a readable catalog, whatever archives the folder holds are processed. With
+    `fresh`, everything left by earlier attempts is ignored and written anew.
     """
     fetched = None
-    if fetch:
+    if fetch and (resources := readable_catalog(catalog_entries)) is not None:
         folder = RunFolder(spark, out_dir, run_date).archives
-        fetched = fetched_feeds(fetch_archives(readable_catalog(spark, catalog_entries), folder, source, refetch=fresh))
+        fetched = fetched_feeds(fetch_archives(resources, folder, source, refetch=fresh))
     run_daily(spark, out_dir, run_date, catalog_entries, only_feeds=fetched, fresh=fresh)
     return build_network_report(spark, out_dir, run_date)

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from transitloom.functions.nested import flatten_json, flatten_nested
 from transitloom.functions.text import rtrim_space
 from transitloom.operators.lines import STATION_ROUTE_SCHEMA
-from transitloom.operators.relational import no_rows
 from transitloom.operators.report import REPORT_SCHEMA
+from transitloom.relational import no_rows
+from transitloom.scratch import materialize
 from transitloom.sources import filesystem
 from transitloom.sources.archive_folder import ArchiveFolder
 from transitloom.sources.csv_files import read_csv, write_csv
-from transitloom.sources.scratch import materialize
 
 STATUS_SCHEMA = "dataset_id string, result string"
 SUMMARY_SCHEMA = (

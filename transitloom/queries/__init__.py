@@ -5,6 +5,23 @@ third argument. Those that write do so in a new folder of shared working storage
 read back from it.
 """
 
+from collections.abc import Callable
 from datetime import date
+from importlib import import_module
+
+from pyspark.sql import DataFrame
 
 DEFAULT_RUN_DATE = date(2026, 10, 26)
+
+_QUERY_MODULES = (
+    "runs", "catalog", "archives", "lines", "timetable", "quality", "supply", "network", "estimates", "streams",
+)
+
+
+def find_query(name: str) -> Callable[..., DataFrame]:
+    """The query with this name, whichever module has it."""
+    for module_name in (f"{__name__}.{module}" for module in _QUERY_MODULES):
+        query = getattr(import_module(module_name), name, None)
+        if getattr(query, "__module__", None) == module_name and not name.startswith("_"):
+            return query
+    raise LookupError(f"There is no query named {name}.")

@@ -12,8 +12,8 @@ from transitloom.operators.status import feed_status
 from transitloom.plans.run_folder import RunFile
 from transitloom.queries import DEFAULT_RUN_DATE
 from transitloom.queries.inputs import archives_on, editions_on
+from transitloom.scratch import scratch_folder
 from transitloom.sources import archives
-from transitloom.sources.scratch import scratch_folder
 from transitloom.sources.tables import read_feed_archives
 
 

@@ -9,7 +9,7 @@ from transitloom.operators.status import feed_status
 from transitloom.plans.catalog_history import CatalogHistory
 from transitloom.queries import DEFAULT_RUN_DATE
 from transitloom.queries.inputs import resources_on, scratch_run
-from transitloom.sources.scratch import materialize, scratch_folder
+from transitloom.scratch import materialize, scratch_folder
 from transitloom.sources.tables import read_catalog_entries, read_feeds, run_dates
 
 

@@ -9,8 +9,8 @@ from transitloom.operators.catalog import catalog_resources
 from transitloom.operators.lines import station_routes
 from transitloom.operators.timetable import clean_stops, day_timetable
 from transitloom.plans.run_folder import RunFolder
+from transitloom.scratch import scratch_folder
 from transitloom.sources.archives import Archives, load_feeds
-from transitloom.sources.scratch import scratch_folder
 from transitloom.sources.tables import read_catalog_entries, read_feed_archives, read_feeds
 
 

@@ -8,7 +8,7 @@ from transitloom.functions.text import reduce_name, slugify
 from transitloom.operators import calendar, events, frequency, lines, national, status, summary, validation
 from transitloom.queries import DEFAULT_RUN_DATE
 from transitloom.queries.inputs import scratch_run
-from transitloom.sources.scratch import materialize
+from transitloom.scratch import materialize
 from transitloom.sources.tables import read_feeds
 
 

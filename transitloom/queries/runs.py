@@ -4,20 +4,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from transitloom.concurrency import run_together
 from transitloom.operators import report
 from transitloom.operators.national import national_station_routes
 from transitloom.operators.status import feed_status
 from transitloom.operators.summary import network_summary
 from transitloom.plans import backfill, resource_list
-from transitloom.plans.concurrency import run_together
 from transitloom.plans.daily_run import rows_per_feed
 from transitloom.plans.feed_store import FeedStore
 from transitloom.plans.unify import read_known_columns, unified_profile, unify_tables
 from transitloom.queries import DEFAULT_RUN_DATE
 from transitloom.queries.inputs import archives_on, resources_on, scratch_run, station_routes_on
+from transitloom.scratch import materialize, scratch_folder
 from transitloom.sources import fetch
 from transitloom.sources.archives import load_feeds
-from transitloom.sources.scratch import materialize, scratch_folder
 from transitloom.sources.tables import read_catalog_entries, read_feed_archives, read_feeds, run_dates
 
 

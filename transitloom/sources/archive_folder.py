@@ -6,6 +6,7 @@ import re
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import date
+from functools import cached_property
 from typing import BinaryIO
 from urllib.parse import unquote
 
@@ -38,9 +39,13 @@ class ArchiveFolder:
     def __init__(self, spark: SparkSession, folder: str):
         self.uri = arrow_uri(spark, folder)
 
+    @cached_property
+    def _root(self) -> tuple[fs.FileSystem, str]:
+        return fs.FileSystem.from_uri(self.uri)
+
     def _locate(self, dataset_id: str) -> tuple[fs.FileSystem, str]:
         """Ids come from data, so whatever could lead out of the folder is percent-encoded."""
-        filesystem, root = fs.FileSystem.from_uri(self.uri)
+        filesystem, root = self._root
         name = re.sub(r"^\.|[/\\%\x00]", lambda unsafe: f"%{ord(unsafe[0]):02X}", dataset_id)
         return filesystem, f"{root}/{name}/{ARCHIVE_NAME}"
 
@@ -80,7 +85,7 @@ class ArchiveFolder:
 
     def listing(self) -> list[dict]:
         """The name, size and modification time of every archive."""
-        filesystem, root = fs.FileSystem.from_uri(self.uri)
+        filesystem, root = self._root
         layout = re.compile(f"{re.escape(root.rstrip('/'))}/([^/]+)/{re.escape(ARCHIVE_NAME)}")
         return [
             {"dataset_id": unquote(found[1]), "n_bytes": entry.size, "modified": entry.mtime_ns}

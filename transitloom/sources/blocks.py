@@ -10,17 +10,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from transitloom.model import EDITION, FEED, GTFS_COLUMNS, MANIFEST, Feeds
-from transitloom.operators.relational import no_rows
+from transitloom.relational import no_rows
+from transitloom.scratch import scratch_folder
 from transitloom.sources import filesystem
-from transitloom.sources.scratch import scratch_folder
 from transitloom.sources.unzip import CELL_PATTERN
 
 EDITION_SCHEMA = "dataset_id string, run_date date"
 MANIFEST_SCHEMA = "table_name string, file_name string, column_names array<string>, n_rows bigint, error string"
 BLOCK_SCHEMA = f"{MANIFEST_SCHEMA}, first_row bigint, records array<string>"
 
-# A reader holds a whole row group of these large rows in memory, so groups are kept small.
-_SMALL_ROW_GROUPS = {
+_FILE_LAYOUT = {
+    # Few blocks per file keep one task from getting thousands of tiny feeds, each with outputs of its own.
+    "maxRecordsPerFile": 256,
+    # A reader holds a whole row group of these large rows in memory, so groups are kept small.
     "parquet.block.size": 8 << 20,
     "parquet.page.size.row.check.min": 1,
     "parquet.page.size.row.check.max": 16,
@@ -38,7 +40,7 @@ def split_records(blocks: DataFrame) -> DataFrame:
 def write_blocks(blocks: DataFrame, folder: str) -> None:
     """Store blocks in evenly sized files, with a partition for the manifest and one for each table."""
     parts = blocks.selectExpr("*", f"IF(records IS NULL, '{MANIFEST}', table_name) AS part").hint("rebalance")
-    filesystem.write_output(parts, folder, partition_by=["part"], **_SMALL_ROW_GROUPS)
+    filesystem.write_output(parts, folder, partition_by=["part"], **_FILE_LAYOUT)
 
 
 def read_blocks(spark: SparkSession, folder: str, key: Sequence[str] = FEED) -> Feeds:
@@ -61,7 +63,8 @@ def load_blocks(blocks: DataFrame, key: Sequence[str] = FEED) -> Feeds:
 
 
 def _as_table(blocks: DataFrame, table: str) -> DataFrame:
-    known = GTFS_COLUMNS[table]
+    """A table unknown to this library, such as `shapes`, has all its columns in `extra`."""
+    known = GTFS_COLUMNS.get(table, ())
     extra_names = f"array_except(column_names, split('{','.join(known)}', ','))"
     indexed = blocks.selectExpr(
         "*",

@@ -11,10 +11,10 @@ from urllib.parse import urlsplit
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitloom.operators.catalog import LISTING
-from transitloom.operators.relational import first_per_group
+from transitloom.model import LISTING
+from transitloom.relational import first_per_group
+from transitloom.scratch import materialize
 from transitloom.sources.archive_folder import ARCHIVE_NAME, CHUNK_BYTES, ArchiveFolder
-from transitloom.sources.scratch import materialize
 from transitloom.sources.tasks import map_rows
 
 _OUTCOME_SCHEMA = (

@@ -7,9 +7,9 @@ from urllib.parse import urlsplit
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from transitloom.scratch import scratch_folder
 from transitloom.sources import filesystem
 from transitloom.sources.fetch import Network, NoAnswer
-from transitloom.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 

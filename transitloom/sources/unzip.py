@@ -7,7 +7,6 @@ into cells is left to Spark; see `transitloom.sources.archives`.
 import io
 import lzma
 import re
-import unicodedata
 import zipfile
 import zlib
 from collections.abc import Callable, Collection, Iterator, Mapping
@@ -15,6 +14,8 @@ from functools import partial
 from itertools import chain, islice
 from typing import BinaryIO, TextIO
 
+from transitloom.model import normalize_header
+
 # One cell and the comma after it. A quote is special only at the start of a cell.
 CELL_PATTERN = r'((?:"(?:[^"]++|"")*+")?+[^,]*+),'
 
@@ -81,12 +82,6 @@ def _verify(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> None:
         raise zipfile.BadZipFile(str(error)) from error
 
 
-def normalize_header(cell: str) -> str:
-    """A header cell as a plain column name: " Arrêt-Nom " becomes "arret_nom"."""
-    letters = (char for char in unicodedata.normalize("NFKD", cell) if unicodedata.category(char)[0] != "M")
-    return "_".join(re.findall("[a-z0-9]+", "".join(letters).lower())) or "col"
-
-
 def record_blocks(text: TextIO) -> Iterator[list[str]]:
     """A file's records in blocks of about `BLOCK_SIZE` characters, without record ends or blank lines."""
     while chunk := text.read(BLOCK_SIZE) + text.readline():

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from transitloom.functions.columns import exprs
 from transitloom.model import EDITION
 from transitloom.operators.catalog import parse_listings
-from transitloom.operators.relational import stack
+from transitloom.relational import stack
 from transitloom.streaming.live_table import LiveTable
 
 
