@@ -17,6 +17,9 @@ from transitloom.sources.tables import read_catalog_entries, read_feed_archives
 def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     """The chosen job and its options."""
     parser = argparse.ArgumentParser(prog="transitloom", description="Build national tables from many GTFS feeds.")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting that overrides the library's"
+    )
     jobs = parser.add_subparsers(dest="job", required=True)
     resource_list = jobs.add_parser("resource-list", help="fetch the archives, run the day's job, build the report")
     daily = jobs.add_parser("daily", help="run the day's job on the archives in OUT_DIR/<date>/")
@@ -68,7 +71,7 @@ def main() -> None:
     options = parse_arguments()
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("transitloom").setLevel(logging.INFO)
-    with build_session() as spark:
+    with build_session(settings=dict(setting.split("=", 1) for setting in options.conf)) as spark:
         run_job(spark, options)
 
 

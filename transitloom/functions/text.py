@@ -37,7 +37,7 @@ def trim_space(text: ColumnOrName) -> Column:
 
 def rtrim_space(text: ColumnOrName) -> Column:
     """Remove white space of any kind from the end."""
-    return F.rtrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_replace(text, r"(?U)(?<!\s)\s++\z", "")
 
 
 def fold_accents(text: ColumnOrName) -> Column:

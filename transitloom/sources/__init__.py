@@ -1 +1 @@
-"""Reading and writing: stored tables, the portal catalog, zip archives, CSV files and scratch space."""
+"""Reading and writing: stored tables, the portal catalog, zip archives, and CSV and Parquet outputs."""

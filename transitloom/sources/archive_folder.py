@@ -3,7 +3,6 @@
 import hashlib
 import io
 import re
-import uuid
 from collections.abc import Iterable, Iterator
 from datetime import date
 from functools import cached_property
@@ -16,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitloom.sources.filesystem import arrow_uri
-from transitloom.sources.tasks import map_rows
+from transitloom.sources.tasks import atomic_file, map_rows, run_for_effect
 
 ARCHIVE_NAME = "gtfs.zip"
 CHUNK_BYTES = 1 << 20
@@ -69,19 +68,10 @@ class ArchiveFolder:
             return size_and_digest(stored)
 
     def store(self, dataset_id: str, chunks: Iterable[bytes]) -> None:
-        """Write under a name of its own and then rename, so that no reader ever sees half an archive."""
-        filesystem, path = self._locate(dataset_id)
-        filesystem.create_dir(path.rpartition("/")[0])
-        unfinished = f"{path}.{uuid.uuid4().hex}.part"
-        target = filesystem.open_output_stream(unfinished)
-        try:
-            with target:
-                for chunk in chunks:
-                    target.write(chunk)
-        except BaseException:
-            filesystem.delete_file(unfinished)
-            raise
-        filesystem.move(unfinished, path)
+        """Put the feed's archive in place, whole or not at all."""
+        with atomic_file(*self._locate(dataset_id)) as target:
+            for chunk in chunks:
+                target.write(chunk)
 
     def listing(self) -> list[dict]:
         """The name, size and modification time of every archive."""
@@ -118,5 +108,4 @@ def restore_archives(archives: DataFrame, folder: ArchiveFolder) -> None:
                 folder.store(feed, [content])
             yield {"dataset_id": feed}
 
-    restored = map_rows(archives.selectExpr("dataset_id", "content"), restore, "dataset_id string")
-    restored.write.format("noop").mode("append").save()
+    run_for_effect(map_rows(archives.selectExpr("dataset_id", "content"), restore, "dataset_id string"))

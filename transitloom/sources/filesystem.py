@@ -1,11 +1,13 @@
 """Outputs and small files, on the same Hadoop file system that Spark reads and writes with."""
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SUCCESS = "_SUCCESS"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -63,8 +65,16 @@ def write_output(
     own_prefixes = (_SUCCESS, "_temporary", "part-", *(f"{name}=" for name in partition_by))
     if foreign := [name for name in _names_in(rows.sparkSession, path) if not name.startswith(own_prefixes)]:
         raise FileExistsError(f"{path} is not an earlier output: it holds {foreign[0]}.")
-    options |= {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
-    rows.write.save(path, file_format, "overwrite", [*partition_by], **options)
+    settings = {"partitionOverwriteMode": "static", _MARK_SUCCESS: True}
+    rows.write.save(path, file_format, "overwrite", [*partition_by], **(settings | options))
+
+
+@contextmanager
+def output_written_by_tasks(rows: DataFrame, path: str, partition_by: Sequence[str]) -> Iterator[None]:
+    """Start an output empty and unmarked, and mark it complete once the block has filled it."""
+    write_output(rows.limit(0), path, partition_by=partition_by, **{_MARK_SUCCESS: False})
+    yield
+    write_note(rows.sparkSession, f"{path}/{_SUCCESS}", "")
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

@@ -1,0 +1,65 @@
+"""Writing a table with one partition per feed.
+
+`partitionBy` would give the same layout, but its job commit moves the partitions into place one after
+another on a single machine. With a folder per feed that takes far longer than the writing itself. Here
+each task puts its own files in place. Their names are fixed, so a retried task replaces what it wrote.
+"""
+
+import re
+from collections.abc import Iterator
+from itertools import batched, groupby
+from operator import itemgetter
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+
+from transitloom.sources import filesystem
+from transitloom.sources.tasks import atomic_file, run_for_effect
+
+_BATCHES_PER_ROW_GROUP = 100
+
+
+def write_per_feed(rows: DataFrame, path: str) -> None:
+    """Write `<path>/dataset_id=<id>/part-<task>.parquet` in place of an earlier edition of the output.
+
+    Nothing is shuffled, so a large feed is written by as many tasks as read it.
+    """
+    uri = filesystem.arrow_uri(rows.sparkSession, path)
+
+    def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage, root = fs.FileSystem.from_uri(uri)
+        name = f"part-{TaskContext.get().partitionId():05}.parquet"
+        for feed, slices in groupby(_slices_by_feed(batches), itemgetter(0)):
+            with atomic_file(storage, f"{root}/{_partition_name(feed)}/{name}") as target:
+                _write_parquet(map(itemgetter(1), slices), target)
+        yield from ()
+
+    with filesystem.output_written_by_tasks(rows, path, ["dataset_id"]):
+        run_for_effect(rows.sortWithinPartitions("dataset_id").mapInArrow(write_partition, "dataset_id string"))
+
+
+def _slices_by_feed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.RecordBatch]]:
+    for batch in batches:
+        runs, content = pc.run_end_encode(batch["dataset_id"]), batch.drop_columns("dataset_id")
+        ends = runs.run_ends.to_pylist()
+        for feed, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+            yield feed, content[start:end]
+
+
+def _write_parquet(batches: Iterator[pa.RecordBatch], target: pa.NativeFile) -> None:
+    row_groups = map(pa.Table.from_batches, batched(batches, _BATCHES_PER_ROW_GROUP))
+    first = next(row_groups)
+    with pq.ParquetWriter(target, first.schema) as writer:
+        writer.write_table(first)
+        for row_group in row_groups:
+            writer.write_table(row_group)
+
+
+def _partition_name(feed: str) -> str:
+    """The folder name from which Spark reads the id back."""
+    escaped = re.sub(r"[^\w .\-\x80-\U0010ffff]", lambda special: f"%{ord(special[0]):02X}", feed)
+    return f"dataset_id={escaped or '__HIVE_DEFAULT_PARTITION__'}"

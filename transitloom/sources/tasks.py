@@ -1,8 +1,11 @@
-"""Running a Python generator over the rows of each partition, for file and network work."""
+"""File and network work inside Python tasks."""
 
+import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -29,3 +32,24 @@ def map_rows(rows: DataFrame, work: Callable[[Iterator[dict]], Iterator[dict]],
             yield pa.RecordBatch.from_pylist(pending, arrow_schema)
 
     return rows.mapInArrow(run, spark_schema)
+
+
+def run_for_effect(rows: DataFrame) -> None:
+    """Compute every partition and discard the rows."""
+    rows.write.format("noop").mode("append").save()
+
+
+@contextmanager
+def atomic_file(storage: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """Write under a hidden name of its own and then rename, so that no reader ever sees half a file."""
+    folder, _, name = path.rpartition("/")
+    storage.create_dir(folder)
+    unfinished = f"{folder}/.{name}.{uuid.uuid4().hex}"
+    target = storage.open_output_stream(unfinished)
+    try:
+        with target:
+            yield target
+    except BaseException:
+        storage.delete_file(unfinished)
+        raise
+    storage.move(unfinished, path)
