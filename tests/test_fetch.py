@@ -1,14 +1,17 @@
 """Fetching archives, with local files standing in for remote ones."""
 
 import hashlib
+from random import Random
 
 import pytest
 
 from tests.support import MONDAY
 from tests.support.compare import tuples
+from tests.support.tables import make_zip
 from tests.support.town import catalog_entry
 from transitloom.operators.catalog import catalog_resources
 from transitloom.sources.archive_folder import CHUNK_BYTES, ArchiveFolder, discover_feeds, restore_archives
+from transitloom.sources.archives import Archives, archive_members
 from transitloom.sources.fetch import Network, NoAnswer, fetch_archives
 from transitloom.sources.tables import CATALOG_ENTRIES_SCHEMA
 
@@ -75,6 +78,20 @@ def test_discovery_finds_empty_archives_and_nothing_misplaced(spark, tmp_path):
     assert discover_feeds(spark, ArchiveFolder(spark, tmp_path / "absent"), MONDAY).isEmpty()
 
 
+def test_archives_of_any_size_are_read_from_folders_of_any_name(spark, tmp_path):
+    large = make_zip({"noise.bin": Random(0).randbytes(2 * CHUNK_BYTES), "stops.txt": "stop_id"})
+    # The last two are damaged on purpose.
+    contents = {"100%": large, ".a%20b": make_zip({"stops.txt": "x"}), "cut": large[:-99], "gap": large[99:]}
+    for name, content in contents.items():
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "gtfs.zip").write_bytes(content)
+    folder = ArchiveFolder(spark, tmp_path)
+    members = archive_members(Archives(discover_feeds(spark, folder, MONDAY), folder))
+    assert tuples(members, "dataset_id", "n_bytes") == [
+        (".a%20b", 1), ("100%", 2 * CHUNK_BYTES), ("100%", 7), ("cut", None), ("gap", None),
+    ]
+
+
 def test_no_feed_id_leads_out_of_the_folder(spark, tmp_path):
     ids = ["..", "../outside", "100%25", "a/b"]
     folder = ArchiveFolder(spark, tmp_path / "run")

@@ -57,6 +57,7 @@ def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     if not batches:
         return
     links = pa.Table.from_batches(batches)
+    # Number the nodes from 0 in the order of their ranks.
     ends = pa.chunked_array(links["node"].chunks + links["other_node"].chunks).combine_chunks().dictionary_encode()
     codes = ends.indices.to_numpy()
     ranks = np.empty(len(ends.dictionary), np.int64)
@@ -65,6 +66,7 @@ def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     names = ends.dictionary.take(by_rank)
     left, right = np.argsort(by_rank)[codes].reshape(2, -1)
 
+    # Hang each link's higher end under its lower one, flatten the trees, and go on with the links between trees.
     head = np.arange(len(names))
     while len(left):
         np.minimum.at(head, np.maximum(left, right), np.minimum(left, right))

@@ -15,7 +15,7 @@ from transitloom.functions.modes import UNKNOWN_MODE
 from transitloom.functions.parsing import hour_of_day
 from transitloom.functions.text import reduce_name, slugify
 from transitloom.model import ROUTE, STATION, STOP, TRIP
-from transitloom.operators.timetable import ALONG_TRIP
+from transitloom.operators.timetable import ALONG_TRIP, with_trip_ends
 from transitloom.scratch import materialize
 
 # Slowing down and starting again take about as long as covering this distance.
@@ -39,7 +39,8 @@ def predict_route_mode(legs: DataFrame) -> DataFrame:
     )
     features = ", ".join(f"coalesce(double({measure}), -1)" for measure in measures)
     routes = materialize(
-        legs.selectExpr("*", dwell, f"lag(seq) OVER ({ALONG_TRIP}) IS NULL AS is_first")
+        with_trip_ends(legs)
+        .selectExpr("*", dwell)
         .groupBy(*ROUTE, "mode")
         .agg(F.expr(f"array({features}) AS features"))
         .withColumn("split", held_out_split(f"mode != '{UNKNOWN_MODE}'", "route_id"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from transitloom.functions.columns import exprs
 from transitloom.functions.geo import haversine_metres
 from transitloom.model import GTFS_COLUMNS, MANIFEST, STOP, TRIP, Feeds
-from transitloom.operators.timetable import ALONG_TRIP
+from transitloom.operators.timetable import ALONG_TRIP, with_trip_ends
 from transitloom.relational import stack
 
 # The columns that identify a row of each table.
@@ -141,13 +141,8 @@ def trip_faults(calls: DataFrame, stops: DataFrame) -> DataFrame:
         "metres": haversine_metres("previous.latitude", "previous.longitude", "latitude", "longitude"),
     }
     return (
-        calls.join(stops, [*STOP], "left")
-        .selectExpr(
-            "*",
-            f"lag(seq) OVER ({ALONG_TRIP}) IS NULL AS is_first",
-            f"lead(seq) OVER ({ALONG_TRIP}) IS NULL AS is_last",
-            f"{previous_timed} AS previous",
-        )
+        with_trip_ends(calls.join(stops, [*STOP], "left"))
+        .selectExpr("*", f"{previous_timed} AS previous")
         .withColumns(hop)
         .selectExpr(*TRIP, "seq", f"explode(array({found})) AS fault")
         .where("fault IS NOT NULL")

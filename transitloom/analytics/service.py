@@ -6,18 +6,12 @@ from pyspark.sql import functions as F
 from transitloom.functions.columns import exprs
 from transitloom.functions.parsing import hour_of_day
 from transitloom.model import ROUTE, STATION, TRIP
-from transitloom.operators.timetable import ALONG_TRIP, trip_legs
+from transitloom.operators.timetable import trip_legs, with_trip_ends
 from transitloom.scratch import materialize
 
 _DIRECTION = (*ROUTE, "direction_id")
 
 
-def _with_trip_ends(timetable: DataFrame) -> DataFrame:
-    return timetable.selectExpr(
-        "*", f"lag(seq) OVER ({ALONG_TRIP}) IS NULL AS is_first", f"lead(seq) OVER ({ALONG_TRIP}) IS NULL AS is_last"
-    )
-
-
 def station_hourly_profile(timetable: DataFrame) -> DataFrame:
     """Each station's timed calls and routes per hour of the clock, and that hour's `share` of its day."""
     return (
@@ -33,7 +27,7 @@ def route_headways(timetable: DataFrame) -> DataFrame:
     group = [*_DIRECTION, "station_id"]
     previous = f"lag(departure_s) OVER (PARTITION BY {', '.join(group)} ORDER BY departure_s)"
     return (
-        _with_trip_ends(timetable)
+        with_trip_ends(timetable)
         .where("departure_s IS NOT NULL AND NOT is_last")
         .selectExpr(*group, "departure_s")
         # With distinct times, no group is larger than the number of seconds in a service day.
@@ -125,7 +119,7 @@ def timed_transfers(timetable: DataFrame, min_wait_s: int = 120, max_wait_s: int
     spans within slots of `max_wait_s`, so a match is a connection, and a hub is spread over its slots.
     """
     calls = materialize(
-        _with_trip_ends(timetable)
+        with_trip_ends(timetable)
         .where("arrival_s IS NOT NULL")
         .selectExpr(*STATION, "route_id", "arrival_s", "departure_s", "is_first", "is_last")
     )

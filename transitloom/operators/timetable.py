@@ -46,6 +46,8 @@ def usable_stop_times(stop_times: DataFrame, *carried: str) -> DataFrame:
     """All other rows, typed. A call with only one of its two times uses it for both. Suits a stream too."""
     return (
         stop_times.where(f"{_UNUSABLE_REASON} IS NULL")
+        # Most calls leave when they arrive, and then need only one time parsed.
+        .withColumn("departure_time", F.expr("nullif(departure_time, arrival_time)"))
         .withColumns({"arrives": clock_seconds("arrival_time"), "departs": clock_seconds("departure_time")})
         .selectExpr(
             *TRIP,
@@ -150,6 +152,13 @@ def served_stations(timetable: DataFrame) -> DataFrame:
     )
 
 
+def with_trip_ends(calls: DataFrame) -> DataFrame:
+    """Add `is_first` and `is_last`, which tell whether a row begins or ends its trip."""
+    return calls.selectExpr(
+        "*", f"lag(seq) OVER ({ALONG_TRIP}) IS NULL AS is_first", f"lead(seq) OVER ({ALONG_TRIP}) IS NULL AS is_last"
+    )
+
+
 def trip_legs(timetable: DataFrame) -> DataFrame:
     """One row per two consecutive calls of a trip, with the run time and distance between their stations."""
     following = ("station_id", "arrival_s", "latitude", "longitude")

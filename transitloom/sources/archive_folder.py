@@ -22,6 +22,9 @@ CHUNK_BYTES = 1 << 20
 # Text inflates about tenfold, so a task gets a tenth of the usual input split.
 ZIPPED_BYTES_PER_TASK = 16 << 20
 
+# A percent-encoded dot, slash, backslash, null character or percent sign.
+_ESCAPE = "%(?:2E|2F|5C|00|25)"
+
 
 def size_and_digest(stream: BinaryIO) -> dict:
     """Read a stream to its end, and return its `n_bytes` and `sha256`."""
@@ -32,6 +35,15 @@ def size_and_digest(stream: BinaryIO) -> dict:
     return {"n_bytes": n_bytes, "sha256": digest.hexdigest()}
 
 
+def _folder_name(dataset_id: str) -> str:
+    """Ids come from data, so whatever could lead out of the folder is percent-encoded."""
+    return re.sub(rf"^\.|[/\\\x00]|(?={_ESCAPE})%", lambda unsafe: f"%{ord(unsafe[0]):02X}", dataset_id)
+
+
+def _feed_id(folder_name: str) -> str:
+    return re.sub(_ESCAPE, lambda escape: unquote(escape[0]), folder_name)
+
+
 class ArchiveFolder:
     """The archives of one run date, on any file system that both Spark and Arrow can reach."""
 
@@ -43,19 +55,17 @@ class ArchiveFolder:
         return fs.FileSystem.from_uri(self.uri)
 
     def _locate(self, dataset_id: str) -> tuple[fs.FileSystem, str]:
-        """Ids come from data, so whatever could lead out of the folder is percent-encoded."""
         filesystem, root = self._root
-        name = re.sub(r"^\.|[/\\%\x00]", lambda unsafe: f"%{ord(unsafe[0]):02X}", dataset_id)
-        return filesystem, f"{root}/{name}/{ARCHIVE_NAME}"
+        return filesystem, f"{root}/{_folder_name(dataset_id)}/{ARCHIVE_NAME}"
 
     def holds(self, dataset_id: str) -> bool:
         """Whether the feed's archive is in place."""
         filesystem, path = self._locate(dataset_id)
         return filesystem.get_file_info(path).is_file
 
-    def open(self, dataset_id: str) -> BinaryIO:
-        """Open the feed's archive for reading at any offset."""
-        filesystem, path = self._locate(dataset_id)
+    def open(self, path: str) -> BinaryIO:
+        """Open an archive, by its `path` in the listing, for reading at any offset."""
+        filesystem, _ = self._root
         stored = filesystem.open_input_file(path)
         if stored.size() > CHUNK_BYTES:
             return io.BufferedReader(stored, CHUNK_BYTES)
@@ -64,7 +74,8 @@ class ArchiveFolder:
 
     def describe(self, dataset_id: str) -> dict:
         """The size and digest of the feed's archive as stored."""
-        with self.open(dataset_id) as stored:
+        _, path = self._locate(dataset_id)
+        with self.open(path) as stored:
             return size_and_digest(stored)
 
     def store(self, dataset_id: str, chunks: Iterable[bytes]) -> None:
@@ -74,11 +85,11 @@ class ArchiveFolder:
                 target.write(chunk)
 
     def listing(self) -> list[dict]:
-        """The name, size and modification time of every archive."""
+        """The feed, path, size and modification time of every archive."""
         filesystem, root = self._root
         layout = re.compile(f"{re.escape(root.rstrip('/'))}/([^/]+)/{re.escape(ARCHIVE_NAME)}")
         return [
-            {"dataset_id": unquote(found[1]), "n_bytes": entry.size, "modified": entry.mtime_ns}
+            {"dataset_id": _feed_id(found[1]), "path": entry.path, "n_bytes": entry.size, "modified": entry.mtime_ns}
             for entry in filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True, recursive=True))
             if entry.is_file and (found := layout.fullmatch(entry.path))
         ]
@@ -93,7 +104,7 @@ def discover_feeds(spark: SparkSession, folder: ArchiveFolder, run_date: date) -
     listing = folder.listing()
     n_bytes = sum(entry["n_bytes"] for entry in listing)
     n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // ZIPPED_BYTES_PER_TASK)
-    schema = pa.schema({"dataset_id": pa.string(), "n_bytes": pa.int64(), "modified": pa.int64()})
+    schema = pa.schema({"dataset_id": pa.string(), "path": pa.string(), "n_bytes": pa.int64(), "modified": pa.int64()})
     archives = spark.createDataFrame(pa.Table.from_pylist(listing, schema))
     return archives.withColumn("run_date", F.lit(run_date)).repartition(n_tasks, "dataset_id")
 

@@ -23,7 +23,7 @@ _MEMBER_SCHEMA = "file_name string, member_path string, n_bytes bigint, sha256 s
 
 @dataclass(frozen=True)
 class Archives:
-    """One row per `dataset_id` and `run_date`; the bytes are in `folder`, or else in a `content` column."""
+    """One row per `dataset_id` and `run_date`; the bytes are at its `path` in `folder`, or else in its `content`."""
 
     rows: DataFrame
     folder: ArchiveFolder | None = None
@@ -40,7 +40,7 @@ class Archives:
         def read_each(archives: Iterator[dict]) -> Iterator[dict]:
             for archive in archives:
                 edition = {name: archive[name] for name in EDITION}
-                with folder.open(archive["dataset_id"]) if folder else io.BytesIO(archive["content"]) as source:
+                with folder.open(archive["path"]) if folder else io.BytesIO(archive["content"]) as source:
                     yield from (edition | row for row in read(source))
 
         return map_rows(self.rows, read_each, f"{EDITION_SCHEMA}, {schema}")

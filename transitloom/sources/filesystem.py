@@ -3,11 +3,14 @@
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SUCCESS = "_SUCCESS"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# Enough to recognise a wrong folder, without going through an output that has a partition per feed.
+_ENTRIES_CHECKED = 1000
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -60,11 +63,12 @@ def write_output(
 ) -> None:
     """Write rows in place of an earlier edition of the same output, and mark the new one when complete.
 
-    A path that holds anything but Spark's own files is refused, so a wrong path can't cost anyone data.
+    A path that holds files not written by Spark is refused, as a guard against a mistyped one.
     """
-    own_prefixes = (_SUCCESS, "_temporary", "part-", *(f"{name}=" for name in partition_by))
-    if foreign := [name for name in _names_in(rows.sparkSession, path) if not name.startswith(own_prefixes)]:
-        raise FileExistsError(f"{path} is not an earlier output: it holds {foreign[0]}.")
+    own_prefixes = ("_", ".spark-staging", "part-", *(f"{name}=" for name in partition_by))
+    for name in islice(_names_in(rows.sparkSession, path), _ENTRIES_CHECKED):
+        if not name.startswith(own_prefixes):
+            raise FileExistsError(f"{path} is not an earlier output: it holds {name}.")
     settings = {"partitionOverwriteMode": "static", _MARK_SUCCESS: True}
     rows.write.save(path, file_format, "overwrite", [*partition_by], **(settings | options))
 
@@ -87,7 +91,7 @@ def complete_outputs(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in _names_in(spark, folder) if is_complete(spark, f"{folder}/{name}")]
 
 
-def _names_in(spark: SparkSession, folder: str) -> list[str]:
+def _names_in(spark: SparkSession, folder: str) -> Iterator[str]:
     filesystem, location = _resolve(spark, folder)
     entries = filesystem.listStatus(location) if filesystem.exists(location) else []
-    return [entry.getPath().getName() for entry in entries]
+    return (entry.getPath().getName() for entry in entries)
