@@ -1,8 +1,10 @@
 """Column expressions and table shapes that the corpus operators share."""
 
+import pickle
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _LAST_ID = 2**63 - 1
@@ -44,6 +46,19 @@ def replace_text(rows: DataFrame, new_text: Column) -> DataFrame:
     return rewritten.select("document.*")
 
 
+class _WithCode:
+    def __init__(self, value: object):
+        self._value = value
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self._value),)
+
+
+def share[T](spark: SparkSession, value: T) -> Broadcast[T]:
+    """Broadcast an object together with its class, so that executors need no installed copy of the library."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The session's partition count. Naming it stops Spark from merging small partitions that are costly to process."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitloom.llm.arrays import map_texts, text_blocks
-from transitloom.llm.corpus import shuffle_partitions, whole_text
+from transitloom.llm.corpus import share, shuffle_partitions, whole_text
 from transitloom.llm.ngrams import character_ngrams
 from transitloom.scratch import store
 
@@ -122,7 +122,7 @@ def identify_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter is `und` with score 0, as is every text if the model learned no
     language. Of tied classes, the first by name wins.
     """
-    shared = documents.sparkSession.sparkContext.broadcast(model)
+    shared = share(documents.sparkSession, model)
     result_type = "struct<family: string, lang_pred: string, score: double>"
     prediction = map_texts(whole_text(), lambda texts: shared.value.predict(texts), result_type, _ROW_COST)
     return documents.select("doc_id", prediction.alias("prediction")).select("doc_id", "prediction.*")

@@ -3,18 +3,27 @@
 Each applies one operator to all documents, and reports its outcome in a form that is easy to audit.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitloom.llm.language import identify_language, train_language_model
+from transitloom.llm.near_duplicates import near_duplicate_classes
+from transitloom.llm.packing import pack_documents
 from transitloom.llm.personal_data import find_personal_data
+from transitloom.llm.piece_encoding import decode_pieces, encode_pieces
+from transitloom.llm.piece_vocabulary import Vocabulary
 from transitloom.llm.quality import assess_quality
+from transitloom.llm.repeats import find_repeats
 from transitloom.llm.sharding import assign_shards
 from transitloom.llm.toxicity import score_toxicity, train_toxicity
 
 TOXIC_FROM = 0.7
 N_SHARDS = 16
 BASE_KINDS = ("email", "ip", "card", "phone")
+PACKING_TOKENIZER = "word_bpe_49k.json"
+SENTENCEPIECE_MODEL = "piece_bpe_32k.model"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +31,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """The path of a vocabulary file, by default in the folder that `TOKENIZER_DIR` names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
@@ -42,6 +56,17 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses if every occurrence of every repeated 400 bytes is removed, the first included."""
+    return find_repeats(read_documents(spark, data_dir), keep_first=False).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "CAST(size(spans) AS BIGINT) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that never saw the held-out fifth."""
     documents, held_out = read_documents(spark, data_dir), _in_fold(0, 5)
@@ -55,6 +80,30 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return assess_quality(read_documents(spark, data_dir)).select("doc_id", *counts, "base_failed", "kept", "distance")
 
 
+def piece_encodings(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, with a digest of what they decode to and whether that is its text."""
+    vocabulary = Vocabulary.load(tokenizer_file(SENTENCEPIECE_MODEL, tokenizer_dir))
+    encoded = encode_pieces(read_documents(spark, data_dir), vocabulary)
+    return encoded.withColumn("decoded", decode_pieces(F.col("ids"), vocabulary)).selectExpr(
+        "doc_id",
+        "CAST(size(ids) AS BIGINT) AS n_pieces",
+        "ids",
+        "sha2(decoded, 256) AS decoded_sha256",
+        "hash(decoded) = text_hash AS round_trip",
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and whether it is the one to keep."""
+    return near_duplicate_classes(read_documents(spark, data_dir)).selectExpr("*", "doc_id <=> class_id AS kept")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of each piece of each document in sequences of at most 2,048 tokens."""
+    tokenizer_path = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    return pack_documents(read_documents(spark, data_dir), tokenizer_path, with_ids=False)
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's spans of personal data, with counts and a digest of the four commonest kinds."""
 
