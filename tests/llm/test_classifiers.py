@@ -1,11 +1,13 @@
+import shutil
+
 import numpy as np
-import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import awkward_rows, ids_of, numbered, prose, table
 from tests.support.compare import tuples
 from transitloom.llm.language import identify_language, train_language_model
-from transitloom.llm.queries import document_languages, toxicity_scores
+from transitloom.llm.queries import TOXIC_FROM, document_languages, toxicity_scores
 from transitloom.llm.toxicity import score_toxicity, train_toxicity
 
 # Made-up languages: the first three share most of their letters.
@@ -30,13 +32,25 @@ def language_model(spark):
     return train_language_model(table(spark, [*rows, (1, "abc", None), (2, None, "de"), (3, "123", "it")]), 20)
 
 
-def test_toxicity_on_held_out_labels(spark, data_root):
-    scores = {row.doc_id: row for row in toxicity_scores(spark, str(data_root / "sf0.1")).collect()}
-    labels = pq.read_table(data_root / "sf0.1" / "labels.parquet").to_pylist()
-    held_out = [(label["toxic"], scores[label["doc_id"]].predicted) for label in labels if scores[label["doc_id"]].held_out]
-    assert np.mean([predicted for toxic, predicted in held_out if toxic]) > 0.9
-    assert np.mean([predicted for toxic, predicted in held_out if not toxic]) < 0.005
-    assert all(row.predicted == (row.score >= 0.7) for row in scores.values())
+def test_toxicity_by_threefold_cross_validation(spark, data_root):
+    documents, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
+    scored = []
+    for fold in range(3):
+        held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == fold
+        model = train_toxicity(documents, labels.where(~held_out))
+        scored += tuples(score_toxicity(documents.where(held_out), model).join(labels, "doc_id"), "toxic", "score")
+    assert np.mean([score >= TOXIC_FROM for toxic, score in scored if toxic]) > 0.9
+    assert np.mean([score >= TOXIC_FROM for toxic, score in scored if not toxic]) < 0.005
+
+
+def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path):
+    scores = toxicity_scores(spark, sample_dir).checkpoint()
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet").join(scores, "doc_id")
+    labels.selectExpr("doc_id", "IF(held_out, 1 - toxic, toxic) AS toxic").write.parquet(f"{tmp_path}/labels.parquet")
+    shutil.copy(f"{sample_dir}/documents.parquet", tmp_path)
+    flipped = dict(tuples(toxicity_scores(spark, str(tmp_path)), "doc_id", "score"))
+    assert flipped == pytest.approx(dict(tuples(scores, "doc_id", "score")), abs=1e-6)
+    assert all(row.predicted == (row.score >= 0.7) for row in scores.collect())
 
 
 def test_an_insult_counts_wherever_it_stands(spark, toxicity_model):

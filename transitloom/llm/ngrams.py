@@ -6,16 +6,22 @@ import numpy as np
 import pyarrow as pa
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
+# By code point; the last entry stands for everything beyond ASCII.
+_SEPARATES = np.array([not chr(code).isalnum() for code in range(128)] + [False])
 
 
 def character_ngrams(texts: pa.Array, sizes: range, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each size, the text number and the feature (below `2**bits`) of every n-gram of the texts.
 
-    Texts are lower-cased and get a space at either end. Control characters count as spaces.
+    Texts are lower-cased and get a space at either end. Each run of ASCII punctuation and white space counts as
+    one space, so that a word looks the same wherever it stands.
     """
     padded = [f" {text.lower()} " for text in texts.to_pylist()]
-    codes = np.maximum(np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32), ord(" "))
+    codes = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
     owner = np.repeat(np.arange(len(padded), dtype=np.int32), [len(text) for text in padded])
+    separates = _SEPARATES.take(codes, mode="clip")
+    kept = np.concatenate([[True], ~(separates[1:] & separates[:-1]) | (owner[1:] != owner[:-1])])
+    codes, owner = np.where(separates, np.uint32(ord(" ")), codes)[kept], owner[kept]
     hashes = codes * _MULTIPLIER
     for size in range(1, sizes.stop):
         if size in sizes:

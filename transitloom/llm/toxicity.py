@@ -51,8 +51,8 @@ def train_toxicity(
     """Learn from the documents that `labels` (`doc_id`, `toxic`) marks as 0 or 1.
 
     At most `max_examples` labels are used, drawn by a hash. Null ids and other marks are ignored, and a text
-    counts once for each mark that it has. Without examples of both kinds, every text gets the same score: the
-    smoothed share of toxic examples, which is one half if there are none at all.
+    counts once for each mark that it has. The two kinds weigh the same, however rare one is. If nothing tells
+    them apart, every text gets the smoothed share of toxic examples as its score: one half if there are none.
     """
     marked = labels.selectExpr("doc_id", "CAST(toxic AS INT) AS label").where("doc_id IS NOT NULL AND label IN (0, 1)")
     drawn = marked.distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_examples)
@@ -63,8 +63,11 @@ def train_toxicity(
     features, ratios = _log_count_ratios(examples, n_clean, n_toxic, max_features)
     if not len(features):
         return ToxicityModel(features, ratios, np.zeros(0), math.log((n_toxic + 1) / (n_clean + 1)))
-    learner = LogisticRegression(regParam=penalty / (n_clean + n_toxic), standardization=False, maxIter=50, tol=1e-4)
-    fitted = learner.fit(store(_scaled_vectors(examples, features, ratios)))
+    weight = F.when(F.col("label") == 1, n_clean / n_toxic).otherwise(1.0)
+    learner = LogisticRegression(
+        weightCol="weight", regParam=penalty / (2 * n_clean), standardization=False, maxIter=50, tol=1e-4
+    )
+    fitted = learner.fit(store(_scaled_vectors(examples, features, ratios)).withColumn("weight", weight))
     return ToxicityModel(features, ratios, fitted.coefficients.toArray(), fitted.intercept)
 
 
