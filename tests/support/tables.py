@@ -6,12 +6,13 @@ import unicodedata
 import zipfile
 import zlib
 from collections import defaultdict
+from datetime import date
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from transitloom.model import GTFS_COLUMNS
+from transitloom.model import GTFS_COLUMNS, WEEKDAYS
 
 _TEXT, _DATE, _INSTANT = pa.string(), pa.date32(), pa.timestamp("us", "UTC")
 SCHEMAS = {
@@ -110,3 +111,17 @@ def unpack_feeds(feeds: dict[str, dict[str, str]]) -> dict[str, list[dict]]:
             for row_no, record in enumerate(records):
                 tables[f"gtfs_{table}"].append(dict(zip(names, record), dataset_id=dataset_id, row_no=row_no))
     return tables
+
+
+def operating_dates(feed: dict[str, list[dict]]) -> dict[str, set[str]]:
+    """The dates of each service that has any, from well-formed `calendar` and `calendar_dates` rows."""
+    dates = defaultdict(set)
+    for row in feed.get("calendar", []):
+        first, last = (date.fromisoformat(row[bound]).toordinal() for bound in ("start_date", "end_date"))
+        days = map(date.fromordinal, range(first, last + 1))
+        dates[row["service_id"]] |= {f"{day:%Y%m%d}" for day in days if str(row[WEEKDAYS[day.weekday()]]) == "1"}
+    for kind, apply in (("1", set.add), ("2", set.discard)):
+        for row in feed.get("calendar_dates", []):
+            if str(row["exception_type"]) == kind:
+                apply(dates[row["service_id"]], row["date"])
+    return {service: own for service, own in dates.items() if own}

@@ -11,12 +11,13 @@ from tests.support import MONDAY
 from tests.support.compare import tuples
 from tests.support.tables import unpack_feeds, write_tables, zip_feed
 from tests.support.town import N_RECORDS, TOWN, catalog_entry, download, town_without
-from transitloom import Feeds, build_network_report, generate_resource_list, run_daily
+from transitloom import Feeds, audit_run, build_network_report, generate_resource_list, run_daily
 from transitloom.__main__ import parse_arguments, run_job
+from transitloom.operators.catalog import catalog_resources
 from transitloom.plans import daily_run
 from transitloom.plans.daily_run import rows_per_feed
 from transitloom.plans.run_folder import STATUS_SCHEMA, SUMMARY_SCHEMA, RunFolder
-from transitloom.plans.unify import read_unified, stack_raw_tables, unified_profile, unify_tables
+from transitloom.plans.unify import read_unified, rebuild_unified_tables, unified_profile, unify_tables
 from transitloom.sources.archives import Archives, load_feeds
 from transitloom.sources.tables import CATALOG_ENTRIES_SCHEMA, FEED_ARCHIVES_SCHEMA
 
@@ -67,6 +68,8 @@ def test_every_archive_is_accounted_for(spark, finished):
 def test_raw_tables_are_per_feed_and_unified_ones_keep_unknown_columns(spark, finished):
     feeds = (finished / "raw_tables" / str(MONDAY) / "stops").glob("dataset_id=*")
     assert sorted(path.name for path in feeds) == ["dataset_id=007", "dataset_id=101"]
+    own_file = spark.read.parquet(f"{finished}/raw_tables/{MONDAY}/stops/dataset_id=101")
+    assert "former_stop_lat" not in own_file.columns and own_file.first().extra == {}
     stops = read_unified(RunFolder(spark, finished, MONDAY))["stops"].where("stop_name IN ('Quai 1', 'Av. Parc 2')")
     assert "stop_desc" not in stops.columns
     assert tuples(stops, "stop_id", "parent_station", "stop_lat", "former_stop_lat", "date_extraction") == [
@@ -78,9 +81,9 @@ def test_raw_tables_are_per_feed_and_unified_ones_keep_unknown_columns(spark, fi
 
 
 def test_unified_tables_can_be_rebuilt_from_the_raw_ones(spark, finished, tmp_path):
-    stack_raw_tables(spark, str(finished / "raw_tables" / str(MONDAY)), str(tmp_path))
+    rebuild_unified_tables(spark, str(finished / "raw_tables"), str(tmp_path))
     for table, rows in read_unified(RunFolder(spark, finished, MONDAY)).items():
-        assert tuples(spark.read.parquet(str(tmp_path / f"{table}.parquet")), *rows.columns) == tuples(rows)
+        assert tuples(spark.read.parquet(f"{tmp_path}/{MONDAY}/{table}.parquet"), *rows.columns) == tuples(rows)
 
 
 def test_a_table_without_rows_is_still_written_and_profiled(spark, tmp_path):
@@ -149,7 +152,9 @@ def test_an_empty_folder_still_gets_a_status_file_and_nothing_else(spark, tmp_pa
     run = run_daily(spark, tmp_path, MONDAY, spark.range(1))
     assert run.status.read().isEmpty()
     assert [path.name for path in tmp_path.glob("*.*")] == ["20261026_resultats_extraction.csv"]
-    assert build_network_report(spark, tmp_path, MONDAY).isEmpty()
+    with pytest.raises(FileNotFoundError, match="networks_raw"):
+        build_network_report(spark, tmp_path, MONDAY)
+    assert build_network_report(spark, tmp_path, MONDAY, needs_summary=False).isEmpty()
 
 
 def test_only_fetched_archives_are_processed_and_fresh_ignores_earlier_ones(spark, tmp_path):
@@ -162,6 +167,33 @@ def test_only_fetched_archives_are_processed_and_fresh_ignores_earlier_ones(spar
         assert tuples(report, "resource_transport_id", "extraction_status") == [(1, result), (2, "not downloaded")]
         assert tuples(RunFolder(spark, tmp_path, MONDAY).status.read()) == [("1", result)]
 
+    account = audit_run(spark, tmp_path, MONDAY)
+    assert tuples(account.where("reason != ''"), "metric", "resources_id") == [("failed_download", 2)]
+    assert dict(tuples(account.where("reason IS NULL"), "metric", "value")) == {
+        "resources": 2, "downloaded": 1, "not_downloaded": 1, "feeds": 1, "status:missing trips": 1,
+        "unified_rows": 0, "compiled_rows": 0, "matched_aggregates": 0,
+    }
+    with pytest.raises(PySparkException):
+        generate_resource_list(spark, tmp_path, MONDAY, entries, mirror.drop("content"))
+    with pytest.raises(FileNotFoundError, match="unfinished"):
+        audit_run(spark, tmp_path, MONDAY)
+
+
+def test_the_totals_of_a_run_count_its_outputs(spark, finished):
+    totals = dict(tuples(audit_run(spark, finished, MONDAY), "metric", "value"))
+    assert (totals["feeds"], totals["unified_rows"], totals["compiled_rows"]) == (4, 2 * N_RECORDS, 4)
+
+
+def test_a_padded_feed_id_matches_no_listing_and_a_half_written_catalog_is_refused(spark, tmp_path):
+    run = RunFolder(spark, tmp_path, MONDAY)
+    run.status.write(spark.createDataFrame([("12", "success"), ("12 ", "no stops")], STATUS_SCHEMA))
+    run.save_summary(spark.createDataFrame([(feed, f"[{feed}]", None, None, True) for feed in ("12", "12 ")], SUMMARY_SCHEMA))
+    run.save_catalog(catalog_resources(spark.createDataFrame([catalog_entry(0, {"id": 12})], CATALOG_ENTRIES_SCHEMA)))
+    assert tuples(build_network_report(spark, tmp_path, MONDAY), "agency_name", "extraction_status") == [("[12]", "success")]
+    Path(run.catalog.path, "_SUCCESS").unlink()
+    with pytest.raises(FileNotFoundError, match="gtfs_datasets_raw"):
+        build_network_report(spark, tmp_path, MONDAY)
+
 
 def test_report_needs_status_and_summary_but_no_catalog(spark, tmp_path):
     run = RunFolder(spark, tmp_path, MONDAY)

@@ -4,17 +4,14 @@ import re
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import PySparkException
-from pyspark.sql import functions as F
 
 from tests.support import MONDAY
 from tests.support.compare import assert_same_rows, defined_result, dicts, tuples
 from tests.support.town import TOWN
 from transitloom.operators.lines import station_routes
-from transitloom.queries import catalog, lines, network, quality, timetable
+from transitloom.queries import archives, catalog, lines, network, quality, timetable
 from transitloom.scratch import scratch_folder
 from transitloom.sources.filesystem import is_complete, write_output
-from transitloom.sources.per_feed_files import write_per_feed
 
 # What a large cluster sees: no table is small enough to broadcast, and hot partitions get split.
 AS_AT_SCALE = {
@@ -101,19 +98,27 @@ def test_an_output_never_replaces_files_of_other_origin(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "keep"
 
 
-def test_per_feed_files_read_back_exactly_and_are_marked_only_when_complete(spark, tmp_path):
-    path, schema = str(tmp_path / "raw"), "id bigint, note string, dataset_id string"
-    rows = spark.range(60_000, numPartitions=2).selectExpr(
-        "id",
-        "IF(id % 2 = 0, '', NULL) AS note",
-        "IF(id % 5 > 0, 'large', array('007', 'é x', 'a/b=c', '50%25')[int(id % 4)]) AS dataset_id",
-    )
-    write_per_feed(rows.withColumn("dataset_id", F.lit("of an earlier attempt")), path)
-    with pytest.raises(PySparkException, match="stopped"):
-        write_per_feed(rows.withColumn("note", F.expr("IF(id = 59999, raise_error('stopped'), note)")), path)
-    assert not is_complete(spark, path)
-    write_per_feed(rows, path)
-    assert is_complete(spark, path) and tuples(spark.read.schema(schema).parquet(path)) == tuples(rows)
+def test_a_foreign_file_is_found_among_any_number_of_parts(spark, tmp_path):
+    for number in range(2500):
+        (tmp_path / f"part-{number}").touch()
+    for name in "abcd":
+        (tmp_path / name).touch()
+        with pytest.raises(FileExistsError, match=f"holds {name}"):
+            write_output(spark.range(1), str(tmp_path))
+        (tmp_path / name).unlink()
+
+
+def test_repeated_stop_times_are_dropped_before_any_is_shuffled(at_scale, spark, awkward_dir, capsys):
+    timetable.day_timetable(spark, awkward_dir).explain()
+    above_scan = capsys.readouterr().out.split("FileScan")[0]
+    assert "stop_sequence" in above_scan
+    assert re.search("WindowGroupLimit .* Partial", above_scan.split("Exchange")[-1])
+
+
+@pytest.mark.parametrize("query", [archives.archive_members, archives.archive_tables, archives.changed_archives])
+def test_no_exchange_carries_archive_bytes(plans_of, query):
+    exchanged = re.findall(r"\) Exchange\n(Input.*)", plans_of(query)[1])
+    assert exchanged and not any(re.search("content#|first#", columns) for columns in exchanged)
 
 
 def test_working_storage_lies_in_the_sessions_checkpoint_folder(spark):

@@ -1,18 +1,19 @@
-"""Iterative analyses against brute force, on each of the paths that a feed's size can send them down."""
+"""Iterative analyses against brute force."""
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 import pytest
 
+from tests.support import MONDAY
 from tests.support.compare import tuples
 from tests.support.network import TIMETABLE_SCHEMA, Network
 from transitloom.analytics import routing
 from transitloom.analytics.hierarchy import stop_hierarchy_roots
 from transitloom.analytics.journeys import TravelRules, travel_time_matrix
 from transitloom.analytics.network import station_pagerank
-from transitloom.analytics.per_feed import ROWS_PER_TASK
+from transitloom.queries.inputs import timetable_on
 
 NETWORK = Network(seed=2)
 
@@ -26,34 +27,45 @@ def by_station(rows, column: str) -> dict:
     return {(feed, station): value for feed, station, value in tuples(rows, "dataset_id", "station_id", column)}
 
 
-@pytest.mark.parametrize("rows_per_task", [ROWS_PER_TASK, 0])
-def test_pagerank(timetable, rows_per_task):
-    weights = Counter((a[0], b[0]) for calls in NETWORK.trips for a, b in pairwise(calls) if a[0] != b[0])
-    feed_of = {station: [other for other in NETWORK.stations if other[0] == station[0]] for station in NETWORK.stations}
-    scores = {station: 1 / len(feed) for station, feed in feed_of.items()}
+@pytest.fixture(scope="module")
+def both_timetables(spark, sample_dir, timetable):
+    """The made-up network beside the sample's, and each trip's calls as (station, arrival, departure)."""
+    rows, trips = timetable.union(timetable_on(spark, sample_dir, MONDAY)).checkpoint(), defaultdict(list)
+    for call in rows.orderBy("seq").collect():
+        trips[call.dataset_id, call.trip_id].append(((call.dataset_id, call.station_id), call.arrival_s, call.departure_s))
+    return rows, list(trips.values())
+
+
+def test_pagerank(both_timetables):
+    timetable, trips = both_timetables
+    legs = [(a[0], b[0]) for calls in trips for a, b in pairwise(calls) if a[0] != b[0]]
+    stations = {call[0] for calls in trips for call in calls}
+    outgoing, feed_size = Counter(here for here, _ in legs), Counter(feed for feed, _ in stations)
+    scores = {station: 1 / feed_size[station[0]] for station in stations}
     for _ in range(20):
-        received = Counter()
-        for station, feed in feed_of.items():
-            outgoing = sum(weights[station, other] for other in feed)
-            for other in feed:
-                received[other] += scores[station] * (weights[station, other] / outgoing if outgoing else 1 / len(feed))
-        scores = {station: 0.15 / len(feed) + 0.85 * received[station] for station, feed in feed_of.items()}
-    assert by_station(station_pagerank(timetable, rows_per_task=rows_per_task), "score") == pytest.approx(scores)
-
-
-@pytest.mark.parametrize("rows_per_task", [ROWS_PER_TASK, 60, 0])
-def test_earliest_arrivals(timetable, rows_per_task):
-    n_calls = Counter(call[0] for calls in NETWORK.trips for call in calls)
-    busiest_last = sorted(NETWORK.stations, key=lambda station: (-n_calls[station], station), reverse=True)
-    earliest = dict.fromkeys({station[0]: station for station in busiest_last}.values(), 25_200)
-    hops = [(a[0], a[2], b[0], b[1]) for calls in NETWORK.timed_trips() for a, b in pairwise(calls)]
-    for _ in NETWORK.stations:
-        for here, departs, there, arrives in hops:
+        passed, spread = Counter(), Counter()
+        for here, there in legs:
+            passed[there] += scores[here] / outgoing[here]
+        for station in stations - outgoing.keys():
+            spread[station[0]] += scores[station]
+        scores = {at: (0.15 + 0.85 * spread[at[0]]) / feed_size[at[0]] + 0.85 * passed[at] for at in stations}
+    assert by_station(station_pagerank(timetable), "score") == pytest.approx(scores)
+
+
+def test_earliest_arrivals(both_timetables):
+    timetable, trips = both_timetables
+    n_calls = Counter(call[0] for calls in trips for call in calls)
+    busiest_last = sorted(n_calls, key=lambda station: (-n_calls[station], station), reverse=True)
+    earliest, before = dict.fromkeys({station[0]: station for station in busiest_last}.values(), 25_200), None
+    timed_trips = ([call for call in calls if call[1] is not None] for calls in trips)
+    hops = sorted((a[2], a[0], b[0], b[1]) for calls in timed_trips for a, b in pairwise(calls))
+    while earliest != before:
+        before = dict(earliest)
+        for departs, here, there, arrives in hops:
             if earliest.get(here, math.inf) <= departs <= arrives < earliest.get(there, math.inf):
                 earliest[there] = arrives
-    found = by_station(routing.earliest_arrivals(timetable, rows_per_task=rows_per_task), "arrival_s")
-    assert found == dict.fromkeys(NETWORK.stations) | earliest
-    assert 10 < len(earliest) < len(NETWORK.stations)
+    assert by_station(routing.earliest_arrivals(timetable), "arrival_s") == dict.fromkeys(n_calls) | earliest
+    assert 10 < len(earliest) < len(n_calls)
 
 
 @pytest.mark.parametrize("broadcast_rows", [routing.BROADCAST_ROWS, 0])
@@ -78,20 +90,21 @@ def all_rides(rules: TravelRules) -> list[tuple]:
         for first, (here, _, departs) in enumerate(calls):
             times = [rules.window_start_s, departs]
             for there, arrives, leaves in calls[first + 1 :]:
-                if all(a <= b for a, b in pairwise([*times, arrives, rules.window_end_s])):
+                if all(a <= b for a, b in pairwise([*times, arrives])):
                     rides.append((here, departs, there, arrives))
                 times += [arrives, leaves]
     return rides
 
 
-def test_travel_time_matrix(timetable):
-    rules = TravelRules()
+@pytest.mark.parametrize("changes_all_day", [False, True])
+def test_travel_time_matrix(timetable, changes_all_day):
+    rules = TravelRules(window_end_s=29_400, changes_all_day=changes_all_day)
     rides, walks = all_rides(rules), {station: {station: 0} for station in NETWORK.stations}
     for (here, there), distance in NETWORK.walks.items():
         walks[here][there] = math.ceil(distance / rules.walk_m_per_s)
 
     options = [(here, there, seconds, 0, seconds) for here in walks for there, seconds in walks[here].items()]
-    under_way = {(*ride, 1, 0) for ride in rides}
+    under_way = {(*ride, 1, 0) for ride in rides if ride[1] <= rules.window_end_s}
     while under_way:
         options += [
             (start, end, before + arrives - departs + after, n_rides, before + walked + after)
@@ -104,6 +117,7 @@ def test_travel_time_matrix(timetable):
             for origin, departs, stop, arrives, n_rides, walked in under_way
             for here, leaves, there, due in rides
             if arrives + walks[stop].get(here, math.inf) + rules.change_s <= leaves
+            if changes_all_day or leaves <= rules.window_end_s
         }
     best = {}
     for start, end, travel_s, n_rides, walk_s in options:
@@ -111,12 +125,46 @@ def test_travel_time_matrix(timetable):
         if start != end:
             best[*start, *end] = min(option, best.get((*start, *end), option))
 
-    matrix = travel_time_matrix(timetable, rules)
+    timed = timetable.where("arrival_s IS NOT NULL").selectExpr("*", "'0' AS pickup_type", "'0' AS drop_off_type")
+    matrix = travel_time_matrix(timed, rules)
     columns = [*matrix.columns[:4], "cost_s", "n_rides", "walk_s", "travel_s"]
     assert tuples(matrix, *columns) == sorted(((*pair, *option) for pair, option in best.items()), key=str)
     assert max(option[1] for option in best.values()) >= 3
 
 
+def test_the_rules_of_a_journey(spark):
+    def trip(name: str, *calls: tuple) -> list[tuple]:
+        rows = []
+        for seq, (station, hours, *banned) in enumerate(calls):
+            time = hours and round(3600 * hours)
+            rules = ["1" if rule in banned else None for rule in ("no pickup", "no drop-off")]
+            rows.append(("feed", name, seq, "r", None, "bus", station, station, None, None, None, time, time, *rules))
+        return rows
+
+    rows = [
+        *trip("long ride", ("A", 8.5), ("B", 11)),
+        *trip("after the peak", ("B", 11.5), ("C", 12)),
+        *trip("blank time", ("D", 7), ("E", None), ("F", 8)),
+        *trip("one way", ("G", 7), ("H", 7.5, "no drop-off"), ("I", 8, "no pickup"), ("J", 8.5)),
+        *trip("feeder", ("K", 7), ("L", 7.5)),
+        *trip("slow", ("L", 8), ("M", 10)),
+        *trip("overtakes", ("L", 8.5), ("M", 9)),
+    ]
+    matrix = travel_time_matrix(spark.createDataFrame(rows, f"{TIMETABLE_SCHEMA}, pickup_type string, drop_off_type string"))
+    assert {row.station_id + row.to_station_id: row.travel_s / 3600 for row in matrix.collect()} == {
+        "AB": 2.5,
+        "DE": 0.5, "DF": 1, "EF": 0.5,
+        "GI": 1, "GJ": 1.5, "HI": 0.5, "HJ": 1,
+        "KL": 0.5, "KM": 2, "LM": 0.5,
+    }
+
+
+def test_a_hierarchy_without_any_root(spark):
+    rows = [("feed", "a", "ghost"), ("feed", "b", "a")]
+    stops = spark.createDataFrame(rows, "dataset_id string, stop_id string, station_id string")
+    assert tuples(stop_hierarchy_roots(stops), "outcome") == [("dangling",)] * 2
+
+
 def test_hierarchies_of_any_depth(spark):
     def chain(name: str, top: str) -> list[tuple]:
         return [("feed", f"{name}{level}", f"{name}{level - 1}" if level else top) for level in range(300)]

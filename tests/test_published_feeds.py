@@ -1,19 +1,20 @@
 """The merged national feed and the regional extracts, read back from their files."""
 
 import csv
-from datetime import timedelta
 from pathlib import Path
 
 from tests.support import MONDAY
 from tests.support.compare import tuples
+from tests.support.tables import operating_dates
 from tests.support.town import catalog_entry
-from transitloom.operators.calendar import Period
 from transitloom.operators.catalog import catalog_resources
 from transitloom.plans.extracts import TILE, write_clean_stop_times, write_regional_extracts
 from transitloom.plans.national_feed import write_national_feed
 from transitloom.queries.inputs import resources_on, timetable_on
 from transitloom.sources.tables import CATALOG_ENTRIES_SCHEMA, read_feeds
 
+SITE = "https://portal.example"
+
 # A made-up local network, and an aggregate that republishes it under other ids, spellings and positions.
 LOCAL = {
     "agency": "agency_id,agency_name,agency_url\nA,Bus du Bourg,https://bourg.example\n",
@@ -54,15 +55,14 @@ def assert_publishable(feed: dict[str, list[dict]]) -> None:
     for table, user in links:
         name = f"{table.removesuffix('s')}_id"
         assert column(feed, table, name) == sorted(set(column(feed, user, name)))
-    assert set(column(feed, "calendar_dates", "service_id")) == set(column(feed, "trips", "service_id"))
-    assert feed["stops"] and all(all(stop.values()) for stop in feed["stops"])
+    assert column(feed, "calendar", "service_id") == sorted(set(column(feed, "trips", "service_id")))
+    assert feed["stops"] and all(all(row.values()) for table in ("stops", "agency", "calendar") for row in feed[table])
 
 
 def test_copies_merge_and_the_operators_own_feed_gives_the_details(spark, make_feeds, tmp_path):
     entries = [catalog_entry(0, {"id": 1}, tags=["agrégat_region"]), catalog_entry(1, {"id": 2})]
     resources = catalog_resources(spark.createDataFrame(entries, CATALOG_ENTRIES_SCHEMA))
-    week = Period(MONDAY, MONDAY + timedelta(days=6))
-    lineage = write_national_feed(make_feeds({"1": AGGREGATE, "2": LOCAL}), resources, week, str(tmp_path))
+    lineage = write_national_feed(make_feeds({"1": AGGREGATE, "2": LOCAL}), resources, str(tmp_path), SITE)
     assert tuples(lineage, "trip_id", "outcome") == [
         ("copy", "copy"),
         ("early", "kept"),
@@ -76,7 +76,11 @@ def test_copies_merge_and_the_operators_own_feed_gives_the_details(spark, make_f
     assert_publishable(feed)
     assert column(feed, "stops", "stop_name") == ["Gare de Saint-Denis", "Place du Marché", "Place du Marché"]
     assert column(feed, "routes", "route_short_name") == ["Express", "L1"]
-    assert column(feed, "calendar_dates", "date") == ["20261026", "20261026", "20261027"]
+    assert sorted(map(sorted, operating_dates(feed).values())) == [["20261026"], ["20261026", "20261027"]]
+    assert column(feed, "agency", "agency_url") == ["https://bourg.example", SITE]
+    dropped = spark.read.parquet(str(tmp_path / "dropped_calls.parquet"))
+    assert tuples(dropped, "trip_id", "stop_id") == [("late", "Z"), ("stub", "Z")]
+    assert tuples(lineage.where("n_dropped_calls = 1"), "trip_id") == [("late",), ("stub",)]
     merged = dict(tuples(lineage, "trip_id", "national_trip_id"))
     assert merged["copy"] == merged["early"]
     calls = {(row["trip_id"], row["arrival_time"], row["drop_off_type"]) for row in feed["stop_times"]}
@@ -85,12 +89,34 @@ def test_copies_merge_and_the_operators_own_feed_gives_the_details(spark, make_f
 
 def test_awkward_feeds_merge_into_a_publishable_one(spark, awkward_dir, tmp_path):
     feeds, resources = read_feeds(spark, awkward_dir), resources_on(spark, awkward_dir, MONDAY)
-    lineage = write_national_feed(feeds, resources, Period.timetable_year(MONDAY), str(tmp_path))
+    lineage = write_national_feed(feeds, resources, str(tmp_path), SITE)
     feed = read_feed(tmp_path)
     assert_publishable(feed)
     kept = tuples(lineage.where("outcome = 'kept'"), "national_trip_id")
     assert [trip for (trip,) in kept] == column(feed, "trips", "trip_id")
-    assert lineage.count() == lineage.select("dataset_id", "trip_id").distinct().count()
+    source_trips = feeds["trips"].where("trip_id IS NOT NULL").select("dataset_id", "trip_id").distinct()
+    assert tuples(lineage, "dataset_id", "trip_id") == tuples(source_trips)
+
+
+def test_trips_with_equal_ends_merge_only_if_all_between_agrees(spark, make_feeds, tmp_path):
+    middles = {"one": "H,7:10:00", "two": "L,7:10:00", "blank": "L,", "slower": "H,7:20:00"}
+    town = {
+        "stops": "stop_id,stop_name,stop_lat,stop_lon\nG,Gare,48,2\nH,Hopital,48.1,2\nL,Lycee,48.2,2\nP,Port,48.3,2\n",
+        "routes": "route_id,route_short_name,route_type\n1,1,3\n2,2,3\n",
+        "trips": "trip_id,route_id,service_id\none,1,MON\nslower,1,MON\ntwo,2,TUE\nblank,2,LATER\n",
+        "stop_times": "trip_id,stop_sequence,stop_id,arrival_time\n"
+        + "".join(f"{trip},1,G,7:00:00\n{trip},2,{middle}\n{trip},3,P,7:30:00\n" for trip, middle in middles.items()),
+        "calendar_dates": "service_id,date,exception_type\nMON,20261026,1\nTUE,20261027,1\nLATER,20310906,1\n",
+    }
+    resources = catalog_resources(spark.createDataFrame([], CATALOG_ENTRIES_SCHEMA))
+    lineage = write_national_feed(make_feeds({"1": town}), resources, str(tmp_path), SITE)
+    assert dict(tuples(lineage, "trip_id", "outcome")) == {"one": "kept", "slower": "kept", "two": "kept", "blank": "copy"}
+    feed = read_feed(tmp_path)
+    assert_publishable(feed)
+    assert column(feed, "routes", "route_short_name") == ["1", "2"]
+    assert column(feed, "stops", "stop_name") == ["Gare", "Hopital", "Lycee", "Port"]
+    dates = {trip: operating_dates(feed)[service] for trip, service in tuples(lineage, "trip_id", "national_service_id")}
+    assert (dates["one"], dates["two"]) == ({"20261026"}, {"20261027", "20310906"})
 
 
 def test_every_id_in_an_extract_resolves_within_its_tile(spark, awkward_dir, tmp_path):

@@ -5,12 +5,16 @@ import sys
 from pyspark import cloudpickle
 
 from transitloom.model import Feeds
+from transitloom.plans.audit import audit_run
 from transitloom.plans.backfill import backfill_runs
 from transitloom.plans.daily_run import run_daily
 from transitloom.plans.resource_list import build_network_report, generate_resource_list
 from transitloom.session import build_session
 
-__all__ = ["Feeds", "backfill_runs", "build_network_report", "build_session", "generate_resource_list", "run_daily"]
+__all__ = [
+    "Feeds", "audit_run", "backfill_runs", "build_network_report", "build_session", "generate_resource_list",
+    "run_daily",
+]
 __version__ = "0.1.0"
 
 # The few functions that run in Python tasks travel with the task, so executors need no installed copy.

@@ -8,6 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from transitloom import backfill_runs, build_network_report, build_session, generate_resource_list, run_daily
+from transitloom.plans.audit import audit_run
+from transitloom.plans.national_table import compile_stored_tables
+from transitloom.plans.unify import rebuild_unified_tables
 from transitloom.queries import find_query
 from transitloom.sources.filesystem import write_output
 from transitloom.sources.portal import open_catalog
@@ -24,12 +27,15 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     resource_list = jobs.add_parser("resource-list", help="fetch the archives, run the day's job, build the report")
     daily = jobs.add_parser("daily", help="run the day's job on the archives in OUT_DIR/<date>/")
     report = jobs.add_parser("report", help="build the network report from a finished run")
+    audit = jobs.add_parser("audit", help="print the failed downloads and the totals of a finished run")
+    unify = jobs.add_parser("unify", help="rebuild the unified tables of all runs from their raw tables")
+    compile_tables = jobs.add_parser("compile", help="compile stored station-by-route tables into a national one")
     backfill = jobs.add_parser("backfill", help="rebuild every past run from stored downloads")
     query = jobs.add_parser("query", help="run a ready-made query and write its result as Parquet")
 
-    for job in (resource_list, daily, report, backfill):
+    for job in (resource_list, daily, report, audit, unify, backfill):
         job.add_argument("out_dir", help="the folder that holds the runs")
-    for job in (resource_list, daily, report):
+    for job in (resource_list, daily, report, audit):
         job.add_argument("--date", type=date.fromisoformat, default=date.today(), help="run date; today by default")
     for job in (resource_list, daily):
         job.add_argument("--catalog", help="the URL of the portal's JSON catalog, or the path of a saved copy")
@@ -37,6 +43,8 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     for job in (backfill, query):
         job.add_argument("--tables", required=True, help="the folder of stored tables")
     resource_list.add_argument("--no-fetch", action="store_true", help="use the archives already in place")
+    compile_tables.add_argument("output", help="the path to write")
+    compile_tables.add_argument("inputs", nargs="+", help="the Parquet tables to compile")
     query.add_argument("name", help="the query, such as route_headways")
     query.add_argument("output", help="the path to write")
     query.add_argument("--date", type=date.fromisoformat, help="run date, for a query that takes one")
@@ -58,6 +66,14 @@ def run_job(spark: SparkSession, options: argparse.Namespace) -> None:
             run.status.read().groupBy("result").count().orderBy("result").show(100, truncate=False)
         case "report":
             build_network_report(spark, options.out_dir, options.date)
+        case "audit":
+            account = audit_run(spark, options.out_dir, options.date).orderBy("resources_id", "metric")
+            for row in account.toLocalIterator():
+                print(*(value for value in row if value is not None), sep="\t")
+        case "unify":
+            rebuild_unified_tables(spark, f"{options.out_dir}/raw_tables", f"{options.out_dir}/unified")
+        case "compile":
+            compile_stored_tables(spark, options.inputs, options.output)
         case "backfill":
             downloads, entries = read_feed_archives(spark, options.tables), read_catalog_entries(spark, options.tables)
             backfill_runs(downloads, entries, options.out_dir).orderBy("run_date").show(1000)

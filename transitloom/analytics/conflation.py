@@ -1,71 +1,81 @@
 """Merging overlapping feeds into one GTFS feed in which each real stop, line, trip and calendar is once.
 
 * A stop is a chain of nearby stations with the same or nearly the same reduced name.
-* A trip is a mode, a first and a last stop, and the times there. It runs whenever any of its copies does.
+* A trip is a mode, a list of stops and the times there, though a copy may leave some between the ends blank.
+  It runs whenever any of its copies does.
 * A line is a chain of routes that share a trip, or a mode, a name and a stop.
-* A calendar is a set of dates.
+* A calendar is a set of dates, in any years.
 
 Each takes its details from its best copy: the operator's own feed goes before an aggregate, that before a
 community copy, and that before a feed that the catalog doesn't list.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitloom.analytics.components import connected_components
-from transitloom.analytics.day_sets import DaySets
+from transitloom.analytics.date_runs import as_gtfs_calendars, merge_runs, service_runs
 from transitloom.analytics.proximity import proximity_links
 from transitloom.analytics.stations import WALKING_DISTANCE_M, node_name, similar_spots
-from transitloom.functions.columns import exprs, smallest
-from transitloom.functions.modes import UNKNOWN_MODE, route_mode
+from transitloom.functions.columns import content_digest, exprs
+from transitloom.functions.modes import published_route_type, route_mode
+from transitloom.functions.parsing import clock_text
 from transitloom.functions.text import reduce_name, trim_space
 from transitloom.model import ROUTE, SERVICE, STATION, STOP, TRIP, Feeds
-from transitloom.operators.calendar import Period
 from transitloom.operators.events import route_variants
 from transitloom.operators.identifiers import global_id
-from transitloom.operators.timetable import ALONG_TRIP, clean_stop_times, clean_stops
-from transitloom.relational import first_per_group
+from transitloom.operators.timetable import (
+    ALONG_TRIP,
+    BOARDING_RULES,
+    clean_stop_times,
+    clean_stops,
+    unusable_stop_times,
+)
+from transitloom.relational import first_per_group, stack
 from transitloom.scratch import materialize
 
 MISSPELLING_DISTANCE_M = 100
 
-# The extended route type for "miscellaneous service", given to routes whose own code is unknown.
-_FALLBACK_ROUTE_TYPE = "1700"
-
+_DROPPED_CALL = (*TRIP, "stop_sequence", "stop_id", "reason")
 _UNPUBLISHABLE = """CASE
     WHEN mode IS NULL THEN 'unknown route'
+    WHEN has_dates IS NULL THEN 'no service dates'
     WHEN n_calls IS NULL OR n_calls < 2 THEN 'too few located calls'
-    WHEN origin.departure_s IS NULL OR destination.arrival_s IS NULL THEN 'untimed end'
+    WHEN starts_s IS NULL OR ends_s IS NULL THEN 'untimed end'
     WHEN runs_backwards THEN 'time runs backwards'
 END"""
 
 
-def conflate_feeds(
-    feeds: Feeds, resources: DataFrame, period: Period, timezone: str = "Europe/Paris"
-) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The merged feed's GTFS tables by name, and the lineage of every trip that runs in the period.
+class MergedFeed(NamedTuple):
+    """The GTFS `tables` by name, the `lineage` of every source trip, and the `dropped_calls` with their reason."""
+
+    tables: dict[str, DataFrame]
+    lineage: DataFrame
+    dropped_calls: DataFrame
+
+
+def conflate_feeds(feeds: Feeds, resources: DataFrame, fallback_url: str, timezone: str) -> MergedFeed:
+    """Merge the feeds. Agencies get the `timezone`, and `fallback_url` if they give no address of their own.
 
     A trip's `outcome` is "kept", "copy", or the reason why it can't be published; the first two name the
-    merged trip, line and calendar. Calls at stops without a name or position are left out of a trip.
+    merged trip, line and calendar. Calls at stops without a name or position are left out of a trip, and
+    counted in its `n_dropped_calls`.
     """
-    days = DaySets(period)
     precedence = _precedence(resources)
     places = materialize(_places(feeds, precedence))
     routes = materialize(_source_routes(feeds, precedence))
-    calls = materialize(
-        clean_stop_times(feeds["stop_times"], "pickup_type", "drop_off_type").join(
-            places.selectExpr(*STOP, "place.id AS place_id"), [*STOP]
-        )
-    )
-    trips = materialize(_source_trips(feeds, days, routes, calls))
+    calls, dropped_calls = _placed_calls(feeds, places)
+    dates = materialize(service_runs(feeds))
+    trips = materialize(_identify_copies(materialize(_source_trips(feeds, dates, routes, calls)), calls))
     publishable = trips.where("problem IS NULL")
 
-    lines = materialize(_lines(routes, publishable, calls))
+    calendar_of_journey, calendars = _calendars(feeds, publishable, dates)
     journeys = materialize(
-        first_per_group(publishable.drop(*days.columns), ["journey"], "n_calls DESC, precedence, dataset_id, trip_id")
-        .join(days.union(publishable, ["journey"]), "journey")
-        .join(lines, [*ROUTE])
-        .withColumn("calendar", F.expr(f"md5(concat_ws(',', {', '.join(days.columns)}))"))
+        first_per_group(publishable, ["journey"], "n_timed DESC, precedence, dataset_id, trip_id")
+        .join(calendar_of_journey, "journey")
+        .join(_lines(routes, publishable, calls), [*ROUTE])
     )
     merged = journeys.selectExpr(
         "journey",
@@ -75,8 +85,13 @@ def conflate_feeds(
         "calendar AS national_service_id",
     )
     outcome = "coalesce(problem, IF(kept = struct(dataset_id, trip_id), 'kept', 'copy')) AS outcome"
-    lineage = trips.join(merged, "journey", "left").selectExpr(*TRIP, outcome, *merged.columns[2:])
-    return _gtfs_tables(journeys, calls, places, days, timezone), lineage
+    lineage = (
+        trips.join(merged, "journey", "left")
+        .join(dropped_calls.groupBy(*TRIP).count(), [*TRIP], "left")
+        .selectExpr(*TRIP, outcome, *merged.columns[2:], "coalesce(count, 0) AS n_dropped_calls")
+    )
+    tables = _gtfs_tables(journeys, calls, places, fallback_url, timezone) | as_gtfs_calendars(calendars, ["service_id"])
+    return MergedFeed(tables, lineage, dropped_calls)
 
 
 def _precedence(resources: DataFrame) -> DataFrame:
@@ -123,40 +138,93 @@ def _misspellings(stations: DataFrame) -> DataFrame:
 def _source_routes(feeds: Feeds, precedence: DataFrame) -> DataFrame:
     sites = feeds["agency"].groupBy("dataset_id", global_id("agency_id").alias("agency_id"))
     routes = first_per_group(route_variants(feeds), ROUTE, "route_type NULLS LAST").join(
-        sites.agg(F.expr("min(agency_url) AS agency_url")), ["dataset_id", "agency_id"], "left"
+        sites.agg(F.expr("min(nullif(trim(agency_url), '')) AS agency_url")), ["dataset_id", "agency_id"], "left"
     )
-    texts = ("route_type", "route_short_name", "route_long_name", "agency_name")
+    texts = ("route_short_name", "route_long_name", "agency_name")
     return _ranked(routes, precedence).withColumns(
         {"mode": route_mode("route_type"), "node": F.expr(node_name("route_id"))}
+        | {"route_type": published_route_type("route_type")}
         | {name: trim_space(name) for name in texts}
     )
 
 
-def _source_trips(feeds: Feeds, days: DaySets, routes: DataFrame, calls: DataFrame) -> DataFrame:
-    """Each trip of the period with its dates, and either its `problem` or the `journey` that it is a copy of."""
+def _placed_calls(feeds: Feeds, places: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The calls that have a `place_id`, numbered from 1 as `call_no`, and all others with their `reason`."""
+    calls = materialize(
+        clean_stop_times(feeds["stop_times"], *BOARDING_RULES)
+        .join(places.selectExpr(*STOP, "place.id AS place_id"), [*STOP], "left")
+        .selectExpr("*", f"count(place_id) OVER ({ALONG_TRIP}) AS call_no")
+    )
+    unplaced = calls.where("place_id IS NULL").selectExpr(
+        "*", "string(seq) AS stop_sequence", "'unknown, unnamed or unlocated stop' AS reason"
+    )
+    dropped = stack(rows.select(*_DROPPED_CALL) for rows in (unusable_stop_times(feeds["stop_times"]), unplaced))
+    return calls.where("place_id IS NOT NULL"), dropped
+
+
+def _source_trips(feeds: Feeds, dates: DataFrame, routes: DataFrame, calls: DataFrame) -> DataFrame:
+    """Each trip with either its `problem` or its `outline`, which stands for its mode, stops and end times."""
     latest_so_far = f"max(departure_s) OVER ({ALONG_TRIP} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    outlines = (
+    shapes = (
         calls.selectExpr("*", f"arrival_s < {latest_so_far} OR departure_s < arrival_s AS backwards")
         .groupBy(*TRIP)
         .agg(
+            content_digest("call_no", "place_id").alias("stop_list"),
+            content_digest("call_no", "arrival_s", "departure_s").alias("timing"),
             *exprs(
                 "count(*) AS n_calls",
+                "count(arrival_s) AS n_timed",
                 "bool_or(backwards) AS runs_backwards",
-                "min_by(struct(place_id, departure_s), seq) AS origin",
-                "max_by(struct(place_id, arrival_s), seq) AS destination",
-            )
+                "min_by(departure_s, seq) AS starts_s",
+                "max_by(arrival_s, seq) AS ends_s",
+            ),
         )
     )
-    details = ("route_id", "direction_id", "trip_headsign")
-    operating = feeds["trips"].where("trip_id IS NOT NULL").join(days.of_services(feeds), [*SERVICE])
-    return (
-        days.union(operating, TRIP, smallest(*details).alias("details"))
-        .selectExpr(*TRIP, *days.columns, *(f"details.{name}" for name in details))
+    rows = (
+        feeds["trips"]
+        .where("trip_id IS NOT NULL")
+        .join(dates.selectExpr(*SERVICE, "true AS has_dates").distinct(), [*SERVICE], "left")
         .join(routes.selectExpr(*ROUTE, "mode", "precedence"), [*ROUTE], "left")
-        .join(outlines, [*TRIP], "left")
+    )
+    usable_first = "has_dates NULLS LAST, mode IS NULL, route_id, direction_id NULLS LAST, trip_headsign NULLS LAST"
+    outline = "md5(to_json(struct(mode, stop_list, starts_s, ends_s)))"
+    return (
+        first_per_group(rows, TRIP, usable_first)
+        .drop("service_id")
+        .join(shapes, [*TRIP], "left")
         .selectExpr("*", f"{_UNPUBLISHABLE} AS problem")
-        .selectExpr("*", "IF(problem IS NULL, md5(to_json(struct(mode, origin, destination))), NULL) AS journey")
+        .selectExpr("*", f"IF(problem IS NULL, {outline}, NULL) AS outline")
+    )
+
+
+def _identify_copies(trips: DataFrame, calls: DataFrame) -> DataFrame:
+    """Add `journey`. Trips of one outline share it, unless some disagree on a time: then all their times must agree."""
+    disputed = (
+        calls.join(trips.selectExpr(*TRIP, "outline", "n_calls"), [*TRIP])
+        .where("outline IS NOT NULL AND call_no NOT IN (1, n_calls)")
+        .groupBy("outline", "call_no")
+        .agg(F.expr("min(arrival_s) < max(arrival_s) OR min(departure_s) < max(departure_s) AS is_disputed"))
+        .where("is_disputed")
+        .drop("call_no")
+        .distinct()
     )
+    journey = "IF(is_disputed, md5(outline || timing), outline) AS journey"
+    return trips.join(disputed, "outline", "left").selectExpr("*", journey)
+
+
+def _calendars(feeds: Feeds, trips: DataFrame, dates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `calendar` of each journey, and the date runs of each calendar under the name `service_id`.
+
+    Many journeys combine the same services, so dates are merged once for each such `mix`.
+    """
+    services = feeds["trips"].join(trips.select(*TRIP, "journey"), [*TRIP]).select("journey", *SERVICE).distinct()
+    services = materialize(services)
+    mixes = materialize(services.groupBy("journey").agg(content_digest(*SERVICE).alias("mix")))
+    parts = services.join(mixes, "journey").drop("journey").distinct()
+    runs = materialize(merge_runs(parts.join(dates, [*SERVICE]), ["mix"]))
+    named = materialize(runs.groupBy("mix").agg(content_digest("start", "end").alias("calendar")))
+    calendars = runs.join(named, "mix").selectExpr("calendar AS service_id", "start", "end").distinct()
+    return mixes.join(named, "mix").drop("mix"), materialize(calendars)
 
 
 def _lines(routes: DataFrame, trips: DataFrame, calls: DataFrame) -> DataFrame:
@@ -170,25 +238,23 @@ def _lines(routes: DataFrame, trips: DataFrame, calls: DataFrame) -> DataFrame:
     )
     links = named_stops.union(trips.selectExpr(node_name("route_id"), "journey"))
     details = (
-        f"IF(mode = '{UNKNOWN_MODE}', '{_FALLBACK_ROUTE_TYPE}', route_type) AS route_type, "
-        "coalesce(nullif(route_short_name, ''), route_id) AS route_short_name, route_long_name, agency_url, "
+        "route_type, coalesce(nullif(route_short_name, ''), route_id) AS route_short_name, route_long_name, agency_url, "
         "coalesce(nullif(agency_name, ''), dataset_id) AS agency_name"
     )
     return _best_of_component(connected_components(routes, links), details, "line").selectExpr(*ROUTE, "line")
 
 
 def _gtfs_tables(
-    journeys: DataFrame, calls: DataFrame, places: DataFrame, days: DaySets, timezone: str
+    journeys: DataFrame, calls: DataFrame, places: DataFrame, fallback_url: str, timezone: str
 ) -> dict[str, DataFrame]:
-    def clock(seconds: str) -> str:
-        text = f"format_string('%02d:%02d:%02d', {seconds} DIV 3600, {seconds} DIV 60 % 60, {seconds} % 60)"
-        return f"IF({seconds} IS NULL, NULL, {text})"
-
     kept_calls = calls.join(journeys.selectExpr(*TRIP, "journey"), [*TRIP])
     lines = journeys.selectExpr("line.*", "md5(lower(line.agency_name)) AS agency_id").distinct()
     return {
         "agency": first_per_group(lines, ["agency_id"], "agency_url NULLS LAST, agency_name").select(
-            "agency_id", "agency_name", "agency_url", F.lit(timezone).alias("agency_timezone")
+            "agency_id",
+            "agency_name",
+            F.coalesce("agency_url", F.lit(fallback_url)).alias("agency_url"),
+            F.lit(timezone).alias("agency_timezone"),
         ),
         "stops": places.join(kept_calls, [*STOP], "left_semi")
         .selectExpr("place.*")
@@ -198,16 +264,10 @@ def _gtfs_tables(
         "trips": journeys.selectExpr(
             "journey AS trip_id", "line.id AS route_id", "calendar AS service_id", "direction_id", "trip_headsign"
         ),
-        "stop_times": kept_calls.selectExpr(
-            "journey AS trip_id",
-            f"{clock('arrival_s')} AS arrival_time",
-            f"{clock('departure_s')} AS departure_time",
-            "place_id AS stop_id",
-            "seq AS stop_sequence",
-            "pickup_type",
-            "drop_off_type",
-        ),
-        "calendar_dates": days.explode(journeys.selectExpr("calendar", *days.columns).distinct()).selectExpr(
-            "calendar AS service_id", "date_format(service_date, 'yyyyMMdd') AS date", "1 AS exception_type"
+        "stop_times": kept_calls.select(
+            F.col("journey").alias("trip_id"),
+            clock_text("arrival_s").alias("arrival_time"),
+            clock_text("departure_s").alias("departure_time"),
+            *exprs("place_id AS stop_id", "seq AS stop_sequence", *BOARDING_RULES),
         ),
     }

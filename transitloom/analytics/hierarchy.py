@@ -23,7 +23,8 @@ def stop_hierarchy_roots(stops: DataFrame) -> DataFrame:
         )
     )
     finished = []
-    while _some_settled_and_some_not(climbing):
+    # The first jump is always taken: without it, a table that has no root would show no dangling link either.
+    while not finished or _some_settled_and_some_not(climbing):
         finished.append(climbing.where("outcome IS NOT NULL"))
         unsettled = climbing.where("outcome IS NULL")
         climbing = store(_jump(unsettled, stack([*finished, unsettled])))

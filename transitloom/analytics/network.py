@@ -1,21 +1,18 @@
 """The day's network as a graph of stations. Every function takes the result of `day_timetable`."""
 
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitloom.analytics.components import connected_components
-from transitloom.analytics.per_feed import ROWS_PER_TASK, solve_by_size
 from transitloom.analytics.proximity import proximity_links
 from transitloom.analytics.stations import WALKING_DISTANCE_M, node_name
 from transitloom.functions.columns import exprs
 from transitloom.model import STATION
 from transitloom.operators.timetable import ALONG_TRIP
-from transitloom.scratch import materialize
+from transitloom.relational import partitioned
+from transitloom.scratch import materialize, store
+
+_STEPS_PER_CHECKPOINT = 5
 
 
 def _successions(timetable: DataFrame, *station_columns: str) -> DataFrame:
@@ -40,53 +37,39 @@ def network_components(timetable: DataFrame, walk_m: float = WALKING_DISTANCE_M)
     )
 
 
-def station_pagerank(
-    timetable: DataFrame, n_steps: int = 20, damping: float = 0.85, rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
-    """Each station's PageRank `score` within its feed, with links weighted by the day's number of legs."""
-    return solve_by_size(
-        _successions(timetable),
-        partial(_pagerank_in_task, n_steps=n_steps, damping=damping),
-        partial(_pagerank_by_joins, n_steps=n_steps, damping=damping),
-        rows_per_task,
-    )
-
+def station_pagerank(timetable: DataFrame, n_steps: int = 20, damping: float = 0.85) -> DataFrame:
+    """Each station's PageRank `score` within its feed, with links weighted by the day's number of legs.
 
-def _pagerank_in_task(successions: DataFrame, n_steps: int, damping: float) -> DataFrame:
-    def rank_feed(feed: pa.Table) -> pa.Table:
-        stations = feed["station_id"].unique()
-        n = len(stations)
-        links = feed.drop_null()
-        source, target = (pc.index_in(links[end], stations).to_numpy() for end in ("station_id", "next_station"))
-        weight = links["count"].to_numpy()
-        outgoing = np.bincount(source, weight, n)
-        share = weight / outgoing[source]
-        score = np.full(n, 1 / n)
-        for _ in range(n_steps):
-            received = np.bincount(target, score[source] * share, n) + score[outgoing == 0].sum() / n
-            score = (1 - damping) / n + damping * received
-        return pa.table({"dataset_id": pa.repeat(feed["dataset_id"][0], n), "station_id": stations, "score": score})
+    Whatever doesn't follow a link in a step is spread evenly over the feed. A score is therefore a weighted
+    sum of what reaches the station from an even spread in 0, 1, 2 and more moves. Those amounts take one
+    join per step, and the weights follow from each feed's totals at the end, since its scores add up to 1.
+    """
+    successions = materialize(_successions(timetable))
+    stations = successions.groupBy(*STATION).agg(F.expr("sum(IF(next_station IS NULL, 0, count)) AS outgoing"))
+    moves = successions.where("next_station IS NOT NULL").join(stations, [*STATION])
+    # A link to itself, without a share, lets each station keep its earlier amounts.
+    links = moves.selectExpr(*STATION, "next_station", f"{damping}D * count / outgoing AS share").union(
+        stations.selectExpr(*STATION, "station_id", "NULL")
+    )
+    reached = stations.selectExpr(*STATION, "1D AS after_0")
+    with partitioned(materialize(links), STATION) as links:
+        for step in range(1, n_steps + 1):
+            earlier = (f"max(IF(share IS NULL, after_{moves}, NULL)) AS after_{moves}" for moves in range(step))
+            reached = (
+                links.join(reached, [*STATION])
+                .groupBy("dataset_id", F.expr("next_station AS station_id"))
+                .agg(*exprs(*earlier, f"coalesce(sum(share * after_{step - 1}), 0) AS after_{step}"))
+            )
+            if (n_steps - step) % _STEPS_PER_CHECKPOINT == 0:
+                reached = materialize(reached)
 
-    schema = "dataset_id string, station_id string, score double"
-    return successions.groupBy("dataset_id").applyInArrow(rank_feed, schema)
+    amounts = [f"after_{moves}" for moves in range(n_steps + 1)]
+    spread = f"(1 - {_dot_product('weights', 'slice(totals, 2, size(weights))')}) / totals[0]"
+    weights = f"aggregate(totals, CAST(array() AS array<double>), (weights, _) -> array({spread}) || weights) AS weights"
+    feeds = reached.groupBy("dataset_id").agg(F.array(*map(F.sum, amounts)).alias("totals"))
+    score = _dot_product("weights", f"array({', '.join(amounts)})")
+    return reached.join(store(feeds.selectExpr("dataset_id", weights)), "dataset_id").selectExpr(*STATION, f"{score} AS score")
 
 
-def _pagerank_by_joins(successions: DataFrame, n_steps: int, damping: float) -> DataFrame:
-    links = materialize(successions.where("next_station IS NOT NULL"))
-    stations = successions.groupBy(*STATION).agg(F.expr("sum(IF(next_station IS NULL, 0, count)) AS outgoing"))
-    stations = materialize(stations.join(stations.groupBy("dataset_id").agg(F.expr("count(*) AS n")), "dataset_id"))
-    scores = stations.selectExpr("*", "1 / n AS score")
-    for _ in range(n_steps):
-        passed = (
-            scores.join(links, [*STATION])
-            .groupBy("dataset_id", F.expr("next_station AS station_id"))
-            .agg(F.expr("sum(score * count / outgoing) AS passed"))
-        )
-        spread = scores.where("outgoing = 0").groupBy("dataset_id").agg(F.expr("sum(score) AS spread"))
-        received = "coalesce(passed, 0) + coalesce(spread, 0) / n"
-        scores = materialize(
-            stations.join(passed, [*STATION], "left")
-            .join(spread, "dataset_id", "left")
-            .selectExpr(*stations.columns, f"(1 - {damping}D) / n + {damping}D * ({received}) AS score")
-        )
-    return scores.selectExpr(*STATION, "score")
+def _dot_product(left: str, right: str) -> str:
+    return f"aggregate(zip_with({left}, {right}, (a, b) -> a * b), 0D, (total, term) -> total + term)"

@@ -9,10 +9,13 @@ from transitloom.functions.columns import exprs
 from transitloom.functions.text import reduce_name
 from transitloom.model import ROUTE, TRIP
 from transitloom.operators.national import LINE_AT_STATION, grid_cell
+from transitloom.relational import split_crowded
 from transitloom.scratch import materialize
 
 # Routes with more station names than this are matched on single names; their pairs would be too many.
 _MOST_NAMES_TO_PAIR = 40
+# More routes than this under one name are shared among several tasks.
+_SETS_PER_SHARE = 1_000
 
 
 def duplicate_trips(timetable: DataFrame) -> DataFrame:
@@ -101,7 +104,7 @@ def similar_routes(timetable: DataFrame, min_jaccard: float = 0.6, min_names: in
         .where(f"size(names) >= {min_names}")
         .selectExpr("*", "unhex(md5(to_json(names))) AS set_id")
     )
-    alike = _similar_sets(routes.selectExpr("set_id", "names").distinct(), min_jaccard, min_names)
+    alike = _similar_sets(materialize(routes.selectExpr("set_id", "names").distinct()), min_jaccard, min_names)
     others = routes.selectExpr("set_id AS other_set_id", "dataset_id AS other_dataset_id", "route_id AS other_route_id")
     return (
         alike.join(routes, "set_id")
@@ -128,8 +131,9 @@ def _similar_sets(sets: DataFrame, min_jaccard: float, min_size: int) -> DataFra
     keys = f"""concat(
         IF(size <= {pair_up_to}, {pairs}, array()), IF(size > {min_jaccard} * {pair_up_to}, {singles}, array()))"""
     keyed = sets.selectExpr("*", "size(names) AS size").selectExpr("set_id", "size", f"explode_outer({keys}) AS key")
+    keyed, others = split_crowded(keyed, keyed.toDF("other_set_id", "other_size", "key"), ["key"], ["set_id"], _SETS_PER_SHARE)
     return (
-        keyed.join(keyed.toDF("other_set_id", "other_size", "key"), "key")
+        keyed.join(others, ["key", "share"])
         .where(f"least(size, other_size) >= {min_jaccard} * greatest(size, other_size)")
         .selectExpr("set_id", "other_set_id", "size + other_size AS total_size")
         .distinct()

@@ -5,21 +5,10 @@ from pyspark.sql import functions as F
 
 from transitloom.functions.columns import exprs
 from transitloom.functions.geo import haversine_metres
-from transitloom.model import GTFS_COLUMNS, MANIFEST, STOP, TRIP, Feeds
+from transitloom.model import GTFS_COLUMNS, MANIFEST, STOP, TABLE_KEYS, TRIP, Feeds
 from transitloom.operators.timetable import ALONG_TRIP, with_trip_ends
 from transitloom.relational import stack
 
-# The columns that identify a row of each table.
-TABLE_KEYS = {
-    "agency": ("agency_id",),
-    "stops": ("stop_id",),
-    "routes": ("route_id",),
-    "trips": ("trip_id",),
-    "stop_times": ("trip_id", "stop_sequence"),
-    "calendar": ("service_id",),
-    "calendar_dates": ("service_id", "date"),
-}
-
 # The kind of id that each table defines, and the kind that each of its other id columns points to.
 _DEFINES = {table: key[0] for table, key in TABLE_KEYS.items() if table != "stop_times"}
 _POINTS_TO = {

@@ -23,3 +23,9 @@ def smallest(*names: str) -> Column:
     """Aggregate to the smallest combination of the columns, nulls last, as a struct with their names."""
     fields = ", ".join(f"{name} IS NULL AS no_{name}, {name}" for name in names)
     return F.expr(f"min(struct({fields}))")
+
+
+def content_digest(*names: str) -> Column:
+    """Aggregate to a text that is equal for groups with the same rows, without gathering any group's rows."""
+    row = f"to_json(struct({', '.join(names)}))"
+    return F.expr(f"md5(concat_ws(',', count(*), bit_xor(xxhash64({row})), sum(hash({row}))))")

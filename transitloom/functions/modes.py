@@ -43,3 +43,8 @@ def service_label(mode: ColumnOrName, on_demand: Column) -> Column:
 def mode_priority(label: ColumnOrName, ranks: Mapping[str, int] = MODE_RANKS) -> Column:
     """The rank of a service label. Unlisted labels, "train TAD" among them, come last."""
     return F.coalesce(lookup(ranks, label, "int"), F.lit(LAST_RANK))
+
+
+def published_route_type(code: ColumnOrName) -> Column:
+    """The trimmed code, or the extended one for "miscellaneous service" if it is unknown."""
+    return F.when(route_mode(code) == UNKNOWN_MODE, "1700").otherwise(trim_space(code))

@@ -30,6 +30,12 @@ def clock_seconds(name: str) -> Column:
     )
 
 
+def clock_text(seconds: str) -> Column:
+    """The text "HH:MM:SS" for seconds since the service day began; null stays null."""
+    text = f"format_string('%02d:%02d:%02d', {seconds} DIV 3600, {seconds} DIV 60 % 60, {seconds} % 60)"
+    return F.expr(f"IF({seconds} IS NULL, NULL, {text})")
+
+
 def clock_hour(name: str) -> Column:
     """The integer before the first colon of a time, whatever follows it. 31 stays 31."""
     return F.expr(f"try_cast(nullif(substring_index({name}, ':', 1), '') AS int)")

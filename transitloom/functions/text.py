@@ -43,10 +43,12 @@ def rtrim_space(text: ColumnOrName) -> Column:
 def fold_accents(text: ColumnOrName) -> Column:
     """Apply Unicode NFKD and drop combining marks.
 
-    Spark has no normalising function, but it ships ICU; calling that keeps the work in the JVM.
+    Spark has no normalising function, but it ships ICU; calling that keeps the work in the JVM. The call is
+    slow, so text that is all ASCII skips it.
     """
     decomposed = F.reflect(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), text, F.lit(True))
-    return F.regexp_replace(F.when(F.isnotnull(text), decomposed), r"\p{M}+", "")
+    folded = F.when(F.octet_length(text) > F.length(text), F.regexp_replace(decomposed, r"\p{M}+", ""))
+    return F.coalesce(folded, text)
 
 
 def slugify(text: ColumnOrName) -> Column:

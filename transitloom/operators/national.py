@@ -19,6 +19,7 @@ RARE_MODE_SHARE = 0.001
 # Copies are recognised on a grid of 0.001 degrees, which is about 100 metres.
 GRID_DECIMALS = 3
 
+LOCATED = "latitude IS NOT NULL"
 LINE_AT_STATION = ("stop_name_red", "route_short_name", "route_type")
 _ROW_ID = ("dataset_id", "stop_id", "route_id")
 _BEST_FIRST = "freq_ppm_max DESC, dataset_id, stop_id, route_id, date_extraction DESC"
@@ -38,23 +39,32 @@ def _copy_rules(decimals: int) -> dict[str, list[str]]:
     }
 
 
+def tidy_station_routes(rows: DataFrame) -> DataFrame:
+    """Make a missing frequency 0, and give language tags one spelling."""
+    frequency = F.expr("coalesce(bigint(freq_ppm_max), 0)")
+    return rows.withColumns({"freq_ppm_max": frequency, "agency_lang": language_tag("agency_lang")})
+
+
 def union_station_routes(tables: Iterable[DataFrame]) -> DataFrame:
-    """Stack station-by-route tables from any source by column name, each distinct row once."""
-    tidied = {
-        "freq_ppm_max": F.expr("coalesce(bigint(freq_ppm_max), 0)"),
-        "agency_lang": language_tag("agency_lang"),
-    }
-    return stack(tables).withColumns(tidied).distinct()
+    """Stack station-by-route tables from any source by column name, tidied, and each distinct row once."""
+    return tidy_station_routes(stack(tables)).distinct()
 
 
 def national_station_routes(
     station_routes: DataFrame, rare_mode_share: float = RARE_MODE_SHARE, grid_decimals: int = GRID_DECIMALS
+) -> DataFrame:
+    """The national table for the result of `station_routes`."""
+    return remove_copies(materialize(tidy_station_routes(station_routes)), rare_mode_share, grid_decimals)
+
+
+def remove_copies(
+    tidied: DataFrame, rare_mode_share: float = RARE_MODE_SHARE, grid_decimals: int = GRID_DECIMALS
 ) -> DataFrame:
     """Drop rows without a latitude, and keep the most frequent row of every set of copies.
 
-    The input holds no row twice, as `station_routes` and `union_station_routes` guarantee.
+    The input holds no row twice. It is read twice, so it should be a stored one.
     """
-    rows = _comparable(materialize(station_routes), rare_mode_share)
+    rows = _comparable(tidied, rare_mode_share)
     for group in _copy_rules(grid_decimals).values():
         rows = first_per_group(rows, group, _BEST_FIRST)
     return rows
@@ -82,8 +92,7 @@ def dedup_lineage(
 
 
 def _comparable(rows: DataFrame, rare_mode_share: float) -> DataFrame:
-    located = rows.where("latitude IS NOT NULL").withColumn("agency_lang", language_tag("agency_lang"))
-    return fold_rare_mode(located, rare_mode_share)
+    return fold_rare_mode(rows.where(LOCATED), rare_mode_share)
 
 
 def fold_rare_mode(rows: DataFrame, rare_mode_share: float = RARE_MODE_SHARE) -> DataFrame:

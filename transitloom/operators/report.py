@@ -1,5 +1,7 @@
 """The network report: what the catalog declares of each resource, beside what its feed contains."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,5 +112,10 @@ def run_metrics(
             "count(agregat_resources_id) AS matched_aggregates",
         ),
     ]
+    return as_metrics(totals, status)
+
+
+def as_metrics(totals: Iterable[DataFrame], status: DataFrame) -> DataFrame:
+    """A `metric` and `value` for each column of the one-row `totals`, and for the feeds with each status."""
     per_status = status.groupBy(F.expr("concat('status:', result) AS metric")).agg(F.expr("count(*) AS value"))
     return stack([*(total.unpivot([], total.columns, "metric", "value") for total in totals), per_status])

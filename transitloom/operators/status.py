@@ -21,13 +21,12 @@ SUCCESS = "success"
 NO_STOPS = "no stops"
 NO_SERVICES = "no services"
 PROCESSING_ERROR = "processing error"
-VALID_FEED_RESULTS = (SUCCESS, NO_STOPS, NO_SERVICES, PROCESSING_ERROR)
 
 _UNUSABLE_CALENDAR = f"""
     {has("calendar rows", "weekday column")}
         AND NOT {has("calendar.start_date", "calendar.end_date", "calendar.service_id")}
-    OR {has("exceptions")} AND NOT {has("calendar_dates.date")}
-    OR {has("exceptions on the day")}
+    OR {has("calendar_dates", "exceptions")} AND NOT {has("calendar_dates.date")}
+    OR {has("calendar_dates", "exceptions on the day")}
         AND NOT {has("calendar_dates.exception_type", "calendar_dates.service_id")}"""
 
 _UNUSABLE_TIMETABLE = f"""
@@ -60,7 +59,7 @@ def status_given_peak(feeds: Feeds, day: Day, peak_events: DataFrame) -> DataFra
         "weekday column": calendar_files.where(F.array_contains("column_names", weekday)),
         "exceptions": feeds["calendar_dates"],
         "exceptions on the day": feeds["calendar_dates"].where(F.col("date") == F.date_format(day, GTFS_DATE)),
-        "active service": active_services(feeds, day),
+        "active service": active_services(_readable_files(feeds), day),
         "peak event": peak_events,
     }
     row_facts = [rows.selectExpr(*feeds.key, f"'{fact}' AS fact") for fact, rows in evidence.items()]
@@ -73,6 +72,16 @@ def status_given_peak(feeds: Feeds, day: Day, peak_events: DataFrame) -> DataFra
     )
 
 
+def _readable_files(feeds: Feeds) -> Feeds:
+    """Without the rows of files that the manifest doesn't list, or lists as unreadable."""
+
+    def open_table(table: str) -> DataFrame:
+        readable = feeds[MANIFEST].where(f"table_name = '{table}' AND column_names IS NOT NULL")
+        return feeds[table].join(readable, [*feeds.key], "left_semi")
+
+    return Feeds(open_table, feeds.key)
+
+
 def _unsequenced_peak_events(feeds: Feeds, day: Day, peak_hours: Sequence[int]) -> DataFrame:
     """Peak events of the few feeds without a `stop_sequence` column, the only ones where they matter."""
     key = feeds.key

@@ -21,6 +21,7 @@ from transitloom.relational import first_per_group, hint_if_small
 ALONG_TRIP = "PARTITION BY dataset_id, trip_id ORDER BY seq"
 # Of several rows for one position in a trip, the smallest in these columns wins.
 RIVAL_CALL_ORDER = ("arrival_s", "departure_s", "stop_id")
+BOARDING_RULES = ("pickup_type", "drop_off_type")
 
 _UNUSABLE_REASON = r"""CASE
     WHEN trip_id IS NULL THEN 'no trip'
@@ -101,20 +102,20 @@ def running_trips(feeds: Feeds, day: date) -> DataFrame:
     )
 
 
-def day_timetable(feeds: Feeds, day: date) -> DataFrame:
+def day_timetable(feeds: Feeds, day: date, *carried: str) -> DataFrame:
     """Every call of the day's trips at a known stop, exactly once, with its trip's and station's details.
 
-    The stop times are shuffled once, to meet their trips. That drops the other days' rows before any time
-    is parsed, and choosing among rivals reuses the join's partitioning.
+    Stop times are typed, and each task drops its own rivals for a position, before any is shuffled. So a trip
+    that is repeated without end costs one row per call and task. `carried` names further columns of theirs.
     """
     stops = clean_stops(feeds["stops"])
     stations = stops.selectExpr(
         "dataset_id", "stop_id AS station_id", "stop_name AS station_name", "latitude", "longitude"
     )
     placed_stops = stops.selectExpr(*STOP, "station_id").join(stations, [*STATION], "left")
-    trips = hint_if_small(running_trips(feeds, day), "shuffle_hash", feeds["trips"])
     return (
-        clean_stop_times(feeds["stop_times"].join(trips, [*TRIP]), "route_id", "direction_id", "mode")
+        clean_stop_times(feeds["stop_times"], *carried)
+        .join(hint_if_small(running_trips(feeds, day), "broadcast", feeds["trips"]), [*TRIP])
         .join(hint_if_small(placed_stops, "broadcast", feeds["stops"]), [*STOP])
         .selectExpr(
             *TRIP,
@@ -129,6 +130,7 @@ def day_timetable(feeds: Feeds, day: date) -> DataFrame:
             "longitude",
             "arrival_s",
             "departure_s",
+            *carried,
         )
     )
 
@@ -181,7 +183,7 @@ def trip_legs(timetable: DataFrame) -> DataFrame:
     )
 
 
-def interpolate_stop_times(calls: DataFrame) -> DataFrame:
+def interpolate_stop_times(calls: DataFrame, *carried: str) -> DataFrame:
     """Space the untimed rows of `clean_stop_times` evenly between the timed calls on either side."""
 
     def nearest_timed(time: str, direction: str) -> str:
@@ -204,5 +206,6 @@ def interpolate_stop_times(calls: DataFrame) -> DataFrame:
             "coalesce(arrival_s, estimate) AS arrival_s",
             "coalesce(departure_s, estimate) AS departure_s",
             "estimate IS NOT NULL AS interpolated",
+            *carried,
         )
     )

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transitloom.concurrency import run_together
 from transitloom.functions.columns import exprs
-from transitloom.model import GTFS_TABLES
+from transitloom.model import GTFS_TABLES, MANIFEST
 from transitloom.operators.catalog import catalog_resources
 from transitloom.operators.lines import station_routes
-from transitloom.operators.national import national_station_routes
+from transitloom.operators.national import tidy_station_routes
 from transitloom.operators.status import feed_status
 from transitloom.operators.summary import network_summary
+from transitloom.plans.national_table import write_national_table
 from transitloom.plans.progress import Progress, fingerprint
 from transitloom.plans.run_folder import RunFolder
 from transitloom.plans.unify import read_unified, unify_tables
@@ -24,7 +25,7 @@ from transitloom.relational import no_rows, stack
 from transitloom.scratch import materialize
 from transitloom.sources.archive_folder import discover_feeds
 from transitloom.sources.archives import Archives, archive_blocks
-from transitloom.sources.blocks import read_blocks, write_blocks
+from transitloom.sources.blocks import parsed_once, read_blocks, write_blocks
 
 OUTPUTS = ("station_routes", "tables", "status", "summary", "catalog")
 
@@ -43,8 +44,8 @@ def run_daily(
 ) -> RunFolder:
     """Process the archives at `<out_dir>/<run_date>/<dataset_id>/gtfs.zip`, and write the date's outputs.
 
-    The archives are inflated once; every output is then built from their stored records, with the same
-    number of Spark jobs however many feeds there are. A bad archive gets a status and affects no other.
+    The archives are inflated and parsed once; every output is then built from their stored tables, with the
+    same number of Spark jobs however many feeds there are. A bad archive gets a status and affects no other.
 
     Starting again after a stop does only what is unfinished, or what changed archives have outdated;
     `fresh` does everything anew. `outputs` chooses among `OUTPUTS`, and `only_feeds`, a table of
@@ -55,16 +56,14 @@ def run_daily(
     run = RunFolder(spark, out_dir, run_date)
     progress = Progress(spark, run.progress, fresh=fresh)
 
-    listing = discover_feeds(spark, run.archives, run_date)
-    if only_feeds is not None:
-        listing = listing.join(only_feeds, "dataset_id", "left_semi")
+    listing = discover_feeds(spark, run.archives, run_date, only_feeds)
     inputs = fingerprint(listing)
     blocks = archive_blocks(Archives(listing, run.archives))
     progress.ensure("inflated", inputs, [run.inflated], partial(write_blocks, blocks, run.inflated))
-    feeds = read_blocks(spark, run.inflated)
+    feeds = parsed_once(read_blocks(spark, run.inflated))
 
     def write_station_routes() -> None:
-        run.station_routes.write_unless_empty(national_station_routes(station_routes(feeds, run_date)))
+        write_national_table(tidy_station_routes(station_routes(feeds, run_date)), run.station_routes)
 
     def write_status() -> None:
         run.status.write(feed_status(feeds, run_date))
@@ -80,7 +79,7 @@ def run_daily(
             forget = partial(run.catalog.write_unless_empty, no_rows(spark, run.catalog.schema))
             progress.ensure("catalog", "none", [run.catalog.path], forget)
 
-    table_paths = [*map(run.unified_table, GTFS_TABLES), *map(run.raw_table, GTFS_TABLES)]
+    table_paths = [*map(run.unified_table, GTFS_TABLES), *map(run.raw_table, (*GTFS_TABLES, MANIFEST))]
     from_archives = {
         "station_routes": ([run.station_routes.path], write_station_routes),
         "tables": (table_paths, partial(unify_tables, feeds, run)),

@@ -6,18 +6,30 @@ from pyspark.sql import DataFrame
 
 from transitloom.analytics.conflation import conflate_feeds
 from transitloom.concurrency import run_together
-from transitloom.model import Feeds
-from transitloom.operators.calendar import Period
+from transitloom.model import MANIFEST, TRIP, Feeds
 from transitloom.plans.unify import valid_feeds
-from transitloom.sources import filesystem
+from transitloom.relational import stack
 from transitloom.sources.csv_files import write_csv
+from transitloom.sources.filesystem import write_output
 
 
-def write_national_feed(feeds: Feeds, resources: DataFrame, period: Period, out_dir: str) -> DataFrame:
-    """Write the merged feed as `<table>.txt` folders of CSV, and return the trip lineage written beside it."""
-    spark = resources.sparkSession
-    tables, lineage = conflate_feeds(valid_feeds(feeds), resources, period)
+def write_national_feed(
+    feeds: Feeds, resources: DataFrame, out_dir: str, fallback_url: str, timezone: str = "Europe/Paris"
+) -> DataFrame:
+    """Write the merged feed as `<table>.txt` folders of CSV, and return the lineage of every trip of every feed.
+
+    The lineage and the calls that were left out are written beside it. GTFS requires an address and a time
+    zone of every agency, which `fallback_url` and `timezone` supply.
+    """
+    spark, valid = resources.sparkSession, valid_feeds(feeds)
+    merged = conflate_feeds(valid, resources, fallback_url, timezone)
+    refused = feeds["trips"].where("trip_id IS NOT NULL").join(valid[MANIFEST], "dataset_id", "left_anti")
+    lineage = stack([merged.lineage, refused.selectExpr(*TRIP, "'invalid feed' AS outcome").distinct()])
     lineage_path = f"{out_dir}/trip_lineage.parquet"
-    writes = [partial(write_csv, rows, f"{out_dir}/{table}.txt") for table, rows in tables.items()]
-    run_together(spark, [*writes, partial(filesystem.write_output, lineage, lineage_path)])
+    writes = [
+        *(partial(write_csv, rows, f"{out_dir}/{table}.txt") for table, rows in merged.tables.items()),
+        partial(write_output, lineage, lineage_path),
+        partial(write_output, merged.dropped_calls, f"{out_dir}/dropped_calls.parquet"),
+    ]
+    run_together(spark, writes)
     return spark.read.schema(lineage.schema).parquet(lineage_path)

@@ -3,27 +3,26 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from transitloom.operators.report import network_report
-from transitloom.operators.status import VALID_FEED_RESULTS
+from transitloom.plans.audit import accounted_for
 from transitloom.plans.daily_run import readable_catalog, run_daily
 from transitloom.plans.run_folder import RunFolder
+from transitloom.relational import no_rows
 from transitloom.sources.fetch import Network, fetch_archives, fetched_feeds
 
 
-def build_network_report(spark: SparkSession, out_dir: str, run_date: date) -> DataFrame:
+def build_network_report(spark: SparkSession, out_dir: str, run_date: date, *, needs_summary: bool = True) -> DataFrame:
     """Write the date's report from the run's CSV files, and return it as read back.
 
-    It shares only those files with the run, so it may run later or elsewhere. The catalog file may be
-    missing. The status file may not, nor the summary file if any feed was valid: `FileNotFoundError`.
+    It shares only those files with the run, so it may run later or elsewhere. The catalog file may be absent.
+    A missing status or summary file, or any half-written one, is a `FileNotFoundError`. A run without a valid
+    feed writes no summary, so a caller that has just seen it finish can turn `needs_summary` off.
     """
     run = RunFolder(spark, out_dir, run_date)
     status = run.status.read()
-    if run.summary.is_complete() or status.where(F.col("result").isin(*VALID_FEED_RESULTS)).isEmpty():
-        summary = run.summary.read_or_empty()
-    else:
-        summary = run.summary.read()
+    summary = run.summary.read() if needs_summary else run.summary.read_or_empty()
+    summary = summary.drop("resources_id").withColumnRenamed("dataset_id", "resources_id")
     run.report.write(network_report(run.catalog.read_or_empty(), summary, status))
     return run.report.read()
 
@@ -41,11 +40,16 @@ def generate_resource_list(
     """Fetch the catalog's archives from `source`, run the day's job on them, and build the report.
 
     Without `fetch`, or without a readable catalog, whatever archives the folder holds are processed. With
-    `fresh`, everything left by earlier attempts is ignored and written anew.
+    `fresh`, everything left by earlier attempts is ignored and written anew. The outcome of every download and
+    the run's totals are stored too, for `audit_run`.
     """
-    fetched = None
-    if fetch and (resources := readable_catalog(catalog_entries)) is not None:
-        folder = RunFolder(spark, out_dir, run_date).archives
-        fetched = fetched_feeds(fetch_archives(resources, folder, source, refetch=fresh))
-    run_daily(spark, out_dir, run_date, catalog_entries, only_feeds=fetched, fresh=fresh)
-    return build_network_report(spark, out_dir, run_date)
+    run, fetched = RunFolder(spark, out_dir, run_date), None
+    with accounted_for(run):
+        if fetch and (resources := readable_catalog(catalog_entries)) is not None:
+            outcomes = fetch_archives(resources, run.archives, source, refetch=fresh)
+            run.downloads.write(outcomes)
+            fetched = fetched_feeds(outcomes)
+        elif fresh:
+            run.downloads.write_unless_empty(no_rows(spark, run.downloads.schema))
+        run_daily(spark, out_dir, run_date, catalog_entries, only_feeds=fetched, fresh=fresh)
+        return build_network_report(spark, out_dir, run_date, needs_summary=False)

@@ -14,6 +14,7 @@ from transitloom.scratch import materialize
 from transitloom.sources import filesystem
 from transitloom.sources.archive_folder import ArchiveFolder
 from transitloom.sources.csv_files import read_csv, write_csv
+from transitloom.sources.fetch import OUTCOME_SCHEMA
 
 STATUS_SCHEMA = "dataset_id string, result string"
 SUMMARY_SCHEMA = (
@@ -39,6 +40,10 @@ class RunFile:
     path: str
     schema: str
 
+    def exists(self) -> bool:
+        """Whether any attempt to write it has begun."""
+        return filesystem.exists(self.spark, self.path)
+
     def is_complete(self) -> bool:
         """Whether it has been written to the end."""
         return filesystem.is_complete(self.spark, self.path)
@@ -52,8 +57,7 @@ class RunFile:
 
     def write_unless_empty(self, rows: DataFrame) -> None:
         """Create no file for no rows; but one from an earlier attempt is emptied, not left stale."""
-        rows = materialize(rows)
-        if not rows.isEmpty() or filesystem.exists(self.spark, self.path):
+        if self.exists() or not rows.isEmpty():
             self.write(rows)
 
     def read(self) -> DataFrame:
@@ -65,8 +69,8 @@ class RunFile:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
     def read_or_empty(self) -> DataFrame:
-        """The rows, or none if the output wasn't written."""
-        return self.read() if self.is_complete() else no_rows(self.spark, self.schema)
+        """The rows, or none if the output was never written. A half-written one is an error, as in `read`."""
+        return self.read() if self.exists() else no_rows(self.spark, self.schema)
 
 
 class RunFolder:
@@ -80,24 +84,29 @@ class RunFolder:
         self.archives = ArchiveFolder(spark, f"{out_dir}/{run_date}")
         self.inflated = f"{out_dir}/inflated/{run_date}"
         self.progress = f"{out_dir}/progress/{run_date}"
+        self.raw_tables = f"{out_dir}/raw_tables/{run_date}"
+        self.unified_tables = f"{out_dir}/unified/{run_date}"
+        self.downloads = RunFile(spark, f"{out_dir}/{stamp}_downloads.csv", OUTCOME_SCHEMA)
+        self.totals = RunFile(spark, f"{out_dir}/{stamp}_totals.csv", "metric string, value bigint")
         self.status = RunFile(spark, f"{out_dir}/{stamp}_resultats_extraction.csv", STATUS_SCHEMA)
-        self.summary = RunFile(spark, f"{out_dir}/{stamp}_networks_raw.csv", SUMMARY_SCHEMA)
+        self.summary = RunFile(spark, f"{out_dir}/{stamp}_networks_raw.csv", f"{SUMMARY_SCHEMA}, dataset_id string")
         self.catalog = RunFile(spark, f"{out_dir}/{stamp}_gtfs_datasets_raw.csv", FLAT_CATALOG_SCHEMA)
         self.report = RunFile(spark, f"{out_dir}/{stamp}_gtfs_resource_list.csv", REPORT_SCHEMA)
         self.station_routes = RunFile(spark, f"{out_dir}/all_stops_data_{stamp}.parquet", STATION_ROUTE_SCHEMA)
 
     def raw_table(self, table: str) -> str:
         """The path of a GTFS table with one partition per feed."""
-        return f"{self.out_dir}/raw_tables/{self.run_date}/{table}"
+        return f"{self.raw_tables}/{table}"
 
     def unified_table(self, table: str) -> str:
         """The path of a GTFS table with all feeds in the same files."""
-        return f"{self.out_dir}/unified/{self.run_date}/{table}.parquet"
+        return f"{self.unified_tables}/{table}.parquet"
 
     def save_summary(self, summary: DataFrame) -> None:
-        """Write the result of `network_summary`, with its text right-trimmed."""
+        """Write the result of `network_summary`, with its text right-trimmed, and the exact id as `dataset_id`."""
         texts = (name for name, kind in summary.dtypes if kind == "string")
-        self.summary.write_unless_empty(summary.withColumns({name: rtrim_space(name) for name in texts}))
+        exact = materialize(summary).selectExpr("*", "resources_id AS dataset_id")
+        self.summary.write_unless_empty(exact.withColumns({name: rtrim_space(name) for name in texts}))
 
     def save_catalog(self, resources: DataFrame) -> None:
         """Write the result of `catalog_resources`, flattened."""

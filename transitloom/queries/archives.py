@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from transitloom.operators import changes
 from transitloom.operators.lines import STATION_ROUTE_SCHEMA, station_routes
-from transitloom.operators.national import national_station_routes
+from transitloom.operators.national import union_station_routes
 from transitloom.operators.status import feed_status
+from transitloom.plans.change_log import write_change_log
+from transitloom.plans.national_table import write_national_table
 from transitloom.plans.run_folder import RunFile
 from transitloom.queries import DEFAULT_RUN_DATE
 from transitloom.queries.inputs import archives_on, editions_on
@@ -52,8 +54,8 @@ def changed_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_station_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One national table of the best service that any run saw per station and line, written and read back."""
     merged = RunFile(spark, f"{scratch_folder(spark, 'merged')}/all_stops_data.parquet", STATION_ROUTE_SCHEMA)
-    merged.write(national_station_routes(station_routes(editions_on(spark, data_dir), F.col("run_date"))))
-    return merged.read()
+    write_national_table(union_station_routes([station_routes(editions_on(spark, data_dir), F.col("run_date"))]), merged)
+    return merged.read_or_empty()
 
 
 def station_route_changes(spark: SparkSession, data_dir: str, day: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -62,3 +64,8 @@ def station_route_changes(spark: SparkSession, data_dir: str, day: date = DEFAUL
     editions, own_date = editions_on(spark, data_dir, week_before, day), F.col("run_date")
     lines, status = station_routes(editions, own_date), feed_status(editions, own_date)
     return changes.station_route_changes(lines, status, week_before, day)
+
+
+def timetable_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that each valid download adds, removes or alters, as read back from the written change log."""
+    return write_change_log(editions_on(spark, data_dir), scratch_folder(spark, "changes")).changes

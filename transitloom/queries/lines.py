@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from transitloom.functions.text import reduce_name, slugify
 from transitloom.operators import calendar, events, frequency, lines, national, status, summary, validation
+from transitloom.plans.national_table import write_national_table
 from transitloom.queries import DEFAULT_RUN_DATE
 from transitloom.queries.inputs import scratch_run
 from transitloom.scratch import materialize
@@ -90,7 +91,7 @@ def station_routes(spark: SparkSession, data_dir: str, day: date = DEFAULT_RUN_D
 def national_station_routes(spark: SparkSession, data_dir: str, day: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Those rows without the copies in overlapping feeds, as read back from the run's Parquet output."""
     output = scratch_run(spark, day).station_routes
-    output.write_unless_empty(national.national_station_routes(station_routes(spark, data_dir, day)))
+    write_national_table(national.tidy_station_routes(station_routes(spark, data_dir, day)), output)
     return output.read_or_empty()
 
 

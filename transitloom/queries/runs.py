@@ -1,6 +1,7 @@
 """Whole jobs, run in working storage and judged by the files that they leave."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,15 +10,17 @@ from transitloom.operators import report
 from transitloom.operators.national import national_station_routes
 from transitloom.operators.status import feed_status
 from transitloom.operators.summary import network_summary
-from transitloom.plans import backfill, resource_list
+from transitloom.plans import audit, backfill, resource_list, unify
 from transitloom.plans.daily_run import rows_per_feed
 from transitloom.plans.feed_store import FeedStore
+from transitloom.plans.run_folder import RunFolder
 from transitloom.plans.unify import read_known_columns, unified_profile, unify_tables
 from transitloom.queries import DEFAULT_RUN_DATE
 from transitloom.queries.inputs import archives_on, resources_on, scratch_run, station_routes_on
 from transitloom.scratch import materialize, scratch_folder
 from transitloom.sources import fetch
 from transitloom.sources.archives import load_feeds
+from transitloom.sources.blocks import parsed_once
 from transitloom.sources.tables import read_catalog_entries, read_feed_archives, read_feeds, run_dates
 
 
@@ -53,6 +56,14 @@ def generate_resource_list(spark: SparkSession, data_dir: str, day: date = DEFAU
     return resource_list.generate_resource_list(spark, scratch_folder(spark, "run"), day, entries, mirror)
 
 
+def audit_run(spark: SparkSession, data_dir: str, day: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """The failed downloads and the totals of that same job, from the folder that it leaves."""
+    entries, mirror = read_catalog_entries(spark, data_dir, day), read_feed_archives(spark, data_dir, day)
+    out_dir = scratch_folder(spark, "run")
+    resource_list.generate_resource_list(spark, out_dir, day, entries, mirror)
+    return audit.audit_run(spark, out_dir, day)
+
+
 def network_report(spark: SparkSession, data_dir: str, day: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The network report of the unpacked feeds, built from the three CSV files that a run hands on."""
     feeds, run = read_feeds(spark, data_dir), scratch_run(spark, day)
@@ -62,16 +73,29 @@ def network_report(spark: SparkSession, data_dir: str, day: date = DEFAULT_RUN_D
         lambda: run.save_catalog(resources_on(spark, data_dir, day)),
     )
     run_together(spark, saves)
-    return resource_list.build_network_report(spark, run.out_dir, day)
+    return resource_list.build_network_report(spark, run.out_dir, day, needs_summary=False)
 
 
 def unify_archives(spark: SparkSession, data_dir: str, day: date = DEFAULT_RUN_DATE) -> DataFrame:
     """A profile of every column of the unified tables written from the day's archives."""
     run = scratch_run(spark, day)
-    unify_tables(load_feeds(archives_on(spark, data_dir, day)), run)
+    unify_tables(parsed_once(load_feeds(archives_on(spark, data_dir, day))), run)
     return unified_profile(run)
 
 
+def rebuild_unified_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed's share of the unified tables of every run, after they were built from stored raw tables alone."""
+
+    def land(run: RunFolder) -> None:
+        unify.write_raw_tables(load_feeds(archives_on(spark, data_dir, run.run_date)), run)
+
+    out_dir = scratch_folder(spark, "runs")
+    runs = [RunFolder(spark, out_dir, day) for day in run_dates(read_feed_archives(spark, data_dir))]
+    run_together(spark, (partial(land, run) for run in runs), at_once=3)
+    unify.rebuild_unified_tables(spark, f"{out_dir}/raw_tables", f"{out_dir}/unified")
+    return unify.unified_cell_counts(spark, runs)
+
+
 def unified_stop_times(spark: SparkSession, data_dir: str, day: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The largest of the seven unified tables written from the unpacked feeds."""
     run = scratch_run(spark, day)

@@ -1,9 +1,11 @@
 """Relational patterns that many operators share."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def first_per_group(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
@@ -27,6 +29,44 @@ def hint_if_small(rows: DataFrame, strategy: str, source: DataFrame) -> DataFram
     return rows.hint(strategy) if size <= threshold else rows
 
 
+def split_crowded(
+    divided: DataFrame, copied: DataFrame, key: Sequence[str], ids: Sequence[str], rows_per_share: int
+) -> tuple[DataFrame, DataFrame]:
+    """Give both sides of a join on `key` a `share` to join on too, so that several tasks work on a crowded key.
+
+    Rows of `divided` are dealt to the shares by their `ids`, and rows of `copied` go to each share.
+    """
+    crowded = divided.groupBy(*key).agg(F.expr(f"ceil(count(*) / {rows_per_share}) AS n_shares")).where("n_shares > 1")
+    if crowded.isEmpty():
+        return divided.withColumn("share", F.lit(0)), copied.withColumn("share", F.lit(0))
+
+    def in_shares(rows: DataFrame, share: str) -> DataFrame:
+        # The partition count is fixed: Spark would merge partitions by their size, blind to the pairs to come.
+        return (
+            rows.join(crowded, [*key], "left")
+            .fillna({"n_shares": 1})
+            .selectExpr("* EXCEPT (n_shares)", f"{share} AS share")
+            .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key, "share")
+        )
+
+    return (
+        in_shares(divided, f"pmod(xxhash64({', '.join(ids)}), n_shares)"),
+        in_shares(copied, "explode(sequence(0, n_shares - 1))").hint("merge"),
+    )
+
+
+@contextmanager
+def partitioned(stored: DataFrame, key: Sequence[str], rows_per_task: int = 1_000_000) -> Iterator[DataFrame]:
+    """Stored rows, shuffled and sorted by `key` once for all the joins of a loop. A lost part is read again."""
+    n_tasks = max(stored.sparkSession.sparkContext.defaultParallelism, stored.count() // rows_per_task)
+    rows = stored.repartition(n_tasks, *key).sortWithinPartitions(*key).persist()
+    try:
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty table. The limit tells the optimizer so, which then skips the work that depends on it."""
     return spark.createDataFrame([], schema).limit(0)

@@ -3,7 +3,8 @@
 import hashlib
 import io
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator
+from contextlib import AbstractContextManager
 from datetime import date
 from functools import cached_property
 from typing import BinaryIO
@@ -14,6 +15,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from transitloom.scratch import materialize
 from transitloom.sources.filesystem import arrow_uri
 from transitloom.sources.tasks import atomic_file, map_rows, run_for_effect
 
@@ -54,9 +56,9 @@ class ArchiveFolder:
     def _root(self) -> tuple[fs.FileSystem, str]:
         return fs.FileSystem.from_uri(self.uri)
 
-    def _locate(self, dataset_id: str) -> tuple[fs.FileSystem, str]:
+    def _locate(self, dataset_id: str, name: str = ARCHIVE_NAME) -> tuple[fs.FileSystem, str]:
         filesystem, root = self._root
-        return filesystem, f"{root}/{_folder_name(dataset_id)}/{ARCHIVE_NAME}"
+        return filesystem, f"{root}/{_folder_name(dataset_id)}/{name}"
 
     def holds(self, dataset_id: str) -> bool:
         """Whether the feed's archive is in place."""
@@ -64,7 +66,7 @@ class ArchiveFolder:
         return filesystem.get_file_info(path).is_file
 
     def open(self, path: str) -> BinaryIO:
-        """Open an archive, by its `path` in the listing, for reading at any offset."""
+        """Open a file, by its `path` in the listing, for reading at any offset."""
         filesystem, _ = self._root
         stored = filesystem.open_input_file(path)
         if stored.size() > CHUNK_BYTES:
@@ -78,35 +80,61 @@ class ArchiveFolder:
         with self.open(path) as stored:
             return size_and_digest(stored)
 
+    def create(self, dataset_id: str, name: str = ARCHIVE_NAME) -> AbstractContextManager[pa.NativeFile]:
+        """Open one of the feed's files for writing. It appears once it is closed without an error."""
+        return atomic_file(*self._locate(dataset_id, name))
+
     def store(self, dataset_id: str, chunks: Iterable[bytes]) -> None:
         """Put the feed's archive in place, whole or not at all."""
-        with atomic_file(*self._locate(dataset_id)) as target:
+        with self.create(dataset_id) as target:
             for chunk in chunks:
                 target.write(chunk)
 
-    def listing(self) -> list[dict]:
-        """The feed, path, size and modification time of every archive."""
+    def subfolders(self) -> Iterator[dict]:
+        """The `dataset_id` and `path` of each feed's folder."""
         filesystem, root = self._root
-        layout = re.compile(f"{re.escape(root.rstrip('/'))}/([^/]+)/{re.escape(ARCHIVE_NAME)}")
-        return [
-            {"dataset_id": _feed_id(found[1]), "path": entry.path, "n_bytes": entry.size, "modified": entry.mtime_ns}
-            for entry in filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True, recursive=True))
-            if entry.is_file and (found := layout.fullmatch(entry.path))
-        ]
+        for entry in filesystem.get_file_info(fs.FileSelector(root, allow_not_found=True)):
+            if entry.type == fs.FileType.Directory:
+                yield {"dataset_id": _feed_id(entry.base_name), "path": entry.path}
+
+    def files(self, subfolder: str, names: Collection[str] | None) -> Iterator[dict]:
+        """The name, path, size and modification time of each file in a feed's folder, or of those named."""
+        filesystem, _ = self._root
+        for entry in filesystem.get_file_info(fs.FileSelector(subfolder)):
+            if entry.is_file and (names is None or entry.base_name in names):
+                yield {"file_name": entry.base_name, "path": entry.path, "n_bytes": entry.size, "modified": entry.mtime_ns}
 
 
-def discover_feeds(spark: SparkSession, folder: ArchiveFolder, run_date: date) -> DataFrame:
-    """One row per archive in the folder, spread over enough tasks for their total size.
+def list_files(spark: SparkSession, folder: ArchiveFolder, names: Collection[str] | None = None) -> DataFrame:
+    """One row per file of each feed. One task lists the feeds' names, and all tasks look into their folders.
 
-    Spark's `binaryFile` source won't do: it skips empty files, which need a status too, and it cannot
-    hold files over 2 GiB.
+    Spark's `binaryFile` source won't do: it gathers the listing on one machine, skips empty files, which need
+    a status too, and cannot hold files over 2 GiB.
     """
-    listing = folder.listing()
-    n_bytes = sum(entry["n_bytes"] for entry in listing)
-    n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // ZIPPED_BYTES_PER_TASK)
-    schema = pa.schema({"dataset_id": pa.string(), "path": pa.string(), "n_bytes": pa.int64(), "modified": pa.int64()})
-    archives = spark.createDataFrame(pa.Table.from_pylist(listing, schema))
-    return archives.withColumn("run_date", F.lit(run_date)).repartition(n_tasks, "dataset_id")
+
+    def look_into(feeds: Iterator[dict]) -> Iterator[dict]:
+        return (feed | file for feed in feeds for file in folder.files(feed["path"], names))
+
+    feeds = map_rows(spark.range(1, numPartitions=1), lambda _: folder.subfolders(), "dataset_id string, path string")
+    schema = "dataset_id string, file_name string, path string, n_bytes bigint, modified bigint"
+    return map_rows(feeds.repartition(spark.sparkContext.defaultParallelism, "dataset_id"), look_into, schema)
+
+
+def spread_by_size(files: DataFrame, bytes_per_task: int) -> DataFrame:
+    """Deal rows that each stand for `n_bytes` of work to enough tasks for their total."""
+    files = materialize(files)
+    n_tasks = (files.agg(F.sum("n_bytes")).first()[0] or 0) // bytes_per_task
+    return files.repartition(max(files.sparkSession.sparkContext.defaultParallelism, n_tasks), *files.columns)
+
+
+def discover_feeds(
+    spark: SparkSession, folder: ArchiveFolder, run_date: date, only_feeds: DataFrame | None = None
+) -> DataFrame:
+    """One row per archive in the folder, or per archive whose `dataset_id` is among `only_feeds`."""
+    archives = list_files(spark, folder, [ARCHIVE_NAME]).withColumn("run_date", F.lit(run_date))
+    if only_feeds is not None:
+        archives = archives.join(only_feeds.select("dataset_id").distinct(), "dataset_id")
+    return spread_by_size(archives, ZIPPED_BYTES_PER_TASK)
 
 
 def restore_archives(archives: DataFrame, folder: ArchiveFolder) -> None:

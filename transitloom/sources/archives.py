@@ -2,20 +2,22 @@
 
 A deflate stream can only be read from its start, so one task inflates each archive. It hands on
 blocks of whole records, which are spread over the cluster before they are split into cells. The costly
-part of a very large feed is thus shared like any other data.
+part of a very large feed is thus shared like any other data. Archives themselves are read where they lie,
+and never shuffled.
 """
 
 import io
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import BinaryIO
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from transitloom.model import EDITION, FEED, GTFS_TABLES, Feeds
 from transitloom.sources import unzip
 from transitloom.sources.archive_folder import ArchiveFolder, size_and_digest
-from transitloom.sources.blocks import BLOCK_SCHEMA, EDITION_SCHEMA, MANIFEST_SCHEMA, load_blocks, split_records
+from transitloom.sources.blocks import BLOCK_SCHEMA, EDITION_SCHEMA, MANIFEST_SCHEMA, load_blocks, load_records
 from transitloom.sources.tasks import map_rows
 
 _MEMBER_SCHEMA = "file_name string, member_path string, n_bytes bigint, sha256 string, extracted boolean"
@@ -23,7 +25,7 @@ _MEMBER_SCHEMA = "file_name string, member_path string, n_bytes bigint, sha256 s
 
 @dataclass(frozen=True)
 class Archives:
-    """One row per `dataset_id` and `run_date`; the bytes are at its `path` in `folder`, or else in its `content`."""
+    """Rows of `dataset_id` and `run_date`; the bytes are at each one's `path` in `folder`, or else in its `content`."""
 
     rows: DataFrame
     folder: ArchiveFolder | None = None
@@ -31,15 +33,23 @@ class Archives:
     @classmethod
     def from_table(cls, downloads: DataFrame) -> "Archives":
         """The archives in a table of downloads, which may hold a download more than once."""
-        return cls(downloads.selectExpr(*EDITION, "content").dropDuplicates([*EDITION]))
+        return cls(downloads.selectExpr(*EDITION, "content"))
 
-    def scan(self, read: Callable[[BinaryIO], Iterator[dict]], schema: str) -> DataFrame:
-        """The rows that `read` yields for each opened archive, led by its `dataset_id` and `run_date`."""
+    def scan(self, read: Callable[[BinaryIO], Iterable[dict]], schema: str) -> DataFrame:
+        """The rows that `read` yields for each opened archive, led by its `dataset_id`, `run_date` and `copy`.
+
+        A download that is repeated in several partitions is read in each, and `copy` tells those readings apart.
+        """
         folder = self.folder
 
         def read_each(archives: Iterator[dict]) -> Iterator[dict]:
+            seen = set()
             for archive in archives:
-                edition = {name: archive[name] for name in EDITION}
+                key = tuple(archive[name] for name in EDITION)
+                if key in seen:
+                    continue
+                seen.add(key)
+                edition = dict(zip(EDITION, key), copy=TaskContext.get().partitionId())
                 with folder.open(archive["path"]) if folder else io.BytesIO(archive["content"]) as source:
                     yield from (edition | row for row in read(source))
 
@@ -57,28 +67,28 @@ def archive_members(archives: Archives, files: Collection[str] | None = None) ->
     An archive that is damaged, or has no such file, gives one row with `extracted` false.
     """
 
-    def read(source: BinaryIO) -> Iterator[dict]:
+    def describe(path: str, open_member: Callable[[], BinaryIO]) -> dict:
+        with open_member() as unpacked:
+            return {"file_name": unzip.file_name(path), "member_path": path, "extracted": True} | size_and_digest(unpacked)
+
+    def read(source: BinaryIO) -> list[dict]:
         try:
-            members = unzip.extract(source, files)
+            return [describe(*member) for member in unzip.Extraction(source, files).members.items()]
         except unzip.ExtractionFailed:
-            yield {"extracted": False}
-            return
-        for path, open_member in members.items():
-            with open_member() as unpacked:
-                measures = size_and_digest(unpacked)
-            yield {"file_name": unzip.file_name(path), "member_path": path, "extracted": True} | measures
+            return [{"extracted": False}]
 
-    return archives.scan(read, _MEMBER_SCHEMA)
+    return archives.scan(read, _MEMBER_SCHEMA).drop("copy").distinct()
 
 
 def _read_tables(source: BinaryIO, tables: Sequence[str]) -> Iterator[dict]:
+    """Damage may show only after some blocks are out. The last row then voids them; see `blocks`."""
     try:
-        members = unzip.extract(source, gtfs_files(tables))
+        extraction = unzip.Extraction(source, gtfs_files(tables))
+        for table in tables:
+            yield from unzip.read_table(extraction.members, table)
+        extraction.check_the_rest()
     except unzip.ExtractionFailed as failure:
         yield {"error": str(failure)}
-        return
-    for table in tables:
-        yield from unzip.read_table(members, table)
 
 
 def archive_manifest(archives: Archives, tables: Sequence[str] = GTFS_TABLES) -> DataFrame:
@@ -86,9 +96,12 @@ def archive_manifest(archives: Archives, tables: Sequence[str] = GTFS_TABLES) ->
 
     An archive from which nothing could be extracted has one row, with an error and no table name.
     """
-    return archives.scan(
-        lambda source: (row for row in _read_tables(source, tables) if "records" not in row), MANIFEST_SCHEMA
-    )
+
+    def read(source: BinaryIO) -> list[dict]:
+        entries = [row for row in _read_tables(source, tables) if "records" not in row]
+        return [entry for entry in entries if "table_name" not in entry] or entries
+
+    return archives.scan(read, MANIFEST_SCHEMA).drop("copy").distinct()
 
 
 def archive_blocks(archives: Archives, tables: Sequence[str] = GTFS_TABLES) -> DataFrame:
@@ -98,7 +111,7 @@ def archive_blocks(archives: Archives, tables: Sequence[str] = GTFS_TABLES) -> D
 
 def archive_records(archives: Archives, tables: Sequence[str] = GTFS_TABLES) -> DataFrame:
     """Every record as `cells`, one per column of its file's header, with its position `row_no`."""
-    return split_records(archive_blocks(archives, tables))
+    return load_records(archive_blocks(archives, tables)).select(*EDITION, "table_name", "row_no", "cells")
 
 
 def load_feeds(archives: Archives, tables: Sequence[str] = GTFS_TABLES, key: Sequence[str] = FEED) -> Feeds:

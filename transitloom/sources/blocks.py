@@ -3,19 +3,25 @@
 Spark's CSV source reads all files under one header, but every feed has its own. Here the place of each
 column is worked out per block, so any number of different headers is read in the same pass. Rows whose
 `records` is null make up the manifest.
+
+The manifest also tells which blocks are void: those of an archive that turned out to be damaged, and those
+of any further `copy` of a download.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitloom.model import EDITION, FEED, GTFS_COLUMNS, MANIFEST, Feeds
 from transitloom.relational import no_rows
-from transitloom.scratch import scratch_folder
+from transitloom.scratch import scratch_folder, store
 from transitloom.sources import filesystem
 from transitloom.sources.unzip import CELL_PATTERN
 
-EDITION_SCHEMA = "dataset_id string, run_date date"
+EDITION_SCHEMA = "dataset_id string, run_date date, copy int"
 MANIFEST_SCHEMA = "table_name string, file_name string, column_names array<string>, n_rows bigint, error string"
 BLOCK_SCHEMA = f"{MANIFEST_SCHEMA}, first_row bigint, records array<string>"
 
@@ -31,10 +37,8 @@ _FILE_LAYOUT = {
 
 def split_records(blocks: DataFrame) -> DataFrame:
     """Every record as `cells`, one per column of its file's header, with its position `row_no`."""
-    indexed = blocks.hint("rebalance").selectExpr("*", "sequence(0, size(column_names) - 1) AS indexes")
-    return _records(indexed).selectExpr(
-        *EDITION, "table_name", "row_no", f"transform(indexes, i -> {_cell('i')}) AS cells"
-    )
+    indexed = blocks.selectExpr("*", "sequence(0, size(column_names) - 1) AS indexes")
+    return _records(indexed).selectExpr("*", f"transform(indexes, i -> {_cell('i')}) AS cells")
 
 
 def write_blocks(blocks: DataFrame, folder: str) -> None:
@@ -45,16 +49,26 @@ def write_blocks(blocks: DataFrame, folder: str) -> None:
 
 def read_blocks(spark: SparkSession, folder: str, key: Sequence[str] = FEED) -> Feeds:
     """The feeds whose blocks `write_blocks` stored. A filter on the feed skips blocks without parsing them."""
-    schema = f"{EDITION_SCHEMA}, {BLOCK_SCHEMA}"
+    drop_void = _void_filter(_read_part(spark, folder, MANIFEST))
 
     def open_table(table: str) -> DataFrame:
-        path = f"{folder}/part={table}"
-        stored = spark.read.schema(schema).parquet(path) if filesystem.exists(spark, path) else no_rows(spark, schema)
-        return stored.drop("first_row", "records") if table == MANIFEST else _as_table(stored, table)
+        stored = drop_void(_read_part(spark, folder, table))
+        return stored.drop("copy", "first_row", "records") if table == MANIFEST else _as_table(stored, table)
 
     return Feeds(open_table, key)
 
 
+def parsed_once(feeds: Feeds) -> Feeds:
+    """The same feeds, with each table stored as plain columns when it is first used, for any number of readers."""
+    parse, locks = cache(lambda table: store(feeds[table])), {}
+
+    def open_table(table: str) -> DataFrame:
+        with locks.setdefault(table, Lock()):
+            return parse(table)
+
+    return Feeds(open_table, feeds.key)
+
+
 def load_blocks(blocks: DataFrame, key: Sequence[str] = FEED) -> Feeds:
     """Store blocks in working storage, and open them as feeds."""
     folder = scratch_folder(blocks.sparkSession, "blocks")
@@ -62,6 +76,32 @@ def load_blocks(blocks: DataFrame, key: Sequence[str] = FEED) -> Feeds:
     return read_blocks(blocks.sparkSession, folder, key)
 
 
+def load_records(blocks: DataFrame) -> DataFrame:
+    """Store blocks in working storage, and apply `split_records` to those that aren't void."""
+    spark, folder = blocks.sparkSession, scratch_folder(blocks.sparkSession, "blocks")
+    filesystem.write_output(blocks, folder, **_FILE_LAYOUT)
+    stored = spark.read.schema(blocks.schema).parquet(folder)
+    return split_records(_void_filter(stored.where("first_row IS NULL"))(stored))
+
+
+def _read_part(spark: SparkSession, folder: str, part: str) -> DataFrame:
+    path, schema = f"{folder}/part={part}", f"{EDITION_SCHEMA}, {BLOCK_SCHEMA}"
+    return spark.read.schema(schema).parquet(path) if filesystem.exists(spark, path) else no_rows(spark, schema)
+
+
+def _void_filter(manifest: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that drops void rows. Of a damaged archive it leaves only the row that says so."""
+    void = store(
+        manifest.groupBy(*EDITION, "copy")
+        .agg(F.expr("count(table_name) BETWEEN 1 AND count(*) - 1 AS broke_off"))
+        .selectExpr("*", f"copy > min(copy) OVER (PARTITION BY {', '.join(EDITION)}) AS is_surplus")
+        .where("broke_off OR is_surplus")
+        .selectExpr(f"struct({', '.join(EDITION)}, copy) AS reading", "is_surplus")
+    )
+    is_void = F.expr(f"reading = struct({', '.join(EDITION)}, copy) AND (is_surplus OR table_name IS NOT NULL)")
+    return lambda rows: rows.join(void, is_void, "left_anti")
+
+
 def _as_table(blocks: DataFrame, table: str) -> DataFrame:
     """A table unknown to this library, such as `shapes`, has all its columns in `extra`."""
     known = GTFS_COLUMNS.get(table, ())

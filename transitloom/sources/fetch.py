@@ -17,7 +17,7 @@ from transitloom.scratch import materialize
 from transitloom.sources.archive_folder import ARCHIVE_NAME, CHUNK_BYTES, ArchiveFolder
 from transitloom.sources.tasks import map_rows
 
-_OUTCOME_SCHEMA = (
+OUTCOME_SCHEMA = (
     "resources_id bigint, slug string, destfile string, downloaded boolean, n_bytes bigint, sha256 string, "
     "error string"
 )
@@ -82,7 +82,7 @@ def fetch_archives(
     in_order = attempts.repartition(
         n_tasks or resources.sparkSession.sparkContext.defaultParallelism, "resources_id"
     ).sortWithinPartitions("resources_id", *LISTING, "choice")
-    return materialize(map_rows(in_order, fetch_each, _OUTCOME_SCHEMA))
+    return materialize(map_rows(in_order, fetch_each, OUTCOME_SCHEMA))
 
 
 def fetched_feeds(outcomes: DataFrame) -> DataFrame:

@@ -2,15 +2,11 @@
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
-from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SUCCESS = "_SUCCESS"
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-# Enough to recognise a wrong folder, without going through an output that has a partition per feed.
-_ENTRIES_CHECKED = 1000
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -66,21 +62,13 @@ def write_output(
     A path that holds files not written by Spark is refused, as a guard against a mistyped one.
     """
     own_prefixes = ("_", ".spark-staging", "part-", *(f"{name}=" for name in partition_by))
-    for name in islice(_names_in(rows.sparkSession, path), _ENTRIES_CHECKED):
+    for name in names_in(rows.sparkSession, path):
         if not name.startswith(own_prefixes):
             raise FileExistsError(f"{path} is not an earlier output: it holds {name}.")
     settings = {"partitionOverwriteMode": "static", _MARK_SUCCESS: True}
     rows.write.save(path, file_format, "overwrite", [*partition_by], **(settings | options))
 
 
-@contextmanager
-def output_written_by_tasks(rows: DataFrame, path: str, partition_by: Sequence[str]) -> Iterator[None]:
-    """Start an output empty and unmarked, and mark it complete once the block has filled it."""
-    write_output(rows.limit(0), path, partition_by=partition_by, **{_MARK_SUCCESS: False})
-    yield
-    write_note(rows.sparkSession, f"{path}/{_SUCCESS}", "")
-
-
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to the path ran to its end."""
     return exists(spark, f"{path}/{_SUCCESS}")
@@ -88,10 +76,11 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def complete_outputs(spark: SparkSession, folder: str) -> list[str]:
     """The names of the complete Spark outputs directly inside a folder; none if it doesn't exist."""
-    return [name for name in _names_in(spark, folder) if is_complete(spark, f"{folder}/{name}")]
+    return [name for name in names_in(spark, folder) if is_complete(spark, f"{folder}/{name}")]
 
 
-def _names_in(spark: SparkSession, folder: str) -> Iterator[str]:
+def names_in(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The names directly inside a folder; none if it doesn't exist."""
     filesystem, location = _resolve(spark, folder)
     entries = filesystem.listStatus(location) if filesystem.exists(location) else []
     return (entry.getPath().getName() for entry in entries)

@@ -1,34 +1,59 @@
-"""The portal's catalog as it is served: JSON arrays with one object per dataset."""
+"""The portal's catalog as it is served: JSON arrays with one object per dataset.
 
+A task streams each response and hands on its elements one by one, so an array may have any length.
+"""
+
+import io
+import json
 import logging
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from datetime import date
+from typing import NamedTuple, TextIO
 from urllib.parse import urlsplit
 
-from pyspark.errors import AnalysisException
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from transitloom.scratch import scratch_folder
+from transitloom.scratch import scratch_folder, store
 from transitloom.sources import filesystem
 from transitloom.sources.fetch import Network, NoAnswer
+from transitloom.sources.tasks import map_rows
+
+CHUNK_CHARS = 1 << 20
+
+_SPACE = r"[ \t\n\r]*+"
+_OPENING, _COMMA, _CLOSING = (re.compile(_SPACE + re.escape(mark) + _SPACE) for mark in "[,]")
 
 log = logging.getLogger(__name__)
 
 
+class Responses(NamedTuple):
+    """The catalog `entries` of the whole responses, and the `file_name` and `error` of the others."""
+
+    entries: DataFrame
+    unreadable: DataFrame
+
+
+def read_saved_responses(spark: SparkSession, folder: str) -> Responses:
+    """Read every `<yyyy-MM-dd>.json` in a folder as that date's catalog. `catalog_pos` counts from 0 in each."""
+    uri, dated = filesystem.arrow_uri(spark, folder), []
+    for file in _files_at(uri):
+        with suppress(ValueError):
+            dated.append((file.path, date.fromisoformat(file.base_name.removesuffix(".json")), 0))
+    return _read_responses(spark, uri, dated)
+
+
 def read_catalog_pages(spark: SparkSession, path: str, run_date: date) -> DataFrame:
     """Catalog entries from a saved response, or from a folder of pages whose names sort in listing order.
 
     Each file holds one JSON array; one that doesn't gives no entries. `catalog_pos` rises in listing
     order, which decides between aggregates and between URLs.
     """
-    pages = spark.read.text(path, wholetext=True)
-    names = sorted(file.rpartition("/")[2] for file in pages.inputFiles())
-    return (
-        pages.where("json_array_length(value) IS NOT NULL")
-        .selectExpr("_metadata.file_name AS page", "posexplode(from_json(value, 'array<string>')) AS (position, doc)")
-        .where("doc IS NOT NULL")
-        .join(spark.createDataFrame(list(enumerate(names)), "page_no bigint, page string"), "page")
-        .selectExpr("shiftleft(page_no, 32) + position AS catalog_pos", f"DATE '{run_date}' AS run_date", "doc")
-    )
+    uri = filesystem.arrow_uri(spark, path)
+    pages = [(file.path, run_date, number << 32) for number, file in enumerate(_files_at(uri))]
+    return _read_responses(spark, uri, pages).entries
 
 
 def open_catalog(spark: SparkSession, address: str, run_date: date, network: Network = Network()) -> DataFrame | None:
@@ -39,6 +64,58 @@ def open_catalog(spark: SparkSession, address: str, run_date: date, network: Net
         saved = f"{scratch_folder(spark, 'catalog')}/datasets.json"
         filesystem.write_bytes(spark, saved, network.download(address))
         return read_catalog_pages(spark, saved, run_date)
-    except (NoAnswer, AnalysisException) as error:
+    except (NoAnswer, OSError) as error:
         log.error("The catalog at %s could not be opened: %s", address, error)
         return None
+
+
+def array_elements(text: TextIO) -> Iterator[str]:
+    """The unchanged text of each element of a JSON array; then `ValueError`, unless that was all and it is whole."""
+    decoder = json.JSONDecoder(parse_int=str, strict=False)
+    held, done, lead = "", 0, _OPENING
+    while more := text.read(max(CHUNK_CHARS, len(held) - done)):
+        held, done = held[done:] + more, 0
+        while before := lead.match(held, done):
+            try:
+                _, end = decoder.raw_decode(held, before.end())
+            except (ValueError, RecursionError):
+                break
+            if not (_COMMA.match(held, end) or _CLOSING.match(held, end)):
+                break
+            yield held[before.end() : end]
+            done, lead = end, _COMMA
+    if lead is _OPENING and (empty := _OPENING.match(held)):
+        done, lead = empty.end(), _COMMA
+    if lead is _OPENING or not _CLOSING.fullmatch(held, done):
+        raise ValueError("not a complete JSON array")
+
+
+def _files_at(uri: str) -> list[fs.FileInfo]:
+    storage, path = fs.FileSystem.from_uri(uri)
+    if (single := storage.get_file_info(path)).is_file:
+        return [single]
+    visible = (entry for entry in storage.get_file_info(fs.FileSelector(path)) if entry.base_name[0] not in "._")
+    return sorted((entry for entry in visible if entry.is_file), key=lambda entry: entry.base_name)
+
+
+def _read_responses(spark: SparkSession, uri: str, files: Sequence[tuple[str, date, int]]) -> Responses:
+    def read_each(responses: Iterator[dict]) -> Iterator[dict]:
+        storage, _ = fs.FileSystem.from_uri(uri)
+        for response in responses:
+            with io.TextIOWrapper(storage.open_input_stream(response["path"]), "utf-8-sig", "replace", "") as text:
+                try:
+                    for position, doc in enumerate(array_elements(text), response["catalog_pos"]):
+                        yield response | {"catalog_pos": position, "doc": doc}
+                except ValueError as fault:
+                    yield response | {"error": str(fault)}
+
+    schema = "path string, run_date date, catalog_pos bigint"
+    rows = store(map_rows(spark.createDataFrame(files, schema), read_each, f"{schema}, doc string, error string"))
+    faults = store(rows.where("error IS NOT NULL").select("path", "error"))
+    for fault in faults.toLocalIterator():
+        log.warning("The catalog response %s is left out: %s.", fault.path, fault.error)
+    entries = rows.where("startswith(doc, '{')").join(faults, "path", "left_anti")
+    return Responses(
+        entries.select("catalog_pos", "run_date", "doc"),
+        faults.selectExpr("substring_index(path, '/', -1) AS file_name", "error"),
+    )

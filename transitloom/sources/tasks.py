@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 _VALUES_PER_BATCH = 50_000
+_CHARACTERS_PER_VALUE = 100
 
 
 def map_rows(rows: DataFrame, work: Callable[[Iterator[dict]], Iterator[dict]], schema: str) -> DataFrame:
@@ -24,7 +25,7 @@ def map_rows(rows: DataFrame, work: Callable[[Iterator[dict]], Iterator[dict]],
         pending, n_values = [], 0
         for row in work(inputs):
             pending.append(row)
-            n_values += sum(len(value) if isinstance(value, list | tuple) else 1 for value in row.values())
+            n_values += sum(map(_weight, row.values()))
             if n_values >= _VALUES_PER_BATCH:
                 yield pa.RecordBatch.from_pylist(pending, arrow_schema)
                 pending, n_values = [], 0
@@ -34,6 +35,12 @@ def map_rows(rows: DataFrame, work: Callable[[Iterator[dict]], Iterator[dict]],
     return rows.mapInArrow(run, spark_schema)
 
 
+def _weight(value: object) -> int:
+    if isinstance(value, str):
+        return 1 + len(value) // _CHARACTERS_PER_VALUE
+    return len(value) if isinstance(value, list | tuple) else 1
+
+
 def run_for_effect(rows: DataFrame) -> None:
     """Compute every partition and discard the rows."""
     rows.write.format("noop").mode("append").save()

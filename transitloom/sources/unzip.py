@@ -9,9 +9,10 @@ import lzma
 import re
 import zipfile
 import zlib
-from collections.abc import Callable, Collection, Iterator, Mapping
-from functools import partial
-from itertools import chain, islice
+from collections.abc import Callable, Collection, Generator, Iterator, Mapping
+from contextlib import closing, contextmanager
+from functools import cache, partial
+from itertools import chain
 from typing import BinaryIO, TextIO
 
 from transitloom.model import normalize_header
@@ -23,8 +24,6 @@ CELL_PATTERN = r'((?:"(?:[^"]++|"")*+")?+[^,]*+),'
 FILE_ALIASES = {"calendar": ("calendars.txt",)}
 
 BLOCK_SIZE = 1 << 20
-# A quote that stays open over this many lines is taken for a stray character.
-MAX_LINES_PER_RECORD = 100_000
 
 _CLOSED_CELL = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+'
 _CLOSED_LINE = re.compile(rf"{_CLOSED_CELL}(?:,{_CLOSED_CELL})*+")
@@ -48,86 +47,134 @@ def file_name(path: str) -> str:
     return path.rpartition("/")[2]
 
 
-def extract(source: BinaryIO, wanted: Collection[str] | None) -> Members:
+class Extraction:
     """The first member with each wanted file name, at any depth; all members if `wanted` is None.
 
-    Every chosen member is read to its end first, so that a damaged archive yields nothing at all.
+    Members are checked as they are read, so any read may raise `ExtractionFailed`, and not only opening.
     """
-    try:
-        archive = zipfile.ZipFile(source)
+
+    def __init__(self, source: BinaryIO, wanted: Collection[str] | None):
+        with _reporting_damage(_DAMAGE):
+            archive = zipfile.ZipFile(source)
         chosen = {}
         for entry in archive.infolist():
-            name = file_name(entry.filename)
-            if name and name not in chosen and (wanted is None or name in wanted):
-                _verify(archive, entry)
-                chosen[name] = entry
-    except _DAMAGE as damage:
+            if (name := file_name(entry.filename)) and (wanted is None or name in wanted):
+                chosen.setdefault(name, entry)
+        if not chosen:
+            raise ExtractionFailed("no wanted file")
+        self._checked: set[str] = set()
+        self.members: Members = {
+            entry.filename: partial(_Member, archive, entry, self._checked) for entry in chosen.values()
+        }
+
+    def check_the_rest(self) -> None:
+        """Read the members that nobody has read to their end."""
+        for path in sorted(self.members.keys() - self._checked):
+            with self.members[path]() as unpacked:
+                while unpacked.read(BLOCK_SIZE):
+                    pass
+
+
+class _Member(io.BufferedIOBase):
+    """A member's bytes. Reaching their end, where the checksum is compared, adds its path to `checked`."""
+
+    def __init__(self, archive: zipfile.ZipFile, entry: zipfile.ZipInfo, checked: set[str]):
+        if not 0 <= entry.header_offset < archive.start_dir:
+            raise ExtractionFailed(f"{entry.filename} lies outside the archive")
+        # Only bzip2 reports bad data as an OSError. Otherwise storage failed, and Spark should retry the task.
+        self._damage = (*_DAMAGE, OSError) if entry.compress_type == zipfile.ZIP_BZIP2 else _DAMAGE
+        self._path, self._checked = entry.filename, checked
+        with _reporting_damage(self._damage):
+            self._unpacked = archive.open(entry)
+
+    def readable(self) -> bool:
+        return True
+
+    def read(self, size: int | None = -1) -> bytes:
+        with _reporting_damage(self._damage):
+            data = self._unpacked.read(size)
+        if size and not data:
+            self._checked.add(self._path)
+        return data
+
+    read1 = read
+
+
+@contextmanager
+def _reporting_damage(kinds: tuple[type[Exception], ...]) -> Iterator[None]:
+    try:
+        yield
+    except kinds as damage:
         raise ExtractionFailed(str(damage)) from damage
-    if not chosen:
-        raise ExtractionFailed("no wanted file")
-    return {entry.filename: partial(archive.open, entry) for entry in chosen.values()}
 
 
-def _verify(archive: zipfile.ZipFile, entry: zipfile.ZipInfo) -> None:
-    if not 0 <= entry.header_offset < archive.start_dir:
-        raise zipfile.BadZipFile(f"{entry.filename} lies outside the archive")
-    try:
-        with archive.open(entry) as unpacked:
-            while unpacked.read(BLOCK_SIZE):
-                pass
-    except OSError as error:
-        # Only bzip2 reports bad data this way. Otherwise storage failed, and Spark should retry the task.
-        if entry.compress_type != zipfile.ZIP_BZIP2:
-            raise
-        raise zipfile.BadZipFile(str(error)) from error
-
-
-def record_blocks(text: TextIO) -> Iterator[list[str]]:
-    """A file's records in blocks of about `BLOCK_SIZE` characters, without record ends or blank lines."""
-    while chunk := text.read(BLOCK_SIZE) + text.readline():
-        if '"' in chunk:
-            ended = _join_quoted_lines(io.StringIO(chunk), text)
-            records = (record[:-2] if record.endswith("\r\n") else record.removesuffix("\n") for record in ended)
-        else:
-            records = chunk.replace("\r\n", "\n").split("\n")
-        if block := list(filter(None, records)):
-            yield block
-
-
-def _join_quoted_lines(lines: Iterator[str], further_lines: Iterator[str]) -> Iterator[str]:
-    """Join the lines that a quoted cell spans, reading on in `further_lines` if the last one is open."""
-    for line in lines:
-        if '"' not in line or _CLOSED_LINE.fullmatch(line):
-            yield line
-            continue
-        spanned = [line]
-        for following in islice(chain(lines, further_lines), MAX_LINES_PER_RECORD):
-            spanned.append(following)
-            if _CLOSED_LINE.fullmatch('"' + following):
-                spanned = ["".join(spanned)]
-                break
-        yield from spanned
+def record_blocks(open_text: Callable[[], TextIO]) -> Iterator[list[str]]:
+    """A file's records in blocks of about `BLOCK_SIZE` characters, without record ends or blank lines.
+
+    A quoted cell may span any number of lines. A quote is taken for a stray character only if the file ends
+    before it closes. Once a cell outgrows a block, a second reading finds that out without holding the text.
+    """
+
+    @cache
+    def last_closing_line() -> int:
+        with open_text() as again:
+            return max((number for number, line in enumerate(again) if _closes_quote(line)), default=0)
+
+    n_lines = 0
+
+    def join_quoted(lines: Iterator[str], further_lines: Iterator[str]) -> Iterator[str]:
+        nonlocal n_lines
+        for line in lines:
+            spanned, size = [line], len(line)
+            is_open = '"' in line and not _CLOSED_LINE.fullmatch(line)
+            while is_open and (size < BLOCK_SIZE or n_lines < last_closing_line()):
+                if not (following := next(lines, "") or next(further_lines, "")):
+                    break
+                spanned.append(following)
+                size, is_open = size + len(following), not _closes_quote(following)
+            n_lines += len(spanned)
+            yield from spanned if is_open else ["".join(spanned)]
+
+    with open_text() as text:
+        while chunk := text.read(BLOCK_SIZE) + text.readline():
+            if '"' in chunk:
+                ended = join_quoted(io.StringIO(chunk), text)
+                records = (record[:-2] if record.endswith("\r\n") else record.removesuffix("\n") for record in ended)
+            else:
+                records = chunk.replace("\r\n", "\n").split("\n")
+                n_lines += len(records) - 1
+            if block := list(filter(None, records)):
+                yield block
+
+
+def _closes_quote(line: str) -> bool:
+    return '"' in line and bool(_CLOSED_LINE.fullmatch('"' + line))
+
+
+def read_file(open_file: Callable[[], BinaryIO], table: str, name: str) -> Generator[dict, None, bool]:
+    """Yield a file's records in numbered blocks, and then its manifest entry. Returns whether it was readable."""
+    about = {"table_name": table, "file_name": name}
+    with closing(record_blocks(lambda: io.TextIOWrapper(open_file(), "utf-8-sig", "replace", newline="\n"))) as blocks:
+        header, *first_block = next(blocks, [None])
+        if header is None:
+            yield about | {"error": "no header"}
+            return False
+        columns = [normalize_header(cell) for cell in re.findall(CELL_PATTERN, header + ",")]
+        if len(set(columns)) < len(columns):
+            yield about | {"error": "two columns have the same name"}
+            return False
+        about["column_names"] = columns
+        n_rows = 0
+        for block in filter(None, chain([first_block], blocks)):
+            yield about | {"first_row": n_rows, "records": block}
+            n_rows += len(block)
+    yield about | {"n_rows": n_rows}
+    return True
 
 
 def read_table(members: Members, table: str) -> Iterator[dict]:
-    """Yield a table's records in numbered blocks, and a manifest entry for each file that was tried."""
+    """Apply `read_file` to the files that may hold a table, until one of them is readable."""
     openers = {file_name(path): opener for path, opener in members.items()}
     for name in filter(openers.__contains__, file_names(table)):
-        about = {"table_name": table, "file_name": name}
-        with io.TextIOWrapper(openers[name](), "utf-8-sig", "replace", newline="\n") as text:
-            blocks = record_blocks(text)
-            header, *first_block = next(blocks, [None])
-            if header is None:
-                yield about | {"error": "no header"}
-                continue
-            columns = [normalize_header(cell) for cell in re.findall(CELL_PATTERN, header + ",")]
-            if len(set(columns)) < len(columns):
-                yield about | {"error": "two columns have the same name"}
-                continue
-            about["column_names"] = columns
-            n_rows = 0
-            for block in filter(None, chain([first_block], blocks)):
-                yield about | {"first_row": n_rows, "records": block}
-                n_rows += len(block)
-            yield about | {"n_rows": n_rows}
+        if (yield from read_file(openers[name], table, name)):
             return

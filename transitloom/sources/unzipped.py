@@ -1,35 +1,63 @@
 """Feeds that are already unzipped, as `<folder>/<dataset_id>/<table>.txt`."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from datetime import date
 from functools import partial
+from itertools import islice
+from typing import NamedTuple
 
-from pyarrow import fs
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from transitloom.model import GTFS_TABLES, Feeds
-from transitloom.sources.blocks import BLOCK_SCHEMA, EDITION_SCHEMA, load_blocks
-from transitloom.sources.filesystem import arrow_uri
+from transitloom.sources.archive_folder import ArchiveFolder, list_files, spread_by_size
+from transitloom.sources.archives import gtfs_files
+from transitloom.sources.blocks import BLOCK_SCHEMA, EDITION_SCHEMA, load_blocks, split_records
 from transitloom.sources.tasks import map_rows
-from transitloom.sources.unzip import read_table
+from transitloom.sources.unzip import read_file, read_table
 
+_ENDING = ".txt"
+_BYTES_PER_TASK = 128 << 20
 
-def load_unzipped_feeds(spark: SparkSession, folder: str, run_date: date, tables: Sequence[str] = GTFS_TABLES) -> Feeds:
+
+class FolderContents(NamedTuple):
+    """Every record with its file's `column_names`, and the files that gave none because of an `error`."""
+
+    records: DataFrame
+    unreadable: DataFrame
+
+
+def read_feed_folders(spark: SparkSession, parent: str, tables: Collection[str] | None = None) -> FolderContents:
+    """Read each text file as the table that it is named after, GTFS or not; with `tables`, only those."""
+    folder = ArchiveFolder(spark, parent)
+    wanted = None if tables is None else [table + _ENDING for table in tables]
+    files = spread_by_size(list_files(spark, folder, wanted).where(F.col("file_name").endswith(_ENDING)), _BYTES_PER_TASK)
+
+    def read_each(files: Iterator[dict], n_blocks: int | None) -> Iterator[dict]:
+        for file in files:
+            name = file["file_name"]
+            blocks = read_file(partial(folder.open, file["path"]), name.removesuffix(_ENDING), name)
+            yield from ({"dataset_id": file["dataset_id"]} | block for block in islice(blocks, n_blocks))
+
+    schema = f"dataset_id string, {BLOCK_SCHEMA}"
+    whole, headers = (map_rows(files, partial(read_each, n_blocks=n_blocks), schema) for n_blocks in (None, 1))
+    return FolderContents(
+        split_records(whole.hint("rebalance")).select("dataset_id", "table_name", "row_no", "column_names", "cells"),
+        headers.where("error IS NOT NULL").select("dataset_id", "file_name", "error"),
+    )
+
+
+def load_unzipped_feeds(spark: SparkSession, parent: str, run_date: date, tables: Sequence[str] = GTFS_TABLES) -> Feeds:
     """Read each subfolder as a feed, by the same rules as the files in an archive."""
-    uri = arrow_uri(spark, folder)
+    folder = ArchiveFolder(spark, parent)
 
     def read_each(feeds: Iterator[dict]) -> Iterator[dict]:
-        storage, root = fs.FileSystem.from_uri(uri)
         for feed in feeds:
-            entries = storage.get_file_info(fs.FileSelector(f"{root}/{feed['dataset_id']}"))
-            files = {entry.path: partial(storage.open_input_stream, entry.path) for entry in entries if entry.is_file}
+            edition = {"dataset_id": feed["dataset_id"], "run_date": run_date, "copy": 0}
+            files = {path: partial(folder.open, path) for path in feed["paths"]}
             for table in tables:
-                yield from (feed | row for row in read_table(files, table))
+                yield from (edition | row for row in read_table(files, table))
 
-    feeds = spark.createDataFrame([(name, run_date) for name in _subfolders(uri)], EDITION_SCHEMA)
+    files = list_files(spark, folder, gtfs_files(tables)).groupBy("dataset_id")
+    feeds = spread_by_size(files.agg(F.collect_list("path").alias("paths"), F.sum("n_bytes").alias("n_bytes")), _BYTES_PER_TASK)
     return load_blocks(map_rows(feeds, read_each, f"{EDITION_SCHEMA}, {BLOCK_SCHEMA}"))
-
-
-def _subfolders(uri: str) -> list[str]:
-    storage, root = fs.FileSystem.from_uri(uri)
-    return [entry.base_name for entry in storage.get_file_info(fs.FileSelector(root)) if not entry.is_file]
