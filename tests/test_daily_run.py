@@ -187,9 +187,13 @@ def test_the_totals_of_a_run_count_its_outputs(spark, finished):
 def test_a_padded_feed_id_matches_no_listing_and_a_half_written_catalog_is_refused(spark, tmp_path):
     run = RunFolder(spark, tmp_path, MONDAY)
     run.status.write(spark.createDataFrame([("12", "success"), ("12 ", "no stops")], STATUS_SCHEMA))
-    run.save_summary(spark.createDataFrame([(feed, f"[{feed}]", None, None, True) for feed in ("12", "12 ")], SUMMARY_SCHEMA))
+    run.save_summary(
+        spark.createDataFrame([(feed, f"[{feed}]", None, None, True) for feed in ("12", "12 ")], SUMMARY_SCHEMA)
+    )
     run.save_catalog(catalog_resources(spark.createDataFrame([catalog_entry(0, {"id": 12})], CATALOG_ENTRIES_SCHEMA)))
-    assert tuples(build_network_report(spark, tmp_path, MONDAY), "agency_name", "extraction_status") == [("[12]", "success")]
+    assert tuples(
+        build_network_report(spark, tmp_path, MONDAY), "agency_name", "extraction_status"
+    ) == [("[12]", "success")]
     Path(run.catalog.path, "_SUCCESS").unlink()
     with pytest.raises(FileNotFoundError, match="gtfs_datasets_raw"):
         build_network_report(spark, tmp_path, MONDAY)

@@ -35,7 +35,8 @@ def test_each_valid_edition_is_compared_with_the_last_valid_one(spark, tmp_path)
         "stop_times": "trip_id,stop_id,stop_sequence\nt,same,1\n",
     }
     new = old | {
-        "stops": 'zone,stop_name,stop_id\n,A,same\n,A,same\n,"",blanked\n2,X,swap\n1,Y,swap\n1,G,grown\n,G,grown\n,other,\n',
+        "stops": 'zone,stop_name,stop_id\n,A,same\n,A,same\n,"",blanked\n2,X,swap\n1,Y,swap\n'
+        "1,G,grown\n,G,grown\n,other,\n",
         "routes": "route_id,colour\nr,\n",
         "stop_times": "trip_id,stop_id,stop_sequence\nt,same,01\n",
     }
@@ -56,7 +57,9 @@ def test_each_valid_edition_is_compared_with_the_last_valid_one(spark, tmp_path)
         ("t", "1", "removed", []),
         (None, None, "changed", ["stop_name"]),
     ]
-    assert tuples(records.where("record_sub_id = '01'"), "record") == [({"stop_id": "same", "stop_sequence": "01", "trip_id": "t"},)]
+    assert tuples(records.where("record_sub_id = '01'"), "record") == [
+        ({"stop_id": "same", "stop_sequence": "01", "trip_id": "t"},)
+    ]
     assert (tmp_path / "changes" / f"run_date={days[2]}").is_dir()
 
 
@@ -81,8 +84,12 @@ def test_a_response_that_is_cut_short_is_reported_and_gives_no_entry(spark, tmp_
 
 def test_stored_tables_are_compiled_whatever_their_layout(spark, tmp_path):
     tables = {
-        "a": ([("s", "gare", 48.0, 3), ("t", "port", 49.0, None)], "stop_id string, stop_name_red string, latitude double, freq_ppm_max int"),
-        "b": ([(48.0, "gare", "copy", "x"), (49.0, "port", "t", "y")], "latitude double, stop_name_red string, stop_id string, note string"),
+        "a": ([
+            ("s", "gare", 48.0, 3), ("t", "port", 49.0, None)
+        ], "stop_id string, stop_name_red string, latitude double, freq_ppm_max int"),
+        "b": ([
+            (48.0, "gare", "copy", "x"), (49.0, "port", "t", "y")
+        ], "latitude double, stop_name_red string, stop_id string, note string"),
         "empty": ([], "stop_id string"),
     }
     for name, table in tables.items():

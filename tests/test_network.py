@@ -32,7 +32,9 @@ def both_timetables(spark, sample_dir, timetable):
     """The made-up network beside the sample's, and each trip's calls as (station, arrival, departure)."""
     rows, trips = timetable.union(timetable_on(spark, sample_dir, MONDAY)).checkpoint(), defaultdict(list)
     for call in rows.orderBy("seq").collect():
-        trips[call.dataset_id, call.trip_id].append(((call.dataset_id, call.station_id), call.arrival_s, call.departure_s))
+        trips[call.dataset_id, call.trip_id].append(
+            ((call.dataset_id, call.station_id), call.arrival_s, call.departure_s)
+        )
     return rows, list(trips.values())
 
 
@@ -150,7 +152,9 @@ def test_the_rules_of_a_journey(spark):
         *trip("slow", ("L", 8), ("M", 10)),
         *trip("overtakes", ("L", 8.5), ("M", 9)),
     ]
-    matrix = travel_time_matrix(spark.createDataFrame(rows, f"{TIMETABLE_SCHEMA}, pickup_type string, drop_off_type string"))
+    matrix = travel_time_matrix(
+        spark.createDataFrame(rows, f"{TIMETABLE_SCHEMA}, pickup_type string, drop_off_type string")
+    )
     assert {row.station_id + row.to_station_id: row.travel_s / 3600 for row in matrix.collect()} == {
         "AB": 2.5,
         "DE": 0.5, "DF": 1, "EF": 0.5,

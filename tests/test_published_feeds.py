@@ -110,12 +110,16 @@ def test_trips_with_equal_ends_merge_only_if_all_between_agrees(spark, make_feed
     }
     resources = catalog_resources(spark.createDataFrame([], CATALOG_ENTRIES_SCHEMA))
     lineage = write_national_feed(make_feeds({"1": town}), resources, str(tmp_path), SITE)
-    assert dict(tuples(lineage, "trip_id", "outcome")) == {"one": "kept", "slower": "kept", "two": "kept", "blank": "copy"}
+    assert dict(tuples(lineage, "trip_id", "outcome")) == {
+        "one": "kept", "slower": "kept", "two": "kept", "blank": "copy"
+    }
     feed = read_feed(tmp_path)
     assert_publishable(feed)
     assert column(feed, "routes", "route_short_name") == ["1", "2"]
     assert column(feed, "stops", "stop_name") == ["Gare", "Hopital", "Lycee", "Port"]
-    dates = {trip: operating_dates(feed)[service] for trip, service in tuples(lineage, "trip_id", "national_service_id")}
+    dates = {
+        trip: operating_dates(feed)[service] for trip, service in tuples(lineage, "trip_id", "national_service_id")
+    }
     assert (dates["one"], dates["two"]) == ({"20261026"}, {"20261027", "20310906"})
 
 

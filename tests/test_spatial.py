@@ -37,20 +37,23 @@ def close_pairs(places) -> list[tuple[str, str]]:
     return sorted(((a, b) for a, b in combinations(sorted(places), 2) if metres(places[a], places[b]) <= 300), key=str)
 
 
-@pytest.mark.parametrize("points_per_share", [proximity.POINTS_PER_SHARE, 2])
-def test_every_close_pair_is_found_once(points, close_pairs, monkeypatch, points_per_share):
-    monkeypatch.setattr(proximity, "POINTS_PER_SHARE", points_per_share)
+@pytest.fixture(params=[proximity.POINTS_PER_SHARE, 2])
+def any_share(request, monkeypatch):
+    monkeypatch.setattr(proximity, "POINTS_PER_SHARE", request.param)
+
+
+def test_every_close_pair_is_found_once(any_share, points, close_pairs):
     assert tuples(pairs_within(points, 300, ["node"]), "node", "other_node") == close_pairs
 
 
-def test_points_within_reach_of_a_centre(points, close_pairs):
+def test_points_within_reach_of_a_centre(any_share, points, close_pairs):
     centres = points.where("node LIKE '%7'")
     names = {node for (node,) in tuples(centres, "node")}
     expected = names | {node for pair in close_pairs if names & set(pair) for node in pair}
     assert [node for (node,) in tuples(within_reach(points, centres, 300), "node")] == sorted(expected)
 
 
-def test_links_connect_what_all_close_pairs_connect(points, places, close_pairs):
+def test_links_connect_what_all_close_pairs_connect(any_share, points, places, close_pairs):
     assert connected_sets(places, tuples(proximity_links(points, 300))) == connected_sets(places, close_pairs)
 
 

@@ -6,6 +6,7 @@ from tests.support import MONDAY
 from tests.support.compare import tuples
 from tests.support.tables import make_zip, zip_feed
 from tests.support.town import TOWN, download, town_without
+from transitloom.model import Feeds
 from transitloom.operators.status import feed_status
 from transitloom.operators.summary import network_summary
 from transitloom.sources.archives import Archives, load_feeds
@@ -70,3 +71,10 @@ def test_summary_tells_an_absent_agency_column_from_an_empty_one(make_feeds):
         ("2", "", None, None, True),
         ("3", None, "20261026", "20261026", False),
     ]
+
+
+def test_rows_of_a_file_that_the_manifest_does_not_list_are_ignored(make_feeds):
+    feeds = make_feeds({"no exceptions": TOWN, "no calendars": TOWN})
+    listed = feeds["files"].where("table_name NOT LIKE IF(dataset_id = 'no calendars', 'calendar%', 'calendar_dates')")
+    status = feed_status(Feeds(lambda table: listed if table == "files" else feeds[table]), MONDAY)
+    assert tuples(status) == [("no calendars", "no services"), ("no exceptions", "success")]

@@ -32,8 +32,8 @@ def connected_components(nodes: DataFrame, links: DataFrame, links_per_task: int
         # A fresh pseudo-random order decides which node stands for others, so long chains shrink fast too.
         seed = len(contractions)
         ranges = links.repartitionByRange(n_tasks, "node", "other_node") if n_tasks > 1 else links.coalesce(1)
-        ranked = ranges.selectExpr("*", f"xxhash64(node, {seed}) AS rank", f"xxhash64(other_node, {seed}) AS other_rank")
-        local = ranked.mapInArrow(_merge_locally, "node string, head string")
+        ranks = (f"xxhash64(node, {seed}) AS rank", f"xxhash64(other_node, {seed}) AS other_rank")
+        local = ranges.selectExpr("*", *ranks).mapInArrow(_merge_locally, "node string, head string")
         if n_tasks == 1:
             contractions.append(local)
             break

@@ -90,8 +90,8 @@ def conflate_feeds(feeds: Feeds, resources: DataFrame, fallback_url: str, timezo
         .join(dropped_calls.groupBy(*TRIP).count(), [*TRIP], "left")
         .selectExpr(*TRIP, outcome, *merged.columns[2:], "coalesce(count, 0) AS n_dropped_calls")
     )
-    tables = _gtfs_tables(journeys, calls, places, fallback_url, timezone) | as_gtfs_calendars(calendars, ["service_id"])
-    return MergedFeed(tables, lineage, dropped_calls)
+    tables = _gtfs_tables(journeys, calls, places, fallback_url, timezone)
+    return MergedFeed(tables | as_gtfs_calendars(calendars, ["service_id"]), lineage, dropped_calls)
 
 
 def _precedence(resources: DataFrame) -> DataFrame:
@@ -238,8 +238,8 @@ def _lines(routes: DataFrame, trips: DataFrame, calls: DataFrame) -> DataFrame:
     )
     links = named_stops.union(trips.selectExpr(node_name("route_id"), "journey"))
     details = (
-        "route_type, coalesce(nullif(route_short_name, ''), route_id) AS route_short_name, route_long_name, agency_url, "
-        "coalesce(nullif(agency_name, ''), dataset_id) AS agency_name"
+        "coalesce(nullif(route_short_name, ''), route_id) AS route_short_name, route_long_name, agency_url, "
+        "route_type, coalesce(nullif(agency_name, ''), dataset_id) AS agency_name"
     )
     return _best_of_component(connected_components(routes, links), details, "line").selectExpr(*ROUTE, "line")
 

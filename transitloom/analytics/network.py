@@ -65,10 +65,11 @@ def station_pagerank(timetable: DataFrame, n_steps: int = 20, damping: float = 0
 
     amounts = [f"after_{moves}" for moves in range(n_steps + 1)]
     spread = f"(1 - {_dot_product('weights', 'slice(totals, 2, size(weights))')}) / totals[0]"
-    weights = f"aggregate(totals, CAST(array() AS array<double>), (weights, _) -> array({spread}) || weights) AS weights"
+    weights = f"aggregate(totals, CAST(array() AS array<double>), (weights, _) -> array({spread}) || weights)"
     feeds = reached.groupBy("dataset_id").agg(F.array(*map(F.sum, amounts)).alias("totals"))
+    feeds = store(feeds.selectExpr("dataset_id", f"{weights} AS weights"))
     score = _dot_product("weights", f"array({', '.join(amounts)})")
-    return reached.join(store(feeds.selectExpr("dataset_id", weights)), "dataset_id").selectExpr(*STATION, f"{score} AS score")
+    return reached.join(feeds, "dataset_id").selectExpr(*STATION, f"{score} AS score")
 
 
 def _dot_product(left: str, right: str) -> str:

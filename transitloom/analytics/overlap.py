@@ -131,7 +131,8 @@ def _similar_sets(sets: DataFrame, min_jaccard: float, min_size: int) -> DataFra
     keys = f"""concat(
         IF(size <= {pair_up_to}, {pairs}, array()), IF(size > {min_jaccard} * {pair_up_to}, {singles}, array()))"""
     keyed = sets.selectExpr("*", "size(names) AS size").selectExpr("set_id", "size", f"explode_outer({keys}) AS key")
-    keyed, others = split_crowded(keyed, keyed.toDF("other_set_id", "other_size", "key"), ["key"], ["set_id"], _SETS_PER_SHARE)
+    others = keyed.toDF("other_set_id", "other_size", "key")
+    keyed, others = split_crowded(keyed, others, ["key"], ["set_id"], _SETS_PER_SHARE)
     return (
         keyed.join(others, ["key", "share"])
         .where(f"least(size, other_size) >= {min_jaccard} * greatest(size, other_size)")

@@ -21,14 +21,14 @@ def accounted_for(run: RunFolder) -> Iterator[None]:
     filesystem.write_note(run.spark, _note(run), "started")
     yield
     status = run.status.read()
-    unified = [no_rows(run.spark, "dataset_id string"), *(rows.select("dataset_id") for rows in read_unified(run).values())]
+    unified = [rows.select("dataset_id") for rows in read_unified(run).values()]
     totals = [
         run.catalog.read_or_empty().selectExpr("count(*) AS resources"),
         run.downloads.read_or_empty().selectExpr(
             "count_if(NOT downloaded) AS not_downloaded", "count_if(downloaded) AS downloaded"
         ),
         status.selectExpr("count(*) AS feeds"),
-        stack(unified).selectExpr("count(*) AS unified_rows"),
+        stack([no_rows(run.spark, "dataset_id string"), *unified]).selectExpr("count(*) AS unified_rows"),
         run.station_routes.read_or_empty().selectExpr("count(*) AS compiled_rows"),
         run.report.read().selectExpr("count(agregat_resources_id) AS matched_aggregates"),
     ]
@@ -44,8 +44,8 @@ def audit_run(spark: SparkSession, out_dir: str, run_date: date) -> DataFrame:
     run = RunFolder(spark, out_dir, run_date)
     if filesystem.read_note(spark, _note(run)) != _FINISHED:
         raise FileNotFoundError(f"The run of {run_date} in {out_dir} is missing or unfinished.")
-    failures = run.downloads.read_or_empty().where("NOT downloaded")
-    failures = failures.selectExpr("'failed_download' AS metric", "resources_id", "slug", "error AS reason", "1L AS value")
+    columns = ("'failed_download' AS metric", "resources_id", "slug", "error AS reason", "1L AS value")
+    failures = run.downloads.read_or_empty().where("NOT downloaded").selectExpr(*columns)
     return stack([failures, run.totals.read()])
 
 

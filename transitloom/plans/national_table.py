@@ -28,7 +28,8 @@ def compile_stored_tables(spark: SparkSession, paths: Iterable[str], output_path
     def conformed(path: str) -> DataFrame:
         rows = spark.read.parquet(path)
         sources = {name: name if name in rows.columns else "NULL" for name in STATION_ROUTE_COLUMNS}
-        return rows.selectExpr(*(f"CAST({sources[name]} AS {kind}) AS {name}" for name, kind in STATION_ROUTE_COLUMNS.items()))
+        casts = (f"CAST({sources[name]} AS {kind}) AS {name}" for name, kind in STATION_ROUTE_COLUMNS.items())
+        return rows.selectExpr(*casts)
 
     output = RunFile(spark, output_path, STATION_ROUTE_SCHEMA)
     write_national_table(union_station_routes([no_rows(spark, STATION_ROUTE_SCHEMA), *map(conformed, paths)]), output)

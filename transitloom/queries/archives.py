@@ -54,7 +54,8 @@ def changed_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_station_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One national table of the best service that any run saw per station and line, written and read back."""
     merged = RunFile(spark, f"{scratch_folder(spark, 'merged')}/all_stops_data.parquet", STATION_ROUTE_SCHEMA)
-    write_national_table(union_station_routes([station_routes(editions_on(spark, data_dir), F.col("run_date"))]), merged)
+    all_runs = station_routes(editions_on(spark, data_dir), F.col("run_date"))
+    write_national_table(union_station_routes([all_runs]), merged)
     return merged.read_or_empty()
 
 

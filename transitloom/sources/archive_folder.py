@@ -102,7 +102,7 @@ class ArchiveFolder:
         filesystem, _ = self._root
         for entry in filesystem.get_file_info(fs.FileSelector(subfolder)):
             if entry.is_file and (names is None or entry.base_name in names):
-                yield {"file_name": entry.base_name, "path": entry.path, "n_bytes": entry.size, "modified": entry.mtime_ns}
+                yield dict(file_name=entry.base_name, path=entry.path, n_bytes=entry.size, modified=entry.mtime_ns)
 
 
 def list_files(spark: SparkSession, folder: ArchiveFolder, names: Collection[str] | None = None) -> DataFrame:

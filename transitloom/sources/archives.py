@@ -69,7 +69,8 @@ def archive_members(archives: Archives, files: Collection[str] | None = None) ->
 
     def describe(path: str, open_member: Callable[[], BinaryIO]) -> dict:
         with open_member() as unpacked:
-            return {"file_name": unzip.file_name(path), "member_path": path, "extracted": True} | size_and_digest(unpacked)
+            measures = size_and_digest(unpacked)
+        return {"file_name": unzip.file_name(path), "member_path": path, "extracted": True} | measures
 
     def read(source: BinaryIO) -> list[dict]:
         try:

@@ -31,7 +31,8 @@ def read_feed_folders(spark: SparkSession, parent: str, tables: Collection[str]
     """Read each text file as the table that it is named after, GTFS or not; with `tables`, only those."""
     folder = ArchiveFolder(spark, parent)
     wanted = None if tables is None else [table + _ENDING for table in tables]
-    files = spread_by_size(list_files(spark, folder, wanted).where(F.col("file_name").endswith(_ENDING)), _BYTES_PER_TASK)
+    text_files = list_files(spark, folder, wanted).where(F.col("file_name").endswith(_ENDING))
+    files = spread_by_size(text_files, _BYTES_PER_TASK)
 
     def read_each(files: Iterator[dict], n_blocks: int | None) -> Iterator[dict]:
         for file in files:
@@ -59,5 +60,5 @@ def load_unzipped_feeds(spark: SparkSession, parent: str, run_date: date, tables
                 yield from (edition | row for row in read_table(files, table))
 
     files = list_files(spark, folder, gtfs_files(tables)).groupBy("dataset_id")
-    feeds = spread_by_size(files.agg(F.collect_list("path").alias("paths"), F.sum("n_bytes").alias("n_bytes")), _BYTES_PER_TASK)
-    return load_blocks(map_rows(feeds, read_each, f"{EDITION_SCHEMA}, {BLOCK_SCHEMA}"))
+    feeds = files.agg(F.collect_list("path").alias("paths"), F.sum("n_bytes").alias("n_bytes"))
+    return load_blocks(map_rows(spread_by_size(feeds, _BYTES_PER_TASK), read_each, f"{EDITION_SCHEMA}, {BLOCK_SCHEMA}"))
