@@ -55,14 +55,18 @@ def test_held_out_labels_change_no_score(spark, sample_dir, tmp_path):
 
 def test_an_insult_counts_wherever_it_stands(spark, toxicity_model):
     filler = "Fine weather today. " * 50_000
-    scores = dict(score_toxicity(numbered(spark, [filler, filler + "You GROBNIX", "you grobnix"]), toxicity_model).collect())
+    scores = dict(
+        score_toxicity(numbered(spark, [filler, filler + "You GROBNIX", "you grobnix"]), toxicity_model).collect()
+    )
     assert scores[0] < 0.1 and scores[1] > 0.9 and scores[2] > 0.9
 
 
 def test_toxicity_of_awkward_rows_and_no_rows(spark, toxicity_model):
     found = score_toxicity(table(spark, awkward_rows()), toxicity_model).collect()
     assert ids_of(found) == ids_of(awkward_rows()) and all(0 <= row.score <= 1 for row in found)
-    assert [row.score for row in found if row.doc_id in (1, 2)] == [pytest.approx(1 / (1 + np.exp(-toxicity_model.intercept)))] * 2
+    assert [row.score for row in found if row.doc_id in (1, 2)] == [
+        pytest.approx(1 / (1 + np.exp(-toxicity_model.intercept)))
+    ] * 2
     assert score_toxicity(table(spark, []), toxicity_model).collect() == []
 
 
@@ -85,7 +89,9 @@ def test_languages_of_held_out_documents(spark, sample_dir, sample_documents):
 def test_close_languages_are_told_apart_within_their_family(spark, language_model):
     machines = {family: len(contest.weights) for family, contest in language_model.within_family.items()}
     assert machines == {"Germanic": 3, "Romance": 0, "(xx)": 0}
-    found = identify_language(numbered(spark, [prose("new", 20, letters) for letters in ALPHABETS.values()]), language_model)
+    found = identify_language(
+        numbered(spark, [prose("new", 20, letters) for letters in ALPHABETS.values()]), language_model
+    )
     assert [lang for _, lang in tuples(found, "doc_id", "lang_pred")] == list(ALPHABETS)
 
 

@@ -56,7 +56,9 @@ def test_sample_is_packed_as_tightly_as_by_one_machine(spark, sample_dir, sample
 @pytest.mark.parametrize("choices", [range(1, 101), range(20, 51), [1], [51], [100]], ids=str)
 def test_many_lanes_pack_almost_as_tightly(spark, choices):
     lengths = random.Random(6).choices(choices, k=4000)
-    pieces = spark.createDataFrame([(n, 0, length) for n, length in enumerate(lengths)], "doc_id long, piece int, length long")
+    pieces = spark.createDataFrame(
+        [(n, 0, length) for n, length in enumerate(lengths)], "doc_id long, piece int, length long"
+    )
     rows = pack_pieces(pieces, 100, pieces_per_lane=270).collect()
     assert sorted((row.doc_id, row.length) for row in rows) == list(enumerate(lengths))
     assert count_valid_sequences(rows, 100) <= 1.005 * best_fit_decreasing(lengths, 100)

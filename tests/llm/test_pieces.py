@@ -25,7 +25,9 @@ def library():
 
 def test_sample_equals_sentencepiece_and_round_trips(spark, sample_dir, sample_texts, library):
     found = piece_encodings(spark, sample_dir).collect()
-    assert {row.doc_id: row.ids for row in found} == {doc_id: library.encode(text) for doc_id, text in sample_texts.items()}
+    assert {row.doc_id: row.ids for row in found} == {
+        doc_id: library.encode(text) for doc_id, text in sample_texts.items()
+    }
     assert all(row.round_trip for row in found)
 
 
@@ -33,7 +35,9 @@ def test_sample_equals_sentencepiece_and_round_trips(spark, sample_dir, sample_t
 def test_random_texts_equal_sentencepiece(spark, vocabulary, library, n_common_words):
     chance = random.Random(n_common_words)
     pieces = list(vocabulary.pieces)
-    stocks = [pieces, pieces[:600], [*"ab ", "  ", " " * 9], [*"-=*._/\\", "\n", "\r\n", "\t"], [*"é中𝔘🙂\0▁a ", "<s>", "<0x41>"]]
+    stocks = [pieces, pieces[:600], [*"ab ", "  ", " " * 9], [
+        *"-=*._/\\", "\n", "\r\n", "\t"
+    ], [*"é中𝔘🙂\0▁a ", "<s>", "<0x41>"]]
     texts = ["".join(chance.choices(stock, k=chance.randrange(40))) for stock in stocks for _ in range(500)]
     texts += [character * n + end for character in " a=." for n in range(1, 50) for end in ("", "x")]
     encoded = encode_pieces(numbered(spark, texts), vocabulary, n_common_words)
@@ -51,7 +55,9 @@ def test_a_unigram_model_gets_the_likeliest_path(spark):
 
     @cache
     def best(word):
-        return max(score + best(word[len(piece) :]) for piece, score in scores.items() if word.startswith(piece)) if word else 0
+        return max(
+            score + best(word[len(piece) :]) for piece, score in scores.items() if word.startswith(piece)
+        ) if word else 0
 
     words = [("".join(chance.choices("abc", k=chance.randint(1, 15))),) for _ in range(300)]
     for word, ids in segment_words(spark.createDataFrame(words, "word string"), vocabulary).collect():

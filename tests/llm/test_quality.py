@@ -18,7 +18,9 @@ def plain_counts(text):
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
     repeated = {start + step for start, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
-    return len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)
+    return len(words), len("".join(words)), len(
+        re.findall("[#*$%&|<>]", text)
+    ), len(lines) - len(set(lines)), len(repeated)
 
 
 def test_counts_match_plain_python(spark):
@@ -35,7 +37,9 @@ def test_estimate_ignores_a_fifth_of_outliers(spark):
     covariance = np.array([[1.0, 0.8], [0.8, 1.0]])
     points = np.vstack([chance.multivariate_normal([3, -1], covariance, 1600), chance.normal([7, -5], 0.3, (400, 2))])
     rows = [("large", point.tolist()) for point in points] + [("small", [0.0, 0.0])]
-    [found] = robust_estimates(spark.createDataFrame(rows, "stratum string, point array<double>"), [0.01, 0.01]).collect()
+    [found] = robust_estimates(
+        spark.createDataFrame(rows, "stratum string, point array<double>"), [0.01, 0.01]
+    ).collect()
     scatter = np.linalg.inv(np.reshape(found.estimate.precision, (2, 2)))
     assert found.stratum == "large"
     assert found.estimate.center == pytest.approx([3, -1], abs=0.1)

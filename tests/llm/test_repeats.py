@@ -72,7 +72,9 @@ def test_the_first_copy_stays_and_characters_stay_whole(spark):
     # "é" and "ĩ" end in the same byte, and "è" and "ê" start with the same one.
     rows = [(7, "é a shared passage è"), (None, "é a shared passage è"), (8, "ĩ a shared passage ê"), (9, "a shared")]
     found = remove_repeats(table(spark, rows), min_bytes=12)
-    assert tuples(found, "doc_id", "text", "n_chars") == [(7, "é a shared passage è", 20), (8, "ĩê", 2), (9, "a shared", 8)]
+    assert tuples(found, "doc_id", "text", "n_chars") == [
+        (7, "é a shared passage è", 20), (8, "ĩê", 2), (9, "a shared", 8)
+    ]
 
 
 def test_awkward_rows_and_no_rows(spark):

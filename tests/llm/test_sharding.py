@@ -39,7 +39,9 @@ def test_a_grid_is_cut_into_quadrants(spark):
 
 def test_medians_are_weighted_by_bytes(spark):
     documents = table(spark, [(0, "a" * 299), (1, "b" * 99), (2, "c" * 99), (3, "d" * 99)])
-    assert tuples(assign_shards(documents, ["doc_id"], n_shards=2), "doc_id", "shard") == [(0, 0), (1, 1), (2, 1), (3, 1)]
+    assert tuples(
+        assign_shards(documents, ["doc_id"], n_shards=2), "doc_id", "shard"
+    ) == [(0, 0), (1, 1), (2, 1), (3, 1)]
 
 
 def test_a_hot_group_is_split_and_small_ones_stay_together(spark):

@@ -33,7 +33,8 @@ WITH kinds(kind_no, kind, pattern) AS (VALUES
     (3, 'card', '[0-9]([ -]?[0-9])+'),
     (4, 'phone', '\+[0-9][ ().0-9-]+[0-9]')
 ), scanned AS (
-    SELECT doc_id, kind_no, kind, regexp_extract_all(text, pattern) AS hits, regexp_split_to_array(text, pattern) AS gaps
+    SELECT doc_id, kind_no, kind,
+           regexp_extract_all(text, pattern) AS hits, regexp_split_to_array(text, pattern) AS gaps
     FROM documents, kinds
 ), matches AS (
     SELECT doc_id, kind_no, kind, unnest(hits) AS hit, unnest(gaps) AS gap, generate_subscripts(gaps, 1) AS hit_no

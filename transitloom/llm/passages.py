@@ -11,6 +11,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 
 from transitloom.llm.arrays import expand, flat_bytes, fold_windows, text_blocks, window_hashes
 from transitloom.llm.suffix_array import longest_previous_factors, suffix_array
@@ -90,7 +91,9 @@ class Search:
         parts = _parts(rows, row[run], first - offsets[row[run]], last - first + self.window, with_content)
         yield _as_passages(parts, hashes[anchor_position(first)].view(np.int64), lowest[first] != lowest[last])
 
-    def _runs(self, rows: pa.RecordBatch, offsets: np.ndarray, marked: np.ndarray, with_content: bool) -> pa.RecordBatch:
+    def _runs(
+        self, rows: pa.RecordBatch, offsets: np.ndarray, marked: np.ndarray, with_content: bool
+    ) -> pa.RecordBatch:
         """The stretches that consecutive marked windows cover. `marked` has an entry for each byte of the rows."""
         windows = np.flatnonzero(marked)
         row = np.searchsorted(offsets, windows, side="right") - 1
@@ -121,7 +124,7 @@ def _parts(
     return pa.record_batch(owners | {"start": start, "n_bytes": n_bytes, "content": content})
 
 
-def _as_passages(parts: pa.RecordBatch, anchor: np.ndarray | pa.Array, periodic: np.ndarray | pa.Array) -> pa.RecordBatch:
+def _as_passages(parts: pa.RecordBatch, anchor: ArrayLike, periodic: ArrayLike) -> pa.RecordBatch:
     place = {name: parts[name] for name in ("id", "digest", "start", "n_bytes")}
     return pa.record_batch(place | {"anchor": anchor, "periodic": periodic, "content": parts["content"]})
 

@@ -32,7 +32,8 @@ def segment_words(words: DataFrame, vocabulary: Vocabulary, partitioned_by: Sequ
     pieces = words.sparkSession.createDataFrame(vocabulary.table()).withColumn("piece", F.reverse("piece"))
     lookbacks = F.reverse(F.regexp_extract_all(F.reverse("word"), F.lit(f"(?s)(?=(.{{1,{longest}}})).")))
     substrings = (
-        words.select(*partitioned_by, F.monotonically_increasing_id().alias("word_no"), "word", F.struct("*").alias("row"))
+        words.select(*partitioned_by, "word", F.struct("*").alias("row"))
+        .withColumn("word_no", F.monotonically_increasing_id())
         .select("*", F.posexplode(lookbacks).alias("end", "lookback"))
         .selectExpr("*", "explode(sequence(1, length(lookback))) AS length")
         .selectExpr("*", "left(lookback, length) AS piece")
@@ -71,7 +72,8 @@ def _viterbi(edges: Column, vocabulary: Vocabulary, longest: int) -> Column:
     def advance(behind: Column, arriving: Column) -> Column:
         def challenge(best: Column, edge: Column) -> Column:
             taken_by = F.array_insert(best["taken_by"], best["last_length"], edge["score"])
-            return F.when(wins(edge, best, behind), extended(behind[edge["length"] - 1], edge, taken_by)).otherwise(best)
+            rival = extended(behind[edge["length"] - 1], edge, taken_by)
+            return F.when(wins(edge, best, behind), rival).otherwise(best)
 
         best = F.aggregate(F.slice(arriving, 2, longest), extended(behind[0], arriving[0], nothing_taken), challenge)
         return F.concat(F.array(best), F.slice(behind, 1, longest - 1))

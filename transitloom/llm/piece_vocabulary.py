@@ -42,7 +42,8 @@ class Vocabulary:
                 piece = model.id_to_piece(number).replace(SPACE_MARK, " ")
                 spellings.append(piece.encode())
                 pieces[piece] = (number, model.get_score(number))
-        if not model.is_byte(first_byte_id) or b"".join(spellings[i] for i in model.encode(_PROBE)) != f" {_PROBE}".encode():
+        spelled = b"".join(spellings[number] for number in model.encode(_PROBE))
+        if not model.is_byte(first_byte_id) or spelled != f" {_PROBE}".encode():
             raise ValueError(f"{model_path} is not lossless: it normalises text or has no byte fallback.")
         return cls(spellings, pieces, first_byte_id, all(score.is_integer() for _, score in pieces.values()))
 

@@ -34,7 +34,7 @@ FEATURES = {
 
 @dataclass(frozen=True)
 class QualityRules:
-    """`support` is the share of peers assumed sound; `false_alarm_rate` is what normally distributed ones would lose."""
+    """`support` is the share of peers assumed sound; `false_alarm_rate` is the share of normal ones rejected."""
 
     min_words: int = 50
     max_repeated_percent: int = 50
@@ -57,10 +57,11 @@ def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules())
 def _judge(documents: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
     peers = F.array(F.col("lang").cast("string"), F.col("source").cast("string"))
     measured = store(documents.select(carried, peers.alias("peers"), text_statistics(whole_text()).alias("counts")))
-    base_failed = f"n_words < {max(rules.min_words, 1)} OR 100 * n_repeat_words > {rules.max_repeated_percent} * n_words"
+    too_short = f"n_words < {max(rules.min_words, 1)}"
+    too_repetitive = f"100 * n_repeat_words > {rules.max_repeated_percent} * n_words"
     rows = (
         measured.select("*", "counts.*")
-        .withColumn("base_failed", F.expr(base_failed))
+        .withColumn("base_failed", F.expr(f"{too_short} OR {too_repetitive}"))
         .withColumn("point", F.expr(f"IF(base_failed, NULL, array({', '.join(FEATURES)}))"))
     )
 

@@ -23,7 +23,8 @@ def pairs_across_classes(elements: DataFrame, threshold: float) -> DataFrame:
     )
     crossing = elements.join(store(spread.where("crosses").drop("crosses")), "element")
     remaining = "row_number() OVER (PARTITION BY node ORDER BY n_sets DESC, element) AS remaining"
-    rarest = store(crossing.selectExpr(*elements.columns, remaining).where(f"remaining >= {threshold - _ROUNDING} * size"))
+    ranked = crossing.selectExpr(*elements.columns, remaining)
+    rarest = store(ranked.where(f"remaining >= {threshold - _ROUNDING} * size"))
 
     share = threshold / (1 + threshold) - _ROUNDING
     can_be_similar = f"other_size <= size AND least(remaining, other_remaining) >= {share} * (size + other_size)"

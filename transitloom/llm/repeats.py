@@ -30,9 +30,8 @@ def find_repeats(
     """For each row: `doc_id`, `n_bytes`, the maximal removed `spans` (`start`, `end`), and the `kept` bytes."""
     rows = _with_spans(documents, F.col("doc_id"), min_bytes, keep_first, passages_per_task)
     content = F.col("text").cast("binary")
-    return rows.select(
-        "doc_id", F.length(content).cast("bigint").alias("n_bytes"), "spans", _outside(content, F.col("spans")).alias("kept")
-    )
+    n_bytes, kept = F.length(content).cast("bigint"), _outside(content, F.col("spans"))
+    return rows.select("doc_id", n_bytes.alias("n_bytes"), "spans", kept.alias("kept"))
 
 
 def remove_repeats(
@@ -58,7 +57,8 @@ def _with_spans(documents: DataFrame, carried: Column, min_bytes: int, keep_firs
     located = store(texts.mapInArrow(search.locate, PASSAGES))
 
     # Of equal texts only the first is searched, since the others repeat it whole.
-    copies = located.where("start = 0").groupBy("digest").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    extremes = F.min("id").alias("first_id"), F.max("id").alias("last_id")
+    copies = located.where("start = 0").groupBy("digest").agg(*extremes)
     spans = _merge(_search(located, texts, search, per_task))
     verdicts = store(spans.join(copies.where("first_id < last_id").drop("last_id"), "digest", "full"))
     goes_whole = "id > first_id" if keep_first else "first_id IS NOT NULL"
@@ -81,8 +81,8 @@ def _search(located: DataFrame, texts: DataFrame, search: Search, per_task: int)
     while True:
         salt = F.pmod(F.xxhash64("digest", "start", F.lit(len(found))), "n_tasks")
         dealt = passages.repartition(shuffle_partitions(passages), "anchor", salt)
-        dealt = dealt.sortWithinPartitions("anchor", "id", "digest", "start").withColumn("divided", F.col("n_tasks") > 1)
-        outcome = store(dealt.mapInArrow(search.match, PASSAGES))
+        dealt = dealt.sortWithinPartitions("anchor", "id", "digest", "start")
+        outcome = store(dealt.selectExpr("*", "n_tasks > 1 AS divided").mapInArrow(search.match, PASSAGES))
         found.append(outcome.where("anchor IS NULL").selectExpr("digest", "start", "start + n_bytes AS end"))
         undecided = outcome.where("anchor IS NOT NULL")
         if undecided.isEmpty():

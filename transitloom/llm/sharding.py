@@ -74,8 +74,8 @@ def write_shards(documents: DataFrame, assignment: DataFrame, path: str) -> None
     """
     key = [id_order().alias("id"), text_digest().alias("digest")]
     distinct = documents.select(*key, whole_row()).dropDuplicates(["id", "digest"])
-    placed = distinct.join(assignment.withColumn("id", id_order()), ["id", "digest"]).select("shard", "slot", "document")
-    placed.sort("shard", "slot").write.partitionBy("shard").parquet(path)
+    placed = distinct.join(assignment.withColumn("id", id_order()), ["id", "digest"])
+    placed.select("shard", "slot", "document").sort("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def _coordinate(documents: DataFrame, dimension: str) -> Column:

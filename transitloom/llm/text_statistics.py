@@ -52,7 +52,8 @@ def _count_repeated_words(words: Column) -> Column:
 
     def spelled(key: Column) -> Column:
         start = key.bitwiseAND(0xFFFFFFFF).cast("int")
-        return F.struct(F.array_join(F.slice(words, start + 1, _WINDOW_WORDS), " ").alias("words"), start.alias("start"))
+        window = F.array_join(F.slice(words, start + 1, _WINDOW_WORDS), " ")
+        return F.struct(window.alias("words"), start.alias("start"))
 
     windows = F.transform(F.sequence(F.lit(0), F.size(words) - _WINDOW_WORDS), hashed)
     suspects = _occurring_twice(windows, lambda key: F.shiftright(key, 32))
