@@ -37,6 +37,7 @@ _NGRAM_SIZES = range(1, 5)
 _HASH_BITS = 14
 # A text's feature vector takes as much room as this many bytes of text do while they are worked on.
 _ROW_COST = 2048
+_BROADCAST_DRAWS = 1_000_000
 _EXCERPT_CHARS = 24
 _EPOCHS = 12
 _SLACK_COST = 10.0
@@ -142,7 +143,10 @@ def _draw_examples(documents: DataFrame, per_language: int) -> DataFrame:
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
     drawn = labelled.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= per_language)
-    return store(labelled.join(F.broadcast(drawn), ["lang", "draw"]).dropDuplicates(["lang", "draw"]))
+    drawn = store(drawn)
+    if drawn.count() <= _BROADCAST_DRAWS:
+        drawn = F.broadcast(drawn)
+    return store(labelled.join(drawn, ["lang", "draw"]).dropDuplicates(["lang", "draw"]))
 
 
 def _train_machines(examples: DataFrame, sides: Sequence[tuple[int, str, int, int]]) -> np.ndarray:
@@ -150,7 +154,7 @@ def _train_machines(examples: DataFrame, sides: Sequence[tuple[int, str, int, in
     if not sides:
         return np.zeros((0, 1 << _HASH_BITS), np.float32)
     plan = examples.sparkSession.createDataFrame(pa.table(list(zip(*sides)), ["machine", "lang", "sign", "quota"]))
-    dealt = examples.join(F.broadcast(plan), "lang").where("place <= quota").select("machine", "sign", "draw", "text")
+    dealt = examples.join(plan, "lang").where("place <= quota").select("machine", "sign", "draw", "text")
     machines = dealt.repartition(shuffle_partitions(dealt), "machine").groupBy("machine")
     trained = machines.applyInArrow(_train_machine, "machine long, weights array<float>").toArrow().sort_by("machine")
     return np.stack(trained["weights"].to_numpy())
