@@ -10,7 +10,6 @@ for the next superstep, which has fewer lanes. The last has one, which places ev
 """
 
 from bisect import bisect_left, insort
-from functools import partial
 from itertools import accumulate
 
 import pyarrow as pa
@@ -43,18 +42,20 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_lane: int = PIECES_
 
     Pieces of equal length rank by id. A sequence has the number of the piece that opened it.
     """
-    keyed = store(pieces).selectExpr("CAST(length AS BIGINT) AS size", "struct(*) AS row")
-    numbered, n_waiting = _rank_by_size(keyed, "row.doc_id", "row.piece")
+    # The rows may hold their tokens, so they wait in storage and are shuffled only to receive their places.
+    rows = store(pieces.selectExpr("struct(*) AS row", "monotonically_increasing_id() AS row_no"))
+    sizes = rows.selectExpr("row_no", "CAST(row.length AS BIGINT) AS size", "row.doc_id", "row.piece")
+    numbered, n_waiting = _rank_by_size(sizes, "doc_id", "piece")
     waiting = numbered.selectExpr("rank AS number", "size", "rank")
     gaps = no_rows(pieces.sparkSession, "size long, sequence_id long, rank long")
     n_lanes, placed = max(1, -(-n_waiting // pieces_per_lane)), []
     while True:
         lanes = stack([waiting, gaps]).withColumn("lane", F.col("rank") % n_lanes).groupBy("lane")
-        sweep = partial(_sweep, capacity=capacity, is_last=n_lanes == 1)
-        outcome = store(lanes.applyInArrow(lambda lane: sweep(lane), _OUTCOME))
+        outcome = store(lanes.applyInArrow(lambda lane: _sweep(lane, capacity, is_last=n_lanes == 1), _OUTCOME))
         placed.append(outcome.where("offset IS NOT NULL").selectExpr("number AS rank", "sequence_id", "offset"))
         if n_lanes == 1:
-            return numbered.join(stack(placed), "rank").select("row.*", "sequence_id", "offset")
+            places = numbered.join(stack(placed), "rank")
+            return rows.join(places, "row_no").select("row.*", "sequence_id", "offset")
 
         waiting, n_waiting = _rank_by_size(outcome.where("sequence_id IS NULL").select("number", "size"), "number")
         gaps, _ = _rank_by_size(outcome.where("number IS NULL").select("size", "sequence_id"), "sequence_id")
@@ -99,4 +100,5 @@ def _sweep(lane: pa.Table, capacity: int, is_last: bool) -> pa.Table:
         if room > length:
             insort(gaps, (room - length, sequence))
     outcome += [(None, room, sequence, None) for room, sequence in gaps]
-    return pa.table([pa.array(column, pa.int64()) for column in zip(*outcome)], ["number", "size", "sequence_id", "offset"])
+    columns = [pa.array(column, pa.int64()) for column in zip(*outcome)]
+    return pa.table(columns, ["number", "size", "sequence_id", "offset"])
