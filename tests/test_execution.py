@@ -10,8 +10,8 @@ from tests.support.compare import assert_same_rows, defined_result, dicts, tuple
 from tests.support.town import TOWN
 from transitloom.operators.lines import station_routes
 from transitloom.queries import archives, catalog, lines, network, quality, timetable
-from transitloom.scratch import scratch_folder
-from transitloom.sources.filesystem import is_complete, write_output
+from transitloom.scratch import scratch_folder, store, stored_result
+from transitloom.sources.filesystem import exists, write_output
 
 # What a large cluster sees: no table is small enough to broadcast, and hot partitions get split.
 AS_AT_SCALE = {
@@ -125,6 +125,19 @@ def test_working_storage_lies_in_the_sessions_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "test")
 
 
+def test_a_stored_result_removes_only_its_own_working_tables(spark):
+    given, working_files = store(spark.range(3)), []
+
+    @stored_result
+    def doubled(rows):
+        working = store(rows.selectExpr("2 * id AS id"))
+        working_files.extend(working.inputFiles())
+        return working
+
+    assert tuples(doubled(given)) == [(0,), (2,), (4,)] and given.count() == 3
+    assert working_files and not any(exists(spark, path) for path in working_files)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=pytest.fail)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -3,11 +3,15 @@
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SETTING = "spark.checkpoint.dir"
 _choosing_folder = threading.Lock()
+_working_tables: ContextVar[list[str]] = ContextVar("working_tables")
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -39,4 +43,24 @@ def store(rows: DataFrame) -> DataFrame:
     """Like `materialize`, but as Parquet. That costs more, and lets Spark plan joins from the true size."""
     path = scratch_folder(rows.sparkSession, "table")
     rows.write.parquet(path)
+    _working_tables.get([]).append(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def stored_result[**P](compute: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function store its result, and then remove the tables that it stored itself on the way there."""
+
+    @wraps(compute)
+    def run(*arguments: P.args, **options: P.kwargs) -> DataFrame:
+        made: list[str] = []
+        outer = _working_tables.set(made)
+        try:
+            rows = compute(*arguments, **options)
+        finally:
+            _working_tables.reset(outer)
+        result, spark = store(rows), rows.sparkSession
+        for folder in map(spark._jvm.org.apache.hadoop.fs.Path, made):
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return result
+
+    return run
