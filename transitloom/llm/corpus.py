@@ -22,7 +22,8 @@ def id_order() -> Column:
 
 def text_digest() -> Column:
     """96 bits that stand for the text, so that copies can be grouped without moving them."""
-    return F.struct(F.xxhash64(whole_text()).alias("high"), F.hash(whole_text()).alias("low"))
+    # This is the type that comes back from Parquet. With any other, a join would cast its key and shuffle again.
+    return F.struct(F.xxhash64(whole_text()), F.hash(whole_text())).cast("struct<high: bigint, low: int>")
 
 
 def whole_row() -> Column:
