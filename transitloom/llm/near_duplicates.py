@@ -5,7 +5,7 @@ reaches the threshold. A class is a connected set of links. No step pairs all th
 
 1. Equal texts become one node.
 2. Nodes that agree on a whole band of their signatures share a bucket. Each is compared with the bucket's
-   leader only, which joins up most of any group of copies, however large.
+   leader only, its most central member, which joins up most of any group of copies, however large.
 3. Where a bucket's other members still lie in several classes, `pairs_across_classes` finds the links
    between them, exactly.
 
@@ -15,6 +15,7 @@ six times in 100,000. Null, empty and blank texts form one class.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -101,12 +102,13 @@ def _classify(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame,
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """`bucket`, `node` and `leader` for the buckets that hold several nodes."""
-    banded = nodes.selectExpr("node", "signature.size", "posexplode(signature.buckets) AS (band, bucket)")
-    # The shortest text is the likeliest match where others add to a common passage; elsewhere any will do.
-    buckets = banded.groupBy("bucket").agg(
-        F.expr("min_by(node, IF(band % 2 = 0, size, node)) AS leader"), F.count("*").alias("n_nodes")
-    )
-    return store(banded.select("bucket", "node").join(store(buckets.where("n_nodes > 1").drop("n_nodes")), "bucket"))
+    banded = nodes.selectExpr("node", "explode(signature.buckets) AS bucket")
+    members = store(banded.join(store(banded.groupBy("bucket").count().where("count > 1")), "bucket"))
+    # The fuller a text's buckets, the nearer it is to the middle of its group, and the more members it links.
+    centrality = store(members.groupBy("node").agg(F.sum("count").alias("centrality")))
+    most_central = F.expr("max(struct(centrality, node)).node AS leader")
+    leaders = members.join(centrality, "node").groupBy("bucket").agg(most_central)
+    return store(members.drop("count").join(store(leaders), "bucket"))
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -134,8 +136,10 @@ def _elements_of_unsettled(
     followers: DataFrame, components: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """A row for each shingle occurrence of the nodes that share a bucket with a follower of another class."""
-    spread = followers.join(components, "node").groupBy("bucket").agg(F.expr("min(component) < max(component) AS mixed"))
+    mixed = F.expr("min(component) < max(component) AS mixed")
+    spread = followers.join(components, "node").groupBy("bucket").agg(mixed)
     nodes = followers.join(spread.where("mixed"), "bucket", "left_semi").select("node").distinct()
-    elements = map_texts(F.col("text"), lambda block: shingle_occurrences(block, similarity.shingle_words), "array<long>")
+    occurrences = partial(shingle_occurrences, shingle_words=similarity.shingle_words)
+    elements = map_texts(F.col("text"), occurrences, "array<long>")
     sets = texts.join(components, "node").join(nodes, "node").select("node", "component", "size", elements.alias("all"))
     return store(sets).select("node", "component", "size", F.explode("all").alias("element"))
