@@ -29,11 +29,12 @@ LOCAL = {
 }
 AGGREGATE = {
     "stops": "stop_id,stop_name,stop_lat,stop_lon\n"
-    "a,GARE ST DENIS,48.9004,2.3\nb,Place du Marhcé,48.91,2.3003\nfar,Place du Marché,45,5\n",
+    "a,GARE ST DENIS,48.9004,2.3\nb,Place du Marhcé,48.91,2.3003\nfar,Place du Marché,45,5\nz,Zoo,48.905,2.3\n",
     "routes": "route_id,route_short_name,route_type\nx,l1,700\ny,Express,2\n",
-    "trips": "trip_id,route_id,service_id\ncopy,x,TUE\nown,y,MON\n",
+    "trips": "trip_id,route_id,service_id\ncopy,x,TUE\nfuller,x,MON\nown,y,MON\n",
     "stop_times": "trip_id,stop_sequence,stop_id,arrival_time\n"
-    "copy,0,a,07:00:00\ncopy,5,b,07:10:00\nown,1,a,09:00:00\nown,2,far,12:00:00\n",
+    "copy,0,a,07:00:00\ncopy,5,b,07:10:00\nown,1,a,09:00:00\nown,2,far,12:00:00\n"
+    "fuller,1,a,25:00:00\nfuller,2,z,25:05:00\nfuller,3,b,25:10:00\n",
     "calendar_dates": "service_id,date,exception_type\nTUE,20261027,1\nMON,20261026,1\n",
 }
 
@@ -66,7 +67,8 @@ def test_copies_merge_and_the_operators_own_feed_gives_the_details(spark, make_f
     assert tuples(lineage, "trip_id", "outcome") == [
         ("copy", "copy"),
         ("early", "kept"),
-        ("late", "kept"),
+        ("fuller", "kept"),
+        ("late", "copy"),
         ("lost", "unknown route"),
         ("own", "kept"),
         ("stub", "too few located calls"),
@@ -74,7 +76,7 @@ def test_copies_merge_and_the_operators_own_feed_gives_the_details(spark, make_f
 
     feed = read_feed(tmp_path)
     assert_publishable(feed)
-    assert column(feed, "stops", "stop_name") == ["Gare de Saint-Denis", "Place du Marché", "Place du Marché"]
+    assert column(feed, "stops", "stop_name") == ["Gare de Saint-Denis", "Place du Marché", "Place du Marché", "Zoo"]
     assert column(feed, "routes", "route_short_name") == ["Express", "L1"]
     assert sorted(map(sorted, operating_dates(feed).values())) == [["20261026"], ["20261026", "20261027"]]
     assert column(feed, "agency", "agency_url") == ["https://bourg.example", SITE]

@@ -1,8 +1,8 @@
 """Merging overlapping feeds into one GTFS feed in which each real stop, line, trip and calendar is once.
 
 * A stop is a chain of nearby stations with the same or nearly the same reduced name.
-* A trip is a mode, a list of stops and the times there, though a copy may leave some between the ends blank.
-  It runs whenever any of its copies does.
+* A trip is a mode, a list of stops and the times there, though between the ends a copy may lack a time or
+  fail to locate a stop. It runs whenever any of its copies does.
 * A line is a chain of routes that share a trip, or a mode, a name and a stop.
 * A calendar is a set of dates, in any years.
 
@@ -43,7 +43,7 @@ _UNPUBLISHABLE = """CASE
     WHEN mode IS NULL THEN 'unknown route'
     WHEN has_dates IS NULL THEN 'no service dates'
     WHEN n_calls IS NULL OR n_calls < 2 THEN 'too few located calls'
-    WHEN starts_s IS NULL OR ends_s IS NULL THEN 'untimed end'
+    WHEN origin.departure_s IS NULL OR destination.arrival_s IS NULL THEN 'untimed end'
     WHEN runs_backwards THEN 'time runs backwards'
 END"""
 
@@ -68,12 +68,12 @@ def conflate_feeds(feeds: Feeds, resources: DataFrame, fallback_url: str, timezo
     routes = materialize(_source_routes(feeds, precedence))
     calls, dropped_calls = _placed_calls(feeds, places)
     dates = materialize(service_runs(feeds))
-    trips = materialize(_identify_copies(materialize(_source_trips(feeds, dates, routes, calls)), calls))
+    trips = _identify_copies(materialize(_source_trips(feeds, dates, routes, calls)), calls)
     publishable = trips.where("problem IS NULL")
 
     calendar_of_journey, calendars = _calendars(feeds, publishable, dates)
     journeys = materialize(
-        first_per_group(publishable, ["journey"], "n_timed DESC, precedence, dataset_id, trip_id")
+        first_per_group(publishable, ["journey"], "n_calls DESC, n_timed DESC, precedence, dataset_id, trip_id")
         .join(calendar_of_journey, "journey")
         .join(_lines(routes, publishable, calls), [*ROUTE])
     )
@@ -149,11 +149,11 @@ def _source_routes(feeds: Feeds, precedence: DataFrame) -> DataFrame:
 
 
 def _placed_calls(feeds: Feeds, places: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The calls that have a `place_id`, numbered from 1 as `call_no`, and all others with their `reason`."""
+    """The calls that have a `place_id`, with their rank among all as `call_no`, and the others with their `reason`."""
     calls = materialize(
         clean_stop_times(feeds["stop_times"], *BOARDING_RULES)
         .join(places.selectExpr(*STOP, "place.id AS place_id"), [*STOP], "left")
-        .selectExpr("*", f"count(place_id) OVER ({ALONG_TRIP}) AS call_no")
+        .selectExpr("*", f"row_number() OVER ({ALONG_TRIP}) AS call_no")
     )
     unplaced = calls.where("place_id IS NULL").selectExpr(
         "*", "string(seq) AS stop_sequence", "'unknown, unnamed or unlocated stop' AS reason"
@@ -163,7 +163,7 @@ def _placed_calls(feeds: Feeds, places: DataFrame) -> tuple[DataFrame, DataFrame
 
 
 def _source_trips(feeds: Feeds, dates: DataFrame, routes: DataFrame, calls: DataFrame) -> DataFrame:
-    """Each trip with either its `problem` or its `outline`, which stands for its mode, stops and end times."""
+    """Each trip with either its `problem` or its `outline`, which stands for its mode and its two ends."""
     latest_so_far = f"max(departure_s) OVER ({ALONG_TRIP} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     shapes = (
         calls.selectExpr("*", f"arrival_s < {latest_so_far} OR departure_s < arrival_s AS backwards")
@@ -175,8 +175,8 @@ def _source_trips(feeds: Feeds, dates: DataFrame, routes: DataFrame, calls: Data
                 "count(*) AS n_calls",
                 "count(arrival_s) AS n_timed",
                 "bool_or(backwards) AS runs_backwards",
-                "min_by(departure_s, seq) AS starts_s",
-                "max_by(arrival_s, seq) AS ends_s",
+                "min(struct(call_no, place_id, departure_s)) AS origin",
+                "max(struct(call_no, place_id, arrival_s)) AS destination",
             ),
         )
     )
@@ -187,7 +187,7 @@ def _source_trips(feeds: Feeds, dates: DataFrame, routes: DataFrame, calls: Data
         .join(routes.selectExpr(*ROUTE, "mode", "precedence"), [*ROUTE], "left")
     )
     usable_first = "has_dates NULLS LAST, mode IS NULL, route_id, direction_id NULLS LAST, trip_headsign NULLS LAST"
-    outline = "md5(to_json(struct(mode, stop_list, starts_s, ends_s)))"
+    outline = "md5(to_json(struct(mode, origin, destination)))"
     return (
         first_per_group(rows, TRIP, usable_first)
         .drop("service_id")
@@ -198,18 +198,24 @@ def _source_trips(feeds: Feeds, dates: DataFrame, routes: DataFrame, calls: Data
 
 
 def _identify_copies(trips: DataFrame, calls: DataFrame) -> DataFrame:
-    """Add `journey`. Trips of one outline share it, unless some disagree on a time: then all their times must agree."""
-    disputed = (
-        calls.join(trips.selectExpr(*TRIP, "outline", "n_calls"), [*TRIP])
-        .where("outline IS NOT NULL AND call_no NOT IN (1, n_calls)")
-        .groupBy("outline", "call_no")
-        .agg(F.expr("min(arrival_s) < max(arrival_s) OR min(departure_s) < max(departure_s) AS is_disputed"))
-        .where("is_disputed")
-        .drop("call_no")
-        .distinct()
-    )
-    journey = "IF(is_disputed, md5(outline || timing), outline) AS journey"
-    return trips.join(disputed, "outline", "left").selectExpr("*", journey)
+    """Turn `outline` into `journey`. If any of its trips disagree on a stop or a time, all of theirs must agree."""
+    disagreements = {
+        "stop_list": "min(place_id) < max(place_id)",
+        "timing": "min(arrival_s) < max(arrival_s) OR min(departure_s) < max(departure_s)",
+    }
+    for digest, disagreement in disagreements.items():
+        disputed = (
+            calls.join(trips.selectExpr(*TRIP, "outline", "origin", "destination"), [*TRIP])
+            .where("outline IS NOT NULL AND call_no NOT IN (origin.call_no, destination.call_no)")
+            .groupBy("outline", "call_no")
+            .agg(F.expr(f"{disagreement} AS is_disputed"))
+            .where("is_disputed")
+            .drop("call_no")
+            .distinct()
+        )
+        narrowed = F.expr(f"IF(is_disputed, md5(outline || {digest}), outline)")
+        trips = materialize(trips.join(disputed, "outline", "left").withColumn("outline", narrowed).drop("is_disputed"))
+    return trips.withColumnRenamed("outline", "journey")
 
 
 def _calendars(feeds: Feeds, trips: DataFrame, dates: DataFrame) -> tuple[DataFrame, DataFrame]:
