@@ -8,6 +8,7 @@ only the speed.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitloom.llm.arrays import expand, flat_bytes, join_lists, map_texts, text_blocks
+from transitloom.llm.arrays import expand, flat_bytes, join_lists, offsets_of, text_blocks
 from transitloom.llm.corpus import id_order, share, shuffle_partitions, whole_text
 from transitloom.llm.piece_lattice import segment_words
 from transitloom.llm.piece_vocabulary import SPACE_MARK, Vocabulary
@@ -61,15 +62,30 @@ class _Lexicon:
             key = {name: rows[name].take(row) for name in _TEXT_KEY}
             yield pa.record_batch(key | {"slot": slot, "word": words.values.take(rare)})
 
-    def assemble(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each text's ids, given those of its rare words in order."""
-        for rows in _lookup_blocks(map(_decompress, batches)):
+    def code(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text as the compressed `entries` of its words: their rank among the common ones from 1, or else 0."""
+        compressor = zstandard.ZstdCompressor(level=1)
+        for rows in _lookup_blocks(batches):
             words = self.split(rows["text"])
-            entry = pc.index_in(words.values, self.words).fill_null(-1).to_numpy().copy()
+            entries = pc.index_in(words.values, self.words).fill_null(-1).to_numpy() + 1
+            # Most ranks are small, so their upper bytes shrink to little once bytes of equal weight are together.
+            planes = entries.astype("<i4").view(np.uint8).reshape(-1, 4).T
+            bounds = pairwise(words.offsets.to_pylist())
+            coded = [compressor.compress(planes[:, start:end].tobytes()) for start, end in bounds]
+            yield rows.drop_columns("text").append_column("entries", pa.array(coded))
+
+    def assemble(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each text's ids, from its `entries` and the ids of its rare words in order."""
+        decompressor = zstandard.ZstdDecompressor()
+        for rows in (batch[block] for batch in batches for block in text_blocks(batch["entries"], _LOOKUP_BYTES // 4)):
+            unpacked = map(decompressor.decompress, rows["entries"].to_pylist())
+            planes = [np.frombuffer(own, np.uint8).reshape(4, -1) for own in unpacked]
+            entry = np.frombuffer(np.hstack(planes).T.tobytes(), "<i4") - 1
             rare = np.flatnonzero(entry < 0)
             entry[rare] = len(self.words) + np.arange(len(rare))
             known = pa.concat_arrays([self.ids, rows["rare_ids"].flatten().cast(self.ids.type)])
-            yield rows.select(["doc_id", "text_hash"]).append_column("ids", join_lists(known.take(entry), words.offsets))
+            ids = join_lists(known.take(entry), offsets_of([own.shape[1] for own in planes]))
+            yield rows.select(["doc_id", "text_hash"]).append_column("ids", ids)
 
 
 def encode_pieces(
@@ -79,8 +95,13 @@ def encode_pieces(
 
     Null and empty texts have no ids. Common words are taken from a sample of about `sample_documents`.
     """
-    spelled = F.when(whole_text() == "", "").otherwise(F.concat(F.lit(" "), F.replace("text", F.lit(SPACE_MARK), F.lit(" "))))
-    texts = documents.select("doc_id", id_order().alias("id"), F.hash(whole_text()).alias("text_hash"), spelled.alias("text"))
+    spaced = F.concat(F.lit(" "), F.replace("text", F.lit(SPACE_MARK), F.lit(" ")))
+    texts = documents.select(
+        "doc_id",
+        id_order().alias("id"),
+        F.hash(whole_text()).alias("text_hash"),
+        F.when(whole_text() == "", "").otherwise(spaced).alias("text"),
+    )
     n_documents = max(documents.count(), 1)
     sample = texts.select("text").sample(min(1.0, sample_documents / n_documents), seed=0)
     lexicon = share(documents.sparkSession, _common_words(sample, vocabulary, n_common_words))
@@ -93,10 +114,11 @@ def encode_pieces(
     answers = segment_words(lists, vocabulary, ["lane"]).selectExpr("inline(places)", "ids")
     rare_ids = answers.groupBy(*_TEXT_KEY).agg(F.expr("sort_array(collect_list(struct(slot, ids))).ids AS rare_ids"))
 
-    # The texts are most of what is shuffled, and Spark's default codec leaves them half as large again.
-    compressed = texts.withColumn("text", map_texts(F.col("text"), _compress, "binary"))
+    # Coded, a text takes less than half the room in the shuffle that brings it to the ids of its rare words.
+    coded_schema = texts.drop("text").selectExpr("*", "CAST(NULL AS BINARY) AS entries").schema
+    coded = texts.mapInArrow(lambda batches: lexicon.value.code(batches), coded_schema)
     schema = texts.selectExpr("doc_id", "text_hash", "CAST(NULL AS ARRAY<INT>) AS ids").schema
-    return compressed.join(rare_ids, _TEXT_KEY, "left").mapInArrow(lambda batches: lexicon.value.assemble(batches), schema)
+    return coded.join(rare_ids, _TEXT_KEY, "left").mapInArrow(lambda batches: lexicon.value.assemble(batches), schema)
 
 
 def decode_pieces(ids: Column, vocabulary: Vocabulary) -> Column:
@@ -113,8 +135,8 @@ def _common_words(sample: DataFrame, vocabulary: Vocabulary, limit: int) -> _Lex
     splitter = _Lexicon(vocabulary.inner_byte_pairs())
     counts = sample.mapInArrow(splitter.count_words, "values string, counts long").toDF("word", "n")
     counts = counts.where(F.octet_length("word") <= _LONGEST_COMMON_WORD).groupBy("word").agg(F.sum("n").alias("n"))
-    commonest = _deal(counts.orderBy(F.desc("n"), "word").limit(limit).select("word"))
-    table = store(segment_words(commonest, vocabulary, ["lane"]).select("word", "ids")).toArrow()
+    commonest = _deal(counts.orderBy(F.desc("n"), "word").limit(limit))
+    table = store(segment_words(commonest, vocabulary, ["lane"]).drop("lane")).toArrow().sort_by([("n", "descending")])
     ids = table["ids"].cast(pa.list_(pa.int32()))
     return _Lexicon(splitter.inner_byte_pairs, table["word"].combine_chunks(), ids.combine_chunks())
 
@@ -128,13 +150,3 @@ def _deal(words: DataFrame, *salt: Column) -> DataFrame:
 
 def _lookup_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch[block] for batch in batches for block in text_blocks(batch["text"], _LOOKUP_BYTES))
-
-
-def _compress(texts: pa.Array) -> pa.Array:
-    compressor = zstandard.ZstdCompressor(level=1)
-    return pa.array(map(compressor.compress, texts.cast(pa.binary()).to_pylist()), pa.binary())
-
-
-def _decompress(rows: pa.RecordBatch) -> pa.RecordBatch:
-    texts = pa.array(map(zstandard.ZstdDecompressor().decompress, rows["text"].to_pylist()), pa.large_binary())
-    return rows.drop_columns("text").append_column("text", texts)
