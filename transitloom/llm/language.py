@@ -37,6 +37,7 @@ _NGRAM_SIZES = range(1, 5)
 _HASH_BITS = 14
 # A text's feature vector takes as much room as this many bytes of text do while they are worked on.
 _ROW_COST = 2048
+_LOTS = 50
 _BROADCAST_DRAWS = 1_000_000
 _EXCERPT_CHARS = 24
 _EPOCHS = 12
@@ -141,9 +142,12 @@ def _draw_examples(documents: DataFrame, per_language: int) -> DataFrame:
     """`lang`, `text` and its `place` in the draw. Only hashes are ranked, so only the drawn texts are shuffled."""
     labelled = documents.select(F.col("lang").cast("string"), "text", F.xxhash64("text").alias("draw"))
     labelled = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = labelled.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= per_language)
-    drawn = store(drawn)
+    # A language may be most of the corpus, so it is first cut into lots that each give their part of the draw.
+    in_lot = F.row_number().over(Window.partitionBy("lang", F.pmod("draw", F.lit(_LOTS))).orderBy("draw"))
+    hashes = labelled.select("lang", "draw").distinct().withColumn("place", in_lot)
+    drawn = hashes.where(F.col("place") <= -(-per_language // _LOTS))
+    drawn = drawn.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+    drawn = store(drawn.where(F.col("place") <= per_language))
     if drawn.count() <= _BROADCAST_DRAWS:
         drawn = F.broadcast(drawn)
     return store(labelled.join(drawn, ["lang", "draw"]).dropDuplicates(["lang", "draw"]))
