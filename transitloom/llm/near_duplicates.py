@@ -29,7 +29,7 @@ from transitloom.llm.corpus import id_order, text_digest, whole_row, whole_text
 from transitloom.llm.darts import dart_signatures
 from transitloom.llm.rare_shingles import pairs_across_classes
 from transitloom.llm.shingles import count_shingles, shingle_occurrences
-from transitloom.scratch import store
+from transitloom.scratch import store, stored_result
 
 # The darts of even the shortest text take as much room as the shingles of this many bytes.
 _ROW_COST = 2048
@@ -61,20 +61,19 @@ class Similarity:
 
 def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """For each row: `doc_id`, `class_id` (the lowest id in its class) and `class_size` (the rows in it)."""
-    rows, classes = _classify(documents, similarity)
-    return rows.join(classes, "digest").selectExpr("doc_id", "first.doc_id AS class_id", "class_size")
+    return _classify(documents, similarity).selectExpr("doc_id", "first.doc_id AS class_id", "class_size")
 
 
 def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of each class, unchanged: that with the lowest id, or any one of those that tie in id and text."""
-    _, classes = _classify(documents, similarity)
-    firsts = classes.where("digest = first.digest").select("digest", "first.id")
+    firsts = _classify(documents, similarity).where("doc_id <=> first.doc_id").select("first.digest", "first.id")
     rows = documents.select(text_digest().alias("digest"), id_order().alias("id"), whole_row())
     return rows.dropDuplicates(firsts.columns).join(firsts, firsts.columns, "left_semi").select("document.*")
 
 
-def _classify(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Each row's `doc_id` and `digest`, and each digest's `class_size` and `first` document."""
+@stored_result
+def _classify(documents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each row's `doc_id`, with the `class_size` and the `first` document of its class."""
     signature = map_texts(whole_text(), similarity.sign, "struct<size: bigint, buckets: array<bigint>>", _ROW_COST)
     rows = store(documents.select("doc_id", text_digest().alias("digest"), signature.alias("signature")))
     distinct = rows.groupBy("digest").agg(
@@ -97,7 +96,8 @@ def _classify(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame,
     labelled = nodes.drop("signature").join(_components(suspects, to_leaders.union(across)), "node", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
     totals = labelled.groupBy("component").agg(F.min("first").alias("first"), F.sum("n_rows").alias("class_size"))
-    return rows.drop("signature"), labelled.select("digest", "component").join(store(totals), "component")
+    classes = labelled.select("digest", "component").join(store(totals), "component")
+    return rows.join(classes, "digest").select("doc_id", "first", "class_size")
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from transitloom.llm.corpus import whole_row, whole_text
 from transitloom.llm.robust_covariance import chi_square_quantile, robust_estimates, squared_distance
 from transitloom.llm.text_statistics import text_statistics
-from transitloom.scratch import store
+from transitloom.scratch import materialize, store
 
 # Each statistic, under a transform that steadies its variance, with the least spread that it is granted.
 # Without that, one stray symbol would be infinitely far from peers that have none.
@@ -56,7 +56,8 @@ def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules())
 
 def _judge(documents: DataFrame, carried: Column, rules: QualityRules) -> DataFrame:
     peers = F.array(F.col("lang").cast("string"), F.col("source").cast("string"))
-    measured = store(documents.select(carried, peers.alias("peers"), text_statistics(whole_text()).alias("counts")))
+    counts = text_statistics(whole_text())
+    measured = materialize(documents.select(carried, peers.alias("peers"), counts.alias("counts")))
     too_short = f"n_words < {max(rules.min_words, 1)}"
     too_repetitive = f"100 * n_repeat_words > {rules.max_repeated_percent} * n_words"
     rows = (
@@ -66,7 +67,8 @@ def _judge(documents: DataFrame, carried: Column, rules: QualityRules) -> DataFr
     )
 
     strata = {f"estimate_{depth}": F.to_json(F.slice("peers", 1, depth)) for depth in (2, 1, 0)}
-    points = rows.where("NOT base_failed").select("point", F.explode(F.array(*strata.values())).alias("stratum"))
+    points = store(rows.where("NOT base_failed").select("point", "peers"))
+    points = points.select("point", F.explode(F.array(*strata.values())).alias("stratum"))
     estimates = robust_estimates(points, list(FEATURES.values()), rules.support, rules.min_peers)
     for name, stratum in strata.items():
         rows = rows.withColumn("stratum", stratum).join(estimates.toDF("stratum", name), "stratum", "left")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from transitloom.llm.corpus import id_order, let, replace_text, shuffle_partitions, text_digest, whole_row, whole_text
 from transitloom.llm.passages import PASSAGES, Search, fill_passages
 from transitloom.relational import stack
-from transitloom.scratch import store
+from transitloom.scratch import store, stored_result
 
 PASSAGES_PER_TASK = 4000
 
@@ -53,20 +53,25 @@ def _with_spans(documents: DataFrame, carried: Column, min_bytes: int, keep_firs
         raise ValueError("A repeat has at least one byte, and a task takes at least two passages.")
     search = Search(min_bytes, max(1, min_bytes * 3 // 4), keep_first)
     rows = documents.select(carried, id_order().alias("id"), text_digest().alias("digest"), whole_text().alias("text"))
-    texts = rows.selectExpr("id", "digest", "0L AS start", "CAST(text AS BINARY) AS content")
-    located = store(texts.mapInArrow(search.locate, PASSAGES))
-
-    # Of equal texts only the first is searched, since the others repeat it whole.
-    extremes = F.min("id").alias("first_id"), F.max("id").alias("last_id")
-    copies = located.where("start = 0").groupBy("digest").agg(*extremes)
-    spans = _merge(_search(located, texts, search, per_task))
-    verdicts = store(spans.join(copies.where("first_id < last_id").drop("last_id"), "digest", "full"))
+    verdicts = _verdicts(rows.selectExpr("id", "digest", "0L AS start", "binary(text) AS content"), search, per_task)
     goes_whole = "id > first_id" if keep_first else "first_id IS NOT NULL"
     whole = "array(named_struct('start', 0L, 'end', CAST(octet_length(text) AS BIGINT)))"
     sized = rows.withColumn("whole", F.expr(whole)).join(verdicts, "digest", "left")
     return sized.withColumn("spans", F.expr(f"IF({goes_whole}, whole, coalesce(spans, array()))"))
 
 
+@stored_result
+def _verdicts(texts: DataFrame, search: Search, per_task: int) -> DataFrame:
+    """By `digest`: the `spans` of the texts that have any, and the `first_id` of those that have copies.
+
+    Of equal texts only the first is searched, since the others repeat it whole.
+    """
+    located = store(texts.mapInArrow(search.locate, PASSAGES))
+    extremes = F.min("id").alias("first_id"), F.max("id").alias("last_id")
+    copies = located.where("start = 0").groupBy("digest").agg(*extremes).where("first_id < last_id")
+    return _merge(_search(located, texts, search, per_task)).join(copies.drop("last_id"), "digest", "full")
+
+
 def _search(located: DataFrame, texts: DataFrame, search: Search, per_task: int) -> DataFrame:
     """`digest`, `start` and `end` of stretches that together cover the repeats of the distinct texts."""
     wanted = _recurring(located, per_task).groupBy("digest")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from transitloom.llm.corpus import id_order, text_digest, whole_row, whole_text
-from transitloom.scratch import store
+from transitloom.scratch import store, stored_result
 
 DIMENSIONS = ("lang", "source", "ln(1 + n_chars)")
 
@@ -25,6 +25,7 @@ _GROUP_SHARE = 0.02
 _MAX_SHARDS = 1 << 21
 
 
+@stored_result
 def assign_shards(
     documents: DataFrame,
     dimensions: Sequence[str] = DIMENSIONS,
