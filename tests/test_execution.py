@@ -115,6 +115,12 @@ def test_repeated_stop_times_are_dropped_before_any_is_shuffled(at_scale, spark,
     assert re.search("WindowGroupLimit .* Partial", above_scan.split("Exchange")[-1])
 
 
+def test_stop_times_are_shuffled_once_where_trips_and_stops_are_few(spark, awkward_dir, capsys):
+    timetable.day_timetable(spark, awkward_dir).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1 and plan.count("BroadcastExchange") == 2
+
+
 @pytest.mark.parametrize("query", [archives.archive_members, archives.archive_tables, archives.changed_archives])
 def test_no_exchange_carries_archive_bytes(plans_of, query):
     exchanged = re.findall(r"\) Exchange\n(Input.*)", plans_of(query)[1])

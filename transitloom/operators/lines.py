@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from transitloom.functions.modes import MODE_RANKS, mode_priority, route_mode, service_label
 from transitloom.functions.parsing import finite_number
 from transitloom.functions.text import reduce_name, title_case, trailing_word
-from transitloom.model import MANIFEST, Day, Feeds
+from transitloom.model import Day, Feeds
 from transitloom.operators.events import ROUTE_DETAILS, STATION_ATTRIBUTES, route_variants
 from transitloom.operators.frequency import PEAK_HOURS, on_demand_flags, station_route_pairs
 from transitloom.operators.identifiers import global_id
 from transitloom.operators.status import SUCCESS, status_given_peak
-from transitloom.relational import first_per_group, hint_if_small
+from transitloom.relational import first_per_group
 from transitloom.scratch import materialize
 
 STATION_ROUTE_COLUMNS = {
@@ -47,7 +47,7 @@ def principal_lines(
 
     Tram T1 thus removes its replacement bus T1 throughout its feed, and in no other feed.
     """
-    return _principal(_described_pairs(feeds, day, peak_hours), feeds, mode_ranks)
+    return _principal(_described_pairs(feeds, day, peak_hours), feeds.key, mode_ranks)
 
 
 def station_routes(
@@ -59,7 +59,7 @@ def station_routes(
     """
     pairs = _described_pairs(feeds, day, peak_hours)
     successful = status_given_peak(feeds, day, pairs.where("freq_ppm_max > 0")).where(f"result = '{SUCCESS}'")
-    lines = _principal(pairs, feeds, mode_ranks, among=successful)
+    lines = _principal(pairs, feeds.key, mode_ranks, among=successful)
     line_at_station = [*feeds.key, "station_id", "route_short_name"]
     return _publishable(first_per_group(lines, line_at_station, "freq_ppm_max DESC, route_id"), day)
 
@@ -70,16 +70,15 @@ def _described_pairs(feeds: Feeds, day: Day, peak_hours: Sequence[int]) -> DataF
     routes = first_per_group(route_variants(feeds), route, "route_type NULLS LAST")
     return materialize(
         station_route_pairs(feeds, day, peak_hours)
-        .join(hint_if_small(routes, "broadcast", feeds["routes"]), route)
+        .join(routes, route)
         .selectExpr("* EXCEPT (n_peak, route_copies)", "n_peak * route_copies AS freq_ppm_max")
     )
 
 
 def _principal(
-    pairs: DataFrame, feeds: Feeds, mode_ranks: Mapping[str, int], among: DataFrame | None = None
+    pairs: DataFrame, key: Sequence[str], mode_ranks: Mapping[str, int], among: DataFrame | None = None
 ) -> DataFrame:
     """Modes are ranked, and feeds chosen, among routes, which are few, before they meet their stations."""
-    key = feeds.key
     line = [*key, "route_short_name"]
     routes = (
         on_demand_flags(pairs, [*line, "route_type"])
@@ -88,11 +87,11 @@ def _principal(
     )
     # Routes without a name match no line here, and so drop out.
     best_ranks = routes.groupBy(*line).agg(F.expr("min(mode_rank) AS mode_rank"))
-    principal = routes.join(hint_if_small(best_ranks, "broadcast", feeds["routes"]), [*line, "mode_rank"])
+    principal = routes.join(best_ranks, [*line, "mode_rank"])
     if among is not None:
-        principal = principal.join(hint_if_small(among, "broadcast", feeds[MANIFEST]), [*key])
+        principal = principal.join(among, [*key])
     principal = principal.selectExpr(*key, "route_id", "label", "ligne_ad", "ligne_ad_partiel")
-    return pairs.join(hint_if_small(principal, "broadcast", feeds["routes"]), [*key, "route_id"]).selectExpr(
+    return pairs.join(principal, [*key, "route_id"]).selectExpr(
         *key,
         "station_id",
         "route_id",

@@ -4,10 +4,12 @@ Unlike stop events, nothing here multiplies: among conflicting rows the smallest
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitloom.concurrency import run_together
 from transitloom.functions.columns import exprs
 from transitloom.functions.geo import haversine_metres
 from transitloom.functions.modes import UNKNOWN_MODE, route_mode
@@ -15,7 +17,8 @@ from transitloom.functions.parsing import clock_seconds, finite_number
 from transitloom.model import ROUTE, STATION, STOP, TRIP, Feeds
 from transitloom.operators.calendar import active_trips
 from transitloom.operators.events import STATION_OF_STOP
-from transitloom.relational import first_per_group, hint_if_small
+from transitloom.relational import first_per_group
+from transitloom.scratch import store
 
 # SQL window over a trip's calls. Rows are unique in `seq` by then, so repeats can't swell a partition.
 ALONG_TRIP = "PARTITION BY dataset_id, trip_id ORDER BY seq"
@@ -113,10 +116,13 @@ def day_timetable(feeds: Feeds, day: date, *carried: str) -> DataFrame:
         "dataset_id", "stop_id AS station_id", "stop_name AS station_name", "latitude", "longitude"
     )
     placed_stops = stops.selectExpr(*STOP, "station_id").join(stations, [*STATION], "left")
+    # Spark takes the result of a join for huge. Stored, these two are broadcast whenever they really are small.
+    lookups = (partial(store, rows) for rows in (running_trips(feeds, day), placed_stops))
+    trips, placed_stops = run_together(stops.sparkSession, lookups)
     return (
         clean_stop_times(feeds["stop_times"], *carried)
-        .join(hint_if_small(running_trips(feeds, day), "broadcast", feeds["trips"]), [*TRIP])
-        .join(hint_if_small(placed_stops, "broadcast", feeds["stops"]), [*STOP])
+        .join(trips, [*TRIP])
+        .join(placed_stops, [*STOP])
         .selectExpr(
             *TRIP,
             "seq",

@@ -17,18 +17,6 @@ def first_per_group(rows: DataFrame, group: Sequence[str], order: str) -> DataFr
     return rows.selectExpr("*", place).where("_place = 1").drop("_place")
 
 
-def hint_if_small(rows: DataFrame, strategy: str, source: DataFrame) -> DataFrame:
-    """Ask for a join strategy that keeps `rows` in memory, if `source` is under the broadcast threshold.
-
-    Spark estimates a join's size as the product of its sides, so it takes even a small joined table for
-    huge. `source` is the table that has a row for each of `rows`, and so bounds their size. Above the
-    threshold there is no hint, and Spark decides from the sizes that it measures at run time.
-    """
-    size = source._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows.hint(strategy) if size <= threshold else rows
-
-
 def split_crowded(
     divided: DataFrame, copied: DataFrame, key: Sequence[str], ids: Sequence[str], rows_per_share: int
 ) -> tuple[DataFrame, DataFrame]:
