@@ -9,13 +9,14 @@ of any further `copy` of a download.
 """
 
 from collections.abc import Callable, Sequence
-from functools import cache
+from functools import cache, partial
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitloom.model import EDITION, FEED, GTFS_COLUMNS, MANIFEST, Feeds
+from transitloom.concurrency import run_together
+from transitloom.model import EDITION, FEED, GTFS_COLUMNS, GTFS_TABLES, MANIFEST, Feeds
 from transitloom.relational import no_rows
 from transitloom.scratch import scratch_folder, store
 from transitloom.sources import filesystem
@@ -59,12 +60,17 @@ def read_blocks(spark: SparkSession, folder: str, key: Sequence[str] = FEED) ->
 
 
 def parsed_once(feeds: Feeds) -> Feeds:
-    """The same feeds, with each table stored as plain columns when it is first used, for any number of readers."""
-    parse, locks = cache(lambda table: store(feeds[table])), {}
+    """The same feeds as plain stored columns, for any number of readers. The first use parses all tables at once."""
+    tables, lock = (*GTFS_TABLES, MANIFEST), Lock()
+
+    @cache
+    def parsed() -> dict[str, DataFrame]:
+        parses = (partial(store, feeds[table]) for table in tables)
+        return dict(zip(tables, run_together(feeds[MANIFEST].sparkSession, parses)))
 
     def open_table(table: str) -> DataFrame:
-        with locks.setdefault(table, Lock()):
-            return parse(table)
+        with lock:
+            return parsed()[table]
 
     return Feeds(open_table, feeds.key)
 
