@@ -17,7 +17,13 @@ from transitloom.operators.catalog import catalog_resources
 from transitloom.plans import daily_run
 from transitloom.plans.daily_run import rows_per_feed
 from transitloom.plans.run_folder import STATUS_SCHEMA, SUMMARY_SCHEMA, RunFolder
-from transitloom.plans.unify import read_unified, rebuild_unified_tables, unified_profile, unify_tables
+from transitloom.plans.unify import (
+    read_unified,
+    rebuild_unified_tables,
+    unified_profile,
+    unify_tables,
+    write_raw_tables,
+)
 from transitloom.sources.archives import Archives, load_feeds
 from transitloom.sources.tables import CATALOG_ENTRIES_SCHEMA, FEED_ARCHIVES_SCHEMA
 
@@ -86,6 +92,15 @@ def test_unified_tables_can_be_rebuilt_from_the_raw_ones(spark, finished, tmp_pa
         assert tuples(spark.read.parquet(f"{tmp_path}/{MONDAY}/{table}.parquet"), *rows.columns) == tuples(rows)
 
 
+def test_feed_ids_of_any_form_survive_the_raw_partitions(spark, tmp_path):
+    ids = ["", "007", "1e3", "a=b/c%20"]
+    downloads = spark.createDataFrame([download(feed, zip_feed(town_without())) for feed in ids], FEED_ARCHIVES_SCHEMA)
+    write_raw_tables(load_feeds(Archives.from_table(downloads)), RunFolder(spark, tmp_path, MONDAY))
+    rebuild_unified_tables(spark, f"{tmp_path}/raw_tables", f"{tmp_path}/rebuilt")
+    rebuilt = spark.read.parquet(f"{tmp_path}/rebuilt/{MONDAY}/stops.parquet")
+    assert {row.dataset_id for row in rebuilt.collect()} == set(ids)
+
+
 def test_a_table_without_rows_is_still_written_and_profiled(spark, tmp_path):
     content = zip_feed(town_without("agency") | {"calendar_dates": "date,Note\n"})
     run = RunFolder(spark, tmp_path, MONDAY)
