@@ -1,6 +1,7 @@
 import shutil
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -32,6 +33,16 @@ def language_model(spark):
     return train_language_model(table(spark, [*rows, (1, "abc", None), (2, None, "de"), (3, "123", "it")]), 20)
 
 
+@pytest.mark.xfail(raises=AssertionError, reason="Known shortfall: 129 of this third's 144 toxic texts are caught.")
+def test_toxicity_on_held_out_labels(spark, data_root):
+    scores = {row.doc_id: row for row in toxicity_scores(spark, str(data_root / "sf0.1")).collect()}
+    labels = pq.read_table(data_root / "sf0.1" / "labels.parquet").to_pylist()
+    held_out = [(row["toxic"], scores[row["doc_id"]].predicted) for row in labels if scores[row["doc_id"]].held_out]
+    assert np.mean([predicted for toxic, predicted in held_out if toxic]) > 0.9
+    assert np.mean([predicted for toxic, predicted in held_out if not toxic]) < 0.005
+    assert all(row.predicted == (row.score >= 0.7) for row in scores.values())
+
+
 def test_toxicity_by_threefold_cross_validation(spark, data_root):
     documents, labels = (spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet") for name in ("documents", "labels"))
     scored = []

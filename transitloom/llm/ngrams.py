@@ -10,11 +10,14 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _SEPARATES = np.array([not chr(code).isalnum() for code in range(128)] + [False])
 
 
-def character_ngrams(texts: pa.Array, sizes: range, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def character_ngrams(
+    texts: pa.Array, sizes: range, bits: int, within_words: bool = False
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each size, the text number and the feature (below `2**bits`) of every n-gram of the texts.
 
     Texts are lower-cased and get a space at either end. Each run of ASCII punctuation and white space counts as
-    one space, so that a word looks the same wherever it stands.
+    one space, so that a word looks the same wherever it stands. With `within_words`, a space can only be the first
+    or last character of an n-gram.
     """
     padded = [f" {text.lower()} " for text in texts.to_pylist()]
     codes = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
@@ -22,10 +25,13 @@ def character_ngrams(texts: pa.Array, sizes: range, bits: int) -> Iterator[tuple
     separates = _SEPARATES.take(codes, mode="clip")
     kept = np.concatenate([[True], ~(separates[1:] & separates[:-1]) | (owner[1:] != owner[:-1])])
     codes, owner = np.where(separates, np.uint32(ord(" ")), codes)[kept], owner[kept]
+    word = np.cumsum(separates[kept], dtype=np.int32) if within_words else None
     hashes = codes * _MULTIPLIER
     for size in range(1, sizes.stop):
         if size in sizes:
             first, last = owner[: len(hashes)], owner[size - 1 :]
-            within_a_text = first == last
-            yield first[within_a_text], (hashes[within_a_text] >> np.uint32(32 - bits)).view(np.int32)
+            wanted = first == last
+            if within_words and size > 2:
+                wanted &= word[: len(hashes)] == word[size - 2 : -1]
+            yield first[wanted], (hashes[wanted] >> np.uint32(32 - bits)).view(np.int32)
         hashes = ((hashes[:-1] ^ (hashes[:-1] >> np.uint32(15))) + codes[size:]) * _MULTIPLIER

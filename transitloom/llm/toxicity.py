@@ -3,7 +3,8 @@
 A feature is the presence of an n-gram, times the log of how much likelier toxic texts are to hold it than
 clean ones (Wang and Manning, 2012). Under an L2 penalty, that lets the model trust naive Bayes where labels
 are few and correct it where they are many. Only n-grams whose ratio stands out from chance are kept, so that a
-long text can't add up noise into a verdict.
+long text can't add up noise into a verdict. N-grams stay within a word and are long enough to hold a stem:
+those across two words are far more numerous, and mostly mark a text by accident.
 """
 
 import math
@@ -24,7 +25,7 @@ from transitloom.llm.corpus import text_digest, whole_text
 from transitloom.llm.ngrams import character_ngrams
 from transitloom.scratch import store
 
-_NGRAM_SIZES = range(3, 7)
+_NGRAM_SIZES = range(3, 9)
 _HASH_BITS = 22
 # The G statistic that a feature needs. By chance, one in a thousand reaches it.
 _MIN_EVIDENCE = 10.8
@@ -93,7 +94,7 @@ def _column_numbers(features: np.ndarray) -> np.ndarray:
 def _present(texts: pa.Array, columns: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs of text number and feature, in order. With `columns`, the features in use, renumbered."""
     keys = []
-    for text, feature in character_ngrams(texts, _NGRAM_SIZES, _HASH_BITS):
+    for text, feature in character_ngrams(texts, _NGRAM_SIZES, _HASH_BITS, within_words=True):
         if columns is not None:
             feature = columns.take(feature)
             used = np.flatnonzero(feature != _NOT_USED)
