@@ -32,6 +32,7 @@ def character_ngrams(
             first, last = owner[: len(hashes)], owner[size - 1 :]
             wanted = first == last
             if within_words and size > 2:
-                wanted &= word[: len(hashes)] == word[size - 2 : -1]
+                # Positions select much faster than so irregular a mask.
+                wanted = np.flatnonzero(wanted & (word[: len(hashes)] == word[size - 2 : -1]))
             yield first[wanted], (hashes[wanted] >> np.uint32(32 - bits)).view(np.int32)
         hashes = ((hashes[:-1] ^ (hashes[:-1] >> np.uint32(15))) + codes[size:]) * _MULTIPLIER
