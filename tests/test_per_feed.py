@@ -3,7 +3,10 @@
 import pytest
 
 from tests.support.compare import tuples
+from transitloom.plans.unify import rebuild_unified_tables
+from transitloom.sources import filesystem
 from transitloom.sources.per_feed import read_per_feed, write_per_feed
+from transitloom.sources.tables import FEED_FILES_SCHEMA
 
 SCHEMA = "stop_id string, extra map<string, string>, dataset_id string"
 FEEDS = ("007", "a/b", "../up", "50%", "%41", "a=b:c", "a+b c ", "é\n", "_hidden", "")
@@ -36,3 +39,14 @@ def test_writing_again_replaces_every_feed(spark, tmp_path):
     for rows in (ROWS, ROWS[:1], []):
         write_per_feed(spark.createDataFrame(rows, SCHEMA), str(tmp_path))
         assert tuples(read_per_feed(spark, str(tmp_path), SCHEMA)) == sorted(rows, key=str)
+
+
+def test_rebuilding_reads_tables_written_by_spark_without_gathering_their_paths(spark, tmp_path, monkeypatch):
+    raw, written = f"{tmp_path}/raw/2026-10-26", []
+    spark.createDataFrame(ROWS, SCHEMA).coalesce(1).write.partitionBy("dataset_id").parquet(f"{raw}/stops")
+    spark.createDataFrame([("007", "stops", ["stop_id", "zone"])], FEED_FILES_SCHEMA).write.parquet(f"{raw}/files")
+    monkeypatch.setattr(filesystem, "write_output", lambda rows, _: written.append(rows))
+    rebuild_unified_tables(spark, f"{tmp_path}/raw", f"{tmp_path}/unified")
+    (stops,) = written
+    assert tuples(stops, "zone", "dataset_id") == sorted(((stop, feed) for stop, _, feed in ROWS), key=str)
+    assert stops.inputFiles() == []
