@@ -44,6 +44,11 @@ def timetable_on(spark: SparkSession, data_dir: str, day: date) -> DataFrame:
     return day_timetable(read_feeds(spark, data_dir), day)
 
 
+def trip_timetable_on(spark: SparkSession, data_dir: str, day: date) -> DataFrame:
+    """The same timetable partitioned by trip, for work that follows trips from call to call."""
+    return day_timetable(read_feeds(spark, data_dir), day, by_trip=True)
+
+
 def typed_stops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unpacked feeds' stops, one typed row each."""
     return clean_stops(read_feeds(spark, data_dir)["stops"])

@@ -8,7 +8,7 @@ from transitloom.analytics import service, supply
 from transitloom.operators.calendar import Period
 from transitloom.operators.national import national_station_routes
 from transitloom.queries import DEFAULT_RUN_DATE
-from transitloom.queries.inputs import resources_on, station_routes_on, timetable_on
+from transitloom.queries.inputs import resources_on, station_routes_on, timetable_on, trip_timetable_on
 from transitloom.sources.tables import read_feeds
 
 
@@ -50,7 +50,7 @@ def route_headways(spark: SparkSession, data_dir: str, day: date = DEFAULT_RUN_D
 
 def trip_patterns(spark: SparkSession, data_dir: str, day: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each route's stopping patterns, the main one first."""
-    return service.trip_patterns(timetable_on(spark, data_dir, day))
+    return service.trip_patterns(trip_timetable_on(spark, data_dir, day))
 
 
 def route_production(spark: SparkSession, data_dir: str, day: date = DEFAULT_RUN_DATE) -> DataFrame:
