@@ -14,6 +14,7 @@ from transitloom.analytics.hierarchy import stop_hierarchy_roots
 from transitloom.analytics.journeys import TravelRules, travel_time_matrix
 from transitloom.analytics.network import station_pagerank
 from transitloom.queries.inputs import timetable_on
+from transitloom.sources.filesystem import names_in
 
 NETWORK = Network(seed=2)
 
@@ -134,6 +135,18 @@ def test_travel_time_matrix(timetable, changes_all_day):
     assert max(option[1] for option in best.values()) >= 3
 
 
+def test_batches_find_the_same_journeys_and_keep_only_their_results(spark, timetable):
+    def working_tables() -> set[str]:
+        return {name for name in names_in(spark, spark.sparkContext.getCheckpointDir()) if name.startswith("table-")}
+
+    calls, rules = timetable.selectExpr("*", "'0' AS pickup_type", "'0' AS drop_off_type"), TravelRules(25_200, 26_400)
+    at_first = working_tables()
+    at_once = tuples(travel_time_matrix(calls, rules))
+    after_one = working_tables()
+    assert tuples(travel_time_matrix(calls, rules, starts_per_batch=len(NETWORK.stations) - 1)) == at_once
+    assert at_once and len(working_tables() - after_one) == len(after_one - at_first) + 1
+
+
 def test_the_rules_of_a_journey(spark):
     def trip(name: str, *calls: tuple) -> list[tuple]:
         rows = []

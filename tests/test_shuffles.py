@@ -64,6 +64,7 @@ def plans_of(spark, data_root, monkeypatch):
         "trip_legs",
         "trip_patterns",
         "network_components",
+        "travel_time_matrix",
     ],
 )
 def test_no_shuffle_tears_trips_apart_to_clean_and_place_their_calls(plans_of, name):
