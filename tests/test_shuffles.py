@@ -8,6 +8,7 @@ from tests.support import MONDAY
 from tests.support.compare import tuples
 from transitloom.operators import timetable
 from transitloom.queries import find_query
+from transitloom.scratch import store_by
 from transitloom.sources.tables import read_feeds
 
 
@@ -65,6 +66,7 @@ def plans_of(spark, data_root, monkeypatch):
         "trip_patterns",
         "network_components",
         "travel_time_matrix",
+        "conflate_national_feed",
     ],
 )
 def test_no_shuffle_tears_trips_apart_to_clean_and_place_their_calls(plans_of, name):
@@ -79,3 +81,10 @@ def test_the_timetable_by_trip_has_the_same_rows(spark, awkward_dir, monkeypatch
     arguments = (read_feeds(spark, awkward_dir), MONDAY, *timetable.BOARDING_RULES)
     expected = tuples(timetable.day_timetable(*arguments))
     assert expected and tuples(timetable.day_timetable(*arguments, by_trip=True)) == expected
+
+
+def test_rows_stored_by_a_key_are_not_shuffled_by_it_again(spark):
+    stored = store_by(spark.range(6).selectExpr("id % 3 AS key"), ["key"], 4)
+    counts = stored.join(stored, "key").groupBy("key").count()
+    assert not shuffles(plan_of(counts)) and tuples(counts) == [(0, 4), (1, 4), (2, 4)]
+    assert not spark.catalog.listTables(pattern="working_*")

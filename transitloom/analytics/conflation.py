@@ -33,8 +33,8 @@ from transitloom.operators.timetable import (
     clean_stops,
     unusable_stop_times,
 )
-from transitloom.relational import first_per_group, stack
-from transitloom.scratch import materialize
+from transitloom.relational import first_per_group, stack, tasks_for
+from transitloom.scratch import materialize, store, store_by
 
 MISSPELLING_DISTANCE_M = 100
 
@@ -66,9 +66,10 @@ def conflate_feeds(feeds: Feeds, resources: DataFrame, fallback_url: str, timezo
     precedence = _precedence(resources)
     places = materialize(_places(feeds, precedence))
     routes = materialize(_source_routes(feeds, precedence))
-    calls, dropped_calls = _placed_calls(feeds, places)
+    n_buckets = tasks_for(feeds["stop_times"])
+    calls, dropped_calls = _placed_calls(feeds, places, n_buckets)
     dates = materialize(service_runs(feeds))
-    trips = _identify_copies(materialize(_source_trips(feeds, dates, routes, calls)), calls)
+    trips = _identify_copies(_source_trips(feeds, dates, routes, calls), calls, n_buckets)
     publishable = trips.where("problem IS NULL")
 
     calendar_of_journey, calendars = _calendars(feeds, publishable, dates)
@@ -148,13 +149,13 @@ def _source_routes(feeds: Feeds, precedence: DataFrame) -> DataFrame:
     )
 
 
-def _placed_calls(feeds: Feeds, places: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _placed_calls(feeds: Feeds, places: DataFrame, n_buckets: int) -> tuple[DataFrame, DataFrame]:
     """The calls that have a `place_id`, with their rank among all as `call_no`, and the others with their `reason`."""
-    calls = materialize(
-        clean_stop_times(feeds["stop_times"], *BOARDING_RULES)
-        .join(places.selectExpr(*STOP, "place.id AS place_id"), [*STOP], "left")
-        .selectExpr("*", f"row_number() OVER ({ALONG_TRIP}) AS call_no")
-    )
+    # Digests don't compress, so they travel as bytes, at half the length of their text.
+    stops = places.selectExpr(*STOP, "unhex(place.id) AS place_id")
+    calls = clean_stop_times(feeds["stop_times"], *BOARDING_RULES, stops=stops)
+    calls = store_by(calls.selectExpr("*", f"row_number() OVER ({ALONG_TRIP}) AS call_no"), TRIP, n_buckets)
+    calls = calls.withColumn("place_id", F.expr("lower(hex(place_id))"))
     unplaced = calls.where("place_id IS NULL").selectExpr(
         "*", "string(seq) AS stop_sequence", "'unknown, unnamed or unlocated stop' AS reason"
     )
@@ -197,16 +198,24 @@ def _source_trips(feeds: Feeds, dates: DataFrame, routes: DataFrame, calls: Data
     )
 
 
-def _identify_copies(trips: DataFrame, calls: DataFrame) -> DataFrame:
+def _identify_copies(trips: DataFrame, calls: DataFrame, n_buckets: int) -> DataFrame:
     """Turn `outline` into `journey`. If any of its trips disagree on a stop or a time, all of theirs must agree."""
     disagreements = {
         "stop_list": "min(place_id) < max(place_id)",
         "timing": "min(arrival_s) < max(arrival_s) OR min(departure_s) < max(departure_s)",
     }
+    ends = exprs("origin.call_no AS first_call", "destination.call_no AS last_call")
+    trips = store_by(trips.select("*", *ends).drop("origin", "destination"), TRIP, n_buckets)
+    compared = ("first_call", "last_call", *disagreements)
+    outlined = trips.where("outline IS NOT NULL").select(*TRIP, "outline", *compared)
+    # Trips with equal digests agree throughout, so calls are compared only within the outlines that have several.
+    version = "unhex(md5(stop_list || timing))"
+    varied = outlined.groupBy("outline").agg(F.expr(f"min({version}) < max({version}) AS varies")).where("varies")
+    doubtful = store(outlined.join(store(varied), "outline", "left_semi"))
     for digest, disagreement in disagreements.items():
         disputed = (
-            calls.join(trips.selectExpr(*TRIP, "outline", "origin", "destination"), [*TRIP])
-            .where("outline IS NOT NULL AND call_no NOT IN (origin.call_no, destination.call_no)")
+            calls.join(doubtful, [*TRIP])
+            .where("call_no NOT IN (first_call, last_call)")
             .groupBy("outline", "call_no")
             .agg(F.expr(f"{disagreement} AS is_disputed"))
             .where("is_disputed")
@@ -214,8 +223,10 @@ def _identify_copies(trips: DataFrame, calls: DataFrame) -> DataFrame:
             .distinct()
         )
         narrowed = F.expr(f"IF(is_disputed, md5(outline || {digest}), outline)")
-        trips = materialize(trips.join(disputed, "outline", "left").withColumn("outline", narrowed).drop("is_disputed"))
-    return trips.withColumnRenamed("outline", "journey")
+        doubtful = store(doubtful.join(disputed, "outline", "left").withColumn("outline", narrowed).drop("is_disputed"))
+    settled = trips.join(doubtful.selectExpr(*TRIP, "outline AS journey"), [*TRIP], "left")
+    settled = settled.withColumn("journey", F.coalesce("journey", "outline")).drop("outline", *compared)
+    return store_by(settled, TRIP, n_buckets)
 
 
 def _calendars(feeds: Feeds, trips: DataFrame, dates: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -234,15 +245,17 @@ def _calendars(feeds: Feeds, trips: DataFrame, dates: DataFrame) -> tuple[DataFr
 
 
 def _lines(routes: DataFrame, trips: DataFrame, calls: DataFrame) -> DataFrame:
-    """Each route with its `line`. Routes link to what they have in common, never to each other in pairs."""
+    """Each route with its `line`. Routes with something in common link to the first of them, not in all pairs."""
     named_stops = (
         calls.join(trips, [*TRIP])
         .selectExpr(*ROUTE, "place_id")
         .distinct()
         .join(routes.where("route_short_name != ''"), [*ROUTE])
-        .selectExpr("node", "md5(to_json(array(mode, lower(route_short_name), place_id))) AS other_node")
+        .selectExpr("node", "unhex(md5(to_json(array(mode, lower(route_short_name), place_id)))) AS shared")
     )
-    links = named_stops.union(trips.selectExpr(node_name("route_id"), "journey"))
+    common = store(named_stops.union(trips.selectExpr(node_name("route_id"), "unhex(journey)")))
+    firsts = common.groupBy("shared").agg(*exprs("min(node) AS other_node", "max(node) AS last_node"))
+    links = common.join(firsts.where("other_node < last_node"), "shared").select("node", "other_node")
     details = (
         "coalesce(nullif(route_short_name, ''), route_id) AS route_short_name, route_long_name, agency_url, "
         "route_type, coalesce(nullif(agency_name, ''), dataset_id) AS agency_name"
