@@ -67,6 +67,7 @@ def plans_of(spark, data_root, monkeypatch):
         "network_components",
         "travel_time_matrix",
         "conflate_national_feed",
+        "export_clean_feeds",
     ],
 )
 def test_no_shuffle_tears_trips_apart_to_clean_and_place_their_calls(plans_of, name):
