@@ -8,6 +8,7 @@ from tests.support import MONDAY
 from tests.support.compare import tuples
 from transitloom.operators import timetable
 from transitloom.queries import find_query
+from transitloom.relational import partitioned
 from transitloom.scratch import store_by
 from transitloom.sources.tables import read_feeds
 
@@ -68,6 +69,7 @@ def plans_of(spark, data_root, monkeypatch):
         "travel_time_matrix",
         "conflate_national_feed",
         "export_clean_feeds",
+        "earliest_arrivals",
     ],
 )
 def test_no_shuffle_tears_trips_apart_to_clean_and_place_their_calls(plans_of, name):
@@ -89,3 +91,15 @@ def test_rows_stored_by_a_key_are_not_shuffled_by_it_again(spark):
     counts = stored.join(stored, "key").groupBy("key").count()
     assert not shuffles(plan_of(counts)) and tuples(counts) == [(0, 4), (1, 4), (2, 4)]
     assert not spark.catalog.listTables(pattern="working_*")
+
+
+def test_a_loop_does_not_shuffle_its_partitioned_table_again(spark):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    n_partitions = 2 * spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.shuffle.partitions", n_partitions)
+    try:
+        with partitioned(spark.range(1000 * n_partitions).selectExpr("id AS key", "-id AS hop"), ["key"]) as hops:
+            plan = plan_of(hops.join(spark.range(9).selectExpr("id % 3 AS key").groupBy("key").count(), "key"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert "InMemoryTableScan" in plan and not re.search(r"Exchange\nInput .*hop#.*\n.*ENSURE_REQUIREMENTS", plan)
