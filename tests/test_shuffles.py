@@ -70,6 +70,7 @@ def plans_of(spark, data_root, monkeypatch):
         "conflate_national_feed",
         "export_clean_feeds",
         "earliest_arrivals",
+        "regional_extracts",
     ],
 )
 def test_no_shuffle_tears_trips_apart_to_clean_and_place_their_calls(plans_of, name):

@@ -9,7 +9,7 @@ from transitloom.functions.columns import exprs
 from transitloom.model import ROUTE, STATION, TRIP
 from transitloom.operators.timetable import clean_stop_times, unusable_stop_times
 from transitloom.relational import stack
-from transitloom.scratch import materialize
+from transitloom.scratch import store
 from transitloom.sources import filesystem
 
 TILE = ("tile_lat", "tile_lon")
@@ -43,13 +43,11 @@ def write_regional_extracts(timetable: DataFrame, out_dir: str) -> dict[str, Dat
 
     A tile holds every trip that calls in it, whole, and everything that those trips point to.
     """
-    timetable = materialize(timetable.drop("stop_id"))
-    tiles = (
-        timetable.where("latitude IS NOT NULL")
-        .selectExpr(*TRIP, "int(floor(latitude)) AS tile_lat", "int(floor(longitude)) AS tile_lon")
-        .distinct()
-    )
-    placed = timetable.join(tiles, [*TRIP])
+    tile = "IF(latitude IS NULL, NULL, struct(int(floor(latitude)) AS tile_lat, int(floor(longitude)) AS tile_lon))"
+    tiles = f"collect_set({tile}) OVER (PARTITION BY {', '.join(TRIP)}) AS tiles"
+    placed = timetable.drop("stop_id").selectExpr("*", tiles).selectExpr("* EXCEPT (tiles)", "inline(tiles)")
+    # With a feed's calls side by side, each task can drop the repeats of its stations before they are shuffled.
+    placed = store(placed.hint("rebalance", "dataset_id").sortWithinPartitions(*TILE, *TRIP, "seq"))
     tables = {name: placed.selectExpr(*columns, *TILE) for name, columns in _EXTRACT_COLUMNS.items()}
     # Rebalancing gathers a small tile into one file and splits a crowded one over many.
     sized = {
