@@ -71,6 +71,7 @@ def plans_of(spark, data_root, monkeypatch):
         "export_clean_feeds",
         "earliest_arrivals",
         "regional_extracts",
+        "timed_transfers",
     ],
 )
 def test_no_shuffle_tears_trips_apart_to_clean_and_place_their_calls(plans_of, name):
@@ -104,3 +105,8 @@ def test_a_loop_does_not_shuffle_its_partitioned_table_again(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", usual)
     assert "InMemoryTableScan" in plan and not re.search(r"Exchange\nInput .*hop#.*\n.*ENSURE_REQUIREMENTS", plan)
+
+
+def test_transfers_shuffle_arrivals_and_departures_once_each(plans_of):
+    last = shuffles(plans_of("timed_transfers")[-1])
+    assert sum(bool({"arrival_s", "departure_s"} & {*columns}) for columns, _ in last) == 2

@@ -7,6 +7,7 @@ from transitloom.functions.columns import exprs
 from transitloom.functions.parsing import hour_of_day
 from transitloom.model import ROUTE, STATION, TRIP
 from transitloom.operators.timetable import trip_legs, with_trip_ends
+from transitloom.relational import tasks_for
 from transitloom.scratch import materialize
 
 _DIRECTION = (*ROUTE, "direction_id")
@@ -117,6 +118,7 @@ def timed_transfers(timetable: DataFrame, min_wait_s: int = 120, max_wait_s: int
 
     Each departure is the next one of its route for a span of arrival times. Arrivals are joined to those
     spans within slots of `max_wait_s`, so a match is a connection, and a hub is spread over its slots.
+    Both sides are shuffled once, by station and slot: a departure that can't serve a slot shortens no span in it.
     """
     calls = materialize(
         with_trip_ends(timetable)
@@ -125,23 +127,26 @@ def timed_transfers(timetable: DataFrame, min_wait_s: int = 120, max_wait_s: int
     )
     feeder = [*STATION, "from_route_id"]
     arriving = calls.where("NOT is_first").withColumnRenamed("route_id", "from_route_id")
-    arrivals = arriving.groupBy(*feeder, "arrival_s").count().selectExpr("*", f"arrival_s DIV {max_wait_s} AS slot")
+    meeting, n_tasks = [*STATION, "slot"], tasks_for(calls)
+    arrivals = (
+        arriving.selectExpr(*feeder, "arrival_s", f"arrival_s DIV {max_wait_s} AS slot")
+        .repartition(n_tasks, *meeting)
+        .groupBy(*meeting, "from_route_id", "arrival_s")
+        .count()
+    )
 
-    previous = "lag(departure_s) OVER (PARTITION BY dataset_id, station_id, to_route_id ORDER BY departure_s)"
+    earliest, latest = f"greatest(0, departure_s - {max_wait_s})", f"(departure_s - {min_wait_s})"
+    previous = f"lag(departure_s) OVER (PARTITION BY {', '.join(meeting)}, to_route_id ORDER BY departure_s)"
     spans = (
-        calls.where("NOT is_last")
+        calls.where(f"NOT is_last AND {earliest} <= {latest}")
         .selectExpr(*STATION, "route_id AS to_route_id", "departure_s")
-        .distinct()
-        .selectExpr(
-            "*",
-            f"greatest(0, departure_s - {max_wait_s}, {previous} - {min_wait_s} + 1) AS earliest",
-            f"departure_s - {min_wait_s} AS latest",
-        )
+        .selectExpr("*", f"explode(sequence({earliest} DIV {max_wait_s}, {latest} DIV {max_wait_s})) AS slot")
+        .repartition(n_tasks, *meeting)
+        .selectExpr("*", f"greatest({earliest}, {previous} - {min_wait_s} + 1) AS earliest", f"{latest} AS latest")
         .where("earliest <= latest")
-        .selectExpr("*", f"explode(sequence(earliest DIV {max_wait_s}, latest DIV {max_wait_s})) AS slot")
     )
     connections = (
-        arrivals.join(spans, [*STATION, "slot"])
+        arrivals.join(spans, meeting)
         .where("from_route_id != to_route_id AND arrival_s BETWEEN earliest AND latest")
         .groupBy(*feeder, "to_route_id")
         .agg(*exprs("sum(count) AS n_connected", "sum(count * (departure_s - arrival_s)) / sum(count) AS mean_wait_s"))

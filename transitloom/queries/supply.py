@@ -65,4 +65,4 @@ def peak_vehicles(spark: SparkSession, data_dir: str, day: date = DEFAULT_RUN_DA
 
 def timed_transfers(spark: SparkSession, data_dir: str, day: date = DEFAULT_RUN_DATE) -> DataFrame:
     """How well routes connect at the stations that they share."""
-    return service.timed_transfers(timetable_on(spark, data_dir, day))
+    return service.timed_transfers(trip_timetable_on(spark, data_dir, day))
