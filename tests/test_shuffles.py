@@ -72,6 +72,7 @@ def plans_of(spark, data_root, monkeypatch):
         "earliest_arrivals",
         "regional_extracts",
         "timed_transfers",
+        "fewest_rides_to_rail",
     ],
 )
 def test_no_shuffle_tears_trips_apart_to_clean_and_place_their_calls(plans_of, name):
