@@ -73,6 +73,7 @@ def plans_of(spark, data_root, monkeypatch):
         "regional_extracts",
         "timed_transfers",
         "fewest_rides_to_rail",
+        "station_pagerank",
     ],
 )
 def test_no_shuffle_tears_trips_apart_to_clean_and_place_their_calls(plans_of, name):
@@ -111,3 +112,8 @@ def test_a_loop_does_not_shuffle_its_partitioned_table_again(spark):
 def test_transfers_shuffle_arrivals_and_departures_once_each(plans_of):
     last = shuffles(plans_of("timed_transfers")[-1])
     assert sum(bool({"arrival_s", "departure_s"} & {*columns}) for columns, _ in last) == 2
+
+
+def test_pagerank_steps_do_not_carry_all_earlier_amounts(plans_of):
+    (last_steps, *_) = (plan for plan in plans_of("station_pagerank", until="after_10#") if "after_10#" in plan)
+    assert not any("after_1" in columns for columns, _ in shuffles(last_steps))

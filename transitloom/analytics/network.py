@@ -9,7 +9,7 @@ from transitloom.analytics.stations import WALKING_DISTANCE_M, node_name
 from transitloom.functions.columns import exprs
 from transitloom.model import STATION
 from transitloom.operators.timetable import ALONG_TRIP
-from transitloom.relational import partitioned
+from transitloom.relational import partitioned, stack
 from transitloom.scratch import materialize, store
 
 _STEPS_PER_CHECKPOINT = 5
@@ -47,23 +47,26 @@ def station_pagerank(timetable: DataFrame, n_steps: int = 20, damping: float = 0
     successions = materialize(_successions(timetable))
     stations = successions.groupBy(*STATION).agg(F.expr("sum(IF(next_station IS NULL, 0, count)) AS outgoing"))
     moves = successions.where("next_station IS NOT NULL").join(stations, [*STATION])
-    # A link to itself, without a share, lets each station keep its earlier amounts.
+    # A link to itself, without a share, lets each station keep its amounts since the last checkpoint.
     links = moves.selectExpr(*STATION, "next_station", f"{damping}D * count / outgoing AS share").union(
         stations.selectExpr(*STATION, "station_id", "NULL")
     )
     reached = stations.selectExpr(*STATION, "1D AS after_0")
+    amounts = [f"after_{moves}" for moves in range(n_steps + 1)]
+    saved, n_saved = [reached], 1
     with partitioned(materialize(links), STATION) as links:
         for step in range(1, n_steps + 1):
-            earlier = (f"max(IF(share IS NULL, after_{moves}, NULL)) AS after_{moves}" for moves in range(step))
+            earlier = (f"max(IF(share IS NULL, {name}, NULL)) AS {name}" for name in amounts[n_saved:step])
             reached = (
                 links.join(reached, [*STATION])
                 .groupBy("dataset_id", F.expr("next_station AS station_id"))
                 .agg(*exprs(*earlier, f"coalesce(sum(share * after_{step - 1}), 0) AS after_{step}"))
             )
             if (n_steps - step) % _STEPS_PER_CHECKPOINT == 0:
-                reached = materialize(reached)
+                reached, n_saved = materialize(reached), step + 1
+                saved.append(reached)
 
-    amounts = [f"after_{moves}" for moves in range(n_steps + 1)]
+    reached = materialize(stack(saved).groupBy(*STATION).agg(*(F.max(name).alias(name) for name in amounts)))
     spread = f"(1 - {_dot_product('weights', 'slice(totals, 2, size(weights))')}) / totals[0]"
     weights = f"aggregate(totals, CAST(array() AS array<double>), (weights, _) -> array({spread}) || weights)"
     feeds = reached.groupBy("dataset_id").agg(F.array(*map(F.sum, amounts)).alias("totals"))
