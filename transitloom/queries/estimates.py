@@ -8,7 +8,7 @@ from transitloom.analytics import estimates, models
 from transitloom.analytics.service import station_hourly_profile
 from transitloom.operators.timetable import trip_legs
 from transitloom.queries import DEFAULT_RUN_DATE
-from transitloom.queries.inputs import timetable_on, typed_stops
+from transitloom.queries.inputs import timetable_on, trip_timetable_on, typed_stops
 
 
 def approx_distinct_supply(spark: SparkSession, data_dir: str, day: date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -33,7 +33,7 @@ def approx_station_reach(spark: SparkSession, data_dir: str, day: date = DEFAULT
 
 def predict_route_mode(spark: SparkSession, data_dir: str, day: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each route's mode as learnt from its timetable and geometry."""
-    return models.predict_route_mode(trip_legs(timetable_on(spark, data_dir, day)))
+    return models.predict_route_mode(trip_legs(trip_timetable_on(spark, data_dir, day)))
 
 
 def predict_run_times(spark: SparkSession, data_dir: str, day: date = DEFAULT_RUN_DATE) -> DataFrame:
