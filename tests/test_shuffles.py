@@ -75,6 +75,7 @@ def plans_of(spark, data_root, monkeypatch):
         "fewest_rides_to_rail",
         "station_pagerank",
         "predict_route_mode",
+        "duplicate_trips",
     ],
 )
 def test_no_shuffle_tears_trips_apart_to_clean_and_place_their_calls(plans_of, name):

@@ -9,7 +9,7 @@ from transitloom.operators import report
 from transitloom.operators.summary import network_summary
 from transitloom.operators.timetable import clean_stop_times
 from transitloom.queries import DEFAULT_RUN_DATE
-from transitloom.queries.inputs import resources_on, station_routes_on, timetable_on, typed_stops
+from transitloom.queries.inputs import resources_on, station_routes_on, timetable_on, trip_timetable_on, typed_stops
 from transitloom.sources.tables import read_feeds
 
 
@@ -47,7 +47,7 @@ def declared_vs_observed(spark: SparkSession, data_dir: str, day: date = DEFAULT
 
 def duplicate_trips(spark: SparkSession, data_dir: str, day: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The day's journeys that are published more than once."""
-    return overlap.duplicate_trips(timetable_on(spark, data_dir, day))
+    return overlap.duplicate_trips(trip_timetable_on(spark, data_dir, day))
 
 
 def feed_overlap(spark: SparkSession, data_dir: str, day: date = DEFAULT_RUN_DATE) -> DataFrame:
