@@ -55,7 +55,7 @@ def trip_patterns(spark: SparkSession, data_dir: str, day: date = DEFAULT_RUN_DA
 
 def route_production(spark: SparkSession, data_dir: str, day: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each route's vehicle-kilometres, vehicle-hours and commercial speed."""
-    return service.route_production(timetable_on(spark, data_dir, day))
+    return service.route_production(trip_timetable_on(spark, data_dir, day))
 
 
 def peak_vehicles(spark: SparkSession, data_dir: str, day: date = DEFAULT_RUN_DATE) -> DataFrame:
