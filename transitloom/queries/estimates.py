@@ -38,7 +38,7 @@ def predict_route_mode(spark: SparkSession, data_dir: str, day: date = DEFAULT_R
 
 def predict_run_times(spark: SparkSession, data_dir: str, day: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Each leg's run time as learnt from distance, mode and time of day."""
-    return models.predict_run_times(trip_legs(timetable_on(spark, data_dir, day)))
+    return models.predict_run_times(trip_legs(trip_timetable_on(spark, data_dir, day)))
 
 
 def predict_same_station(spark: SparkSession, data_dir: str) -> DataFrame:
