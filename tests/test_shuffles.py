@@ -78,6 +78,7 @@ def plans_of(spark, data_root, monkeypatch):
         "duplicate_trips",
         "route_production",
         "predict_run_times",
+        "route_headways",
     ],
 )
 def test_no_shuffle_tears_trips_apart_to_clean_and_place_their_calls(plans_of, name):

@@ -45,7 +45,7 @@ def station_hourly_profile(spark: SparkSession, data_dir: str, day: date = DEFAU
 
 def route_headways(spark: SparkSession, data_dir: str, day: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The gaps between departures per route, direction and station."""
-    return service.route_headways(timetable_on(spark, data_dir, day))
+    return service.route_headways(trip_timetable_on(spark, data_dir, day))
 
 
 def trip_patterns(spark: SparkSession, data_dir: str, day: date = DEFAULT_RUN_DATE) -> DataFrame:
