@@ -122,3 +122,8 @@ def test_transfers_shuffle_arrivals_and_departures_once_each(plans_of):
 def test_pagerank_steps_do_not_carry_all_earlier_amounts(plans_of):
     (last_steps, *_) = (plan for plan in plans_of("station_pagerank", until="after_10#") if "after_10#" in plan)
     assert not any("after_1" in columns for columns, _ in shuffles(last_steps))
+
+
+def test_changed_records_are_shuffled_once_where_editions_are_few(spark, plans_of):
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum("cells" in columns for plan in plans_of("timetable_changes") for columns, _ in shuffles(plan)) == 1

@@ -11,7 +11,7 @@ from transitloom.operators.validation import validate_feeds
 from transitloom.relational import stack
 from transitloom.scratch import store
 
-_KEY = "struct(dataset_id, compared AS run_date, previous_date, table_name, record_id, record_sub_id) AS key"
+_KEY = ("dataset_id", "run_date", "previous_date", "table_name", "record_id", "record_sub_id")
 
 
 class ChangeLog(NamedTuple):
@@ -28,12 +28,23 @@ def record_changes(editions: Feeds) -> ChangeLog:
     whose sets of values differ. Values compare as raw text, and an absent column is a null one.
     """
     sides = stack(_records(editions, table) for table in TABLE_KEYS).join(_comparisons(editions), [*EDITION])
-    records = store(
-        sides.groupBy(F.expr(_KEY), "cells").agg(*exprs("bool_or(NOT is_new) AS in_old", "bool_or(is_new) AS in_new"))
-    )
-    counts = exprs("count_if(in_old) AS n_old", "count_if(in_new) AS n_new")
-    keys = store(records.groupBy("key").agg(*counts, F.expr("bool_or(in_old != in_new) AS differs")).where("differs"))
-    differing = records.join(keys, "key")
+    of_key = f"OVER (PARTITION BY {', '.join(_KEY)})"
+    differing = store(
+        sides.withColumn("run_date", F.col("compared"))
+        # One shuffle serves the aggregate and the windows. It keeps a trip's calls together, where they compress well.
+        .repartition("dataset_id", "table_name", "record_id")
+        .groupBy(*_KEY, "cells")
+        .agg(*exprs("bool_or(NOT is_new) AS in_old", "bool_or(is_new) AS in_new"))
+        .selectExpr(
+            "*",
+            f"count_if(in_old) {of_key} AS n_old",
+            f"count_if(in_new) {of_key} AS n_new",
+            f"bool_or(in_old != in_new) {of_key} AS differs",
+            f"row_number() OVER (PARTITION BY {', '.join(_KEY)} ORDER BY record_id) = 1 AS is_first",
+        )
+        .where("differs")
+    ).withColumn("key", F.struct(*_KEY))
+    keys = differing.where("is_first")
 
     # Only filled cells are listed, so a column has a null wherever it has fewer cells than its key has records.
     null_differs = "(sum(old_cells) < n_old) != (sum(new_cells) < n_new)"
@@ -48,8 +59,9 @@ def record_changes(editions: Feeds) -> ChangeLog:
         .groupBy("key")
         .agg(F.expr("sort_array(collect_list(name)) AS names"))
     )
+    changed = keys.where("n_old > 0 AND n_new > 0").join(columns, "key", "left")
     return ChangeLog(
-        keys.join(columns, "key", "left").selectExpr(
+        stack([changed, keys.where("n_old = 0 OR n_new = 0")]).selectExpr(
             "key.*",
             "CASE WHEN n_old = 0 THEN 'added' WHEN n_new = 0 THEN 'removed' ELSE 'changed' END AS change",
             "coalesce(names, array()) AS changed_columns",
