@@ -79,6 +79,7 @@ def plans_of(spark, data_root, monkeypatch):
         "route_production",
         "predict_run_times",
         "route_headways",
+        "approx_speed_quantiles",
     ],
 )
 def test_no_shuffle_tears_trips_apart_to_clean_and_place_their_calls(plans_of, name):

@@ -18,7 +18,7 @@ def approx_distinct_supply(spark: SparkSession, data_dir: str, day: date = DEFAU
 
 def approx_speed_quantiles(spark: SparkSession, data_dir: str, day: date = DEFAULT_RUN_DATE) -> DataFrame:
     """The spread of scheduled speeds, per mode and hour."""
-    return estimates.approx_speed_quantiles(trip_legs(timetable_on(spark, data_dir, day)))
+    return estimates.approx_speed_quantiles(trip_legs(trip_timetable_on(spark, data_dir, day)))
 
 
 def frequent_name_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
