@@ -3,6 +3,7 @@
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from transitloom.plans.unify import (
     write_raw_tables,
 )
 from transitloom.sources.archives import Archives, load_feeds
+from transitloom.sources.blocks import write_blocks
 from transitloom.sources.tables import CATALOG_ENTRIES_SCHEMA, FEED_ARCHIVES_SCHEMA
 
 ARCHIVES = {
@@ -237,3 +239,11 @@ def test_one_failing_table_does_not_stop_the_others(spark, make_feeds, tmp_path)
     with pytest.raises(PySparkException, match="unreadable block"):
         unify_tables(Feeds(lambda table: broken if table == "stops" else feeds[table]), run, per_feed=False)
     assert sorted(read_unified(run)) == ["agency", "calendar_dates", "routes", "stop_times", "trips"]
+
+
+def test_the_blocks_of_many_small_feeds_share_a_file_in_small_row_groups(spark, tmp_path):
+    blocks = spark.range(3_000).selectExpr("string(id) AS dataset_id", "'stops' AS table_name", "array('x') AS records")
+    write_blocks(blocks, str(tmp_path))
+    (stored,) = map(pq.read_metadata, tmp_path.glob("part=stops/part-*"))
+    assert stored.num_rows == 3_000
+    assert max(stored.row_group(group).num_rows for group in range(stored.num_row_groups)) == 256

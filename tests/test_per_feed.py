@@ -1,10 +1,12 @@
 """Tables with a folder per feed, whose cost must not lie in the number of feeds."""
 
+from collections import Counter
+
 import pytest
 
 from tests.support.compare import tuples
 from transitloom.plans.unify import rebuild_unified_tables
-from transitloom.sources import filesystem
+from transitloom.sources import filesystem, per_feed
 from transitloom.sources.per_feed import read_per_feed, write_per_feed
 from transitloom.sources.tables import FEED_FILES_SCHEMA
 
@@ -50,3 +52,21 @@ def test_rebuilding_reads_tables_written_by_spark_without_gathering_their_paths(
     (stops,) = written
     assert tuples(stops, "zone", "dataset_id") == sorted(((stop, feed) for stop, _, feed in ROWS), key=str)
     assert stops.inputFiles() == []
+
+
+def test_many_small_feeds_are_not_left_to_one_task(spark, tmp_path):
+    rows = spark.range(4_000).selectExpr("'x' AS stop_id", "string(id) AS dataset_id")
+    write_per_feed(rows, str(tmp_path))
+    files_by_task = Counter(path.name for path in tmp_path.glob("dataset_id=*/*"))
+    assert files_by_task.total() == 4_000
+    assert max(files_by_task.values()) < 2_500
+
+
+def test_a_large_feed_is_split_among_tasks_and_a_small_one_is_not(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(per_feed, "_ROWS_PER_TASK", 100)
+    rows = [*ROWS, *((str(stop), {"zone": "a"}, "large") for stop in range(1_000))]
+    write_per_feed(spark.createDataFrame(rows, SCHEMA), str(tmp_path))
+    files_by_feed = Counter(path.parent.name for path in tmp_path.glob("dataset_id=*/*"))
+    assert files_by_feed.pop("dataset_id=large") > 2
+    assert list(files_by_feed.values()) == [1] * len(FEEDS)
+    assert tuples(read_per_feed(spark, str(tmp_path), SCHEMA)) == sorted(rows, key=str)

@@ -6,7 +6,7 @@ of them on one machine. Here Spark deals out the rows or the paths, and Arrow ha
 
 import re
 from collections.abc import Iterable, Iterator
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -16,14 +16,23 @@ import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from transitloom.scratch import materialize
 from transitloom.sources import filesystem
 from transitloom.sources.archive_folder import ZIPPED_BYTES_PER_TASK, ArchiveFolder, list_files, spread_by_size
 from transitloom.sources.tasks import atomic_file
 
 _ROWS_PER_BATCH = 10_000
+_ROWS_PER_TASK = 1_000_000
+_LEAST_FILES_PER_TASK = 100
+_MOST_FILES_PER_TASK = 4_000
+# In a file with fewer rows, dictionaries and statistics cost more than they save.
+_SMALL_FILE_ROWS = 500
+# Parquet is written in many small pieces, each of which would be a call to the file system.
+_BUFFER_BYTES = 1 << 16
 # The characters that Spark percent-encodes in a partition's name, and its name for the empty value.
 _UNSAFE = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 _EMPTY_ID = "__HIVE_DEFAULT_PARTITION__"
@@ -40,18 +49,11 @@ def write_per_feed(rows: DataFrame, path: str) -> None:
         storage, root = fs.FileSystem.from_uri(uri)
         name = f"part-{TaskContext.get().partitionId():05d}.parquet"
         for feed, runs in groupby(_runs(batches), itemgetter(0)):
-            _, first = next(runs)
-            with (
-                atomic_file(storage, f"{root}/{_folder_name(feed)}/{name}") as target,
-                pq.ParquetWriter(target, first.schema, store_schema=False) as writer,
-            ):
-                writer.write_batch(first)
-                for _, run in runs:
-                    writer.write_batch(run)
+            with atomic_file(storage, f"{root}/{_folder_name(feed)}/{name}") as target:
+                _write_parquet(map(itemgetter(1), runs), target)
         yield from ()
 
-    # Rebalancing gives a small feed one file, and splits a large one among tasks.
-    ordered = rows.hint("rebalance", "dataset_id").sortWithinPartitions("dataset_id")
+    ordered = _dealt_by_feed(rows).sortWithinPartitions("dataset_id")
     # No row is left for Spark's sink, which only prepares the folder before the tasks and marks it after them.
     filesystem.write_output(ordered.mapInArrow(write_partition, rows.schema), path, partition_by=["dataset_id"])
 
@@ -77,6 +79,36 @@ def read_per_feed(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return rows.fillna({"dataset_id": ""})
 
 
+def _dealt_by_feed(rows: DataFrame) -> DataFrame:
+    """Give a small feed to one task and split a large one, among enough tasks for the files as well as the rows.
+
+    The partition count is fixed: Spark would merge partitions by their size, blind to the files to come.
+    """
+    feeds = materialize(rows.groupBy("dataset_id").count())
+    feeds = feeds.selectExpr("*", f"ceil(count / {_ROWS_PER_TASK}) AS _n_files")
+    n_feeds, n_files, n_rows = feeds.selectExpr("count(*)", "sum(_n_files)", "sum(count)").fillna(0).first()
+    n_busy = min(rows.sparkSession.sparkContext.defaultParallelism, n_files // _LEAST_FILES_PER_TASK)
+    n_tasks = max(n_busy, 1 + n_files // _MOST_FILES_PER_TASK, 1 + n_rows // _ROWS_PER_TASK)
+    if n_files == n_feeds:
+        return rows.repartition(n_tasks, "dataset_id")
+    large = F.broadcast(feeds.where("_n_files > 1").drop("count"))
+    hashable = (name for name, kind in rows.dtypes if "map<" not in kind)
+    share = F.pmod(F.xxhash64(*hashable), "_n_files")
+    return rows.join(large, "dataset_id", "left").repartition(n_tasks, "dataset_id", share).select(*rows.columns)
+
+
+def _write_parquet(batches: Iterator[pa.RecordBatch], target: pa.NativeFile) -> None:
+    leading = list(islice(batches, 2))
+    is_large = sum(batch.num_rows for batch in leading) >= _SMALL_FILE_ROWS
+    options = {"store_schema": False, "use_dictionary": is_large, "write_statistics": is_large}
+    with (
+        pa.BufferedOutputStream(target, _BUFFER_BYTES) as buffered,
+        pq.ParquetWriter(buffered, leading[0].schema, **options) as writer,
+    ):
+        for batch in chain(leading, batches):
+            writer.write_batch(batch)
+
+
 def _folder_name(feed: str) -> str:
     return "dataset_id=" + _UNSAFE.sub(lambda unsafe: f"%{ord(unsafe[0]):02X}", feed or _EMPTY_ID)
 
