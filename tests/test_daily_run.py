@@ -247,3 +247,16 @@ def test_the_blocks_of_many_small_feeds_share_a_file_in_small_row_groups(spark,
     (stored,) = map(pq.read_metadata, tmp_path.glob("part=stops/part-*"))
     assert stored.num_rows == 3_000
     assert max(stored.row_group(group).num_rows for group in range(stored.num_row_groups)) == 256
+
+
+def test_a_restart_parses_only_the_tables_that_were_left_unfinished(spark, tmp_path):
+    place(tmp_path, ARCHIVES)
+    parsed = Path(run_daily(spark, tmp_path, MONDAY, outputs=["summary"]).parsed)
+    stop_times = file_times(parsed / "stop_times")
+    # A table as a killed write would leave it, made up for the test.
+    (parsed / "stops" / "_SUCCESS").unlink()
+    (parsed / "stops" / "part-99999.parquet").write_bytes(b"PAR1")
+
+    run = run_daily(spark, tmp_path, MONDAY, outputs=["status"])
+    assert tuples(run.status.read()) == [row[:2] for row in RECONCILED]
+    assert stop_times and file_times(parsed / "stop_times") == stop_times

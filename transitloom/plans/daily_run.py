@@ -23,6 +23,7 @@ from transitloom.plans.run_folder import RunFolder
 from transitloom.plans.unify import read_unified, unify_tables
 from transitloom.relational import no_rows, stack
 from transitloom.scratch import materialize
+from transitloom.sources import filesystem
 from transitloom.sources.archive_folder import discover_feeds
 from transitloom.sources.archives import Archives, archive_blocks
 from transitloom.sources.blocks import parsed_once, read_blocks, write_blocks
@@ -60,7 +61,13 @@ def run_daily(
     inputs = fingerprint(listing)
     blocks = archive_blocks(Archives(listing, run.archives))
     progress.ensure("inflated", inputs, [run.inflated], partial(write_blocks, blocks, run.inflated))
-    feeds = parsed_once(read_blocks(spark, run.inflated))
+
+    def keep_parsed(table: str, rows: DataFrame) -> DataFrame:
+        path = f"{run.parsed}/{table}"
+        progress.ensure(f"parsed_{table}", inputs, [path], partial(filesystem.write_output, rows, path))
+        return spark.read.schema(rows.schema).parquet(path)
+
+    feeds = parsed_once(read_blocks(spark, run.inflated), keep_parsed)
 
     def write_station_routes() -> None:
         write_national_table(tidy_station_routes(station_routes(feeds, run_date)), run.station_routes)

@@ -83,6 +83,7 @@ class RunFolder:
         stamp = f"{run_date:%Y%m%d}"
         self.archives = ArchiveFolder(spark, f"{out_dir}/{run_date}")
         self.inflated = f"{out_dir}/inflated/{run_date}"
+        self.parsed = f"{out_dir}/parsed/{run_date}"
         self.progress = f"{out_dir}/progress/{run_date}"
         self.raw_tables = f"{out_dir}/raw_tables/{run_date}"
         self.unified_tables = f"{out_dir}/unified/{run_date}"
