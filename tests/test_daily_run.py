@@ -2,6 +2,7 @@
 
 import json
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
@@ -25,6 +26,7 @@ from transitloom.plans.unify import (
     unify_tables,
     write_raw_tables,
 )
+from transitloom.relational import no_rows
 from transitloom.sources.archives import Archives, load_feeds
 from transitloom.sources.blocks import write_blocks
 from transitloom.sources.tables import CATALOG_ENTRIES_SCHEMA, FEED_ARCHIVES_SCHEMA
@@ -260,3 +262,13 @@ def test_a_restart_parses_only_the_tables_that_were_left_unfinished(spark, tmp_p
     run = run_daily(spark, tmp_path, MONDAY, outputs=["status"])
     assert tuples(run.status.read()) == [row[:2] for row in RECONCILED]
     assert stop_times and file_times(parsed / "stop_times") == stop_times
+
+
+def test_an_audited_run_parses_its_catalog_once(spark, tmp_path, monkeypatch):
+    parse = Mock(wraps=catalog_resources)
+    monkeypatch.setattr(daily_run, "catalog_resources", parse)
+    entries = spark.createDataFrame([catalog_entry(0, {"id": 1, "url": "https://a.example"})], CATALOG_ENTRIES_SCHEMA)
+    generate_resource_list(spark, tmp_path, MONDAY, entries, no_rows(spark, FEED_ARCHIVES_SCHEMA))
+    totals = dict(tuples(audit_run(spark, tmp_path, MONDAY), "metric", "value"))
+    assert (totals["resources"], totals["not_downloaded"]) == (1, 1)
+    assert parse.call_count == 1

@@ -39,6 +39,7 @@ def run_daily(
     run_date: date,
     catalog_entries: DataFrame | None = None,
     *,
+    resources: DataFrame | None = None,
     only_feeds: DataFrame | None = None,
     outputs: Collection[str] = OUTPUTS,
     fresh: bool = False,
@@ -51,6 +52,7 @@ def run_daily(
     Starting again after a stop does only what is unfinished, or what changed archives have outdated;
     `fresh` does everything anew. `outputs` chooses among `OUTPUTS`, and `only_feeds`, a table of
     `dataset_id` values, among the archives. Without a readable catalog, an earlier attempt's is kept.
+    A caller that already has the result of `readable_catalog` passes it as `resources`, to save reading it again.
     """
     if unknown := set(outputs) - set(OUTPUTS):
         raise ValueError(f"Unknown outputs {sorted(unknown)}; choose from {OUTPUTS}.")
@@ -79,9 +81,9 @@ def run_daily(
         run.save_summary(network_summary(feeds, run_date))
 
     def ensure_catalog() -> None:
-        if (resources := readable_catalog(catalog_entries)) is not None:
-            save = partial(run.save_catalog, resources)
-            progress.ensure("catalog", fingerprint(resources), [run.catalog.path], save)
+        listed = readable_catalog(catalog_entries) if resources is None else resources
+        if listed is not None:
+            progress.ensure("catalog", fingerprint(listed), [run.catalog.path], partial(run.save_catalog, listed))
         elif fresh:
             forget = partial(run.catalog.write_unless_empty, no_rows(spark, run.catalog.schema))
             progress.ensure("catalog", "none", [run.catalog.path], forget)

@@ -45,11 +45,12 @@ def generate_resource_list(
     """
     run, fetched = RunFolder(spark, out_dir, run_date), None
     with accounted_for(run):
-        if fetch and (resources := readable_catalog(catalog_entries)) is not None:
+        resources = readable_catalog(catalog_entries) if fetch else None
+        if resources is not None:
             outcomes = fetch_archives(resources, run.archives, source, refetch=fresh)
             run.downloads.write(outcomes)
             fetched = fetched_feeds(outcomes)
         elif fresh:
             run.downloads.write_unless_empty(no_rows(spark, run.downloads.schema))
-        run_daily(spark, out_dir, run_date, catalog_entries, only_feeds=fetched, fresh=fresh)
+        run_daily(spark, out_dir, run_date, catalog_entries, resources=resources, only_feeds=fetched, fresh=fresh)
         return build_network_report(spark, out_dir, run_date, needs_summary=False)
