@@ -7,6 +7,8 @@ import pytest
 from tests.support import MONDAY
 from tests.support.compare import tuples
 from transitloom.operators import timetable
+from transitloom.plans.run_folder import RunFolder
+from transitloom.plans.unify import unified_profile
 from transitloom.queries import find_query
 from transitloom.relational import partitioned
 from transitloom.scratch import store_by
@@ -128,3 +130,18 @@ def test_pagerank_steps_do_not_carry_all_earlier_amounts(plans_of):
 def test_changed_records_are_shuffled_once_where_editions_are_few(spark, plans_of):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert sum("cells" in columns for plan in plans_of("timetable_changes") for columns, _ in shuffles(plan)) == 1
+
+
+def test_profiled_cells_are_shuffled_without_the_names_of_their_table_and_column(spark, tmp_path):
+    run = RunFolder(spark, tmp_path, MONDAY)
+    stops = spark.createDataFrame([("a", None), ("b", None), ("a", None)], "stop_id string, zone string")
+    stops.write.parquet(run.unified_table("stops"))
+    stops.select("stop_id").distinct().write.parquet(run.unified_table("stop_times"))
+    profile = unified_profile(run)
+    (carried,) = (columns for columns, key in shuffles(plan_of(profile)) if "value" in key)
+    assert not {"table_name", "column_name"} & set(carried)
+    assert tuples(profile) == [
+        ("stop_times", "stop_id", 2, 2, 2, "a", "b"),
+        ("stops", "stop_id", 3, 3, 2, "a", "b"),
+        ("stops", "zone", 3, 0, 0, None, None),
+    ]
