@@ -98,3 +98,16 @@ def test_no_feed_id_leads_out_of_the_folder(spark, tmp_path):
     restore_archives(spark.createDataFrame([(name, b"x") for name in ids], "dataset_id string, content binary"), folder)
     assert all(path.startswith("run/") for path in files_in(tmp_path))
     assert [name for (name,) in tuples(discover_feeds(spark, folder, MONDAY), "dataset_id")] == ids
+
+
+def test_a_download_is_measured_without_reading_it_back(spark, tmp_path):
+    class WriteOnlyFolder(ArchiveFolder):
+        def open(self, path):
+            raise PermissionError(path)
+
+    served, content = tmp_path / "served.zip", b"x" * (CHUNK_BYTES + 1)
+    served.write_bytes(content)
+    entries = spark.createDataFrame([catalog_entry(0, {"id": 1, "url": served.as_uri()})], CATALOG_ENTRIES_SCHEMA)
+    outcomes = fetch_archives(catalog_resources(entries), WriteOnlyFolder(spark, tmp_path / "run"), LOCAL_FILES)
+    assert tuples(outcomes, "n_bytes", "sha256") == [(len(content), hashlib.sha256(content).hexdigest())]
+    assert (tmp_path / "run" / "1" / "gtfs.zip").read_bytes() == content

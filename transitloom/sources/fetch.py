@@ -91,17 +91,16 @@ def fetched_feeds(outcomes: DataFrame) -> DataFrame:
 
 
 def _fetch(feed: str, tries: Iterable[dict], folder: ArchiveFolder, network: Network | None, refetch: bool) -> dict:
-    if refetch or not folder.holds(feed):
-        error = None
-        for attempt in tries:
-            try:
-                folder.store(feed, _response(attempt, network))
-                break
-            except NoAnswer as failure:
-                error = str(failure)
-        else:
-            return {"downloaded": False, "error": error}
-    return {"downloaded": True, "destfile": f"{feed}/{ARCHIVE_NAME}"} | folder.describe(feed)
+    in_place = {"downloaded": True, "destfile": f"{feed}/{ARCHIVE_NAME}"}
+    if not refetch and folder.holds(feed):
+        return in_place | folder.describe(feed)
+    error = None
+    for attempt in tries:
+        try:
+            return in_place | folder.store(feed, _response(attempt, network))
+        except NoAnswer as failure:
+            error = str(failure)
+    return {"downloaded": False, "error": error}
 
 
 def _response(attempt: dict, network: Network | None) -> Iterable[bytes]:
