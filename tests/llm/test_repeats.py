@@ -88,3 +88,11 @@ def test_awkward_rows_and_no_rows(spark):
 
 def test_a_very_long_run_of_one_character(spark):
     assert tuples(remove_repeats(numbered(spark, ["a" * 2_000_000 + "b"])), "text") == [("ab",)]
+
+
+def test_a_shared_passage_is_judged_by_its_bytes_and_not_by_its_words(spark):
+    short, long = (" ".join(f"{letter}{number:05d}" for number in range(57)) + "." for letter in "sl")
+    texts = [f"<{short}>", f"({short})", f"<{long}.>", f"({long}.)", prose("alone", 200)]
+    found = find_repeats(numbered(spark, texts), keep_first=False).orderBy("doc_id").collect()
+    assert [row.n_bytes for row in found] == [401, 401, 402, 402, len(texts[4])]
+    assert [row.n_bytes - len(row.kept) for row in found] == [0, 0, 400, 400, 0]
