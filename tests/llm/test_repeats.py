@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 from itertools import groupby
 
@@ -30,6 +31,22 @@ def brute_force(texts, length, keep_first):
         yield sum(gone for gone, _ in groupby(removed.tolist())), np.frombuffer(content, np.uint8)[~removed].tobytes()
 
 
+def brute_force_by_words(texts, length, keep_first):
+    """For each text: the spans of bytes that repeated runs of words cover."""
+    contents = [text.encode() for text in texts]
+    words = [content.split() for content in contents]
+    windows = [[hash(tuple(own[at : at + length])) for at in range(len(own) - length + 1)] for own in words]
+    everywhere, seen = Counter(window for own in windows for window in own), set()
+    for content, own in zip(contents, windows):
+        bounds, spans = [0, *(word.end() for word in re.finditer(rb"\S+\s*", content))], []
+        for at, window in enumerate(own):
+            if window in seen if keep_first else everywhere[window] > 1:
+                start = spans.pop()[0] if spans and spans[-1][1] >= bounds[at] else bounds[at]
+                spans.append((start, bounds[at + length]))
+            seen.add(window)
+        yield spans
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"abababab"]), max_size=30).map(b"".join), st.integers(1, 20))
 def test_suffix_array_and_previous_factors(content, depth):
@@ -65,6 +82,8 @@ def test_sample_matches_brute_force(spark, sample_dir, sample_texts):
         (doc_id, len(text.encode()), len(text.encode()) - len(kept), n_spans, hashlib.sha256(kept).hexdigest())
         for (doc_id, text), (n_spans, kept) in zip(sample_texts.items(), brute_force(sample_texts.values(), 400, False))
     ]
+    word_spans = brute_force_by_words(sample_texts.values(), 51, False)
+    expected = [(*row, sum(end - start for start, end in spans)) for row, spans in zip(expected, word_spans)]
     assert sorted(tuples(repeated_substrings(spark, sample_dir))) == sorted(expected)
 
 
@@ -96,3 +115,28 @@ def test_a_shared_passage_is_judged_by_its_bytes_and_not_by_its_words(spark):
     found = find_repeats(numbered(spark, texts), keep_first=False).orderBy("doc_id").collect()
     assert [row.n_bytes for row in found] == [401, 401, 402, 402, len(texts[4])]
     assert [row.n_bytes - len(row.kept) for row in found] == [0, 0, 400, 400, 0]
+
+
+def test_a_shared_passage_of_over_fifty_words_is_reported_though_too_short_to_remove(spark, tmp_path):
+    fifty, longer = (" ".join(f"{letter}{number:02d}" for number in range(n)) for letter, n in [("f", 50), ("l", 51)])
+    texts = [f"a {fifty} b", f"c {fifty} d", f"e {longer} f", f"g {longer} h".replace(" ", "\n"), prose("alone", 200)]
+    numbered(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = repeated_substrings(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.n_removed for row in found] == [0, 0, 0, 0, 0]
+    assert [row.n_passage_bytes for row in found] == [0, 0, 204, 204, 0]
+
+
+@pytest.mark.parametrize(("keep_first", "passages_per_task"), [(True, 4000), (False, 12)])
+def test_word_spans_match_brute_force_also_when_anchors_are_divided(spark, keep_first, passages_per_task):
+    chance = random.Random(6)
+    stock = [prose("common", 14).split(), prose("rare", 10).split(), ["é"] * 11, ["a", "b\u00a0c"] * 5]
+
+    def snippet():
+        words = chance.choice([*stock, stock[0], prose(chance.random(), 4).split()])[chance.randrange(4) :]
+        return "".join(chance.choice([" ", " ", "\r\n", "\t "]) + word for word in words)
+
+    texts = ["".join(snippet() for _ in range(chance.randrange(5)))[chance.randrange(3) :] for _ in range(150)]
+    texts += [*texts[:20], " " * 500, "x" * 500, "x" * 500, "z " * 9, "q " * 8, "q r " * 200]
+    found = find_repeats(numbered(spark, [*texts, None]), 400, keep_first, passages_per_task, min_words=8)
+    spans = [list(map(tuple, row.word_spans)) for row in found.orderBy("doc_id").collect()]
+    assert spans == [*brute_force_by_words(texts, 8, keep_first), []]

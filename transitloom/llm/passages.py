@@ -13,8 +13,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import ArrayLike
 
-from transitloom.llm.arrays import expand, flat_bytes, fold_windows, text_blocks, window_hashes
+from transitloom.llm.arrays import expand, fold_windows, text_blocks, window_hashes
 from transitloom.llm.suffix_array import longest_previous_factors, suffix_array
+from transitloom.llm.units import Bytes, Units
 
 # `periodic` marks an anchor that occurs twice in the passage itself. A row without an anchor is a repeat found.
 PASSAGES = (
@@ -27,11 +28,12 @@ _POSITION = np.uint64(0xFFFFFFFF)
 
 @dataclass(frozen=True)
 class Search:
-    """One pass of the search. `reach` is the number of places in a window where its anchor may start."""
+    """One pass of the search. A `window` is so many of the `unit`, and its anchor may start in `reach` places."""
 
     window: int
     reach: int
     keep_first: bool
+    unit: type[Units] = Bytes
 
     def narrowed(self) -> "Search":
         """The next pass, whose longer anchors tell more windows apart. In the end the anchor is the window."""
@@ -54,25 +56,30 @@ class Search:
             yield _repeats(rows.filter(is_later if self.keep_first else is_copied))
 
             rows = rows.filter(~is_later)
-            data, offsets = flat_bytes(rows["content"])
-            row, place = expand(np.diff(offsets) - self.window + 1)
-            starts = offsets[row] + place
-            suffixes, lcp = suffix_array(data, starts, self.window)
-            has_earlier, has_other = np.zeros(len(data), bool), np.zeros(len(data), bool)
-            has_earlier[suffixes] = longest_previous_factors(suffixes, lcp, self.window) == self.window
-            has_other[suffixes] = has_earlier[suffixes] | (lcp[1:] == self.window)
-            yield _repeats(self._runs(rows, offsets, has_earlier if self.keep_first else has_other, with_content=False))
-
-            undecided = np.zeros(len(data), bool)
+            units = self.unit(rows["content"])
+            codes = units.codes()
+            row, place = expand(np.diff(units.offsets) - self.window + 1)
+            starts, depth = units.offsets[row] + place, self.window * codes.itemsize
+            suffixes, lcp = suffix_array(codes.view(np.uint8), starts * codes.itemsize, depth)
+            suffixes //= codes.itemsize
+            has_earlier, has_other = np.zeros(len(codes), bool), np.zeros(len(codes), bool)
+            has_earlier[suffixes] = longest_previous_factors(suffixes, lcp, depth) == depth
+            has_other[suffixes] = has_earlier[suffixes] | (lcp[1:] == depth)
+            yield _repeats(self._runs(rows, units, has_earlier if self.keep_first else has_other, with_content=False))
+
+            undecided = np.zeros(len(codes), bool)
             undecided[starts] = rows["divided"].to_numpy(zero_copy_only=False)[row] & ~has_earlier[starts]
-            yield from self.narrowed()._cut(self._runs(rows, offsets, undecided, with_content=True), with_content=True)
+            yield from self.narrowed()._cut(self._runs(rows, units, undecided, with_content=True), with_content=True)
 
     def _cut(self, rows: pa.RecordBatch, with_content: bool) -> Iterator[pa.RecordBatch]:
         rows = rows.filter(pc.greater_equal(pc.binary_length(rows["content"]), self.window))
         if not len(rows):
             return
-        data, offsets = flat_bytes(rows["content"])
-        hashes = window_hashes(data, self.window - self.reach + 1)
+        units = self.unit(rows["content"])
+        offsets = units.offsets
+        if np.diff(offsets).max() < self.window:
+            return
+        hashes = window_hashes(units.hashes(), self.window - self.reach + 1)
         lowest = fold_windows(hashes & ~_POSITION | np.arange(len(hashes), dtype=np.uint64), self.reach, np.minimum)
 
         def anchor_position(windows: np.ndarray) -> np.ndarray:
@@ -80,7 +87,7 @@ class Search:
 
         moves = np.flatnonzero(lowest[1:] != lowest[:-1]) + 1
         changes = moves[hashes[anchor_position(moves)] != hashes[anchor_position(moves - 1)]]
-        after_last_window = offsets[1:] - self.window + 1
+        after_last_window = np.maximum(offsets[1:] - self.window + 1, offsets[:-1])
         cuts = np.unique(np.concatenate([changes, offsets, after_last_window]))
         row = np.searchsorted(offsets, cuts[:-1], side="right") - 1
         # A periodic text keeps its anchor for any length, so runs are also cut after every `window` windows.
@@ -88,18 +95,16 @@ class Search:
         first = cuts[run] + part * self.window
         last = np.minimum(first + self.window, cuts[run + 1]) - 1
 
-        parts = _parts(rows, row[run], first - offsets[row[run]], last - first + self.window, with_content)
+        parts = _parts(rows, row[run], *units.extent(row[run], first, last - first + self.window), with_content)
         yield _as_passages(parts, hashes[anchor_position(first)].view(np.int64), lowest[first] != lowest[last])
 
-    def _runs(
-        self, rows: pa.RecordBatch, offsets: np.ndarray, marked: np.ndarray, with_content: bool
-    ) -> pa.RecordBatch:
-        """The stretches that consecutive marked windows cover. `marked` has an entry for each byte of the rows."""
+    def _runs(self, rows: pa.RecordBatch, units: Units, marked: np.ndarray, with_content: bool) -> pa.RecordBatch:
+        """The stretches that consecutive marked windows cover. `marked` has an entry for each unit of the rows."""
         windows = np.flatnonzero(marked)
-        row = np.searchsorted(offsets, windows, side="right") - 1
+        row = np.searchsorted(units.offsets, windows, side="right") - 1
         first = np.flatnonzero(np.diff(windows + row, prepend=-2) > 1)
-        n_bytes = np.diff(first, append=len(windows)) + self.window - 1
-        return _parts(rows, row[first], windows[first] - offsets[row[first]], n_bytes, with_content)
+        n_units = np.diff(first, append=len(windows)) + self.window - 1
+        return _parts(rows, row[first], *units.extent(row[first], windows[first], n_units), with_content)
 
 
 def fill_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,6 +21,7 @@ from transitloom.llm.toxicity import score_toxicity, train_toxicity
 
 TOXIC_FROM = 0.7
 N_SHARDS = 16
+LONG_PASSAGE_WORDS = 51
 BASE_KINDS = ("email", "ip", "card", "phone")
 PACKING_TOKENIZER = "word_bpe_49k.json"
 SENTENCEPIECE_MODEL = "piece_bpe_32k.model"
@@ -57,13 +58,17 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each document loses if every occurrence of every repeated 400 bytes is removed, the first included."""
-    return find_repeats(read_documents(spark, data_dir), keep_first=False).selectExpr(
+    """What each document loses if every occurrence of every repeated 400 bytes is removed, the first included.
+
+    `n_passage_bytes` is how much of it lies in repeated passages of over 50 words, also in those too short to remove.
+    """
+    return find_repeats(read_documents(spark, data_dir), keep_first=False, min_words=LONG_PASSAGE_WORDS).selectExpr(
         "doc_id",
         "n_bytes",
         "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
         "CAST(size(spans) AS BIGINT) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "aggregate(word_spans, 0L, (total, span) -> total + span.end - span.start) AS n_passage_bytes",
     )
 
 
